@@ -3,9 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One to nine ASCII digits, with spaces allowed around them. Spark's own cast is too generous
-# here: it also takes signs, tabs and line breaks.
-NUMBER_PATTERN = r"\A *[0-9]{1,9} *\z"
+MAX_DIGITS = 9
 
 
 def quoted(name: str) -> str:
@@ -14,11 +12,16 @@ def quoted(name: str) -> str:
 
 
 def parse_number(column: str, blank: int | None = None) -> Column:
-    """The number in a text column: ``blank`` for null or only spaces, null for anything else."""
-    text = quoted(column)
+    """The number in a text column: ``blank`` for null or only spaces, null for anything else.
+
+    A number is up to nine ASCII digits, with spaces allowed around them. Spark's cast alone would
+    also take signs, tabs and line breaks.
+    """
+    text = f"trim({quoted(column)})"
     return F.expr(f"""
-        CASE WHEN {text} IS NULL OR trim({text}) = '' THEN {"NULL" if blank is None else blank}
-             WHEN {text} RLIKE r'{NUMBER_PATTERN}' THEN cast({text} AS bigint) END""")
+        CASE WHEN {text} IS NULL OR {text} = '' THEN {"NULL" if blank is None else blank}
+             WHEN octet_length({text}) <= {MAX_DIGITS} AND btrim({text}, '0123456789') = ''
+                 THEN cast({text} AS bigint) END""")
 
 
 def empty_to_null(column: str) -> Column:

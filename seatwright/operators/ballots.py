@@ -11,7 +11,7 @@ from seatwright.operators import tokens
 from seatwright.operators.contests import nominees, with_party_name
 from seatwright.operators.fanout import for_each_of
 from seatwright.operators.hot_keys import grant_claims, salt_hot_keys
-from seatwright.operators.lookups import flag_known_place, flag_matches
+from seatwright.operators.lookups import flag_known_place, flag_matches, never_broadcast, not_in
 from seatwright.operators.tally import sum_votes, valid
 from seatwright.schemas import PLACE, PLACEHOLDER_ID
 
@@ -103,7 +103,7 @@ def check_submissions(
     sent, issued = salt_hot_keys(sent, token_register, "token", "submission_id")
     sent = sent.distinct()
     if decided is not None:
-        sent = sent.join(decided, "submission_id", "left_anti")
+        sent = not_in(sent, decided, "submission_id")
     fault = first_that_applies(
         {
             "unknown_token": "election_id IS NULL",
@@ -112,7 +112,7 @@ def check_submissions(
             "token_spent": "is_spent",
         }
     )
-    placed = sent.join(tokens.resolve(issued, "salt"), ["token", "salt"], "left")
+    placed = sent.join(never_broadcast(tokens.resolve(issued, "salt")), ["token", "salt"], "left")
     return _flag_choices(placed, nominations, districts).withColumn("fault", fault)
 
 
@@ -178,7 +178,8 @@ def add_to_intake_rate(rate: DataFrame, arrivals: DataFrame, issued: DataFrame)
     attempts = arrivals.groupBy(F.window("ts", INTAKE_WINDOW), "token").agg(
         F.expr("count(*) AS submissions")
     )
-    added = flag_matches(attempts, issued.select("token").distinct(), "is_issued").selectExpr(
+    texts = never_broadcast(issued.select("token").distinct())
+    added = flag_matches(attempts, texts, "is_issued").selectExpr(
         "window.start AS window_start",
         "submissions",
         "if(is_issued, 0, submissions) AS unknown_tokens",

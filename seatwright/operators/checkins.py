@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seatwright.functions.arithmetic import percent
 from seatwright.functions.records import first_that_applies
 from seatwright.operators.hot_keys import grant_claims, salt_hot_keys
-from seatwright.operators.lookups import flag_matches
+from seatwright.operators.lookups import flag_matches, never_broadcast, not_in
 from seatwright.operators.roll import VOTER
 from seatwright.rules import STANDARD, Rules
 from seatwright.schemas import PLACE
@@ -45,7 +45,7 @@ def judge_checkins(
     asked, roll = salt_hot_keys(checkins, voters.select(*_ENTITLEMENT), "voter_id", "request_id")
     asked = asked.distinct()
     if decided is not None:
-        asked = asked.join(decided, "request_id", "left_anti")
+        asked = not_in(asked, decided, "request_id")
     fault = first_that_applies(
         {
             "unknown_election": "NOT known_election",
@@ -56,7 +56,7 @@ def judge_checkins(
     )
     checked = (
         flag_matches(asked, elections.select("election_id"), "known_election")
-        .join(roll, ["voter_id", "salt"], "left")
+        .join(never_broadcast(roll), ["voter_id", "salt"], "left")
         .withColumn("fault", fault)
     )
     claim = F.expr("if(fault IS NULL, election_id, NULL)")
@@ -74,7 +74,7 @@ def admissible_voters(
         checkins.join(elections, "election_id", "left_semi")
         .select("election_id", "voter_id")
         .distinct()
-        .join(voters, "voter_id")
+        .join(never_broadcast(voters), "voter_id")
         .where(_is_admissible(rules))
         .select("election_id", "voter_id", "district_id")
     )
@@ -95,7 +95,7 @@ def mark_voted(
     )
     latest = f"array_max(filter(asked, election_id -> {_is_admissible(rules)})) AS admitted_to"
     return (
-        voters.join(asked, "voter_id", "left")
+        voters.join(never_broadcast(asked), "voter_id", "left")
         .selectExpr(*VOTER, latest)
         .withColumn("last_voted", F.coalesce("admitted_to", "last_voted"))
         .selectExpr(*VOTER, "if(admitted_to IS NULL, 'kept', 'voted') AS change_type")
@@ -106,7 +106,7 @@ def with_admissions(voters: DataFrame, admissions: DataFrame) -> DataFrame:
     """The voters with ``last_voted`` brought up to date from a log of admissions."""
     latest = admissions.groupBy("voter_id").agg(F.expr("max(election_id) AS admitted_to"))
     return (
-        voters.join(latest, "voter_id", "left")
+        voters.join(never_broadcast(latest), "voter_id", "left")
         .withColumn("last_voted", F.greatest("last_voted", "admitted_to"))
         .drop("admitted_to")
     )

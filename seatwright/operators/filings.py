@@ -4,12 +4,13 @@ Names compare exactly. Case, spaces and Unicode form make different persons and
 namesakes born in the same year are one person.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwright.functions.records import first_that_applies
 from seatwright.functions.text import empty_to_null, parse_number
-from seatwright.operators.lookups import flag_matches, get_or_create_ids
+from seatwright.operators.hot_keys import salt_hot_keys
+from seatwright.operators.lookups import flag_matches, get_or_create_ids, never_broadcast
 
 LINE = [
     "last_name",
@@ -62,7 +63,9 @@ def tidy_lines(candidate_lines: DataFrame) -> DataFrame:
     return candidate_lines.select(*LINE).withColumns(text)
 
 
-def _with_election_and_state(lines: DataFrame, elections: DataFrame, states: DataFrame) -> DataFrame:
+def _with_election_and_state(
+    lines: DataFrame, elections: DataFrame, states: DataFrame
+) -> DataFrame:
     dates = elections.selectExpr(
         "election_id", "date_format(election_date, 'yyyy-MM-dd') AS election_date"
     )
@@ -73,7 +76,7 @@ def _with_election_and_state(lines: DataFrame, elections: DataFrame, states: Dat
 def check_lines(
     lines: DataFrame, elections: DataFrame, states: DataFrame, districts: DataFrame
 ) -> DataFrame:
-    """Each distinct tidy line with its number of ``copies``, and the ``reason`` if it can't load."""
+    """Each distinct tidy line with its ``copies``, and the ``reason`` if it can't load."""
     reason = first_that_applies(
         {
             "no_name": "first_name IS NULL OR last_name IS NULL",
@@ -177,15 +180,26 @@ def merge_nominations(nominations: DataFrame, filed: DataFrame) -> DataFrame:
     return _merge(nominations, filed, NOMINATION, "nomination_id")
 
 
-def with_ids(
-    lines: DataFrame, merged: DataFrame, before: DataFrame, key: list[str], entity: str
-) -> DataFrame:
-    """Add ``<entity>_id`` from a merged table, and ``is_new_<entity>`` if the merge created it."""
+def _ids(merged: DataFrame, before: DataFrame, key: Column, entity: str) -> DataFrame:
+    """Per key of a merged table, its ``<entity>_id`` and whether the merge created that."""
     id_column = f"{entity}_id"
-    ids = merged.groupBy(*key).agg(F.min(id_column).alias(id_column))
     highest_before = before.selectExpr(f"greatest(max({id_column}), 0L)").scalar()
-    is_new = F.coalesce(F.col(id_column) > highest_before, F.lit(False))
-    return lines.join(ids, key, "left").withColumn(f"is_new_{entity}", is_new)
+    ids = merged.groupBy(key).agg(F.min(id_column).alias(id_column))
+    return ids.withColumn(f"is_new_{entity}", F.col(id_column) > highest_before)
+
+
+def with_party_ids(lines: DataFrame, merged: DataFrame, before: DataFrame) -> DataFrame:
+    """Add ``party_id`` and ``is_new_party``, given the party table after and before a merge."""
+    ids = _ids(merged, before, F.col("party_name"), "party")
+    return lines.join(ids, "party_name", "left").fillna({"is_new_party": False})
+
+
+def with_candidate_ids(lines: DataFrame, merged: DataFrame, before: DataFrame) -> DataFrame:
+    """Each distinct line with ``candidate_id`` and ``is_new_candidate``, likewise."""
+    person = F.struct(*PERSON).alias("person")
+    ids = _ids(merged, before, person, "candidate")
+    lines, ids = salt_hot_keys(lines.select("*", person), ids, "person", *lines.columns)
+    return lines.distinct().join(never_broadcast(ids), ["person", "salt"]).drop("person", "salt")
 
 
 def candidacies(nominations: DataFrame) -> DataFrame:

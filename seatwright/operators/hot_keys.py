@@ -16,7 +16,7 @@ MIN_SUPPORT = 1e-4
 
 
 def salt_hot_keys(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str
+    rows: DataFrame, lookup: DataFrame, key: str, *spread_by: str
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``salt`` column to both sides, so that a join on key and salt has no hot partition.
 
@@ -30,7 +30,7 @@ def salt_hot_keys(
     hashes = rows.selectExpr(f"xxhash64({key}) AS key_hash")
     hot_hashes = hashes.freqItems(["key_hash"], max(1 / salts, MIN_SUPPORT)).first()[0]
     is_hot = F.xxhash64(key).isin(sorted(hot_hashes))
-    own_salt = F.when(is_hot, F.expr(f"pmod(hash({spread_by}), {salts})")).otherwise(0)
+    own_salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
     highest_salt = F.when(is_hot, salts - 1).otherwise(0)
     return (
         rows.withColumn("salt", own_salt),

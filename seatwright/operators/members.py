@@ -46,11 +46,13 @@ def elected_members(
     """Every elected nomination with its state and ``seat_type``. List seats have no district."""
     member = [*_LIST, "nomination_id", "candidate_id", "first_name", "last_name"]
     remaining = remaining_list_candidates(nominations, winners)
-    listed = _lists_with_open_seats(state_seats, remaining, "inner").where("list_rank <= open_seats")
-    direct = winners.selectExpr(*member, "'direct' AS seat_type", "district_id", "district_name")
-    return direct.unionByName(
-        listed.selectExpr(*member, "'list' AS seat_type"), allowMissingColumns=True
+    listed = (
+        _lists_with_open_seats(state_seats, remaining, "inner")
+        .where("list_rank <= open_seats")
+        .selectExpr(*member, "'list' AS seat_type")
     )
+    direct = winners.selectExpr(*member, "'direct' AS seat_type", "district_id", "district_name")
+    return direct.unionByName(listed, allowMissingColumns=True)
 
 
 def member_directory(

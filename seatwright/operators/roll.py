@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from seatwright.functions.records import first_that_applies
 from seatwright.functions.text import parse_number
-from seatwright.operators.lookups import flag_known_place
+from seatwright.operators.lookups import flag_known_place, not_in
 from seatwright.operators.selection import nth_lowest
 from seatwright.schemas import PLACE
 from seatwright.sources.scratch import materialize
@@ -91,23 +91,15 @@ def review_enrolments(requests: DataFrame, elections: DataFrame, districts: Data
 def accepted_enrolments(reviewed: DataFrame, voters: DataFrame) -> DataFrame:
     """The earliest faultless request for each voter id that is not on the roll."""
     earliest = "min(struct(ts, request_id, election_id, district_id, person)) AS earliest"
-    return (
-        reviewed.where("fault IS NULL")
-        .groupBy("voter_id")
-        .agg(F.expr(earliest))
-        .join(voters, "voter_id", "left_anti")
-        .select("voter_id", "earliest.*")
-    )
+    per_voter = reviewed.where("fault IS NULL").groupBy("voter_id").agg(F.expr(earliest))
+    return not_in(per_voter, voters, "voter_id").select("voter_id", "earliest.*")
 
 
 def refused_enrolments(reviewed: DataFrame, accepted: DataFrame) -> DataFrame:
     """Every other request, once, with the ``reason`` why it enrolled nobody."""
     reason = "coalesce(fault, 'already_enrolled') AS reason"
-    return (
-        reviewed.selectExpr("request_id", "ts", *PLACE, "voter_id", "person", reason)
-        .distinct()
-        .join(accepted, "request_id", "left_anti")
-    )
+    requests = reviewed.selectExpr("request_id", "ts", *PLACE, "voter_id", "person", reason)
+    return not_in(requests.distinct(), accepted, "request_id")
 
 
 def new_voters(accepted: DataFrame) -> DataFrame:

@@ -119,7 +119,7 @@ def _allocate_nationally(sheet: DataFrame) -> DataFrame:
         "half_of_seats": half_up("counted_votes * divisor_seats", "2 * divisor_votes"),
     }
     national_seats = """
-        CASE WHEN NOT is_qualified THEN NULL
+        CASE WHEN NOT is_qualified OR national_votes = 0 THEN NULL
              WHEN has_majority AND rules.majority_guarantee
                  THEN greatest(plain_seats, half_of_seats + 1)
              ELSE plain_seats END AS national_seats"""

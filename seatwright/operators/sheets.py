@@ -37,40 +37,48 @@ def count_columns(sheets: DataFrame) -> list[str]:
     return ["voters", "voted", *(name for name in sheets.columns if name.endswith(suffixes))]
 
 
-def _cells(sheets: DataFrame, columns: list[str]) -> DataFrame:
-    return sheets.unpivot(SHEET, [quoted(name) for name in columns], "column_name", "text")
+def _vote_columns(sheets: DataFrame) -> list[str]:
+    """The columns whose votes go to one choice each: the parties' and the invalid ones."""
+    invalid = [f"invalid{suffix}" for suffix in SUFFIXES.values()]
+    return invalid + [name for kind in SUFFIXES for name in party_columns(sheets, kind)]
+
+
+def _cells(wide: DataFrame, ids: list[str], columns: list[str], **labels: list) -> DataFrame:
+    """One row per ``cell``, with its column's entry in each list of ``labels``."""
+    cells = f"posexplode(array({', '.join(map(quoted, columns))})) AS (position, cell)"
+    labelled = [F.get(F.lit(entries), "position").alias(name) for name, entries in labels.items()]
+    return wide.selectExpr(*ids, cells).select(*ids, *labelled, "cell")
+
+
+def _vote_cells(wide: DataFrame, ids: list[str]) -> DataFrame:
+    columns = _vote_columns(wide)
+    kinds = [FIRST if name.endswith(SUFFIXES[FIRST]) else SECOND for name in columns]
+    prefixes = [name.rpartition("_")[0] for name in columns]
+    return _cells(wide, ids, columns, kind=kinds, prefix=prefixes).selectExpr(
+        *ids, "kind", "nullif(prefix, 'invalid') party_key", "prefix = 'invalid' is_invalid", "cell"
+    )
 
 
 def malformed_cells(sheets: DataFrame) -> DataFrame:
     """The count cells that are neither blank nor a number."""
-    return _cells(sheets, count_columns(sheets)).where(parse_number("text", blank=0).isNull())
+    columns = count_columns(sheets)
+    cells = _cells(sheets, SHEET, columns, column_name=columns)
+    return cells.where(parse_number("cell", blank=0).isNull())
 
 
 def unpivot_results(sheets: DataFrame) -> DataFrame:
     """One row per readable party or invalid-vote cell. The latter have a null ``party_key``."""
-    columns = [f"invalid{suffix}" for suffix in SUFFIXES.values()]
-    columns += [name for kind in SUFFIXES for name in party_columns(sheets, kind)]
-    prefix = "left(column_name, length(column_name) - 3)"
-    return (
-        _cells(sheets, columns)
-        .withColumn("votes", parse_number("text"))
-        .where("votes IS NOT NULL")
-        .selectExpr(
-            *SHEET,
-            "if(endswith(column_name, '_s1'), 'first', 'second') AS kind",
-            f"nullif({prefix}, 'invalid') AS party_key",
-            f"{prefix} = 'invalid' AS is_invalid",
-            "votes",
-        )
-    )
+    cells = _vote_cells(sheets, SHEET).withColumn("votes", parse_number("cell"))
+    return cells.where("votes IS NOT NULL").drop("cell")
 
 
-def resolve_counts(cells: DataFrame, nominations: DataFrame, parties: DataFrame) -> DataFrame:
-    """Sum unpivoted cells per district, and match each to a party or that party's nominee there.
+def resolve_counts(sheets: DataFrame, nominations: DataFrame, parties: DataFrame) -> DataFrame:
+    """Sum each vote column per district, and match it to a party or that party's nominee there.
 
     The lowest id is taken where several match, and the placeholder where none does, so that no
-    vote is lost or doubled.
+    vote is lost or doubled. Sheets are summed while still wide, and only the sums are unpivoted.
     """
+    sums = [F.sum(parse_number(name)).alias(name) for name in _vote_columns(sheets)]
     party_ids = parties.groupBy(F.expr("lower(party_name) AS party_key")).agg(
         F.expr("min(party_id) AS party_id")
     )
@@ -79,7 +87,8 @@ def resolve_counts(cells: DataFrame, nominations: DataFrame, parties: DataFrame)
     )
     match = "if(kind = 'first', candidate_id, party_id)"
     return (
-        sum_votes(cells, *PLACE, "kind", "party_key", "is_invalid")
+        _vote_cells(sheets.groupBy(*PLACE).agg(*sums), PLACE)
+        .where("cell IS NOT NULL")
         .join(party_ids, "party_key", "left")
         .join(candidate_ids, [*PLACE, "party_id"], "left")
         .selectExpr(
@@ -89,7 +98,7 @@ def resolve_counts(cells: DataFrame, nominations: DataFrame, parties: DataFrame)
             "is_invalid",
             f"coalesce({match}, {PLACEHOLDER_ID}) AS choice_id",
             f"{match} IS NOT NULL AS is_matched",
-            "votes",
+            "cell AS votes",
         )
     )
 
@@ -125,7 +134,7 @@ def split_other_votes(sheets: DataFrame, nominations: DataFrame) -> DataFrame:
 
 def sheet_counts(sheets: DataFrame, nominations: DataFrame, parties: DataFrame) -> DataFrame:
     """The votes that the sheets stand for, as counts. Invalid votes name the placeholder."""
-    named = resolve_counts(unpivot_results(sheets), nominations, parties).where("votes > 0")
+    named = resolve_counts(sheets, nominations, parties).where("votes > 0")
     pooled = split_other_votes(sheets, nominations).selectExpr(
         *PLACE, "'first' AS kind", "candidate_id AS choice_id", "false AS is_invalid", "votes"
     )

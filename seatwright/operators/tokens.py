@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seatwright.functions.records import first_that_applies
 from seatwright.functions.text import token_text
 from seatwright.operators.fanout import repeat_rows
-from seatwright.operators.lookups import flag_known_place
+from seatwright.operators.lookups import flag_known_place, not_in
 from seatwright.schemas import PLACE
 
 TOKEN = ["token", *PLACE]
@@ -61,4 +61,4 @@ def resolve(token_register: DataFrame, *also_by: str) -> DataFrame:
 
 def unspent(tokens: DataFrame, spent: DataFrame) -> DataFrame:
     """The tokens whose text is not spent, in every district in which it was issued."""
-    return register(tokens).join(spent, "token", "left_anti").select(*TOKEN).distinct()
+    return not_in(register(tokens), spent, "token").select(*TOKEN).distinct()

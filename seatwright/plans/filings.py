@@ -91,8 +91,8 @@ def load_party_lists(spark: SparkSession, data_dir: str, store_dir: str | None =
         filed = filings.filed_lists(_filed_lines(source), *update.tables("elections", "states"))
         filed = materialize(filed, "party-lists")
         update.replace("skipped_party_lists", filed.where("status <> 'loaded'"))
-        loaded = filed.where("status = 'loaded'")
-        update.replace("party_lists", filings.merge_party_lists(update.table("party_lists"), loaded))
+        stored, loaded = update.table("party_lists"), filed.where("status = 'loaded'")
+        update.replace("party_lists", filings.merge_party_lists(stored, loaded))
     with_ids = filed.join(store.table("party_lists"), filings.PARTY_LIST, "left")
     return with_ids.select(*filed.columns, "list_id")
 
@@ -104,10 +104,8 @@ def _merge_parties_and_candidates(update: Update, lines: DataFrame) -> DataFrame
     update.replace("parties", filings.merge_parties(parties, lines))
     update.replace("candidates", filings.merge_candidates(candidates, lines))
 
-    lines = lines.distinct()
-    lines = filings.with_ids(lines, update.table("parties"), parties, ["party_name"], "party")
-    merged = update.table("candidates")
-    return filings.with_ids(lines, merged, candidates, filings.PERSON, "candidate")
+    lines = filings.with_candidate_ids(lines, update.table("candidates"), candidates)
+    return filings.with_party_ids(lines, update.table("parties"), parties)
 
 
 def _merge_nominations(update: Update, loaded: DataFrame) -> None:

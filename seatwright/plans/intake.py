@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwright.operators import ballots, checkins, seats, tally, tokens
-from seatwright.operators.lookups import only
+from seatwright.operators.lookups import not_in, only
 from seatwright.plans.seats import standings_from
 from seatwright.rules import STANDARD, Rules
 from seatwright.schemas import COUNT_KEY, PLACE
@@ -42,7 +42,7 @@ def issue_tokens(spark: SparkSession, data_dir: str, store_dir: str | None = Non
         reviewed = tokens.review_requests(source.table("desk_requests"), *places)
         update.replace("refused_token_requests", reviewed.where("reason IS NOT NULL"))
         served = update.table("issued_tokens").where("token_no = 1")
-        waiting = reviewed.where("reason IS NULL").join(served, "request_id", "left_anti")
+        waiting = not_in(reviewed.where("reason IS NULL"), served, "request_id")
         update.append("issued_tokens", tokens.draw_tokens(waiting))
         update.append("tokens", update.appended("issued_tokens").select(*tokens.TOKEN))
     return store.table("issued_tokens")
@@ -87,13 +87,10 @@ def cast_ballots(
     judged = update.cache(ballots.judge(checked).select(*submissions.columns, *PLACE, "status"))
 
     spent = judged.where("status = 'accepted'").select(*tokens.TOKEN, "submission_id")
-    refused = judged.where("status <> 'accepted'")
+    refused = judged.where("status <> 'accepted'").withColumnRenamed("status", "reason")
     update.append(BALLOT_BOX, votes.clustered(ballots.accepted_votes(judged)))
-    update.append("spent_tokens", spent.hint("rebalance"))
-    update.append(
-        "refused_submissions",
-        refused.selectExpr("submission_id", "ts", *PLACE, "status AS reason").hint("rebalance"),
-    )
+    update.append("spent_tokens", spent)
+    update.append("refused_submissions", refused.select("submission_id", "ts", *PLACE, "reason"))
 
     new_votes = update.appended(BALLOT_BOX)
     if is_counting:

@@ -81,7 +81,7 @@ def verify_voters(spark: SparkSession, data_dir: Source, rules: Rules = STANDARD
 def mark_voted(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, rules: Rules = STANDARD
 ) -> DataFrame:
-    """Merge the admissible check-ins into the roll's ``last_voted``. Returns the new roll's dates."""
+    """Merge the admissible check-ins into the roll's ``last_voted``, and return the new roll."""
     source = Store(spark, data_dir)
     store = source.branch(store_dir)
     requests = checkins.checkin_requests(source.table("desk_requests"))

@@ -41,8 +41,9 @@ def resolve_result_counts(
 ) -> DataFrame:
     """The sheets' party columns matched to candidates and parties, or to the placeholder."""
     store = open_tables(spark, data_dir)
-    cells = tally.valid(sheets.unpivot_results(usable_sheets(store, election_id)))
-    return sheets.resolve_counts(cells, *store.tables("nominations", "parties")).drop("is_invalid")
+    usable = usable_sheets(store, election_id)
+    resolved = sheets.resolve_counts(usable, *store.tables("nominations", "parties"))
+    return tally.valid(resolved).drop("is_invalid")
 
 
 def split_other_votes(
@@ -53,7 +54,9 @@ def split_other_votes(
     return sheets.split_other_votes(usable_sheets(store, election_id), store.table("nominations"))
 
 
-def expand_votes(spark: SparkSession, data_dir: Source, election_id: int | None = None) -> DataFrame:
+def expand_votes(
+    spark: SparkSession, data_dir: Source, election_id: int | None = None
+) -> DataFrame:
     """The published counts as one row per first and second vote."""
     return sheets.expand_votes(_sheet_counts(open_tables(spark, data_dir), election_id))
 

@@ -41,8 +41,10 @@ def _encode(field: StructField) -> Column:
 
 def _decode(field: StructField, text: str) -> Column:
     """The value of a field's SQL ``text``: null for the null marker and for what doesn't parse."""
+    # A failed cast costs an exception, which nulls are far too common for.
+    text = f"nullif({text}, r'{NULL}')"
     if isinstance(field.dataType, StringType):
-        return _replace_all(F.expr(f"nullif({text}, r'{NULL}')"), UNESCAPE)
+        return _replace_all(F.expr(text), UNESCAPE)
     if isinstance(field.dataType, BooleanType):
         return F.expr(f"CASE {text} WHEN 't' THEN true WHEN 'f' THEN false END")
     return F.expr(f"try_cast({text} AS {field.dataType.simpleString()})")

@@ -33,6 +33,11 @@ from seatwright.sources.background import Background
 from seatwright.sources.files import Files
 from seatwright.sources.scratch import new_folder
 
+MIN_ROWS_PER_FILE = 100_000
+
+# A table that was appended to this often is merged into one folder, to keep listing it quick.
+MAX_FOLDERS = 32
+
 _publishing = threading.Lock()
 
 
@@ -130,11 +135,11 @@ class Update(Snapshot):
     def cache(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once for several writes, and forget them when the update ends.
 
-        The plan must be deterministic, as parts lost with an executor are computed again.
+        The plan must be deterministic, as parts lost with an executor are computed again. Few rows
+        come back in few partitions, so that a small batch doesn't leave a file per task.
         """
         self._caches.callback(rows.persist().unpersist)
-        rows.count()
-        return rows
+        return rows.coalesce(1 + rows.count() // MIN_ROWS_PER_FILE)
 
     def replace(self, name: str, rows: DataFrame, by_election: bool = False) -> None:
         """Make ``rows`` the whole table, optionally with one subfolder per election."""
@@ -148,10 +153,14 @@ class Update(Snapshot):
         self._amend(name, entry, replaced_elections=replaced)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to a table that isn't split by election, without rewriting it."""
+        """Add ``rows`` to a table that isn't split by election."""
         entry = self.manifest.tables.get(name)
         entry = entry or Entry(rows.schema.jsonValue(), 0, extends_base=name in TABLES)
-        self._amend(name, entry, folders=[*entry.folders, self._write(name, rows)])
+        earlier = entry.folders
+        if len(earlier) >= MAX_FOLDERS:
+            self._wait_for(name)
+            earlier = [self._write(name, self._read(entry, earlier))]
+        self._amend(name, entry, folders=[*earlier, self._write(name, rows)])
 
     def drop(self, *names: str) -> None:
         """Stop listing these tables, if they are listed."""

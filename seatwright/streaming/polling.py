@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from seatwright.operators import ballots, checkins, tally, tokens
+from seatwright.operators.lookups import not_in
 from seatwright.plans import intake
 from seatwright.rules import STANDARD, Rules
 from seatwright.sources.scratch import materialize
 from seatwright.sources.store import Store, Update
 from seatwright.streaming import runner
-from seatwright.streaming.runner import mentioned_in
 
 
 def stream_cast_votes(
@@ -27,9 +27,9 @@ def stream_cast_votes(
     """
 
     def cast(update: Update, batch: DataFrame) -> None:
-        batch = ballots.tidy_submissions(batch)
-        register = mentioned_in(intake.token_register(update), batch, "token")
-        decided = mentioned_in(intake.decided_submissions(update), batch, "submission_id")
+        narrow = runner.narrowing_to(ballots.tidy_submissions(batch))
+        register = narrow(intake.token_register(update), "token")
+        decided = narrow(intake.decided_submissions(update), "submission_id")
         intake.cast_ballots(update, batch, register, decided)
 
     return runner.start("cast_votes", submissions, store, cast, interval)
@@ -46,11 +46,10 @@ def stream_checkins(
 
     def admit(update: Update, batch: DataFrame) -> None:
         voters, admissions, refusals = update.tables("voters", "admissions", "refused_checkins")
-        roll = checkins.with_admissions(
-            mentioned_in(voters, batch, "voter_id"), mentioned_in(admissions, batch, "voter_id")
-        )
+        narrow = runner.narrowing_to(batch)
+        roll = checkins.with_admissions(narrow(voters, "voter_id"), narrow(admissions, "voter_id"))
         decided = admissions.select("request_id").unionByName(refusals.select("request_id"))
-        decided = mentioned_in(decided, batch, "request_id")
+        decided = narrow(decided, "request_id")
         judged = checkins.judge_checkins(batch, roll, update.table("elections"), rules, decided)
         judged = update.cache(judged.select(*batch.columns, "district_id", "last_voted", "status"))
 
@@ -58,10 +57,11 @@ def stream_checkins(
             "request_id", "election_id", "voter_id", "district_id", "last_voted AS previous_voted"
         )
         refused = judged.where("status <> 'admitted'").selectExpr(*batch.columns, "status reason")
-        update.append("admissions", admitted.hint("rebalance"))
-        update.append("refused_checkins", refused.hint("rebalance"))
+        update.append("admissions", admitted)
+        update.append("refused_checkins", refused)
 
-    return runner.start("checkins", checkins.checkin_requests(desk_requests), store, admit, interval)
+    requests = checkins.checkin_requests(desk_requests)
+    return runner.start("checkins", requests, store, admit, interval)
 
 
 def stream_turnout(
@@ -76,14 +76,15 @@ def stream_turnout(
     electorate = materialize(tally.electorate(voters, elections), "electorate")
 
     def count(update: Update, batch: DataFrame) -> None:
-        admissible = checkins.admissible_voters(batch, voters, elections, rules)
-        counted = mentioned_in(update.table("counted_voters"), batch, "voter_id")
-        arrivals = admissible.join(counted, ["election_id", "voter_id"], "left_anti")
-        update.append("counted_voters", arrivals.hint("rebalance"))
+        narrow = runner.narrowing_to(batch)
+        admissible = checkins.admissible_voters(batch, narrow(voters, "voter_id"), elections, rules)
+        counted = narrow(update.table("counted_voters"), "voter_id")
+        update.append("counted_voters", not_in(admissible, counted, "election_id", "voter_id"))
         before, arrivals = update.table("live_turnout"), update.appended("counted_voters")
         update.replace("live_turnout", checkins.add_to_turnout(before, arrivals, electorate))
 
-    return runner.start("turnout", checkins.checkin_requests(desk_requests), store, count, interval)
+    requests = checkins.checkin_requests(desk_requests)
+    return runner.start("turnout", requests, store, count, interval)
 
 
 def stream_intake_rate(
@@ -96,10 +97,11 @@ def stream_intake_rate(
 
     def count(update: Update, batch: DataFrame) -> None:
         batch = ballots.tidy_submissions(batch).select("submission_id", "ts", "token")
-        counted = mentioned_in(update.table("counted_submissions"), batch, "submission_id")
-        arrivals = batch.distinct().join(counted, "submission_id", "left_anti")
+        narrow = runner.narrowing_to(batch)
+        counted = narrow(update.table("counted_submissions"), "submission_id")
+        arrivals = update.cache(not_in(batch.distinct(), counted, "submission_id"))
         update.append("counted_submissions", arrivals.select("submission_id"))
-        issued = mentioned_in(tokens.register(update.table("tokens")), batch, "token")
+        issued = narrow(tokens.register(update.table("tokens")), "token")
         before = update.table("intake_rate")
         update.replace("intake_rate", ballots.add_to_intake_rate(before, arrivals, issued))
 

@@ -6,13 +6,14 @@ votes have passed. Earlier votes are never read again.
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from seatwright.operators import seats, tally
 from seatwright.plans.seats import winners_from, worksheet_from
 from seatwright.rules import STANDARD, Rules
 from seatwright.schemas import PLACE
+from seatwright.session import shuffle_partitions, using_shuffle_partitions
 from seatwright.sources.store import Snapshot, Store, Update
 from seatwright.sources.votes import RUNNING_COUNT
 from seatwright.streaming import runner
@@ -20,6 +21,14 @@ from seatwright.streaming import runner
 View = Callable[[Snapshot, DataFrame], DataFrame]
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """A fraction of the session's partitions, which are sized for single votes, not their sums.
+
+    Each partition of the state costs its own files in every batch.
+    """
+    return max(4, shuffle_partitions(spark) // 16)
+
+
 def publish_running_count(
     name: str, votes: DataFrame, store: Store, views: Mapping[str, View], interval: str | None
 ) -> StreamingQuery:
@@ -35,10 +44,13 @@ def publish_running_count(
             update.replace(table, view(update, update.table(RUNNING_COUNT)))
 
     counts = tally.sum_votes(tally.as_counts(tally.single_votes(votes)))
-    return runner.start(name, counts, store, publish, interval, output_mode="complete")
+    with using_shuffle_partitions(votes.sparkSession, _state_partitions(votes.sparkSession)):
+        return runner.start(name, counts, store, publish, interval, output_mode="complete")
 
 
-def stream_vote_tally(votes: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+def stream_vote_tally(
+    votes: DataFrame, store: Store, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``running_count`` up to date as first and second votes arrive."""
     return publish_running_count("vote_tally", votes, store, {}, interval)
 
