@@ -30,8 +30,8 @@ def nominees(nominations: DataFrame) -> DataFrame:
 def rank_choices(counts: DataFrame) -> DataFrame:
     """One row per count key, with the contest's total (``counted``) and the choice's ``place``.
 
-    Tied choices share a place. The result is partitioned by district, which serves every later
-    window within a district, also across kinds and elections, without another shuffle.
+    Choices marked ``is_tied`` share a place. The result is partitioned by district, which serves
+    every later window within a district, also across kinds and elections, without another shuffle.
     """
     return (
         sum_votes(counts.where("election_id IS NOT NULL"))
@@ -40,6 +40,7 @@ def rank_choices(counts: DataFrame) -> DataFrame:
             "*",
             f"sum(votes) OVER ({CONTEST}) AS counted",
             f"rank() OVER ({CONTEST} ORDER BY votes DESC) AS place",
+            f"count(*) OVER ({CONTEST} ORDER BY votes DESC RANGE CURRENT ROW) > 1 AS is_tied",
         )
     )
 
@@ -67,15 +68,23 @@ def candidate_races(counts: DataFrame, nominations: DataFrame, districts: DataFr
     return with_nominees(ranked, nominations).withColumnRenamed("choice_id", "candidate_id")
 
 
-def winners(counts: DataFrame, nominations: DataFrame, districts: DataFrame) -> DataFrame:
-    """The nominees whom nobody in their district outpolls. All tied leaders win."""
+def outcomes(counts: DataFrame, nominations: DataFrame, districts: DataFrame) -> DataFrame:
+    """What decides parliament, from one pass: the district winners, and all valid second votes.
+
+    Second votes from unknown districts count nationally, and are kept with a null state.
+    """
     return (
-        candidate_races(counts, nominations, districts)
-        .withColumn("is_tied", F.expr(f"count_if(place = 1) OVER ({CONTEST}) > 1"))
-        .where("is_winner")
+        with_nominees(rank_choices(valid(counts)), nominations)
+        .join(districts, "district_id", "left")
+        .where("kind = 'second' OR (is_winner AND state_id IS NOT NULL)")
     )
 
 
+def winners(district_outcomes: DataFrame) -> DataFrame:
+    """The nominees whom nobody in their district outpolls. All tied leaders win."""
+    return district_outcomes.where("kind = 'first'").withColumnRenamed("choice_id", "candidate_id")
+
+
 def direct_mandates(district_winners: DataFrame) -> DataFrame:
     """Districts won per election, state and party. Independents form the null party."""
     return district_winners.groupBy("election_id", "state_id", "party_id").agg(
@@ -83,16 +92,13 @@ def direct_mandates(district_winners: DataFrame) -> DataFrame:
     )
 
 
-def party_standings(counts: DataFrame, nominations: DataFrame, districts: DataFrame) -> DataFrame:
+def party_standings(district_outcomes: DataFrame) -> DataFrame:
     """Second ``votes`` and districts won (``mandates``) per election, state and party.
 
-    This is all that the seat allocation needs, from one pass over both kinds of vote. Second votes
-    from unknown districts count nationally and are kept under a null state.
+    The result is partitioned by election, as the seat allocation wants it.
     """
     return (
-        with_nominees(rank_choices(valid(counts)), nominations)
-        .join(districts, "district_id", "left")
-        .where("kind = 'second' OR (is_winner AND state_id IS NOT NULL)")
+        district_outcomes.repartition("election_id")
         .groupBy("election_id", "state_id", "party_id")
         .agg(
             F.expr("sum(if(kind = 'second', votes, 0)) AS votes"),

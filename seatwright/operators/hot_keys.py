@@ -11,8 +11,28 @@ from pyspark.sql import functions as F
 
 from seatwright.session import shuffle_partitions
 
-# The smallest share of rows that Spark's frequent-items sketch can look for.
-MIN_SUPPORT = 1e-4
+# A hot key is cut into pieces of this fraction of a task's share, which hashing spreads evenly.
+PIECES_PER_TASK = 4
+
+# A key with no more rows than this is never worth splitting.
+MIN_PIECE_ROWS = 1_000
+
+# The most keys that Spark's frequent-items sketch can track.
+MAX_TRACKED_KEYS = 1_000_000
+
+
+def _find_hot_keys(rows: DataFrame, key: str) -> tuple[list[int], int]:
+    """The hashes of the keys with more rows than one piece, and the pieces the largest needs.
+
+    This takes one pass over the key column with a sketch of fixed size, and no shuffle of rows.
+    """
+    pieces = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    tracked = min(8 * pieces, MAX_TRACKED_KEYS)
+    sketch = f"approx_top_k(xxhash64({key}), {min(pieces, tracked)}, {tracked})"
+    total, frequent = rows.selectExpr("count(*)", sketch).first()
+    piece_rows = max(total // pieces, MIN_PIECE_ROWS)
+    hot = {key_hash: size for key_hash, size in frequent if size > piece_rows}
+    return sorted(hot), 1 + max(hot.values(), default=0) // piece_rows
 
 
 def salt_hot_keys(
@@ -20,16 +40,12 @@ def salt_hot_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``salt`` column to both sides, so that a join on key and salt has no hot partition.
 
-    A key is hot if it holds more than one task's fair share of ``rows``. Its rows are dealt out
-    by the hash of ``spread_by``, and its rows in ``lookup`` are repeated once for each salt.
-
-    Hot keys are found at once, by one pass over the key column with a sketch that returns at most
-    one hash per task. A key that it names needlessly costs a few rows but changes no result.
+    The ``rows`` of a hot key are dealt out by the hash of ``spread_by``, and its rows in
+    ``lookup`` are repeated once for each salt. Hot keys are looked for at once. Which are found
+    affects only the balance, never a result.
     """
-    salts = shuffle_partitions(rows.sparkSession)
-    hashes = rows.selectExpr(f"xxhash64({key}) AS key_hash")
-    hot_hashes = hashes.freqItems(["key_hash"], max(1 / salts, MIN_SUPPORT)).first()[0]
-    is_hot = F.xxhash64(key).isin(sorted(hot_hashes))
+    hot_hashes, salts = _find_hot_keys(rows, key)
+    is_hot = F.xxhash64(key).isin(hot_hashes)
     own_salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
     highest_salt = F.when(is_hot, salts - 1).otherwise(0)
     return (

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatwright.operators import ballots, checkins, seats, tally, tokens
+from seatwright.operators import ballots, checkins, contests, seats, tally, tokens
 from seatwright.operators.lookups import not_in, only
-from seatwright.plans.seats import standings_from
+from seatwright.plans.seats import outcomes_from
 from seatwright.rules import STANDARD, Rules
 from seatwright.schemas import COUNT_KEY, PLACE
 from seatwright.sources import votes
@@ -170,8 +170,10 @@ def election_night_seats(
     new = tally.as_counts(ballots.accepted_votes(judged))
     counts = materialize(tally.valid(tally.add_counts(votes.current_counts(store), new)), "counts")
 
-    stored = counts.where("stored_votes > 0").selectExpr(*COUNT_KEY, "stored_votes AS votes")
-    before = seats.under_scenarios(standings_from(store, stored), {"before": rules})
-    after = seats.under_scenarios(standings_from(store, counts), {"after": rules})
-    sheet = seats.worksheet(before.unionByName(after), *store.tables("states", "parties"))
-    return seats.seat_movement(sheet)
+    def scenario(name: str, column: str) -> DataFrame:
+        counted = counts.where(f"{column} > 0").selectExpr(*COUNT_KEY, f"{column} AS votes")
+        standings = contests.party_standings(outcomes_from(store, counted))
+        return seats.under_scenarios(standings, {name: rules})
+
+    scenarios = scenario("before", "stored_votes").unionByName(scenario("after", "votes"))
+    return seats.seat_movement(seats.worksheet(scenarios, *store.tables("states", "parties")))

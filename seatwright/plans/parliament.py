@@ -2,16 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatwright.operators import members, national, seats, tally
+from seatwright.operators import contests, members, national, seats, tally
 from seatwright.operators.lookups import with_previous
 from seatwright.plans.counting import party_votes
-from seatwright.plans.seats import (
-    party_seats,
-    proportional_seats,
-    settled_counts,
-    winners_from,
-    worksheet_from,
-)
+from seatwright.plans.seats import party_seats, proportional_seats, settled_outcomes, worksheet_from
 from seatwright.rules import STANDARD, Rules
 from seatwright.sources.store import Source, open_tables
 from seatwright.sources.votes import current_counts
@@ -49,11 +43,12 @@ def result_series_json(
 ) -> DataFrame:
     """Each election's seats and shares as JSON series for charts."""
     store = open_tables(spark, data_dir)
-    counts, parties = settled_counts(current_counts(store, election_id)), store.table("parties")
-    allocation = seats.party_seats(worksheet_from(store, counts, rules))
+    outcomes = settled_outcomes(store, current_counts(store, election_id))
+    allocation = seats.party_seats(worksheet_from(store, outcomes, rules))
+    parties = store.table("parties")
     return national.result_series_json(
         national.seat_composition(allocation, parties),
-        national.national_vote_shares(tally.party_votes(counts), parties),
+        national.national_vote_shares(tally.party_votes(outcomes), parties),
     )
 
 
@@ -62,9 +57,9 @@ def member_directory(
 ) -> DataFrame:
     """The elected members by name, with party, state and the district they won, if any."""
     store = open_tables(spark, data_dir)
-    counts = settled_counts(current_counts(store, election_id))
-    state_seats = seats.state_party_seats(worksheet_from(store, counts, rules))
-    winners = winners_from(store, counts)
+    outcomes = settled_outcomes(store, current_counts(store, election_id))
+    state_seats = seats.state_party_seats(worksheet_from(store, outcomes, rules))
+    winners = contests.winners(outcomes)
     elected = members.elected_members(winners, state_seats, store.table("nominations"))
     return members.member_directory(elected, *store.tables("states", "parties"), rules)
 
@@ -83,10 +78,10 @@ def election_comparison(
 ) -> DataFrame:
     """Each party against the previous election: share, seats, and districts gained and lost."""
     store = open_tables(spark, data_dir)
-    counts = settled_counts(with_previous(current_counts(store), election_id))
+    outcomes = settled_outcomes(store, with_previous(current_counts(store), election_id))
     return national.election_comparison(
-        tally.party_votes(counts),
-        seats.party_seats(worksheet_from(store, counts, rules)),
-        winners_from(store, counts),
+        tally.party_votes(outcomes),
+        seats.party_seats(worksheet_from(store, outcomes, rules)),
+        contests.winners(outcomes),
         store.table("parties"),
     )

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatwright.operators import contests, members, seats, tally
+from seatwright.operators import contests, members, seats
 from seatwright.operators.lookups import only
 from seatwright.rules import STANDARD, Rules
 from seatwright.schemas import FIRST, PLACE
@@ -21,24 +21,19 @@ RULE_VARIANTS = {
 }
 
 
-def settled_counts(counts: DataFrame) -> DataFrame:
-    """The valid votes, counted once for a report that looks at them in several ways."""
-    return materialize(tally.sum_votes(tally.valid(counts)), "counts")
+def outcomes_from(store: Snapshot, counts: DataFrame) -> DataFrame:
+    """The district winners and second votes that ``counts`` give among the store's nominees."""
+    return contests.outcomes(counts, *store.tables("nominations", "districts"))
 
 
-def winners_from(store: Snapshot, counts: DataFrame) -> DataFrame:
-    """The district winners that ``counts`` give among the store's nominees."""
-    return contests.winners(counts, *store.tables("nominations", "districts"))
+def settled_outcomes(store: Snapshot, counts: DataFrame) -> DataFrame:
+    """The same, worked out once for a report that looks at them in several ways."""
+    return materialize(outcomes_from(store, counts), "outcomes")
 
 
-def standings_from(store: Snapshot, counts: DataFrame) -> DataFrame:
-    """The second votes and districts won per state and party that ``counts`` give."""
-    return contests.party_standings(counts, *store.tables("nominations", "districts"))
-
-
-def worksheet_from(store: Snapshot, counts: DataFrame, rules: Rules) -> DataFrame:
-    """The allocation worksheet for ``counts`` under one set of rules."""
-    scenario = seats.under_scenarios(standings_from(store, counts), {"given": rules})
+def worksheet_from(store: Snapshot, outcomes: DataFrame, rules: Rules) -> DataFrame:
+    """The allocation worksheet for ``outcomes`` under one set of rules."""
+    scenario = seats.under_scenarios(contests.party_standings(outcomes), {"given": rules})
     return seats.worksheet(scenario, *store.tables("states", "parties"))
 
 
@@ -46,7 +41,7 @@ def _worksheet(
     spark: SparkSession, data_dir: Source, election_id: int | None, rules: Rules
 ) -> DataFrame:
     store = open_tables(spark, data_dir)
-    return worksheet_from(store, current_counts(store, election_id), rules)
+    return worksheet_from(store, outcomes_from(store, current_counts(store, election_id)), rules)
 
 
 def district_winners(
@@ -54,7 +49,7 @@ def district_winners(
 ) -> DataFrame:
     """Who won each district by first votes. Tied leaders all win and are marked ``is_tied``."""
     store = open_tables(spark, data_dir)
-    winners = winners_from(store, current_counts(store, election_id, FIRST))
+    winners = contests.winners(outcomes_from(store, current_counts(store, election_id, FIRST)))
     return winners.select(*PLACE, "candidate_id", "state_id", "party_id", "votes", "is_tied")
 
 
@@ -152,9 +147,9 @@ def open_list_seats(
 ) -> DataFrame:
     """The seats each state list must fill, and those it is too short for."""
     store = open_tables(spark, data_dir)
-    counts = settled_counts(current_counts(store, election_id))
-    state_seats = seats.state_party_seats(worksheet_from(store, counts, rules))
-    winners = winners_from(store, counts)
+    outcomes = settled_outcomes(store, current_counts(store, election_id))
+    state_seats = seats.state_party_seats(worksheet_from(store, outcomes, rules))
+    winners = contests.winners(outcomes)
     remaining = members.remaining_list_candidates(store.table("nominations"), winners)
     return members.open_list_seats(state_seats, remaining)
 
@@ -164,7 +159,7 @@ def seat_rule_comparison(
 ) -> DataFrame:
     """How each party's seats depend on three disputed details of the rules."""
     store = open_tables(spark, data_dir)
-    standings = standings_from(store, current_counts(store, election_id))
+    standings = contests.party_standings(outcomes_from(store, current_counts(store, election_id)))
     scenarios = seats.under_scenarios(standings, RULE_VARIANTS)
     sheet = seats.worksheet(scenarios, *store.tables("states", "parties"))
     return seats.compare_rules(sheet, baseline="standard")

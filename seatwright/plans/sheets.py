@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seatwright.functions.records import first_that_applies
 from seatwright.operators import constraints, seats, sheets, tally
 from seatwright.operators.lookups import flag_known_place, in_known_place, only
-from seatwright.plans.seats import worksheet_from
+from seatwright.plans.seats import outcomes_from, worksheet_from
 from seatwright.rules import STANDARD, Rules
 from seatwright.schemas import PLACE
 from seatwright.sources import votes
@@ -66,7 +66,8 @@ def seats_from_result_sheets(
 ) -> DataFrame:
     """The seats of past elections straight from published counts, without single votes."""
     store = open_tables(spark, data_dir)
-    return seats.party_seats(worksheet_from(store, _sheet_counts(store, election_id), rules))
+    outcomes = outcomes_from(store, _sheet_counts(store, election_id))
+    return seats.party_seats(worksheet_from(store, outcomes, rules))
 
 
 def load_result_sheets(

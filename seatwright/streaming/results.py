@@ -9,8 +9,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from seatwright.operators import seats, tally
-from seatwright.plans.seats import winners_from, worksheet_from
+from seatwright.operators import contests, seats, tally
+from seatwright.plans.seats import outcomes_from, worksheet_from
 from seatwright.rules import STANDARD, Rules
 from seatwright.schemas import PLACE
 from seatwright.session import shuffle_partitions, using_shuffle_partitions
@@ -61,7 +61,7 @@ def stream_district_winners(
     """Publish who leads each district, as ``district_leaders``, while votes are counted."""
 
     def leaders(tables: Snapshot, counts: DataFrame) -> DataFrame:
-        winners = winners_from(tables, counts)
+        winners = contests.winners(outcomes_from(tables, counts))
         return winners.select(*PLACE, "candidate_id", "party_id", "votes", "counted")
 
     views = {"district_leaders": leaders}
@@ -74,7 +74,7 @@ def stream_party_seats(
     """Publish a complete allocation, as ``provisional_seats``, after every batch of votes."""
 
     def allocation(tables: Snapshot, counts: DataFrame) -> DataFrame:
-        return seats.party_seats(worksheet_from(tables, counts, rules))
+        return seats.party_seats(worksheet_from(tables, outcomes_from(tables, counts), rules))
 
     views = {"provisional_seats": allocation}
     return publish_running_count("party_seats", votes, store, views, interval)

@@ -23,7 +23,7 @@ def test_salting_spreads_a_hot_key_and_keeps_the_join(spark, hot_key):
     left, right = salt_hot_keys(requests, lookup, "key", "id")
 
     assert largest_group(left, "key", "salt") < 30_000 / 8
-    assert right.count() <= lookup.count() + 8 * 8
+    assert right.count() <= lookup.count() + 2 * 8
     plain, salted = requests.join(lookup, "key", "left"), left.join(right, ["key", "salt"], "left")
     assert rows(salted, "id", "value") == rows(plain, "id", "value")
 
@@ -39,6 +39,7 @@ def test_claims_are_granted_as_if_taken_one_by_one(spark):
 
     table = spark.createDataFrame(claims[::-1], "number long, key long, level long")
     salted, _ = salt_hot_keys(table, table, "key", "number")
+    assert salted.select("salt").distinct().count() > 1
     granted = grant_claims(salted, "key", F.col("level"), ["number"]).where("is_granted")
     assert rows(granted, "number") == expected
 

@@ -8,6 +8,7 @@ from seatwright import Store
 from seatwright.operators import roll as roll_operators
 from seatwright.plans import counting, districts, intake, maps, parliament, roll, seats, sheets
 from seatwright.streaming import runner
+from tests.country import at
 
 SINGLE_PASS_REPORTS = [
     counting.turnout,
@@ -88,8 +89,13 @@ def test_sheets_are_checked_where_they_lie(spark, sample_dir, report):
         (roll.verify_voters, "desk_requests.parquet", "voters.parquet"),
     ],
 )
-def test_requests_lose_copies_and_are_joined_with_salt(spark, sample_dir, report, requests, lookup):
-    result = report(spark, sample_dir)
+def test_requests_lose_copies_and_are_joined_with_salt(spark, country, report, requests, lookup):
+    # One made-up token and one voter in all requests.
+    data = country(
+        submissions=[(number, at(0), "a") for number in range(5000)],
+        desk_requests=[(number, at(0), "checkin", 1, 7) for number in range(5000)],
+    )
+    result = report(spark, data)
     assert "HashAggregate" in steps_before_first_exchange(result, requests)
     assert re.search(r"hashpartitioning\(\S+ salt#", steps_before_first_exchange(result, lookup))
 

@@ -45,8 +45,8 @@ def test_turnout_needs_no_invalid_votes_and_takes_the_larger_kind(spark, country
 def test_swing_never_reaches_past_a_skipped_election(spark, country):
     counts = {1: {1: 1, 2: 3}, 2: {2: 4}, 3: {1: 1, 2: 2}}
     data = country(votes=[v for e in counts for v in votes_for("second", e, 1, counts[e])])
-    results = rows(districts.district_party_results(spark, data), "party_id", "election_id", "swing")
-    assert results == [(1, 1, None), (1, 3, None), (2, 1, None), (2, 2, 25.0), (2, 3, -33.3)]
+    swings = rows(districts.district_party_results(spark, data), "party_id", "election_id", "swing")
+    assert swings == [(1, 1, None), (1, 3, None), (2, 1, None), (2, 2, 25.0), (2, 3, -33.3)]
 
 
 def test_independent_winners_are_shown_only_on_request(spark, country):
@@ -62,7 +62,8 @@ def test_independent_winners_are_shown_only_on_request(spark, country):
 
 
 def test_overhang_without_a_proportional_seat_is_shown_only_on_request(spark, country):
-    data = country(votes=votes_for("first", 1, 1, {12: 1}) + votes_for("second", 1, 1, {1: 94, 2: 6}))
+    cast = votes_for("first", 1, 1, {12: 1}) + votes_for("second", 1, 1, {1: 94, 2: 6})
+    data = country(votes=cast)
     assert rows(parliament.overhang_report(spark, data)) == []
     counted = parliament.overhang_report(spark, data, rules=Rules(count_zero_seat_mandates=True))
     assert rows(counted, "party_name", "proportional_seats", "overhang") == [("Blue", 0, 1)]
