@@ -16,6 +16,7 @@ from seatwright.plans import (
     intake,
     maintenance,
     maps,
+    migration,
     parliament,
     publishing,
     roll,
@@ -29,7 +30,7 @@ from seatwright.streaming import polling, results
 from seatwright.streaming.runner import read_inbox
 
 PLAN_MODULES = [filings, sheets, roll, intake, counting, seats, parliament, districts, maps]
-PLAN_MODULES += [publishing, estimates, maintenance]
+PLAN_MODULES += [publishing, estimates, maintenance, migration]
 STREAM_MODULES = [results, polling]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwright.operators.tally import sum_votes, valid
-from seatwright.schemas import FIRST, PLACE
+from seatwright.schemas import FIRST, PLACE, SECOND
 
 # The rows that compete with each other, as a SQL window clause.
 CONTEST = "PARTITION BY district_id, election_id, kind, is_invalid"
@@ -68,6 +68,12 @@ def candidate_races(counts: DataFrame, nominations: DataFrame, districts: DataFr
     return with_nominees(ranked, nominations).withColumnRenamed("choice_id", "candidate_id")
 
 
+def party_races(counts: DataFrame, districts: DataFrame, parties: DataFrame) -> DataFrame:
+    """The known parties' valid second votes in the known districts, ranked among all choices."""
+    ranked = rank_choices(valid(counts, SECOND)).join(districts, "district_id")
+    return with_party_name(ranked.withColumnRenamed("choice_id", "party_id"), parties)
+
+
 def outcomes(counts: DataFrame, nominations: DataFrame, districts: DataFrame) -> DataFrame:
     """What decides parliament, from one pass: the district winners, and all valid second votes.
 

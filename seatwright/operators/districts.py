@@ -8,7 +8,7 @@ from seatwright.functions.records import ordered_list
 from seatwright.operators.contests import rank_choices, with_nominees, with_party_name
 from seatwright.operators.tally import valid
 from seatwright.rules import STANDARD, Rules
-from seatwright.schemas import FIRST, PLACE, SECOND
+from seatwright.schemas import PLACE
 
 _DISTRICT = "PARTITION BY district_id, election_id"
 _VOTE_RANK = f"rank() OVER ({_DISTRICT} ORDER BY votes DESC) AS vote_rank"
@@ -59,15 +59,12 @@ def summary(
     )
 
 
-def candidate_results(
-    counts: DataFrame, nominations: DataFrame, districts: DataFrame, parties: DataFrame
-) -> DataFrame:
+def candidate_results(candidate_races: DataFrame, parties: DataFrame) -> DataFrame:
     """Votes, share and swing of every nominee with a valid first vote."""
-    ranked = rank_choices(valid(counts, FIRST)).join(districts, "district_id", "left_semi")
-    results = _with_share_and_swing(with_nominees(ranked, nominations)).where(_IS_NOMINEE)
+    results = _with_share_and_swing(candidate_races).where(_IS_NOMINEE)
     return with_party_name(results, parties, "left").selectExpr(
         *PLACE,
-        "choice_id AS candidate_id",
+        "candidate_id",
         f"{_CANDIDATE_NAME} AS candidate_name",
         "party_name",
         "votes",
@@ -77,11 +74,9 @@ def candidate_results(
     )
 
 
-def party_results(counts: DataFrame, districts: DataFrame, parties: DataFrame) -> DataFrame:
+def party_results(party_races: DataFrame) -> DataFrame:
     """Votes, share and swing of every known party with a valid second vote in a district."""
-    ranked = rank_choices(valid(counts, SECOND)).join(districts, "district_id", "left_semi")
-    results = _with_share_and_swing(ranked.withColumnRenamed("choice_id", "party_id"))
-    return with_party_name(results, parties).selectExpr(
+    return _with_share_and_swing(party_races).selectExpr(
         *PLACE, "party_id", "party_name", "votes", "share", "swing", _VOTE_RANK
     )
 

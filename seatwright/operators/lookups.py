@@ -16,11 +16,14 @@ def only(rows: DataFrame, **ids: int | None) -> DataFrame:
     return rows
 
 
-def with_previous(rows: DataFrame, election_id: int | None) -> DataFrame:
-    """The rows of an election and of the one before, which a swing needs. None stands for all."""
-    if election_id is None:
-        return rows
-    return rows.where(F.col("election_id").isin(election_id - 1, election_id))
+def in_elections(rows: DataFrame, *election_ids: int | None) -> DataFrame:
+    """The rows of the given elections. None stands for all."""
+    return rows if None in election_ids else rows.where(F.col("election_id").isin(*election_ids))
+
+
+def and_previous(election_id: int | None) -> list[int | None]:
+    """An election and the one before it, which a swing needs. None still stands for all."""
+    return [None] if election_id is None else [election_id - 1, election_id]
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

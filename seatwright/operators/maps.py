@@ -6,7 +6,7 @@ from seatwright.functions.arithmetic import percent
 from seatwright.operators.contests import rank_choices, with_nominees, with_party_name
 from seatwright.operators.tally import valid
 from seatwright.rules import STANDARD, Rules
-from seatwright.schemas import PLACE, SECOND
+from seatwright.schemas import PLACE
 
 _ELECTION_MAP = "PARTITION BY election_id"
 _PARTY_MAP = "PARTITION BY election_id, party_id"
@@ -22,20 +22,14 @@ def _share_map(rows: DataFrame, ids: list[str], one_map: str) -> DataFrame:
     )
 
 
-def _party_races(counts: DataFrame, districts: DataFrame, parties: DataFrame) -> DataFrame:
-    ranked = rank_choices(valid(counts, SECOND)).join(districts, "district_id")
-    return with_party_name(ranked.withColumnRenamed("choice_id", "party_id"), parties)
-
-
-def second_vote_leader(counts: DataFrame, districts: DataFrame, parties: DataFrame) -> DataFrame:
+def second_vote_leader(party_races: DataFrame) -> DataFrame:
     """The known parties with the most second votes in each district."""
-    leaders = _party_races(counts, districts, parties).where("place = 1")
-    return _share_map(leaders, ["party_id"], _ELECTION_MAP)
+    return _share_map(party_races.where("place = 1"), ["party_id"], _ELECTION_MAP)
 
 
-def second_vote_share(counts: DataFrame, districts: DataFrame, parties: DataFrame) -> DataFrame:
+def second_vote_share(party_races: DataFrame) -> DataFrame:
     """One map per party: its share of the second votes wherever it has any."""
-    return _share_map(_party_races(counts, districts, parties), ["party_id"], _PARTY_MAP)
+    return _share_map(party_races, ["party_id"], _PARTY_MAP)
 
 
 def first_vote_leader(races: DataFrame, parties: DataFrame, rules: Rules = STANDARD) -> DataFrame:

@@ -30,6 +30,34 @@ def electorate_changes(sheets: DataFrame) -> DataFrame:
     )
 
 
+def discrepancies(changes: DataFrame, eligible: DataFrame) -> DataFrame:
+    """The places whose published electorate is not the number of eligible voters on the roll."""
+    return (
+        changes.join(eligible, PLACE, "left")
+        .selectExpr(*PLACE, "electorate", "coalesce(eligible, 0) AS eligible")
+        .selectExpr("*", "electorate - eligible AS missing_voters")
+        .where("missing_voters <> 0")
+    )
+
+
+def duplicates(voters: DataFrame) -> DataFrame:
+    """One row per name, birth date and address that is on the roll under more than one id.
+
+    The ids are summarized rather than listed or paired, as a roll filled with placeholder persons
+    can have millions under one name.
+    """
+    return (
+        voters.groupBy("first_name", "last_name", "birth_date", "address")
+        .agg(
+            F.expr("count(*) AS entries"),
+            F.expr("count_if(last_election IS NULL) AS open_entries"),
+            F.expr("min(voter_id) AS lowest_voter_id"),
+            F.expr("max(voter_id) AS highest_voter_id"),
+        )
+        .where("entries > 1")
+    )
+
+
 def _can_retire_after(election: str) -> str:
     return f"first_election <= {election} AND last_voted <= {election}"
 

@@ -4,24 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwright.operators import contests, districts, margins
-from seatwright.operators.lookups import only, with_previous
+from seatwright.operators.lookups import and_previous, in_elections, only
 from seatwright.rules import STANDARD, Rules
-from seatwright.schemas import FIRST, SECOND
+from seatwright.schemas import FIRST, PLACE, SECOND
 from seatwright.sources.store import Snapshot, Source, open_tables
 from seatwright.sources.votes import current_counts, current_eligible, recount
 
 
-def races_of(store: Snapshot, election_id: int | None) -> DataFrame:
-    """The ranked first votes of the store's districts."""
-    counts = current_counts(store, election_id, FIRST)
+def candidate_races(store: Snapshot, *election_ids: int | None) -> DataFrame:
+    """The ranked first votes of the store's districts, in the given elections or in all."""
+    counts = in_elections(current_counts(store, kind=FIRST), *election_ids)
     return contests.candidate_races(counts, *store.tables("nominations", "districts"))
 
 
+def party_races(store: Snapshot, *election_ids: int | None) -> DataFrame:
+    """The ranked second votes of the store's districts, in the given elections or in all."""
+    counts = in_elections(current_counts(store, kind=SECOND), *election_ids)
+    return contests.party_races(counts, *store.tables("districts", "parties"))
+
+
 def _full_results(
     store: Snapshot, counts: DataFrame, election_id: int | None, district_id: int | None
 ) -> DataFrame:
     results = districts.full_results(
-        only(with_previous(counts, election_id), district_id=district_id),
+        only(in_elections(counts, *and_previous(election_id)), district_id=district_id),
         only(current_eligible(store), district_id=district_id),
         *store.tables("nominations", "districts", "parties"),
     )
@@ -51,10 +57,8 @@ def district_candidate_results(
 ) -> DataFrame:
     """Every district candidate's votes, share, and swing against the party's last candidate."""
     store = open_tables(spark, data_dir)
-    counts = with_previous(current_counts(store, kind=FIRST), election_id)
-    results = districts.candidate_results(
-        counts, *store.tables("nominations", "districts", "parties")
-    )
+    races = candidate_races(store, *and_previous(election_id))
+    results = districts.candidate_results(races, store.table("parties"))
     return only(results, election_id=election_id, district_id=district_id)
 
 
@@ -65,10 +69,8 @@ def district_party_results(
     district_id: int | None = None,
 ) -> DataFrame:
     """Every party's second votes, share and swing in each district."""
-    store = open_tables(spark, data_dir)
-    counts = with_previous(current_counts(store, kind=SECOND), election_id)
-    results = districts.party_results(counts, *store.tables("districts", "parties"))
-    return only(results, election_id=election_id, district_id=district_id)
+    races = party_races(open_tables(spark, data_dir), *and_previous(election_id))
+    return only(districts.party_results(races), election_id=election_id, district_id=district_id)
 
 
 def district_report(
@@ -100,6 +102,14 @@ def raw_district_report(
     return districts.flat_report(_full_results(store, recount(store), election_id, district_id))
 
 
+def district_leading_party(
+    spark: SparkSession, data_dir: Source, election_id: int | None = None
+) -> DataFrame:
+    """The party with the most second votes in each district. Tied leaders are all listed."""
+    leaders = party_races(open_tables(spark, data_dir), election_id).where("place = 1")
+    return leaders.select(*PLACE, "party_id", "party_name", "votes", "is_tied")
+
+
 def district_overview(
     spark: SparkSession, data_dir: Source, election_id: int | None = None, rules: Rules = STANDARD
 ) -> DataFrame:
@@ -113,14 +123,14 @@ def winning_margins(
     spark: SparkSession, data_dir: Source, election_id: int | None = None
 ) -> DataFrame:
     """Each district winner's lead over the runner-up. A tie for first has no margin."""
-    return margins.winning_margins(races_of(open_tables(spark, data_dir), election_id))
+    return margins.winning_margins(candidate_races(open_tables(spark, data_dir), election_id))
 
 
 def losing_margins(
     spark: SparkSession, data_dir: Source, election_id: int | None = None
 ) -> DataFrame:
     """How far every other candidate stayed behind the district's winner."""
-    return margins.losing_margins(races_of(open_tables(spark, data_dir), election_id))
+    return margins.losing_margins(candidate_races(open_tables(spark, data_dir), election_id))
 
 
 def closest_races(
@@ -133,4 +143,4 @@ def closest_races(
     """Each party's narrowest wins or, if it has none, its narrowest losses."""
     store = open_tables(spark, data_dir)
     parties = only(store.table("parties"), party_id=party_id)
-    return margins.closest_races(races_of(store, election_id), parties, top)
+    return margins.closest_races(candidate_races(store, election_id), parties, top)

@@ -102,6 +102,13 @@ SELECT r.*, turnout FROM (
 LEFT JOIN turnouts USING (election_id, district_id)
 WHERE district_id = (SELECT min(district_id) FROM districts)"""
 
+DISTRICT_LEADING_PARTY_SQL = f"""
+WITH {RESULTS}
+SELECT election_id, district_id, party_id, party_name, votes,
+       (SELECT count(*) > 1 FROM seconds o WHERE o.election_id = l.election_id
+        AND o.district_id = l.district_id AND o.votes = l.votes) AS is_tied
+FROM leaders l"""
+
 DISTRICT_OVERVIEW_SQL = f"""
 WITH {RESULTS}
 SELECT w.election_id, w.district_id, w.district_name, w.candidate_id,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwright.operators import checkins, estimates
-from seatwright.operators.lookups import with_previous
+from seatwright.operators.lookups import and_previous, in_elections
 from seatwright.schemas import SECOND
 from seatwright.sources.scratch import materialize
 from seatwright.sources.store import Source, open_tables
@@ -32,6 +32,6 @@ def project_uncounted_districts(
 ) -> DataFrame:
     """Party shares in districts without votes yet, from the others and the previous election."""
     store = open_tables(spark, data_dir)
-    counts = with_previous(current_counts(store, kind=SECOND), election_id)
+    counts = in_elections(current_counts(store, kind=SECOND), *and_previous(election_id))
     shares = estimates.district_shares(counts, *store.tables("districts", "parties"))
     return estimates.project_shares(materialize(shares, "district-shares"), election_id)

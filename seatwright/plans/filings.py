@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from seatwright.operators import filings
 from seatwright.operators.lookups import flag_matches, get_or_create_ids
+from seatwright.sources import seeds
 from seatwright.sources.csv_files import CANDIDATE_FILE, DISTRICT_FILE, read_csv_files
 from seatwright.sources.scratch import materialize, new_folder
-from seatwright.sources.seeds import seed_table
 from seatwright.sources.store import Snapshot, Source, Store, Update, open_tables
 
 
@@ -15,27 +15,32 @@ def _filed_lines(source: Snapshot) -> DataFrame:
     return filings.tidy_lines(source.table("candidate_file"))
 
 
+def _first_tables(spark: SparkSession, data_dir: str | None) -> dict[str, DataFrame]:
+    tables = {name: seeds.placeholder(spark, name) for name in ("parties", "candidates")}
+    if data_dir is not None:
+        source = Store(spark, data_dir)
+        return tables | {name: source.table(name) for name in ("elections", "states")}
+    tables["parties"] = tables["parties"].unionByName(seeds.german(spark, "parties"))
+    return tables | {name: seeds.german(spark, name) for name in ("elections", "states")}
+
+
 def load_district_file(
     spark: SparkSession, input_dir: str, store_dir: str | None = None, data_dir: str | None = None
 ) -> DataFrame:
     """Set up an empty store with elections, states, placeholders and the districts in a CSV file.
 
-    Elections and states are copied from ``data_dir``, or else are the built-in German ones.
-    Whatever the store held before is no longer part of it. Lines with an unknown state, a bad
-    number or a number that another line claims go to ``rejected_districts``. Returns the loaded
-    districts with their states' codes and base seats.
+    Elections and states are copied from ``data_dir``. Without one, they are the built-in German
+    ones, and the parties of the German chart are entered as well. Whatever the store held before
+    is no longer part of it. Lines with an unknown state, a bad number or a number that another
+    line claims go to ``rejected_districts``. Returns the loaded districts with their states.
     """
     lines = read_csv_files(spark, input_dir, DISTRICT_FILE)
-    source = Store(spark, data_dir) if data_dir else None
-    seeds = {name: seed_table(spark, name) for name in ("parties", "candidates")}
-    for name in ("elections", "states"):
-        seeds[name] = source.table(name) if source else seed_table(spark, name)
-
+    first_tables = _first_tables(spark, data_dir)
     store = Store(spark, store_dir or new_folder(spark, "store"))
     with store.update(reset=True) as update:
-        for name, rows in seeds.items():
+        for name, rows in first_tables.items():
             update.replace(name, rows)
-        checked = filings.check_district_lines(lines, seeds["states"])
+        checked = filings.check_district_lines(lines, first_tables["states"])
         loaded = checked.where("reason IS NULL").select("district_id", "district_name", "state_id")
         update.replace("districts", loaded)
         update.replace("rejected_districts", checked.where("reason IS NOT NULL"))

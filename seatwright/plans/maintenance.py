@@ -1,29 +1,16 @@
-"""Checking a store after a bulk load, and moving one between systems."""
-
-from functools import reduce
+"""Checking a store after a bulk load."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwright.operators import ballots, constraints
-from seatwright.schemas import TABLES
-from seatwright.sources import dumps
-from seatwright.sources.background import Background
-from seatwright.sources.scratch import new_folder
-from seatwright.sources.store import Source, Store, open_tables
-from seatwright.sources.votes import recount, vote_log
-
-DUMPED_TABLES = ("votes", "voters", "nominations", "parties", "districts", "states", "elections")
-
-
-def _base_tables(spark: SparkSession, data_dir: Source, names: set[str]) -> dict[str, DataFrame]:
-    store = open_tables(spark, data_dir)
-    return {name: vote_log(store) if name == "votes" else store.table(name) for name in names}
+from seatwright.sources.store import Source, open_tables
+from seatwright.sources.votes import base_tables, recount
 
 
 def check_constraints(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The number of rows that break each key, reference, null and length rule of the store."""
-    tables = _base_tables(spark, data_dir, {*constraints.RULES, *constraints.ID_COLUMNS})
-    return constraints.all_violations(tables)
+    names = {*constraints.RULES, *constraints.ID_COLUMNS}
+    return constraints.all_violations(base_tables(open_tables(spark, data_dir), names))
 
 
 def audit_stored_votes(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -31,41 +18,3 @@ def audit_stored_votes(spark: SparkSession, data_dir: Source) -> DataFrame:
     store = open_tables(spark, data_dir)
     tables = store.tables("elections", "districts", "nominations")
     return ballots.audit_votes(recount(store), *tables)
-
-
-def export_dumps(spark: SparkSession, data_dir: Source, dump_dir: str) -> None:
-    """Write each base table as a tab-separated dump, to the new folder ``<table>.tsv``."""
-    tables = _base_tables(spark, data_dir, set(DUMPED_TABLES))
-    with Background(spark) as writes:
-        for name in DUMPED_TABLES:
-            writes.start(dumps.write_dump, tables[name], f"{dump_dir}/{name}.tsv")
-
-
-def import_dumps(
-    spark: SparkSession, dump_dir: str, store_dir: str | None = None, quarantine: bool = False
-) -> DataFrame:
-    """Replace a store's contents by the dumps ``<table>.tsv``, each a file or a folder of files.
-
-    A line that doesn't fit its table's schema fails the import and leaves the store as it was.
-    With ``quarantine`` it goes to ``rejected_dump_lines`` instead, at the price of a second pass.
-    Returns a profile of every imported column, to compare with the other system.
-    """
-    store = Store(spark, store_dir or new_folder(spark, "store"))
-    with store.update(reset=True) as update:
-        for name in DUMPED_TABLES:
-            dump = dumps.read_dump(spark, f"{dump_dir}/{name}.tsv", TABLES[name])
-            update.replace(name, dumps.fitting_rows(dump, strict=not quarantine))
-            if quarantine:
-                misfits = dump.where("NOT fits").selectExpr(f"'{name}' AS table_name", "line")
-                update.append("rejected_dump_lines", misfits)
-    profiles = (dumps.profile(name, store.table(name)) for name in DUMPED_TABLES)
-    return reduce(DataFrame.unionByName, profiles)
-
-
-def import_table_dumps(
-    spark: SparkSession, data_dir: Source, store_dir: str | None = None, dump_dir: str | None = None
-) -> DataFrame:
-    """Move a whole store through tab-separated dumps: ``export_dumps``, then ``import_dumps``."""
-    dump_dir = dump_dir or new_folder(spark, "dumps")
-    export_dumps(spark, data_dir, dump_dir)
-    return import_dumps(spark, dump_dir, store_dir)

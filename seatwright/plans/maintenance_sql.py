@@ -1,4 +1,4 @@
-"""The results of ``maintenance`` in DuckDB's SQL: one statement per rule or column."""
+"""The results of ``maintenance`` in DuckDB's SQL: one statement per rule."""
 
 from seatwright.plans.counting_sql import SINGLE_VOTES
 
@@ -79,38 +79,3 @@ SELECT election_id, district_id, kind, problem, count(*) AS votes FROM (
     LEFT JOIN districts d ON d.district_id = v.district_id
     WHERE NOT is_invalid)
 WHERE problem IS NOT NULL GROUP BY ALL"""
-
-# Each dumped table's text columns, and its other columns.
-_DUMPED_COLUMNS = {
-    "elections": ("", "election_id election_date"),
-    "states": ("state_code state_name", "state_id base_seats"),
-    "districts": ("district_name", "district_id state_id"),
-    "parties": ("party_name", "party_id is_minority display_order"),
-    "nominations": (
-        "first_name last_name",
-        "nomination_id election_id candidate_id birth_year party_id district_id list_state_id "
-        "list_position",
-    ),
-    "votes": ("kind", "vote_id election_id district_id candidate_id party_id is_invalid"),
-    "voters": (
-        "first_name last_name address gender",
-        "voter_id birth_date district_id first_election last_election last_voted",
-    ),
-}
-
-
-def _column_profile(table: str, column: str, is_text: bool) -> str:
-    characters = f"coalesce(sum(length({column})), 0)" if is_text else "NULL"
-    lowest, highest = ("NULL", "NULL") if is_text else (f"min({column})", f"max({column})")
-    return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
-                      count(*) FILTER ({column} IS NULL) AS null_count,
-                      {characters}::BIGINT AS total_chars,
-                      {lowest}::VARCHAR AS min_value, {highest}::VARCHAR AS max_value
-               FROM {table}"""
-
-
-IMPORT_TABLE_DUMPS_SQL = "\nUNION ALL\n".join(
-    _column_profile(table, column, column in text.split())
-    for table, (text, other) in _DUMPED_COLUMNS.items()
-    for column in f"{text} {other}".split()
-)

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatwright.operators import maps
 from seatwright.operators.lookups import only
-from seatwright.plans.districts import races_of
+from seatwright.plans.districts import candidate_races, party_races
 from seatwright.rules import STANDARD, Rules
-from seatwright.schemas import SECOND
 from seatwright.sources.store import Source, open_tables
 from seatwright.sources.votes import current_counts
 
@@ -16,7 +15,8 @@ def map_first_vote_leader(
 ) -> DataFrame:
     """The winner's party in each district, with the first-vote share and its shade."""
     store = open_tables(spark, data_dir)
-    return maps.first_vote_leader(races_of(store, election_id), store.table("parties"), rules)
+    races = candidate_races(store, election_id)
+    return maps.first_vote_leader(races, store.table("parties"), rules)
 
 
 def map_first_vote_share(
@@ -28,16 +28,14 @@ def map_first_vote_share(
     """For each party, its candidates' first-vote shares and their shades."""
     store = open_tables(spark, data_dir)
     parties = only(store.table("parties"), party_id=party_id)
-    return maps.first_vote_share(races_of(store, election_id), parties)
+    return maps.first_vote_share(candidate_races(store, election_id), parties)
 
 
 def map_second_vote_leader(
     spark: SparkSession, data_dir: Source, election_id: int | None = None
 ) -> DataFrame:
     """The party leading in second votes in each district, with its share and shade."""
-    store = open_tables(spark, data_dir)
-    counts = current_counts(store, election_id, SECOND)
-    return maps.second_vote_leader(counts, *store.tables("districts", "parties"))
+    return maps.second_vote_leader(party_races(open_tables(spark, data_dir), election_id))
 
 
 def map_second_vote_share(
@@ -47,10 +45,8 @@ def map_second_vote_share(
     party_id: int | None = None,
 ) -> DataFrame:
     """For each party, its second-vote share and shade in each district."""
-    store = open_tables(spark, data_dir)
-    counts = current_counts(store, election_id, SECOND)
-    parties = only(store.table("parties"), party_id=party_id)
-    return maps.second_vote_share(counts, store.table("districts"), parties)
+    races = party_races(open_tables(spark, data_dir), election_id)
+    return maps.second_vote_share(only(races, party_id=party_id))
 
 
 def winner_popularity(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwright.operators import contests, members, national, seats, tally
-from seatwright.operators.lookups import with_previous
+from seatwright.operators.lookups import and_previous, in_elections
 from seatwright.plans.counting import party_votes
 from seatwright.plans.seats import party_seats, proportional_seats, settled_outcomes, worksheet_from
 from seatwright.rules import STANDARD, Rules
@@ -78,7 +78,8 @@ def election_comparison(
 ) -> DataFrame:
     """Each party against the previous election: share, seats, and districts gained and lost."""
     store = open_tables(spark, data_dir)
-    outcomes = settled_outcomes(store, with_previous(current_counts(store), election_id))
+    counts = in_elections(current_counts(store), *and_previous(election_id))
+    outcomes = settled_outcomes(store, counts)
     return national.election_comparison(
         tally.party_votes(outcomes),
         seats.party_seats(worksheet_from(store, outcomes, rules)),

@@ -11,7 +11,7 @@ from seatwright.plans.sheets import usable_sheets
 from seatwright.rules import STANDARD, Rules
 from seatwright.sources.scratch import materialize
 from seatwright.sources.store import Snapshot, Source, Store, Update, open_tables
-from seatwright.sources.votes import ELIGIBLE_TALLY, write_tally
+from seatwright.sources.votes import ELIGIBLE_TALLY, current_eligible, write_tally
 
 
 def electorate_changes(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -19,6 +19,20 @@ def electorate_changes(spark: SparkSession, data_dir: Source) -> DataFrame:
     return roll.electorate_changes(usable_sheets(open_tables(spark, data_dir)))
 
 
+def roll_discrepancies(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Where the roll disagrees with the result sheets on the number of entitled voters.
+
+    Turnout rests on the roll, so in these districts it will differ from the published figure.
+    """
+    store = open_tables(spark, data_dir)
+    return roll.discrepancies(electorate_changes(spark, store), current_eligible(store))
+
+
+def duplicate_voters(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """People who are on the roll more than once, and whom check-in would admit once per id."""
+    return roll.duplicates(open_tables(spark, data_dir).table("voters"))
+
+
 def _take_enrolments(update: Update, source: Snapshot) -> DataFrame:
     """Quarantine the refused enrolments, and return the others as rows for the roll."""
     requests = source.table("desk_requests")
@@ -81,13 +95,17 @@ def verify_voters(spark: SparkSession, data_dir: Source, rules: Rules = STANDARD
 def mark_voted(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, rules: Rules = STANDARD
 ) -> DataFrame:
-    """Merge the admissible check-ins into the roll's ``last_voted``, and return the new roll."""
+    """Merge the admissible check-ins into the roll's ``last_voted``, and return the new roll.
+
+    Admissions that ``stream_checkins`` has logged in the store are merged as well.
+    """
     source = Store(spark, data_dir)
     store = source.branch(store_dir)
     requests = checkins.checkin_requests(source.table("desk_requests"))
     with store.update() as update:
-        voters, elections = update.tables("voters", "elections")
-        update.replace("voters", checkins.mark_voted(voters, requests, elections, rules))
+        voters, elections, admissions = update.tables("voters", "elections", "admissions")
+        arrivals = requests.unionByName(admissions, allowMissingColumns=True)
+        update.replace("voters", checkins.mark_voted(voters, arrivals, elections, rules))
     return store.table("voters").selectExpr(
         "voter_id",
         "district_id",

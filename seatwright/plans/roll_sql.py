@@ -55,6 +55,22 @@ verdicts AS (
 
 ELECTORATE_CHANGES_SQL = f"WITH {CHANGES} SELECT * FROM changes"
 
+ROLL_DISCREPANCIES_SQL = f"""
+WITH {CHANGES}
+SELECT *, electorate - eligible AS missing_voters FROM (
+    SELECT election_id, district_id, electorate,
+           (SELECT count(*) FROM voters v
+            WHERE v.district_id = e.district_id AND first_election <= election_id
+              AND coalesce(last_election >= election_id, true)) AS eligible
+    FROM electorates e)
+WHERE electorate <> eligible"""
+
+DUPLICATE_VOTERS_SQL = """
+SELECT first_name, last_name, birth_date, address, count(*) AS entries,
+       count(*) - count(last_election) AS open_entries,
+       min(voter_id) AS lowest_voter_id, max(voter_id) AS highest_voter_id
+FROM voters GROUP BY ALL HAVING lowest_voter_id < highest_voter_id"""
+
 ENROLL_VOTERS_SQL = f"WITH {ENROLLED} SELECT * FROM enrolled"
 
 RETIRE_VOTERS_SQL = f"WITH {RETIRED} SELECT * FROM retired"

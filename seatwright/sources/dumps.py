@@ -77,7 +77,7 @@ def read_dump(spark: SparkSession, path: str, schema: str) -> DataFrame:
     )
 
 
-def fitting_rows(dump: DataFrame, strict: bool) -> DataFrame:
+def fitting_rows(dump: DataFrame, strict: bool = True) -> DataFrame:
     """The table in a dump. If ``strict``, a line that doesn't fit fails the job that reads it."""
     otherwise = "raise_error(concat('Dump line does not fit its table: ', line))"
     return dump.where(f"if(fits, true, {otherwise})" if strict else "fits").drop("line", "fits")

@@ -31,16 +31,32 @@ GERMAN_STATES = [
 # The German federal elections of 2009 and 2013.
 GERMAN_ELECTIONS = [(1, date(2009, 9, 27)), (2, date(2013, 9, 22))]
 
-SEED_ROWS = {
+# The parties of the German national chart, in the order in which they are shown.
+GERMAN_CHART = ["CDU", "CSU", "SPD", "DIE LINKE", "GRÜNE", "FDP", "PIRATEN", "AfD"]
+
+GERMAN_ROWS = {
     "states": GERMAN_STATES,
     "elections": GERMAN_ELECTIONS,
-    "parties": [(PLACEHOLDER_ID, PLACEHOLDER_NAME, False, None)],
-    "candidates": [(PLACEHOLDER_ID, PLACEHOLDER_NAME, PLACEHOLDER_NAME, 1900)],
+    "parties": [(place, name, False, place) for place, name in enumerate(GERMAN_CHART, start=1)],
+}
+PLACEHOLDER_ROWS = {
+    "parties": (PLACEHOLDER_ID, PLACEHOLDER_NAME, False, None),
+    "candidates": (PLACEHOLDER_ID, PLACEHOLDER_NAME, PLACEHOLDER_NAME, 1900),
 }
 
 
-def seed_table(spark: SparkSession, name: str) -> DataFrame:
-    """The built-in rows of a table, as literals that need no Python worker."""
-    rows = F.array(*(F.struct(*map(F.lit, row)) for row in SEED_ROWS[name]))
+def _literal_table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
+    """Rows of a table as literals in the plan, which need no Python worker."""
+    entries = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
     schema = StructType.fromDDL((TABLES | LEDGERS)[name])
-    return spark.range(1, numPartitions=1).select(F.inline(rows)).toDF(*schema.names).to(schema)
+    return spark.range(1, numPartitions=1).select(F.inline(entries)).toDF(*schema.names).to(schema)
+
+
+def german(spark: SparkSession, name: str) -> DataFrame:
+    """The built-in ``states``, ``elections`` or charted ``parties``."""
+    return _literal_table(spark, name, GERMAN_ROWS[name])
+
+
+def placeholder(spark: SparkSession, name: str) -> DataFrame:
+    """The row of ``parties`` or ``candidates`` that receives unmatched votes."""
+    return _literal_table(spark, name, [PLACEHOLDER_ROWS[name]])

@@ -5,7 +5,7 @@ supersede once they are written, and one by one in the ``ballot_box``. Counts ar
 tallies and as a running count.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -63,7 +63,7 @@ def recount(store: Snapshot, kind: str | None = None) -> DataFrame:
     return reduce(DataFrame.unionByName, map(tally.as_counts, parts))
 
 
-def vote_log(store: Snapshot) -> DataFrame:
+def _vote_log(store: Snapshot) -> DataFrame:
     """All single votes of the store in the columns of the log, wherever they are kept."""
     parts = [tally.split_choice(part, "vote_id") for part in _outside_log(store, KINDS)]
     if _uses_log(store):
@@ -71,6 +71,11 @@ def vote_log(store: Snapshot) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def base_tables(store: Snapshot, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Tables by name, with ``votes`` standing for all single votes rather than only the log."""
+    return {name: _vote_log(store) if name == "votes" else store.table(name) for name in names}
+
+
 def is_up_to_date(store: Snapshot, count_table: str) -> bool:
     """Whether a count is stored and no votes were written after it."""
     sources = ["votes", *VOTE_TABLES.values(), BALLOT_BOX]

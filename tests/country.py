@@ -176,8 +176,9 @@ class AwkwardCountry:
         return {**names, "birth_date": born, "gender": self.pick(["f", "m", "", "xx"])}
 
     def voters(self) -> list:
+        persons = [self.person() for _ in self.voter_ids]
         return [
-            self.person()
+            self.pick(persons)
             | {
                 "voter_id": voter_id,
                 "district_id": self.pick([*self.DISTRICTS, 1, 1, 1, 77]),

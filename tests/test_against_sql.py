@@ -15,6 +15,8 @@ from seatwright.plans import (
     maintenance_sql,
     maps,
     maps_sql,
+    migration,
+    migration_sql,
     parliament,
     parliament_sql,
     publishing,
@@ -62,6 +64,7 @@ STATEMENTS = {
     districts.district_party_results: districts_sql.DISTRICT_PARTY_RESULTS_SQL,
     districts.district_report: districts_sql.DISTRICT_REPORT_SQL,
     districts.raw_district_report: districts_sql.RAW_DISTRICT_REPORT_SQL,
+    districts.district_leading_party: districts_sql.DISTRICT_LEADING_PARTY_SQL,
     districts.district_overview: districts_sql.DISTRICT_OVERVIEW_SQL,
     districts.winning_margins: districts_sql.WINNING_MARGINS_SQL,
     districts.losing_margins: districts_sql.LOSING_MARGINS_SQL,
@@ -80,6 +83,8 @@ STATEMENTS = {
     sheets.seats_from_result_sheets: sheets_sql.SEATS_FROM_RESULT_SHEETS_SQL,
     filings.candidate_file_rejects: filings_sql.CANDIDATE_FILE_REJECTS_SQL,
     roll.electorate_changes: roll_sql.ELECTORATE_CHANGES_SQL,
+    roll.roll_discrepancies: roll_sql.ROLL_DISCREPANCIES_SQL,
+    roll.duplicate_voters: roll_sql.DUPLICATE_VOTERS_SQL,
     roll.enroll_voters: roll_sql.ENROLL_VOTERS_SQL,
     roll.retire_voters: roll_sql.RETIRE_VOTERS_SQL,
     roll.maintain_voter_roll: roll_sql.MAINTAIN_VOTER_ROLL_SQL,
@@ -94,7 +99,7 @@ STATEMENTS = {
     intake.election_night_seats: intake_sql.ELECTION_NIGHT_SEATS_SQL,
     maintenance.check_constraints: maintenance_sql.CHECK_CONSTRAINTS_SQL,
     maintenance.audit_stored_votes: maintenance_sql.AUDIT_STORED_VOTES_SQL,
-    maintenance.import_table_dumps: maintenance_sql.IMPORT_TABLE_DUMPS_SQL,
+    migration.import_table_dumps: migration_sql.IMPORT_TABLE_DUMPS_SQL,
 }
 
 

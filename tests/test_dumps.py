@@ -3,28 +3,28 @@
 import pytest
 
 from seatwright import Store
-from seatwright.plans import intake, maintenance
-from seatwright.plans.maintenance import DUMPED_TABLES
+from seatwright.plans import intake, migration, parliament
+from seatwright.plans.migration import DUMPED_TABLES
 from tests.comparing import assert_same, rows
 from tests.country import at
 
 
 def deliver_dumps(folder, **texts):
     folder.mkdir()
-    for name in DUMPED_TABLES:
+    for name in {*DUMPED_TABLES, *texts}:
         (folder / f"{name}.tsv").write_text(texts.get(name, ""))
     return str(folder)
 
 
 def test_every_value_survives_export_and_import(spark, awkward_dir, store_dir):
-    maintenance.import_table_dumps(spark, awkward_dir, store_dir)
+    migration.import_table_dumps(spark, awkward_dir, store_dir)
     for name in DUMPED_TABLES:
         assert_same(Store(spark, store_dir).table(name), Store(spark, awkward_dir).table(name))
 
 
 def test_dumps_are_written_in_the_text_format_of_copy(spark, country, tmp_path):
     data = country(parties=[(1, "a\tb\\N\r\n", True, None), (2, "", False, 3)])
-    maintenance.export_dumps(spark, data, str(tmp_path))
+    migration.export_dumps(spark, data, str(tmp_path))
     text = "".join(file.read_text() for file in tmp_path.glob("parties.tsv/part-*"))
     assert text == "1\ta\\tb\\\\N\\r\\n\tt\t\\N\n2\t\tf\t3\n"
 
@@ -33,7 +33,7 @@ def test_cast_ballots_move_with_the_store(spark, country, tmp_path, store_dir):
     # The token is made up for the test.
     data = country(tokens=[("a", 1, 1)], submissions=[(1, at(0), "a", 11, 2, False, False)])
     intake.cast_votes(spark, data, store_dir)
-    maintenance.import_table_dumps(spark, store_dir, str(tmp_path / "moved"))
+    migration.import_table_dumps(spark, store_dir, str(tmp_path / "moved"))
     moved = Store(spark, tmp_path / "moved").table("votes")
     choices = rows(moved, "kind", "candidate_id", "party_id")
     assert choices == [("first", 11, None), ("second", None, 2)]
@@ -49,11 +49,36 @@ def test_lines_that_do_not_fit_are_refused_or_quarantined(spark, tmp_path, store
         parties="\n".join(bad_parties),
     )
     with pytest.raises(Exception, match="does not fit"):
-        maintenance.import_dumps(spark, dumps, store_dir)
+        migration.import_dumps(spark, dumps, store_dir)
     assert not Store(spark, store_dir).has("votes")
 
-    maintenance.import_dumps(spark, dumps, store_dir, quarantine=True)
+    migration.import_dumps(spark, dumps, store_dir, quarantine=True)
     store = Store(spark, store_dir)
     assert rows(store.table("elections"), "election_id") == [(1,)]
     rejected = rows(store.table("rejected_dump_lines"), "line")
     assert rejected == sorted((line,) for line in bad_elections + bad_parties)
+
+
+def test_a_normalized_database_becomes_a_store_that_reports_can_read(spark, tmp_path, store_dir):
+    # The people and the votes are made up for the test.
+    texts = {
+        "elections": "1\t2009-09-27",
+        "states": "5\tBremen",
+        "districts": "54\tNord\t5",
+        "voters": "1\tVera\tWahl\t1980-01-01\t1 Test Lane\tf\t54\t1\t\\N\t1",
+        "parties": "7\tSPD\t\\N\n8\tDIE BUNTEN\tf",
+        "candidates": "1\tAnke\tAlt\t1960\n2\tBert\tBauer\t1970",
+        "candidacies": "1\t1\t54\t7",
+        "party_lists": "3\t7\t1\t5",
+        "list_positions": "3\t1\t1\n3\t2\t2",
+        "first_votes": "1\tf\t1\t54\t1\n2\tt\t\\N\t54\t1",
+        "second_votes": "1\tf\t7\t54\t1\n2\tf\t8\t54\t1",
+    }
+    broken = deliver_dumps(tmp_path / "broken", **texts | {"list_positions": "3\t9\t1"})
+    with pytest.raises(Exception, match="Unknown candidate: 9"):
+        migration.import_normalized_dumps(spark, broken, store_dir)
+
+    migration.import_normalized_dumps(spark, deliver_dumps(tmp_path / "dumps", **texts), store_dir)
+    members = rows(parliament.member_directory(spark, store_dir), "last_name", "seat_type")
+    assert members == [("Alt", "direct"), ("Bauer", "list")]
+    assert rows(parliament.national_vote_shares(spark, store_dir)) == [(1, 7, "SPD", 3, 1, 50.0)]

@@ -5,7 +5,7 @@ import pytest
 
 from seatwright import Store
 from seatwright.operators import ballots, checkins
-from seatwright.plans import counting, intake, seats
+from seatwright.plans import counting, intake, roll, seats
 from seatwright.streaming import polling, results
 from seatwright.streaming.runner import read_inbox
 from tests.comparing import assert_same, rows
@@ -83,7 +83,7 @@ def test_a_token_votes_once_across_batches_and_restarts(spark, feed, country, st
     assert rows(refused, "submission_id", "reason") == [(2, "unknown_token"), (3, "token_spent")]
 
 
-def test_a_voter_is_admitted_once_per_election(feed, country):
+def test_a_voter_is_admitted_once_per_election(spark, feed, country, store_dir):
     def arrive(batch, stop=None):
         batch = [(number, at(-number), "checkin", election, 7) for number, election in batch]
         return feed(polling.stream_checkins, data, "desk_requests", batch, stop)
@@ -96,6 +96,7 @@ def test_a_voter_is_admitted_once_per_election(feed, country):
     assert rows(admissions, "request_id", "election_id") == [(1, 2), (3, 3)]
     assert rows(checkins.admitted_voters(admissions)) == [(7, 1, 1, 3)]
     assert rows(refused, "request_id", "reason") == [(2, "unknown_election"), (4, "already_voted")]
+    assert rows(roll.mark_voted(spark, data, store_dir), "last_voted") == [(3,)]
 
 
 def test_live_turnout_counts_a_returning_voter_once(feed, country):
