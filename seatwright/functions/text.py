@@ -1,5 +1,7 @@
 """Reading numbers and tokens out of text as people and terminals send it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,17 +13,30 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _number(value: str, blank: int | None) -> str:
+    text = f"trim({value})"
+    return f"""
+        CASE WHEN {text} IS NULL OR {text} = '' THEN {"NULL" if blank is None else blank}
+             WHEN octet_length({text}) <= {MAX_DIGITS} AND btrim({text}, '0123456789') = ''
+                 THEN cast({text} AS bigint) END"""
+
+
 def parse_number(column: str, blank: int | None = None) -> Column:
     """The number in a text column: ``blank`` for null or only spaces, null for anything else.
 
     A number is up to nine ASCII digits, with spaces allowed around them. Spark's cast alone would
     also take signs, tabs and line breaks.
     """
-    text = f"trim({quoted(column)})"
-    return F.expr(f"""
-        CASE WHEN {text} IS NULL OR {text} = '' THEN {"NULL" if blank is None else blank}
-             WHEN octet_length({text}) <= {MAX_DIGITS} AND btrim({text}, '0123456789') = ''
-                 THEN cast({text} AS bigint) END""")
+    return F.expr(_number(quoted(column), blank))
+
+
+def parse_numbers(columns: Sequence[str], blank: int | None = None) -> Column:
+    """The same for many columns, as an array.
+
+    Dozens of separate parsers in one projection make a method too long for the JVM to compile.
+    """
+    texts = ", ".join(map(quoted, columns))
+    return F.expr(f"transform(array({texts}), text -> {_number('text', blank)})")
 
 
 def empty_to_null(column: str) -> Column:

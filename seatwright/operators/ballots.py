@@ -11,7 +11,8 @@ from seatwright.operators import tokens
 from seatwright.operators.contests import nominees, with_party_name
 from seatwright.operators.fanout import for_each_of
 from seatwright.operators.hot_keys import grant_claims, salt_hot_keys
-from seatwright.operators.lookups import flag_known_place, flag_matches, never_broadcast, not_in
+from seatwright.operators.joins import flag_matches, never_broadcast, not_in
+from seatwright.operators.lookups import flag_known_place
 from seatwright.operators.tally import sum_votes, valid
 from seatwright.schemas import PLACE, PLACEHOLDER_ID
 
@@ -116,7 +117,7 @@ def check_submissions(
     return _flag_choices(placed, nominations, districts).withColumn("fault", fault)
 
 
-def judge(checked: DataFrame) -> DataFrame:
+def decide(checked: DataFrame) -> DataFrame:
     """Add the ``status``: only each token's earliest acceptable submission is 'accepted'."""
     claim = F.expr("if(fault IS NULL, 1, NULL)")
     status = F.expr("coalesce(fault, if(is_granted, 'accepted', 'token_spent'))")
@@ -130,12 +131,12 @@ def used_tokens(checked: DataFrame) -> DataFrame:
     return checked.where("fault IS NULL").select(*tokens.TOKEN).distinct()
 
 
-def accepted_votes(judged: DataFrame) -> DataFrame:
+def accepted_votes(verdicts: DataFrame) -> DataFrame:
     """A first and a second vote per accepted submission, with nothing that points back to it."""
     halves = """stack(2, 'first', candidate_id, first_invalid, 'second', party_id, second_invalid)
                 AS (kind, choice_id, is_invalid)"""
     return (
-        judged.where("status = 'accepted'")
+        verdicts.where("status = 'accepted'")
         .selectExpr(*PLACE, halves)
         .select("kind", *PLACE, "choice_id", "is_invalid")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seatwright.functions.arithmetic import percent
 from seatwright.functions.records import first_that_applies
 from seatwright.operators.hot_keys import grant_claims, salt_hot_keys
-from seatwright.operators.lookups import flag_matches, never_broadcast, not_in
+from seatwright.operators.joins import fits_broadcast, flag_matches, never_broadcast, not_in
 from seatwright.operators.roll import VOTER
 from seatwright.rules import STANDARD, Rules
 from seatwright.schemas import PLACE
@@ -30,7 +30,7 @@ def checkin_requests(requests: DataFrame) -> DataFrame:
     return checkins.select("request_id", "ts", "election_id", "voter_id")
 
 
-def judge_checkins(
+def decide_checkins(
     checkins: DataFrame,
     voters: DataFrame,
     elections: DataFrame,
@@ -86,16 +86,17 @@ def mark_voted(
     """The whole roll, with ``last_voted`` raised to each voter's latest admissible election.
 
     Check-ins are first reduced to one set of known elections per voter, so the join is one to one
-    however often somebody came.
+    however often somebody came. If there are few, the roll is rewritten without a shuffle.
     """
     asked = (
         checkins.join(elections, "election_id", "left_semi")
         .groupBy("voter_id")
         .agg(F.expr("collect_set(election_id) AS asked"))
     )
+    asked = F.broadcast(asked) if fits_broadcast(checkins) else never_broadcast(asked)
     latest = f"array_max(filter(asked, election_id -> {_is_admissible(rules)})) AS admitted_to"
     return (
-        voters.join(never_broadcast(asked), "voter_id", "left")
+        voters.join(asked, "voter_id", "left")
         .selectExpr(*VOTER, latest)
         .withColumn("last_voted", F.coalesce("admitted_to", "last_voted"))
         .selectExpr(*VOTER, "if(admitted_to IS NULL, 'kept', 'voted') AS change_type")

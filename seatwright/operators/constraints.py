@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwright.functions.text import token_text
-from seatwright.operators.lookups import flag_matches
+from seatwright.operators.joins import flag_matches
 from seatwright.operators.tally import split_choice
 from seatwright.schemas import PLACEHOLDER_ID
 

@@ -90,39 +90,37 @@ def project_shares(shares: DataFrame, election_id: int) -> DataFrame:
     state with few votes counted borrows its level from the national trend.
     """
     now = shares.where(F.col("election_id") == election_id).drop("election_id", "state_id")
-    pairs = (
-        shares.where(F.col("election_id") == election_id - 1)
-        .selectExpr("district_id", "state_id", "party_id", "share AS previous_share")
-        .join(now, ["district_id", "party_id"], "left")
-        .withColumn("election_id", F.lit(election_id).cast("bigint"))
-        .repartition("election_id")
-    )
-    country = "PARTITION BY election_id"
-    party, state = f"{country}, party_id", f"{country}, party_id, state_id"
+    party, state = "PARTITION BY party_id", "PARTITION BY party_id, state_id"
 
     def mean(value: str, scope: str) -> str:
         return f"try_divide(sum(total * {value}) OVER ({scope}), sum(total) OVER ({scope}))"
 
-    covariance = mean("(previous_share - state_before) * (share - state_now)", country)
-    variance = mean("pow(previous_share - state_before, 2)", country)
-    level = f"""
-        (coalesce(state_votes * (state_now - persistence * state_before), 0)
-         + {NATIONAL_TREND_VOTES} * coalesce(national_now - persistence * national_before, 0))
-        / (coalesce(state_votes, 0) + {NATIONAL_TREND_VOTES})"""
-    return (
-        pairs.selectExpr(
+    pairs = (
+        shares.where(F.col("election_id") == election_id - 1)
+        .selectExpr("district_id", "state_id", "party_id", "share AS previous_share")
+        .join(now, ["district_id", "party_id"], "left")
+        .selectExpr(
             "*",
-            f"{mean('share', state)} AS state_now",
-            f"{mean('previous_share', state)} AS state_before",
             f"{mean('share', party)} AS national_now",
             f"{mean('previous_share', party)} AS national_before",
-            f"sum(total) OVER ({state}) AS state_votes",
+            f"{mean('share', state)} AS state_now",
+            f"{mean('previous_share', state)} AS state_before",
+            f"coalesce(sum(total) OVER ({state}), 0) AS state_votes",
         )
-        .selectExpr("*", f"if({variance} > 1e-9, {covariance} / {variance}, 1) AS slope")
-        .selectExpr("*", "least(greatest(slope, 0), 1) AS persistence")
-        .where("share IS NULL")
+    )
+    covariance = "sum(total * (previous_share - state_before) * (share - state_now))"
+    variance = "sum(total * pow(previous_share - state_before, 2))"
+    slope = f"if({variance} > 1e-9 * sum(total), {covariance} / {variance}, 1)"
+    level = f"""
+        (state_votes * coalesce(state_now - persistence * state_before, 0)
+         + {NATIONAL_TREND_VOTES} * coalesce(national_now - persistence * national_before, 0))
+        / (state_votes + {NATIONAL_TREND_VOTES})"""
+    return (
+        pairs.where("share IS NULL")
+        .withColumn("persistence", pairs.selectExpr(f"least(greatest({slope}, 0), 1)").scalar())
         .selectExpr(
-            *PLACE,
+            f"{election_id:d}L AS election_id",
+            "district_id",
             "party_id",
             "previous_share",
             f"least(greatest({level} + persistence * previous_share, 0), 100) AS predicted_share",

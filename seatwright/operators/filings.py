@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from seatwright.functions.records import first_that_applies
 from seatwright.functions.text import empty_to_null, parse_number
 from seatwright.operators.hot_keys import salt_hot_keys
-from seatwright.operators.lookups import flag_matches, get_or_create_ids, never_broadcast
+from seatwright.operators.joins import flag_matches, never_broadcast
+from seatwright.operators.lookups import get_or_create_ids
 
 LINE = [
     "last_name",

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatwright.operators.joins import flag_matches, never_broadcast
 from seatwright.session import shuffle_partitions
 
 
@@ -26,34 +27,6 @@ def and_previous(election_id: int | None) -> list[int | None]:
     return [None] if election_id is None else [election_id - 1, election_id]
 
 
-def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Mark a side of a join as one that grows with the electorate.
-
-    Spark guesses a side's size from compressed files and the number of columns read, which can be
-    a hundred times too low for a column of serial ids. A sort-merge join spills instead.
-    """
-    return rows.hint("merge")
-
-
-def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
-    """Add the boolean column ``flag``: whether a row of ``keys`` equals the row in its columns.
-
-    ``keys`` must not repeat. Null matches nothing.
-    """
-    marked = rows.join(keys.selectExpr("*", f"true AS {flag}"), keys.columns, "left")
-    return marked.withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
-
-
-def not_in(rows: DataFrame, table: DataFrame, *key: str) -> DataFrame:
-    """The rows whose ``key`` is not in a large table, such as the roll or a ledger.
-
-    This is an outer join because Spark may move an anti join below the aggregation that made
-    ``rows`` distinct, and would then shuffle all copies of a hot key to one task.
-    """
-    flagged = flag_matches(rows, never_broadcast(table.select(*key)), "is_present")
-    return flagged.where("NOT is_present").drop("is_present")
-
-
 def flag_known_place(rows: DataFrame, elections: DataFrame, districts: DataFrame) -> DataFrame:
     """Add ``known_election`` and ``known_district``."""
     rows = flag_matches(rows, elections.select("election_id"), "known_election")

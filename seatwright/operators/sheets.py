@@ -7,7 +7,7 @@ party's name in lower case. The parties are whatever columns the sheets bring.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatwright.functions.text import parse_number, quoted
+from seatwright.functions.text import parse_number, parse_numbers, quoted
 from seatwright.operators.contests import nominees
 from seatwright.operators.fanout import repeat_rows
 from seatwright.operators.lookups import flag_known_place
@@ -158,16 +158,21 @@ def audit_sheets(sheets: DataFrame, elections: DataFrame, districts: DataFrame)
         differences[f"{kind}_total"] = f"valid{suffix} + invalid{suffix} - voted"
         differences[f"{kind}_sum"] = f"{parts} - valid{suffix}"
     amounts = {
-        "unknown_place": "if(known_election AND known_district, 0L, 1L)",
-        "malformed_cells": "malformed",
+        "unknown_place": "if(known_place, 0L, 1L)",
+        "malformed_cells": "cast(malformed AS bigint)",
         **{name: f"if(malformed = 0, {amount}, 0)" for name, amount in differences.items()},
     }
     problems = ", ".join(f"'{name}', {amount}" for name, amount in amounts.items())
-    malformed = " + ".join(f"if({quoted(name)} IS NULL, 1L, 0L)" for name in columns)
+    numbers = [f"get(numbers, {index}) AS {quoted(name)}" for index, name in enumerate(columns)]
     return (
         flag_known_place(sheets, elections, districts)
-        .withColumns({name: parse_number(name, blank=0) for name in columns})
-        .selectExpr("*", f"{malformed} AS malformed")
+        .withColumn("numbers", parse_numbers(columns, blank=0))
+        .selectExpr(
+            *SHEET,
+            *numbers,
+            "known_election AND known_district AS known_place",
+            "size(numbers) - size(array_compact(numbers)) AS malformed",
+        )
         .selectExpr(*SHEET, f"stack({len(amounts)}, {problems}) AS (problem, amount)")
         .where("amount <> 0")
     )

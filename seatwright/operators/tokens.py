@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from seatwright.functions.records import first_that_applies
 from seatwright.functions.text import token_text
 from seatwright.operators.fanout import repeat_rows
-from seatwright.operators.lookups import flag_known_place, not_in
+from seatwright.operators.joins import not_in
+from seatwright.operators.lookups import flag_known_place
 from seatwright.schemas import PLACE
 
 TOKEN = ["token", *PLACE]

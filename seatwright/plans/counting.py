@@ -95,8 +95,9 @@ def refresh_tallies(
     """Recount and store the five tallies, which reports then read instead of single votes.
 
     They hold the valid first and second votes by choice, the invalid ones by district, and the
-    eligible voters. With ``election_id``, only that election is recounted and the others keep
-    their files, unless there are no tallies yet. Returns all five as one table.
+    eligible voters. With ``election_id``, only that election is recounted, unless there are no
+    tallies yet. The others keep their files and are taken to be unchanged. Returns all five
+    tallies as one table.
     """
     store = Store(spark, data_dir).branch(store_dir)
     with store.update() as update:

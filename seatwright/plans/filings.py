@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwright.operators import filings
-from seatwright.operators.lookups import flag_matches, get_or_create_ids
+from seatwright.operators.joins import flag_matches
+from seatwright.operators.lookups import get_or_create_ids
 from seatwright.sources import seeds
 from seatwright.sources.csv_files import CANDIDATE_FILE, DISTRICT_FILE, read_csv_files
 from seatwright.sources.scratch import materialize, new_folder

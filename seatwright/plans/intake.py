@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatwright.operators import ballots, checkins, contests, seats, tally, tokens
-from seatwright.operators.lookups import not_in, only
+from seatwright.operators import ballots, contests, seats, tally, tokens
+from seatwright.operators.joins import not_in
+from seatwright.operators.lookups import only
+from seatwright.plans.roll import verify_voters
 from seatwright.plans.seats import outcomes_from
 from seatwright.rules import STANDARD, Rules
 from seatwright.schemas import COUNT_KEY, PLACE
@@ -68,7 +70,7 @@ def validate_submissions(spark: SparkSession, data_dir: Source) -> DataFrame:
     """For each submitted ballot, whether it is accepted against the issued tokens, or why not."""
     store = open_tables(spark, data_dir)
     checked = _check_submissions(store, tokens.register(store.table("tokens")))
-    return ballots.judge(checked).select("submission_id", *PLACE, "status")
+    return ballots.decide(checked).select("submission_id", *PLACE, "status")
 
 
 def cast_ballots(
@@ -84,11 +86,11 @@ def cast_ballots(
     is_counting = votes.is_up_to_date(update, RUNNING_COUNT)
     nominations, districts = update.tables("nominations", "districts")
     checked = ballots.check_submissions(submissions, register, nominations, districts, decided)
-    judged = update.cache(ballots.judge(checked).select(*submissions.columns, *PLACE, "status"))
+    verdicts = update.cache(ballots.decide(checked).select(*submissions.columns, *PLACE, "status"))
 
-    spent = judged.where("status = 'accepted'").select(*tokens.TOKEN, "submission_id")
-    refused = judged.where("status <> 'accepted'").withColumnRenamed("status", "reason")
-    update.append(BALLOT_BOX, votes.clustered(ballots.accepted_votes(judged)))
+    spent = verdicts.where("status = 'accepted'").select(*tokens.TOKEN, "submission_id")
+    refused = verdicts.where("status <> 'accepted'").withColumnRenamed("status", "reason")
+    update.append(BALLOT_BOX, votes.clustered(ballots.accepted_votes(verdicts)))
     update.append("spent_tokens", spent)
     update.append("refused_submissions", refused.select("submission_id", "ts", *PLACE, "reason"))
 
@@ -156,9 +158,8 @@ def reconcile_intake(spark: SparkSession, data_dir: Source, rules: Rules = STAND
     store = open_tables(spark, data_dir)
     register = tokens.register(store.table("tokens"))
     used = ballots.used_tokens(_check_submissions(store, register))
-    requests = checkins.checkin_requests(store.table("desk_requests"))
-    judged = checkins.judge_checkins(requests, *store.tables("voters", "elections"), rules)
-    return ballots.reconcile(register, used, judged.where("status = 'admitted'"))
+    admitted = verify_voters(spark, store, rules).where("status = 'admitted'")
+    return ballots.reconcile(register, used, admitted)
 
 
 def election_night_seats(
@@ -166,8 +167,8 @@ def election_night_seats(
 ) -> DataFrame:
     """How the submitted ballots that are not cast yet would move each party's votes and seats."""
     store = open_tables(spark, data_dir)
-    judged = ballots.judge(_check_submissions(store, token_register(store)))
-    new = tally.as_counts(ballots.accepted_votes(judged))
+    verdicts = ballots.decide(_check_submissions(store, token_register(store)))
+    new = tally.as_counts(ballots.accepted_votes(verdicts))
     counts = materialize(tally.valid(tally.add_counts(votes.current_counts(store), new)), "counts")
 
     def scenario(name: str, column: str) -> DataFrame:

@@ -53,7 +53,10 @@ def import_dumps(
 def import_table_dumps(
     spark: SparkSession, data_dir: Source, store_dir: str | None = None, dump_dir: str | None = None
 ) -> DataFrame:
-    """Move a whole store through tab-separated dumps: ``export_dumps``, then ``import_dumps``."""
+    """Dump a whole store, and prove that the dumps restore by importing them into another.
+
+    Returns the profile of the restored tables.
+    """
     dump_dir = dump_dir or new_folder(spark, "dumps")
     export_dumps(spark, data_dir, dump_dir)
     return import_dumps(spark, dump_dir, store_dir)

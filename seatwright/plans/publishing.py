@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from seatwright.plans import districts, maps, parliament
 from seatwright.plans.counting import write_tallies
+from seatwright.sources.background import Background
 from seatwright.sources.store import Store
 
-PUBLISHED_REPORTS = {
+REPORTS = {
     "seat_composition": parliament.seat_composition,
     "national_vote_shares": parliament.national_vote_shares,
     "member_directory": parliament.member_directory,
@@ -37,12 +38,14 @@ def publish_election_reports(
     store = Store(spark, data_dir).branch(store_dir)
     with store.update() as update:
         write_tallies(update)
-        for name, report in PUBLISHED_REPORTS.items():
-            update.replace(name, report(spark, update), by_election=True)
+        with Background(spark) as planning:
+            plans = {n: planning.start(plan, spark, update) for n, plan in REPORTS.items()}
+            for name, plan in plans.items():
+                update.replace(name, plan.result(), by_election=True)
 
     published = [
         store.table(name).selectExpr(f"'{name}' AS report_name", "election_id")
-        for name in PUBLISHED_REPORTS
+        for name in REPORTS
     ]
     return (
         reduce(DataFrame.unionByName, published)

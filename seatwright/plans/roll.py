@@ -7,6 +7,7 @@ readable. The roll's ``change_type`` says what the job that last wrote a row did
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwright.operators import checkins, roll, tally
+from seatwright.operators.joins import narrowing_to
 from seatwright.plans.sheets import usable_sheets
 from seatwright.rules import STANDARD, Rules
 from seatwright.sources.scratch import materialize
@@ -88,8 +89,9 @@ def verify_voters(spark: SparkSession, data_dir: Source, rules: Rules = STANDARD
     """For each check-in, whether the voter may vote, or why not. Nothing is recorded."""
     store = open_tables(spark, data_dir)
     requests = checkins.checkin_requests(store.table("desk_requests"))
-    judged = checkins.judge_checkins(requests, *store.tables("voters", "elections"), rules)
-    return judged.select("request_id", "election_id", "voter_id", "district_id", "status")
+    voters = narrowing_to(requests)(store.table("voters"), "voter_id")
+    verdicts = checkins.decide_checkins(requests, voters, store.table("elections"), rules)
+    return verdicts.select("request_id", "election_id", "voter_id", "district_id", "status")
 
 
 def mark_voted(

@@ -17,10 +17,10 @@ NULL = r"\N"
 ESCAPE = [("\\", r"\\"), ("\t", r"\t"), ("\n", r"\n"), ("\r", r"\r")]
 
 # Undoing that one replacement at a time would misread an escaped backslash that stands before a
-# letter. So backslashes and line feeds are first parked behind a raw line feed, which no field
-# can contain.
-UNESCAPE = [(r"\\", "\nb"), (r"\n", "\nn"), (r"\t", "\t"), (r"\r", "\r")]
-UNESCAPE += [("\nb", "\\"), ("\nn", "\n")]
+# letter. So backslashes and line feeds are first parked behind a raw line feed, which no line can
+# contain, and restored last.
+PARK = [(r"\\", "\nb"), (r"\n", "\nn")]
+RESTORE = [(r"\t", "\t"), (r"\r", "\r"), ("\nb", "\\"), ("\nn", "\n")]
 
 
 def _replace_all(text: Column, replacements: list[tuple[str, str]]) -> Column:
@@ -44,7 +44,7 @@ def _decode(field: StructField, text: str) -> Column:
     # A failed cast costs an exception, which nulls are far too common for.
     text = f"nullif({text}, r'{NULL}')"
     if isinstance(field.dataType, StringType):
-        return _replace_all(F.expr(text), UNESCAPE)
+        return _replace_all(F.expr(text), RESTORE)
     if isinstance(field.dataType, BooleanType):
         return F.expr(f"CASE {text} WHEN 't' THEN true WHEN 'f' THEN false END")
     return F.expr(f"try_cast({text} AS {field.dataType.simpleString()})")
@@ -68,9 +68,10 @@ def read_dump(spark: SparkSession, path: str, schema: str) -> DataFrame:
     texts = [f"get(texts, {index})" for index in range(len(fields))]
     is_complete = F.expr(f"size(texts) = {len(fields)}")
     # Behind a generator, a line is split once, instead of again for each field that a filter tests.
+    split_once = F.explode(F.array(F.split(_replace_all(F.col("value"), PARK), "\t")))
     return (
         spark.read.text(path)
-        .selectExpr("value AS line", "explode(array(split(value, '\t'))) AS texts")
+        .select(F.col("value").alias("line"), split_once.alias("texts"))
         .withColumns({field.name: _decode(field, text) for field, text in zip(fields, texts)})
         .withColumn("fits", reduce(and_, map(_fits, fields, texts), is_complete))
         .drop("texts")

@@ -47,13 +47,23 @@ class ConcurrentUpdateError(RuntimeError):
 
 @dataclass(frozen=True)
 class Entry:
-    """Where the rows of one table lie."""
+    """Where the rows of one table lie.
+
+    Attributes:
+        schema: The table's schema as JSON, so that reading needs no inference.
+        folders: The Parquet folders that make up the table.
+        replaced_elections: Per election, a folder that supersedes its rows in ``folders``.
+        extends_base: Whether the plain table of that name belongs to it as well.
+        version: The manifest that published the last change.
+        based_on: The manifest from which that change was computed.
+    """
 
     schema: dict
-    version: int
     folders: list[str] = field(default_factory=list)
     replaced_elections: dict[str, str] = field(default_factory=dict)
     extends_base: bool = False
+    version: int = 0
+    based_on: int = 0
 
 
 @dataclass(frozen=True)
@@ -72,6 +82,7 @@ class Snapshot:
         self.spark = spark
         self.root = root
         self.manifest = manifest
+        self._opened: dict[str, DataFrame] = {}
 
     def has(self, name: str) -> bool:
         """Whether a job has written this table."""
@@ -81,10 +92,25 @@ class Snapshot:
         """A number that is higher the later the table was written, 0 if it never was."""
         return self.manifest.tables[name].version if self.has(name) else 0
 
+    def is_current(self, name: str, *sources: str) -> bool:
+        """Whether a table was written, and with its ``sources`` in view as they are now."""
+        entry = self.manifest.tables.get(name)
+        return entry is not None and all(
+            version <= entry.based_on or version == entry.version
+            for version in map(self.version, sources)
+        )
+
     def table(self, name: str) -> DataFrame:
-        """The rows of a table."""
-        if not self.has(name):
-            return self._base_table(name)
+        """The rows of a table. Its files are listed once, however often it is asked for."""
+        if name not in self._opened:
+            self._opened[name] = self._open(name) if self.has(name) else self._base_table(name)
+        return self._opened[name]
+
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Several tables, in the order named."""
+        return [self.table(name) for name in names]
+
+    def _open(self, name: str) -> DataFrame:
         entry = self.manifest.tables[name]
         rows = self._read(entry, entry.folders)
         if entry.extends_base:
@@ -94,10 +120,6 @@ class Snapshot:
         replacements = (self._read(entry, [f]) for f in entry.replaced_elections.values())
         return reduce(DataFrame.unionByName, replacements, rows)
 
-    def tables(self, *names: str) -> list[DataFrame]:
-        """Several tables, in the order named."""
-        return [self.table(name) for name in names]
-
     def _read(self, entry: Entry, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(entry.schema)
         if not folders:
@@ -144,29 +166,24 @@ class Update(Snapshot):
     def replace(self, name: str, rows: DataFrame, by_election: bool = False) -> None:
         """Make ``rows`` the whole table, optionally with one subfolder per election."""
         folder = self._write(name, rows, by_election)
-        self.manifest.tables[name] = Entry(rows.schema.jsonValue(), self.manifest.version, [folder])
+        self._amend(name, Entry(rows.schema.jsonValue()), folders=[folder])
 
     def replace_election(self, name: str, rows: DataFrame, election_id: int) -> None:
         """Make ``rows`` the table's rows of one election. The others' files stay as they are."""
-        entry = self.manifest.tables.get(name) or Entry(rows.schema.jsonValue(), 0)
+        entry = self.manifest.tables.get(name) or Entry(rows.schema.jsonValue())
         replaced = {**entry.replaced_elections, str(election_id): self._write(name, rows)}
         self._amend(name, entry, replaced_elections=replaced)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to a table that isn't split by election."""
         entry = self.manifest.tables.get(name)
-        entry = entry or Entry(rows.schema.jsonValue(), 0, extends_base=name in TABLES)
+        entry = entry or Entry(rows.schema.jsonValue(), extends_base=name in TABLES)
         earlier = entry.folders
         if len(earlier) >= MAX_FOLDERS:
             self._wait_for(name)
             earlier = [self._write(name, self._read(entry, earlier))]
         self._amend(name, entry, folders=[*earlier, self._write(name, rows)])
 
-    def drop(self, *names: str) -> None:
-        """Stop listing these tables, if they are listed."""
-        for name in names:
-            self.manifest.tables.pop(name, None)
-
     def table(self, name: str) -> DataFrame:
         """The rows of a table as they will be once this update is published."""
         self._wait_for(name)
@@ -183,7 +200,11 @@ class Update(Snapshot):
             write.result()
 
     def _amend(self, name: str, entry: Entry, **changes) -> None:
-        self.manifest.tables[name] = replace(entry, version=self.manifest.version, **changes)
+        draft = self.manifest
+        draft.tables[name] = replace(
+            entry, version=draft.version, based_on=draft.version - 1, **changes
+        )
+        self._opened.pop(name, None)
 
     def _write(self, name: str, rows: DataFrame, by_election: bool = False) -> str:
         folder = f"{self.root}/{name}/{self.manifest.version:010d}-{uuid.uuid4().hex}"
@@ -210,6 +231,7 @@ class Store(Snapshot):
 
     def refresh(self) -> Store:
         """Catch up with what other jobs have published."""
+        self._opened = {}
         latest = self._files.last_match(f"{self.root}/_manifests/*.json")
         if latest is not None:
             state = json.loads(self._files.first_line(latest))
@@ -236,10 +258,12 @@ class Store(Snapshot):
         changed = _changed_tables(start, draft)
         if contested := changed & _changed_tables(start, latest):
             raise ConcurrentUpdateError(f"Changed by another job: {', '.join(sorted(contested))}")
+        version = latest.version + 1
         tables = {name: entry for name, entry in latest.tables.items() if name not in changed}
-        tables |= {name: entry for name, entry in draft.tables.items() if name in changed}
-        manifest = Manifest(latest.version + 1, draft.base, tables)
-        path = f"{self.root}/_manifests/{manifest.version:010d}.json"
+        for name in changed & draft.tables.keys():
+            tables[name] = replace(draft.tables[name], version=version)
+        manifest = Manifest(version, draft.base, dict(sorted(tables.items())))
+        path = f"{self.root}/_manifests/{version:010d}.json"
         self._files.publish(path, json.dumps(asdict(manifest)))
         self.manifest = manifest
 

@@ -77,9 +77,8 @@ def base_tables(store: Snapshot, names: Iterable[str]) -> dict[str, DataFrame]:
 
 
 def is_up_to_date(store: Snapshot, count_table: str) -> bool:
-    """Whether a count is stored and no votes were written after it."""
-    sources = ["votes", *VOTE_TABLES.values(), BALLOT_BOX]
-    return store.has(count_table) and store.version(count_table) >= max(map(store.version, sources))
+    """Whether a count is stored, and no votes were written since it was taken."""
+    return store.is_current(count_table, "votes", *VOTE_TABLES.values(), BALLOT_BOX)
 
 
 def current_counts(
@@ -97,7 +96,7 @@ def current_counts(
 
 def current_eligible(store: Snapshot) -> DataFrame:
     """Eligible voters per election and district: the tally if up to date, else from the roll."""
-    if store.has(ELIGIBLE_TALLY) and store.version(ELIGIBLE_TALLY) >= store.version("voters"):
+    if store.is_current(ELIGIBLE_TALLY, "voters", "elections"):
         return store.table(ELIGIBLE_TALLY)
     return tally.eligible_voters(*store.tables("voters", "elections"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from seatwright.operators import ballots, checkins, tally, tokens
-from seatwright.operators.lookups import not_in
+from seatwright.operators.joins import narrowing_to, not_in
 from seatwright.plans import intake
 from seatwright.rules import STANDARD, Rules
 from seatwright.sources.scratch import materialize
@@ -27,7 +27,7 @@ def stream_cast_votes(
     """
 
     def cast(update: Update, batch: DataFrame) -> None:
-        narrow = runner.narrowing_to(ballots.tidy_submissions(batch))
+        narrow = narrowing_to(ballots.tidy_submissions(batch))
         register = narrow(intake.token_register(update), "token")
         decided = narrow(intake.decided_submissions(update), "submission_id")
         intake.cast_ballots(update, batch, register, decided)
@@ -46,17 +46,18 @@ def stream_checkins(
 
     def admit(update: Update, batch: DataFrame) -> None:
         voters, admissions, refusals = update.tables("voters", "admissions", "refused_checkins")
-        narrow = runner.narrowing_to(batch)
+        narrow = narrowing_to(batch)
         roll = checkins.with_admissions(narrow(voters, "voter_id"), narrow(admissions, "voter_id"))
         decided = admissions.select("request_id").unionByName(refusals.select("request_id"))
         decided = narrow(decided, "request_id")
-        judged = checkins.judge_checkins(batch, roll, update.table("elections"), rules, decided)
-        judged = update.cache(judged.select(*batch.columns, "district_id", "last_voted", "status"))
+        verdicts = checkins.decide_checkins(batch, roll, update.table("elections"), rules, decided)
+        kept = [*batch.columns, "district_id", "last_voted", "status"]
+        verdicts = update.cache(verdicts.select(*kept))
 
-        admitted = judged.where("status = 'admitted'").selectExpr(
+        admitted = verdicts.where("status = 'admitted'").selectExpr(
             "request_id", "election_id", "voter_id", "district_id", "last_voted AS previous_voted"
         )
-        refused = judged.where("status <> 'admitted'").selectExpr(*batch.columns, "status reason")
+        refused = verdicts.where("status <> 'admitted'").selectExpr(*batch.columns, "status reason")
         update.append("admissions", admitted)
         update.append("refused_checkins", refused)
 
@@ -69,14 +70,14 @@ def stream_turnout(
 ) -> StreamingQuery:
     """Publish ``live_turnout`` per district: earlier voters plus those who have checked in.
 
-    Everything is judged on the roll as it is when the query starts. The ledger ``counted_voters``
-    keeps a voter who comes again from counting twice.
+    The ledger ``counted_voters`` keeps a voter who comes again from counting twice. The roll is
+    taken as it is when the query starts, so merge the check-ins into it only after the last run.
     """
     voters, elections = store.refresh().tables("voters", "elections")
     electorate = materialize(tally.electorate(voters, elections), "electorate")
 
     def count(update: Update, batch: DataFrame) -> None:
-        narrow = runner.narrowing_to(batch)
+        narrow = narrowing_to(batch)
         admissible = checkins.admissible_voters(batch, narrow(voters, "voter_id"), elections, rules)
         counted = narrow(update.table("counted_voters"), "voter_id")
         update.append("counted_voters", not_in(admissible, counted, "election_id", "voter_id"))
@@ -97,7 +98,7 @@ def stream_intake_rate(
 
     def count(update: Update, batch: DataFrame) -> None:
         batch = ballots.tidy_submissions(batch).select("submission_id", "ts", "token")
-        narrow = runner.narrowing_to(batch)
+        narrow = narrowing_to(batch)
         counted = narrow(update.table("counted_submissions"), "submission_id")
         arrivals = update.cache(not_in(batch.distinct(), counted, "submission_id"))
         update.append("counted_submissions", arrivals.select("submission_id"))

@@ -35,7 +35,7 @@ def publish_running_count(
     """After each batch, publish the count of the whole stream together with ``views`` of it.
 
     The count replaces the store's ``running_count``, so every report on the store then shows the
-    stream's votes.
+    stream's votes and no others. Give the stream a store of its own.
     """
 
     def publish(update: Update, counts: DataFrame) -> None:

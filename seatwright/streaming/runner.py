@@ -9,15 +9,11 @@ watermark.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seatwright.schemas import TABLES
 from seatwright.sources.store import Store, Update
 
-# At eight bytes a key, this bounds a broadcast at a few megabytes.
-MAX_BROADCAST_KEYS = 500_000
-
 
 def read_inbox(
     spark: SparkSession, inbox_dir: str, table: str, files_per_batch: int | None = None
@@ -57,20 +53,3 @@ def start(
         .trigger(**trigger)
         .start()
     )
-
-
-def narrowing_to(batch: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
-    """A function that drops the rows of a large table whose key a micro-batch doesn't mention.
-
-    The hashed keys of a small batch are broadcast, so the roll or a ledger is only scanned rather
-    than shuffled for every batch. For a large batch nothing is dropped: a shuffle then pays off.
-    """
-    is_small = batch.count() <= MAX_BROADCAST_KEYS
-
-    def narrow(table: DataFrame, key: str) -> DataFrame:
-        if not is_small:
-            return table
-        hashes = F.broadcast(batch.selectExpr(f"xxhash64({key}) AS batch_key"))
-        return table.join(hashes, F.expr(f"xxhash64({key}) = batch_key"), "left_semi")
-
-    return narrow

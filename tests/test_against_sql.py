@@ -2,6 +2,7 @@
 
 import pytest
 
+from seatwright.operators import hot_keys, joins
 from seatwright.plans import (
     counting,
     counting_sql,
@@ -108,3 +109,14 @@ def test_plan_agrees_with_sql(spark, data_dir, plan):
     expected = duckdb_answer(data_dir, STATEMENTS[plan])
     assert expected.num_rows > 0
     assert_same(plan(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [roll.enroll_voters, roll.verify_voters, roll.mark_voted, intake.validate_submissions],
+    ids=lambda plan: plan.__name__,
+)
+def test_the_strategy_for_large_inputs_agrees_as_well(spark, awkward_dir, monkeypatch, plan):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(hot_keys, "MIN_PIECE_ROWS", 1)
+    assert_same(plan(spark, awkward_dir), duckdb_answer(awkward_dir, STATEMENTS[plan]))

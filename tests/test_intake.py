@@ -92,6 +92,13 @@ def test_reports_see_votes_cast_after_the_last_refresh(spark, polling_day, store
     assert rows(counting.first_vote_tally(spark, store_dir)) == [(2, 1, 11, 6)]
 
 
+def test_reports_see_votes_cast_during_the_last_refresh(spark, polling_day, store_dir):
+    with Store(spark, polling_day).branch(store_dir).update() as refresh:
+        counting.write_tallies(refresh)
+        intake.cast_votes(spark, polling_day, store_dir)
+    assert rows(counting.first_vote_tally(spark, store_dir)) == [(2, 1, 11, 6)]
+
+
 def test_a_used_token_goes_in_every_place_however_often_the_job_runs(spark, polling_day, store_dir):
     for _ in range(2):
         assert rows(intake.unspent_tokens(spark, polling_day, store_dir)) == [("c", 2, 3)]

@@ -5,9 +5,9 @@ import re
 import pytest
 
 from seatwright import Store
+from seatwright.operators import joins
 from seatwright.operators import roll as roll_operators
 from seatwright.plans import counting, districts, intake, maps, parliament, roll, seats, sheets
-from seatwright.streaming import runner
 from tests.country import at
 
 SINGLE_PASS_REPORTS = [
@@ -24,7 +24,8 @@ SINGLE_PASS_REPORTS = [
 
 
 @pytest.fixture(autouse=True)
-def unabridged_plans(spark):
+def unabridged_plans_for_large_inputs(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
     yield
     spark.conf.unset("spark.sql.maxMetadataStringLength")
@@ -106,7 +107,7 @@ def test_enrolments_are_reduced_before_they_meet_the_roll(spark, sample_dir):
     reviewed = roll_operators.review_enrolments(*tables)
     accepted = roll_operators.accepted_enrolments(reviewed, store.table("voters"))
     assert "partial_min" in steps_before_first_exchange(accepted, "desk_requests.parquet")
-    assert "Broadcast" not in steps_before_first_exchange(accepted, "voters.parquet")
+    assert "BroadcastExchange" not in steps_before_first_exchange(accepted, "voters.parquet")
 
 
 def test_retiring_voters_does_not_move_the_roll(spark, sample_dir):
@@ -115,7 +116,7 @@ def test_retiring_voters_does_not_move_the_roll(spark, sample_dir):
 
 
 def test_only_a_batch_of_checked_size_is_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(runner, "MAX_BROADCAST_KEYS", 3)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 3)
     ledger = spark.range(10)
-    assert runner.narrowing_to(spark.range(3))(ledger, "id").count() == 3
-    assert runner.narrowing_to(spark.range(4))(ledger, "id") is ledger
+    assert joins.narrowing_to(spark.range(3))(ledger, "id").count() == 3
+    assert joins.narrowing_to(spark.range(4))(ledger, "id") is ledger
