@@ -188,5 +188,5 @@ def add_to_intake_rate(rate: DataFrame, arrivals: DataFrame, issued: DataFrame)
     return (
         rate.unionByName(added)
         .groupBy("window_start")
-        .agg(F.expr("sum(submissions) submissions"), F.expr("sum(unknown_tokens) unknown_tokens"))
+        .agg(*(F.sum(name).alias(name) for name in ("submissions", "unknown_tokens")))
     )

@@ -9,8 +9,8 @@ from seatwright.operators.tally import sum_votes, valid
 from seatwright.schemas import PLACE, SECOND
 from seatwright.sources.scratch import materialize
 
-# Sketches with 2**15 registers, whose estimates have a standard error of 0.6 percent.
-SKETCH_BITS = 15
+# Sketches with 2**14 registers, whose estimates have a standard error of 0.8 percent.
+SKETCH_BITS = 14
 
 # In a projection, the national trend weighs as much as this many votes counted in a state.
 NATIONAL_TREND_VOTES = 200

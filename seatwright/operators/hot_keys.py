@@ -17,22 +17,29 @@ PIECES_PER_TASK = 4
 # A key with no more rows than this is never worth splitting.
 MIN_PIECE_ROWS = 1_000
 
-# The most keys that Spark's frequent-items sketch can track.
-MAX_TRACKED_KEYS = 1_000_000
+# Keys are sampled at the rate that leaves this many rows of a full piece.
+SAMPLED_PER_PIECE = 100
 
 
 def _find_hot_keys(rows: DataFrame, key: str) -> tuple[list[int], int]:
     """The hashes of the keys with more rows than one piece, and the pieces the largest needs.
 
-    This takes one pass over the key column with a sketch of fixed size, and no shuffle of rows.
+    There can't be more such keys than pieces, so what is collected doesn't grow with the rows.
     """
-    pieces = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    tracked = min(8 * pieces, MAX_TRACKED_KEYS)
-    sketch = f"approx_top_k(xxhash64({key}), {min(pieces, tracked)}, {tracked})"
-    total, frequent = rows.selectExpr("count(*)", sketch).first()
+    total, pieces = rows.count(), PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    if total <= MIN_PIECE_ROWS:
+        return [], 1
     piece_rows = max(total // pieces, MIN_PIECE_ROWS)
-    hot = {key_hash: size for key_hash, size in frequent if size > piece_rows}
-    return sorted(hot), 1 + max(hot.values(), default=0) // piece_rows
+    rate = min(SAMPLED_PER_PIECE / piece_rows, 1.0)
+    hot = dict(
+        rows.select(key)
+        .sample(rate, seed=0)
+        .groupBy(F.xxhash64(key))
+        .agg(F.ceil(F.count("*") / (rate * piece_rows)).alias("pieces"))
+        .where("pieces > 1")
+        .collect()
+    )
+    return sorted(hot), max(hot.values(), default=1)
 
 
 def salt_hot_keys(

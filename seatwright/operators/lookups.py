@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from seatwright.operators.joins import flag_matches, never_broadcast
 from seatwright.session import shuffle_partitions
 
+# Several lanes per task let hashing spread them evenly.
+LANES_PER_TASK = 4
+
 
 def only(rows: DataFrame, **ids: int | None) -> DataFrame:
     """The rows with the given ids. An id of None stands for all."""
@@ -50,7 +53,7 @@ def get_or_create_ids(
     Numbering all new rows in one sequence would take them through one task. Instead they are
     hashed into lanes, and lane ``i`` of ``n`` hands out the offsets ``i, i + n, i + 2n, ...``.
     """
-    lanes = shuffle_partitions(wanted.sparkSession)
+    lanes = LANES_PER_TASK * shuffle_partitions(wanted.sparkSession)
     natural_key = F.struct(*key).alias("natural_key")
     known = stored.groupBy(natural_key).agg(F.min(id_column).alias("stored_id"))
     highest = stored.selectExpr(f"greatest(max({id_column}), 0L)").scalar()

@@ -53,10 +53,11 @@ def winner_popularity(
     ``popularity`` is its size and ``is_popular`` its sign; both are null if the mean is zero.
     """
     ranked = rank_choices(valid(counts)).join(districts, "district_id")
-    same_party = "PARTITION BY district_id, election_id, party_id"
+    party_votes = """max(if(kind = 'second', votes, NULL))
+                     OVER (PARTITION BY district_id, election_id, party_id) AS party_votes"""
     gaps = (
         with_nominees(ranked, nominations)
-        .selectExpr("*", f"max(if(kind = 'second', votes, NULL)) OVER ({same_party}) party_votes")
+        .selectExpr("*", party_votes)
         .where("is_winner AND party_votes IS NOT NULL")
         .selectExpr("*", "votes - party_votes AS vote_gap")
     )

@@ -29,13 +29,16 @@ _STATE = f"{_ELECTION}, state_id"
 
 _STATE_PARTY = ["election_id", "state_id", "party_id"]
 
+# Whether a row's party competes for seats in its state.
+_COMPETES = "passes AND votes > 0 AND state_id IS NOT NULL"
+
 
 def under_scenarios(standings: DataFrame, scenarios: Mapping[str, Rules]) -> DataFrame:
     """Repeat the standings for each named set of rules, so that one plan allocates them all."""
     entries = [
         F.struct(
             F.lit(name).alias("scenario"),
-            F.expr(f"struct({', '.join(f'{v} AS {k}' for k, v in asdict(rules).items())}) rules"),
+            F.struct(*(F.lit(v).alias(k) for k, v in asdict(rules).items())).alias("rules"),
         )
         for name, rules in scenarios.items()
     ]
@@ -72,7 +75,7 @@ def worksheet(scenarios: DataFrame, states: DataFrame, parties: DataFrame) -> Da
 
 def _rank_state_quotients(sheet: DataFrame) -> DataFrame:
     """One row per quotient ``k`` of a competing party; other rows stay, with a null ``k``."""
-    seat_numbers = "if(passes AND votes > 0 AND base_seats > 0, sequence(1, base_seats), NULL)"
+    seat_numbers = f"if({_COMPETES} AND base_seats > 0, sequence(1, base_seats), NULL)"
     return (
         sheet.selectExpr("*", f"explode_outer({seat_numbers}) AS k")
         .withColumn("quotient", exact_ratio("2 * votes", "2L * k - 1"))
@@ -100,7 +103,7 @@ def _find_divisor(sheet: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             f"min({bid}) OVER ({_ELECTION}) AS lowest",
-            f"sum(if(passes AND state_id IS NOT NULL, votes, 0)) OVER ({_ELECTION}) counted_votes",
+            f"sum(if({_COMPETES}, votes, 0)) OVER ({_ELECTION}) AS counted_votes",
         )
         .withColumn("hundredths", half_up("100 * lowest.votes", "lowest.seats"))
         .selectExpr(
@@ -129,9 +132,10 @@ def _allocate_nationally(sheet: DataFrame) -> DataFrame:
 def _spread_over_states(sheet: DataFrame) -> DataFrame:
     """Step 5: ``seats`` per state. A tie for a party's last seat goes to the lower state id.
 
-    A state's exact share is off by less than the party's districts won plus one rounding per
-    state. Seats below that margin are ``certain`` and those above it impossible, so only the
-    quotients within it are ranked: a few hundred, however large parliament grows.
+    Rounding moves at most one seat per state, and districts won at most their number. So a state
+    is ``certain`` of its proportional share of the party's seats less those two, and can't
+    ``reach`` beyond its share of the seats plus the first. Only the quotients in between are
+    ranked: a few hundred, however large parliament grows.
     """
 
     def share_of(seats: str) -> str:
@@ -140,7 +144,7 @@ def _spread_over_states(sheet: DataFrame) -> DataFrame:
     states, won = f"count(*) OVER ({_PARTY})", f"sum(mandates) OVER ({_PARTY})"
     margins = (
         _allocate_nationally(sheet)
-        .where("passes AND votes > 0 AND state_id IS NOT NULL AND national_seats IS NOT NULL")
+        .where(f"{_COMPETES} AND national_seats IS NOT NULL")
         .selectExpr(
             *_STATE_PARTY,
             "scenario",
@@ -153,7 +157,7 @@ def _spread_over_states(sheet: DataFrame) -> DataFrame:
         .selectExpr("*", f"national_seats - sum(certain) OVER ({_PARTY}) AS undecided")
     )
     return (
-        margins.selectExpr("*", "explode(sequence(certain + 1, greatest(certain, reach) + 1)) k")
+        margins.selectExpr("*", "explode(sequence(certain + 1, greatest(certain, reach) + 1)) AS k")
         .withColumn("quotient", exact_ratio("2 * votes", "2 * k - 1"))
         .selectExpr("*", f"row_number() OVER ({_PARTY} ORDER BY quotient DESC, state_id) AS turn")
         .groupBy(*margins.columns)
@@ -179,14 +183,16 @@ def qualified_parties(sheet: DataFrame) -> DataFrame:
 
 def state_party_votes(sheet: DataFrame) -> DataFrame:
     """The passing parties' second votes per state."""
-    competing = sheet.where("passes AND votes > 0 AND state_id IS NOT NULL")
-    return competing.select(*_STATE_PARTY, "votes")
+    return sheet.where(_COMPETES).select(*_STATE_PARTY, "votes")
 
 
 def quotient_ranking(sheet: DataFrame) -> DataFrame:
     """Each state's quotients, ranked. Equal fractions share a rank."""
-    quotients = _rank_state_quotients(sheet).where("k IS NOT NULL")
-    return quotients.selectExpr(*_STATE_PARTY, "k", "votes / (k - 0.5D) quotient", "quotient_rank")
+    return (
+        _rank_state_quotients(sheet)
+        .where("k IS NOT NULL")
+        .selectExpr(*_STATE_PARTY, "k", "votes / (k - 0.5D) AS quotient", "quotient_rank")
+    )
 
 
 def proportional_seats(sheet: DataFrame) -> DataFrame:

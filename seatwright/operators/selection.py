@@ -8,6 +8,8 @@ from seatwright.sources.scratch import materialize
 
 SLICES = 2**20
 
+_BOUNDS = "struct(min(id) AS low, max(id) AS high) AS bounds"
+
 
 def _narrow(searched: DataFrame, group: list[str], slices: int) -> DataFrame:
     """Per group, the ``bounds`` of the slice with the wanted id, and that id's place in it."""
@@ -15,7 +17,7 @@ def _narrow(searched: DataFrame, group: list[str], slices: int) -> DataFrame:
     whole_group = f"PARTITION BY {', '.join(group)}"
     return (
         searched.groupBy(*group, "wanted", F.expr(f"id div {width} AS slice_no"))
-        .agg(F.expr("count(*) AS size"), F.expr("struct(min(id) AS low, max(id) AS high) bounds"))
+        .agg(F.expr("count(*) AS size"), F.expr(_BOUNDS))
         .selectExpr(
             *group,
             "bounds",
@@ -39,7 +41,7 @@ def nth_lowest(
     Serial ids take one or two passes, and no 64-bit ids take more than four.
     """
     ids = rows.selectExpr(*group, f"{id_column} AS id", f"{n} AS wanted")
-    bounds = ids.selectExpr("struct(min(id) AS low, max(id) AS high)").scalar()
+    bounds = ids.selectExpr(_BOUNDS).scalar()
     searched = ids.withColumn("bounds", bounds)
     while True:
         found = materialize(_narrow(searched, group, slices), "id-ranges")

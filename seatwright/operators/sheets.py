@@ -55,7 +55,11 @@ def _vote_cells(wide: DataFrame, ids: list[str]) -> DataFrame:
     kinds = [FIRST if name.endswith(SUFFIXES[FIRST]) else SECOND for name in columns]
     prefixes = [name.rpartition("_")[0] for name in columns]
     return _cells(wide, ids, columns, kind=kinds, prefix=prefixes).selectExpr(
-        *ids, "kind", "nullif(prefix, 'invalid') party_key", "prefix = 'invalid' is_invalid", "cell"
+        *ids,
+        "kind",
+        "nullif(prefix, 'invalid') AS party_key",
+        "prefix = 'invalid' AS is_invalid",
+        "cell",
     )
 
 
@@ -125,10 +129,9 @@ def split_other_votes(sheets: DataFrame, nominations: DataFrame) -> DataFrame:
         .where("pooled > 0")
         .join(independents, PLACE, "left")
         .fillna({"candidate_id": PLACEHOLDER_ID, "turn": 1, "sharers": 1})
-        .selectExpr(
-            *SHEET, "candidate_id", "pooled div sharers + if(turn <= pooled % sharers, 1, 0) votes"
-        )
+        .withColumn("votes", F.expr("pooled div sharers + if(turn <= pooled % sharers, 1, 0)"))
         .where("votes > 0")
+        .select(*SHEET, "candidate_id", "votes")
     )
 
 

@@ -106,5 +106,7 @@ def refresh_tallies(
 
     name = "concat(kind, if(is_invalid, '_invalid', '_valid')) AS tally"
     counted = votes.tallied_counts(store).selectExpr(name, *PLACE, "choice_id", "votes AS total")
-    eligible = store.table(ELIGIBLE_TALLY).selectExpr("'eligible' tally", *PLACE, "eligible total")
+    eligible = store.table(ELIGIBLE_TALLY).selectExpr(
+        "'eligible' AS tally", *PLACE, "eligible AS total"
+    )
     return counted.unionByName(eligible, allowMissingColumns=True)

@@ -98,6 +98,12 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     return groups
 
 
+def _has_quoted_line_breaks(spark: SparkSession, paths: list[str]) -> bool:
+    """Whether a line ends inside quotes. Only files without one can be split between tasks."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(paths).where(quotes % 2 == 1).isEmpty()
+
+
 def _read_alike(spark: SparkSession, paths: list[str], header: str, form: FileFormat) -> DataFrame:
     separator = max(SEPARATORS, key=header.count)
     headings = [name.strip().lower() for name in next(csv.reader([header], delimiter=separator))]
@@ -118,7 +124,7 @@ def _read_alike(spark: SparkSession, paths: list[str], header: str, form: FileFo
         encoding="UTF-8",
         header=True,
         escape='"',
-        multiLine=True,
+        multiLine=_has_quoted_line_breaks(spark, paths),
         columnNameOfCorruptRecord="unparsed_line",
     )
     return lines.selectExpr(
@@ -135,9 +141,8 @@ def read_csv_files(spark: SparkSession, path: str, form: FileFormat) -> DataFram
     then parses all files with the same header together. A line with the wrong number of fields
     or a value of the wrong type has its text in ``unparsed_line``.
 
-    Quoted fields can hold line breaks, so a file can't be split between tasks, and the parser
-    notices a misfit only in columns that it is asked for. The files are therefore parsed once, in
-    full, and everything else reads the result.
+    Parsing is slow, and notices a misfit only in the columns that it is asked for. The files are
+    therefore parsed once, in full, and everything else reads the result.
     """
     groups = _files_by_header(spark, path) or {",".join(form.columns): []}
     parts = [_read_alike(spark, paths, header, form) for header, paths in sorted(groups.items())]

@@ -57,9 +57,9 @@ def stream_checkins(
         admitted = verdicts.where("status = 'admitted'").selectExpr(
             "request_id", "election_id", "voter_id", "district_id", "last_voted AS previous_voted"
         )
-        refused = verdicts.where("status <> 'admitted'").selectExpr(*batch.columns, "status reason")
+        refused = verdicts.where("status <> 'admitted'").withColumnRenamed("status", "reason")
         update.append("admissions", admitted)
-        update.append("refused_checkins", refused)
+        update.append("refused_checkins", refused.select(*batch.columns, "reason"))
 
     requests = checkins.checkin_requests(desk_requests)
     return runner.start("checkins", requests, store, admit, interval)

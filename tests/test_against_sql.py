@@ -1,5 +1,7 @@
 """Every plan with a fixed result agrees with its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from seatwright.operators import hot_keys, joins
@@ -104,11 +106,21 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """The selected plans' results. They run side by side, as each leaves most cores idle."""
+    selected = [test for test in request.session.items if "results" in test.fixturenames]
+    plans = dict.fromkeys(test.callspec.params["plan"] for test in selected)
+    with ThreadPoolExecutor(4) as pool:
+        yield {plan: pool.submit(lambda p: p(spark, data_dir).toArrow(), plan) for plan in plans}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
-def test_plan_agrees_with_sql(spark, data_dir, plan):
+def test_plan_agrees_with_sql(results, data_dir, plan):
     expected = duckdb_answer(data_dir, STATEMENTS[plan])
     assert expected.num_rows > 0
-    assert_same(plan(spark, data_dir), expected)
+    assert_same(results[plan].result(), expected)
 
 
 @pytest.mark.parametrize(
