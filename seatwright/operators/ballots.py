@@ -9,11 +9,11 @@ from seatwright.functions.records import first_that_applies, ordered_list
 from seatwright.functions.text import token_text
 from seatwright.operators import tokens
 from seatwright.operators.contests import nominees, with_party_name
-from seatwright.operators.fanout import for_each_of
+from seatwright.operators.fanout import for_each_of, repeat_rows
 from seatwright.operators.hot_keys import grant_claims, salt_hot_keys
 from seatwright.operators.joins import flag_matches, never_broadcast, not_in
 from seatwright.operators.lookups import flag_known_place
-from seatwright.operators.tally import sum_votes, valid
+from seatwright.operators.tally import as_counts, sum_votes, valid
 from seatwright.schemas import PLACE, PLACEHOLDER_ID
 
 INTAKE_WINDOW = "15 minutes"
@@ -142,6 +142,12 @@ def accepted_votes(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def without_order(votes: DataFrame, partitions: int) -> DataFrame:
+    """The same votes rebuilt from their totals, so that no row's place tells when it was cast."""
+    copies = repeat_rows(sum_votes(as_counts(votes)), "votes", "vote_no", partitions)
+    return copies.select(*votes.columns)
+
+
 def _count_per_place(**tables: DataFrame) -> DataFrame:
     """Per election and district, the number of rows in each table, in a column of its name."""
     marked = (rows.selectExpr(*PLACE, f"'{name}' AS source") for name, rows in tables.items())

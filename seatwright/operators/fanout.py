@@ -9,15 +9,17 @@ from seatwright.session import shuffle_partitions
 SPAN_LENGTHS = (100_000_000, 10_000)
 
 
-def repeat_rows(rows: DataFrame, count: str, number: str) -> DataFrame:
+def repeat_rows(
+    rows: DataFrame, count: str, number: str, partitions: int | None = None
+) -> DataFrame:
     """Replace each row by ``count`` copies, numbered from 1 in the column ``number``.
 
     Null, zero and negative counts give no rows. A few input rows can stand for billions, and one
-    of them for most, so counts are cut into spans that are spread over the cluster. Only the
-    spans are shuffled; the copies come out sorted within each partition.
+    of them for most, so counts are cut into spans that are spread over ``partitions``, by default
+    the session's. Only the spans are shuffled; the copies come out sorted within each partition.
     """
     others = [name for name in rows.columns if name != count]
-    partitions = shuffle_partitions(rows.sparkSession)
+    partitions = partitions or shuffle_partitions(rows.sparkSession)
     spans = rows.where(f"{count} > 0").selectExpr(
         *others, "1L AS span_start", f"cast({count} AS bigint) AS span_end"
     )

@@ -90,9 +90,10 @@ def cast_ballots(
 
     spent = verdicts.where("status = 'accepted'").select(*tokens.TOKEN, "submission_id")
     refused = verdicts.where("status <> 'accepted'").withColumnRenamed("status", "reason")
-    update.append(BALLOT_BOX, votes.clustered(ballots.accepted_votes(verdicts)))
     update.append("spent_tokens", spent)
     update.append("refused_submissions", refused.select("submission_id", "ts", *PLACE, "reason"))
+    files = verdicts.rdd.getNumPartitions()
+    update.append(BALLOT_BOX, ballots.without_order(ballots.accepted_votes(verdicts), files))
 
     new_votes = update.appended(BALLOT_BOX)
     if is_counting:

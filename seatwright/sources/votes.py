@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seatwright.operators import tally
 from seatwright.operators.lookups import only
-from seatwright.schemas import COUNT_KEY, FIRST, KINDS, PLACE, SECOND
+from seatwright.schemas import FIRST, KINDS, PLACE, SECOND
 from seatwright.sources.store import Snapshot, Update
 
 VOTE_TABLES = {FIRST: "first_votes", SECOND: "second_votes"}
@@ -31,13 +31,14 @@ ELIGIBLE_TALLY = "eligible"
 
 
 def clustered(votes: DataFrame) -> DataFrame:
-    """Single votes arranged for writing: together by district, and sorted by their values.
+    """Single votes in ranges of election, district and choice, for file statistics to skip by.
 
-    File statistics then let a recount skip other districts and choices, and the order of the rows
-    says nothing about the order of voting. Rebalancing splits a district too large for one task.
+    The serial number lets a range end within a large district or choice, and the partition that a
+    row was read in lets it end even within copies of one row.
     """
-    order = [column for column in COUNT_KEY if column in votes.columns]
-    return votes.hint("rebalance", *PLACE).sortWithinPartitions(*order)
+    order = [*PLACE, "choice_id"]
+    ranges = votes.repartitionByRange(*order, "vote_id", F.spark_partition_id())
+    return ranges.sortWithinPartitions(*order)
 
 
 def _uses_log(store: Snapshot) -> bool:
