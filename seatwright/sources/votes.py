@@ -34,7 +34,8 @@ def clustered(votes: DataFrame) -> DataFrame:
     """Single votes in ranges of election, district and choice, for file statistics to skip by.
 
     The serial number lets a range end within a large district or choice, and the partition that a
-    row was read in lets it end even within copies of one row.
+    row was read in lets it end even within copies of one row. ``votes`` must come straight from
+    files, so that a task that runs again reads each row in the same partition.
     """
     order = [*PLACE, "choice_id"]
     ranges = votes.repartitionByRange(*order, "vote_id", F.spark_partition_id())

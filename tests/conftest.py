@@ -1,6 +1,7 @@
 """The session and the data folders that all tests share."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
@@ -22,6 +23,18 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def settings(spark):
+    """Changes a session setting until the test ends."""
+    with ExitStack() as undo:
+
+        def change(key, value):
+            undo.callback(spark.conf.set, key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+        yield change
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -53,14 +53,11 @@ def test_one_huge_count_is_expanded_by_all_tasks(spark):
     assert largest_group(copies, F.spark_partition_id()) < 250_000
 
 
-def test_clustering_splits_even_identical_votes(spark):
+def test_clustering_splits_even_identical_votes(spark, settings):
     ids = [f"if(id < 40000, 1, id) AS {name}" for name in ("district_id", "choice_id", "vote_id")]
     votes = spark.range(80_000, numPartitions=16).selectExpr("1 AS election_id", *ids)
-    spark.conf.set("spark.sql.adaptive.enabled", False)
-    try:
-        assert largest_group(clustered(votes).checkpoint(), F.spark_partition_id()) <= 20_000
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", True)
+    settings("spark.sql.adaptive.enabled", False)
+    assert largest_group(clustered(votes).checkpoint(), F.spark_partition_id()) <= 20_000
 
 
 def test_copies_are_numbered_through_all_span_boundaries(spark, monkeypatch):

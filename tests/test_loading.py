@@ -41,14 +41,11 @@ def test_files_may_differ_in_separator_column_order_and_packaging(spark, tmp_pat
     ]
 
 
-def test_one_large_file_is_parsed_by_many_tasks(spark, tmp_path):
+def test_one_large_file_is_parsed_by_many_tasks(spark, settings, tmp_path):
     lines = [f'{number},"A, ""B""",N' for number in range(1000)]
     file = deliver(tmp_path / "districts.csv", "district_number,district_name,state_name", *lines)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 4096)
-    try:
-        parsed = read_csv_files(spark, file, DISTRICT_FILE)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    settings("spark.sql.files.maxPartitionBytes", 4096)
+    parsed = read_csv_files(spark, file, DISTRICT_FILE)
     assert len(parsed.inputFiles()) > 3
     assert rows(parsed, "district_name", "unparsed_line") == [('A, "B"', None)] * 1000
 

@@ -24,11 +24,9 @@ SINGLE_PASS_REPORTS = [
 
 
 @pytest.fixture(autouse=True)
-def unabridged_plans_for_large_inputs(spark, monkeypatch):
+def unabridged_plans_for_large_inputs(settings, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
-    yield
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    settings("spark.sql.maxMetadataStringLength", 2000)
 
 
 def steps(result) -> list[str]:

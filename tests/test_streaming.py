@@ -83,6 +83,14 @@ def test_a_token_votes_once_across_batches_and_restarts(spark, feed, country, st
     assert rows(refused, "submission_id", "reason") == [(2, "unknown_token"), (3, "token_spent")]
 
 
+def test_streamed_ballots_move_a_running_count_along(spark, feed, country, store_dir):
+    data = country(tokens=[("a", 1, 1)], votes=votes_for("first", 1, 1, {11: 5}))
+    intake.merge_live_votes(spark, data, store_dir)
+    ballot = [(1, at(0), "a", 11, 1, False, False)]
+    store = feed(polling.stream_cast_votes, data, "submissions", ballot, "after publishing")
+    assert rows(store.table("running_count"), "kind", "votes") == [("first", 6), ("second", 1)]
+
+
 def test_a_voter_is_admitted_once_per_election(spark, feed, country, store_dir):
     def arrive(batch, stop=None):
         batch = [(number, at(-number), "checkin", election, 7) for number, election in batch]
