@@ -68,7 +68,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: object, defaul
         if default is inspect.Parameter.empty:
             parser.add_argument(name, type=convert)
         else:
-            parser.add_argument(flag, type=convert, default=default)
+            # Forgetting the store must not turn a job into a rehearsal that looks like a success.
+            parser.add_argument(flag, type=convert, default=default, required=name == "store_dir")
 
 
 def _options_of(command: str) -> list[inspect.Parameter]:

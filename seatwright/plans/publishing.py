@@ -1,33 +1,37 @@
 """Publishing the data of all result pages."""
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwright.plans import districts, maps, parliament
 from seatwright.plans.counting import write_tallies
+from seatwright.rules import STANDARD, Rules
 from seatwright.sources.background import Background
-from seatwright.sources.store import Store
-
-REPORTS = {
-    "seat_composition": parliament.seat_composition,
-    "national_vote_shares": parliament.national_vote_shares,
-    "member_directory": parliament.member_directory,
-    "overhang_report": parliament.overhang_report,
-    "district_report": districts.district_report,
-    "district_overview": districts.district_overview,
-    "closest_races": districts.closest_races,
-    "map_first_vote_leader": maps.map_first_vote_leader,
-    "map_first_vote_share": maps.map_first_vote_share,
-    "map_second_vote_leader": maps.map_second_vote_leader,
-    "map_second_vote_share": maps.map_second_vote_share,
-    "winner_popularity": maps.winner_popularity,
-}
+from seatwright.sources.store import Source, Store
+
+
+def _reports(rules: Rules) -> dict[str, Callable[[SparkSession, Source], DataFrame]]:
+    return {
+        "seat_composition": partial(parliament.seat_composition, rules=rules),
+        "national_vote_shares": parliament.national_vote_shares,
+        "overhang_report": partial(parliament.overhang_report, rules=rules),
+        "district_report": districts.district_report,
+        "district_overview": partial(districts.district_overview, rules=rules),
+        "closest_races": districts.closest_races,
+        "map_first_vote_leader": partial(maps.map_first_vote_leader, rules=rules),
+        "map_first_vote_share": maps.map_first_vote_share,
+        "map_second_vote_leader": maps.map_second_vote_leader,
+        "map_second_vote_share": maps.map_second_vote_share,
+        "winner_popularity": maps.winner_popularity,
+        "member_directory": partial(parliament.member_directory, rules=rules),
+    }
 
 
 def publish_election_reports(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, rules: Rules = STANDARD
 ) -> DataFrame:
     """Count once, and publish every result page and map from that count.
 
@@ -35,17 +39,18 @@ def publish_election_reports(
     replace their predecessors in one step, so readers never see a mix of two counts, and a run
     that stops leaves the last publication as it was. Returns the rows per report and election.
     """
+    reports = _reports(rules)
     store = Store(spark, data_dir).branch(store_dir)
     with store.update() as update:
         write_tallies(update)
         with Background(spark) as planning:
-            plans = {n: planning.start(plan, spark, update) for n, plan in REPORTS.items()}
+            plans = {n: planning.start(plan, spark, update) for n, plan in reports.items()}
             for name, plan in plans.items():
                 update.replace(name, plan.result(), by_election=True)
 
     published = [
         store.table(name).selectExpr(f"'{name}' AS report_name", "election_id")
-        for name in REPORTS
+        for name in reports
     ]
     return (
         reduce(DataFrame.unionByName, published)

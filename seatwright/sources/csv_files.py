@@ -144,7 +144,9 @@ def read_csv_files(spark: SparkSession, path: str, form: FileFormat) -> DataFram
     Parsing is slow, and notices a misfit only in the columns that it is asked for. The files are
     therefore parsed once, in full, and everything else reads the result.
     """
-    groups = _files_by_header(spark, path) or {",".join(form.columns): []}
+    groups = _files_by_header(spark, path)
+    if not groups:
+        raise FileNotFoundError(f"{path} holds no file with a header.")
     parts = [_read_alike(spark, paths, header, form) for header, paths in sorted(groups.items())]
     lines = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     unused = [name for name in lines.columns if name.startswith("unused_")]

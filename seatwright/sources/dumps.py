@@ -18,8 +18,8 @@ ESCAPE = [("\\", r"\\"), ("\t", r"\t"), ("\n", r"\n"), ("\r", r"\r")]
 
 # Undoing that one replacement at a time would misread an escaped backslash that stands before a
 # letter. So backslashes and line feeds are first parked behind a raw line feed, which no line can
-# contain, and restored last.
-PARK = [(r"\\", "\nb"), (r"\n", "\nn")]
+# contain, and restored last. A database also escapes three control characters that need not be.
+PARK = [(r"\\", "\nb"), (r"\n", "\nn"), (r"\b", "\b"), (r"\f", "\f"), (r"\v", "\v")]
 RESTORE = [(r"\t", "\t"), (r"\r", "\r"), ("\nb", "\\"), ("\nn", "\n")]
 
 

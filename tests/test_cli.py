@@ -1,6 +1,7 @@
 """The command line reaches reports, jobs and streams."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from seatwright import Store, cli
 from tests.comparing import rows
@@ -26,6 +27,12 @@ def test_a_job_writes_to_the_store_and_prints_its_result(spark, country, store_d
     assert Store(spark, store_dir).has("first_valid")
 
 
+def test_a_job_needs_a_store(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["cast_votes", "data"])
+    assert "required: --store-dir" in capsys.readouterr().err
+
+
 def test_a_stream_drains_its_inbox(spark, country, tmp_path, store_dir):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -29,6 +29,12 @@ def test_dumps_are_written_in_the_text_format_of_copy(spark, country, tmp_path):
     assert text == "1\ta\\tb\\\\N\\r\\n\tt\t\\N\n2\t\tf\t3\n"
 
 
+def test_control_characters_escaped_by_a_database_are_read(spark, tmp_path, store_dir):
+    dumps = deliver_dumps(tmp_path / "dumps", districts="1\t" + r"\b\f\v \\b \n\b" + "\t1")
+    migration.import_dumps(spark, dumps, store_dir)
+    assert rows(Store(spark, store_dir).table("districts")) == [(1, "\b\f\v \\b \n\b", 1)]
+
+
 def test_cast_ballots_move_with_the_store(spark, country, tmp_path, store_dir):
     # The token is made up for the test.
     data = country(tokens=[("a", 1, 1)], submissions=[(1, at(0), "a", 11, 2, False, False)])

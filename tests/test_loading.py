@@ -56,6 +56,12 @@ def test_a_file_without_a_required_column_is_refused(spark, tmp_path):
         read_csv_files(spark, file, DISTRICT_FILE)
 
 
+def test_an_empty_folder_does_not_replace_the_votes(spark, country, tmp_path, store_dir):
+    with pytest.raises(FileNotFoundError):
+        sheets.load_result_sheets(spark, country(), str(tmp_path), store_dir)
+    assert not Store(spark, store_dir).has("first_votes")
+
+
 def test_loading_districts_quarantines_bad_lines_and_resets_the_store(
     spark, country, tmp_path, store_dir
 ):

@@ -2,7 +2,7 @@
 
 import pyarrow.parquet as pq
 
-from seatwright import Store
+from seatwright import Rules, Store
 from seatwright.plans import counting, districts, publishing
 from seatwright.plans.publishing_sql import REPORTS_SQL
 from tests.comparing import assert_matches_sql, assert_same, rows
@@ -69,5 +69,6 @@ def test_a_publication_is_replaced_whole_or_not_at_all(spark, country, store_dir
     with stopped():
         publishing.publish_election_reports(spark, data, store_dir)
     assert published() == [("Amber",)]
-    publishing.publish_election_reports(spark, data, store_dir)
+    publishing.publish_election_reports(spark, data, store_dir, Rules(threshold_percent=101))
     assert published() == [("Blue",)]
+    assert Store(spark, store_dir).table("seat_composition").isEmpty()
