@@ -69,6 +69,28 @@ def test_overhang_without_a_proportional_seat_is_shown_only_on_request(spark, co
     assert rows(counted, "party_name", "proportional_seats", "overhang") == [("Blue", 0, 1)]
 
 
+def test_overhang_is_listed_by_state_name(spark, country):
+    cast = [v for d in (1, 2, 3, 4) for v in votes_for("first", 1, d, {10 * d + 1: 1})]
+    cast += [v for d in (1, 3) for v in votes_for("second", 1, d, {1: 1})]
+    data = country(votes=cast, states=[(1, "AE", "Ähren", 1), (2, "ZE", "Zeller", 1)])
+    report = rows(parliament.overhang_report(spark, data), "sort_order", "state_name", "overhang")
+    assert report == [(1, "Zeller", 1), (2, "Ähren", 1)]
+
+
+def test_popularity_at_four_fifths_of_the_mean_and_without_a_mean(spark, country):
+    gaps, cast = {(1, 1): 4, (1, 2): 6, (2, 1): -3, (2, 2): 3}, []
+    for (election, district), gap in gaps.items():
+        cast += votes_for("first", election, district, {10 * district + 1: 5 + gap})
+        cast += votes_for("second", election, district, {1: 5})
+    report = maps.winner_popularity(spark, country(votes=cast))
+    assert rows(report, "vote_gap", "popularity", "is_popular", "intensity") == [
+        (-3, None, None, None),
+        (3, None, None, None),
+        (4, 0.0, False, 0.0),
+        (6, 10.0, True, 1.0),
+    ]
+
+
 def test_series_parse_back_to_names_and_numbers(spark, country):
     name = 'Ökorat "Süd" \\'
     parties = [*SMALL_COUNTRY["parties"][:2], (2, name, None, 0)]
