@@ -38,7 +38,8 @@ MIN_ROWS_PER_FILE = 100_000
 # A table that was appended to this often is merged into one folder, to keep listing it quick.
 MAX_FOLDERS = 32
 
-_publishing = threading.Lock()
+# Streams in one application may update the same store from different threads.
+_manifest_lock = threading.Lock()
 
 
 class ConcurrentUpdateError(RuntimeError):
@@ -245,12 +246,13 @@ class Store(Snapshot):
 
         With ``reset``, the update starts from an empty store.
         """
-        start = self.refresh().manifest
+        with _manifest_lock:
+            start = self.refresh().manifest
         visible = Manifest(start.version, None, {}) if reset else start
         with ExitStack() as scope:
             update = Update(self.spark, self.root, visible, scope)
             yield update
-        with _publishing:
+        with _manifest_lock:
             self._publish(start, update.manifest)
 
     def _publish(self, start: Manifest, draft: Manifest) -> None:

@@ -18,7 +18,10 @@ from seatwright.sources.store import Store, Update
 def read_inbox(
     spark: SparkSession, inbox_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the schema of ``table``."""
+    """The Parquet files that arrive in a folder, as a stream with the schema of ``table``.
+
+    A file must appear complete, so write it elsewhere and move it in.
+    """
     reader = spark.readStream.schema(TABLES[table])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

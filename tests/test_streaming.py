@@ -127,3 +127,27 @@ def test_intake_rate_counts_late_and_repeated_submissions_once(feed, country):
     assert rate_after([(1, at(14), "a"), (2, at(15), None)]) == [(0, 1, 0), (15, 1, 1)]
     late = [(1, at(14), "a"), (3, at(0), "forged")]
     assert rate_after(late, "after publishing") == [(0, 2, 1), (15, 1, 1)]
+
+
+def test_two_polling_streams_share_a_store(spark, country, tmp_path, store_dir):
+    data = country(tokens=[("a", 1, 1), ("b", 1, 1)])
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    store = Store(spark, data).branch(store_dir)
+    queries = [
+        job(read_inbox(spark, inbox, "submissions"), store, interval="1 second")
+        for job in (polling.stream_cast_votes, polling.stream_intake_rate)
+    ]
+    try:
+        for number, token in enumerate("ab"):
+            ballot = arrow_table("submissions", [(number, at(0), token, 11, 1, False, False)])
+            pq.write_table(ballot, tmp_path / "upload")
+            (tmp_path / "upload").rename(inbox / f"{number}.parquet")
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    spent, rate = Store(spark, store_dir).tables("spent_tokens", "intake_rate")
+    assert rows(spent, "token") == [("a",), ("b",)]
+    assert rows(rate, "submissions", "unknown_tokens") == [(2, 0)]
