@@ -1,7 +1,7 @@
 """Session settings that suit the jobs. Any other session works as well."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,11 +31,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def using_shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Change that number within a block. A streaming query started in it keeps the change."""
-    before = shuffle_partitions(spark)
-    spark.conf.set(SHUFFLE_PARTITIONS, partitions)
+def using_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change a setting within a block. A streaming query started in it keeps the change."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, before)
+        spark.conf.set(key, before)
+
+
+def using_shuffle_partitions(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
+    """Spread shuffles over another number of tasks within a block."""
+    return using_setting(spark, SHUFFLE_PARTITIONS, partitions)

@@ -51,6 +51,11 @@ class Files:
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(path)
 
+    def remove(self, path: str) -> None:
+        """Delete a folder that the caller made itself, with all that is in it."""
+        system, location = self._locate(path)
+        system.delete(location, True)
+
 
 def literal_path(path: str) -> str:
     """A path in the form that Spark's readers won't mistake for a glob pattern."""

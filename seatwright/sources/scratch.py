@@ -2,9 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seatwright.session import using_setting
+from seatwright.sources.files import Files
+
+_EAGER_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The folders handed out in the innermost open scope, if there is one.
+_scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -19,7 +30,10 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    if (folders := _scope_folders.get()) is not None:
+        folders.append(folder)
+    return folder
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -31,3 +45,40 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     folder = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _owned_by(folders: list[str] | None) -> Iterator[None]:
+    token = _scope_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scope_folders.reset(token)
+
+
+class Scope:
+    """An open ``scratch_scope``."""
+
+    def __init__(self, outer_folders: list[str] | None):
+        self._outer_folders = outer_folders
+
+    def keep(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Materialize a result that is still needed after this scope has ended."""
+        with _owned_by(self._outer_folders):
+            return materialize(rows, purpose)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Scope]:
+    """Remove the scratch folders that a block makes when it ends.
+
+    Write or ``keep`` results within the block, as they may rest on those folders. Shuffle files are
+    freed as soon as their query is over, so a long job needs disk only for its largest step.
+    """
+    scope, folders = Scope(_scope_folders.get()), []
+    try:
+        with _owned_by(folders), using_setting(spark, _EAGER_SHUFFLE_CLEANUP, "true"):
+            yield scope
+    finally:
+        for folder in folders:
+            Files(spark).remove(folder)
