@@ -8,16 +8,21 @@ from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seatwright.functions.records import ordered_list
 from seatwright.functions.text import quoted
 from seatwright.sources.files import Files, literal_path
+from seatwright.sources.lines import read_lines, with_line_numbers
 from seatwright.sources.scratch import materialize
 
 SEPARATORS = (",", ";")
 CONCURRENT_HEADER_READS = 16
 
+# A quote that isn't closed within this many lines is taken for a mistake.
+MAX_RECORD_LINES = 32
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -28,12 +33,14 @@ class FileFormat:
         aliases: Other headings, in lower case, for some of the columns.
         optional: Columns that a file may lack; they are then null.
         open_suffixes: Endings of further headings to keep, as text.
+        has_free_text: Whether a quoted value may hold lines that could pass for records.
     """
 
     columns: Mapping[str, str]
     aliases: Mapping[str, str]
     optional: tuple[str, ...] = ()
     open_suffixes: tuple[str, ...] = ()
+    has_free_text: bool = True
 
 
 # The aliases are the headings of the files published for German federal elections.
@@ -83,6 +90,7 @@ RESULT_FILE = FileFormat(
     aliases={"wahlkreisnr": "district_id", "übrige_s1": "others_s1", "übrige_s2": "others_s2"},
     optional=("sheet_id", "others_s1", "others_s2"),
     open_suffixes=("_s1", "_s2"),
+    has_free_text=False,
 )
 
 
@@ -98,10 +106,39 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     return groups
 
 
-def _has_quoted_line_breaks(spark: SparkSession, paths: list[str]) -> bool:
-    """Whether a line ends inside quotes. Only files without one can be split between tasks."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(paths).where(quotes % 2 == 1).isEmpty()
+def _record_pattern(separator: str, fields: int) -> str:
+    """A regular expression for a record with this many fields, whose quotes are all closed."""
+    field = rf'(?:"(?:[^"]++|"")*+"|(?!")[^{separator}\r\n]*+)'
+    return rf"\A{field}(?:{separator}{field}){{{fields - 1}}}\r?(?=\n|\z)"
+
+
+def _join_continued(lines: DataFrame, pattern: str, form: FileFormat) -> DataFrame:
+    """The records that start in an unparsed line and take several: from ``line_no`` to ``last``.
+
+    Only the few lines after such a line are shuffled, so these files are split like any other.
+    """
+    ahead = f"explode(sequence(line_no, line_no + {MAX_RECORD_LINES - 1})) AS line_no"
+    starts = lines.where(F.col("unparsed_line").contains('"'))
+    text = F.array_join(ordered_list("line", ["line_no"]), "\n")
+    next_record = F.expr("min(line_no) FILTER (WHERE unparsed_line IS NULL) AS next_record")
+    earlier = Window.partitionBy("file_name", "stretch").orderBy("line_no")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    stretches = f"explode(sequence(line_no div {MAX_RECORD_LINES}, last div {MAX_RECORD_LINES}))"
+    return (
+        starts.selectExpr("file_name", "line_no AS start", ahead)
+        .join(lines, ["file_name", "line_no"])
+        .groupBy("file_name", F.col("start").alias("first"))
+        .agg(F.regexp_substr(text, F.lit(pattern)).alias("line"), next_record)
+        .where(F.col("line").contains("\n"))
+        .withColumnRenamed("first", "line_no")
+        .withColumn("last", F.col("line_no") + F.regexp_count("line", F.lit("\n")))
+        .where(f"{form.has_free_text} OR (next_record <= last) IS NOT TRUE")
+        # A record that starts inside an earlier one is none. They meet in a short stretch of lines.
+        .withColumn("stretch", F.expr(stretches))
+        .withColumn("reached", F.max("last").over(earlier))
+        .where(f"stretch = line_no div {MAX_RECORD_LINES} AND (reached >= line_no) IS NOT TRUE")
+        .select("file_name", "line_no", "last", "line")
+    )
 
 
 def _read_alike(spark: SparkSession, paths: list[str], header: str, form: FileFormat) -> DataFrame:
@@ -117,40 +154,45 @@ def _read_alike(spark: SparkSession, paths: list[str], header: str, form: FileFo
         f"{quoted(name if name in kept else f'unused_{index}')} {form.columns.get(name, 'string')}"
         for index, name in enumerate(names)
     ]
-    lines = spark.read.csv(
-        paths,
-        schema=", ".join([*fields, "unparsed_line string"]),
-        sep=separator,
-        encoding="UTF-8",
-        header=True,
-        escape='"',
-        multiLine=_has_quoted_line_breaks(spark, paths),
-        columnNameOfCorruptRecord="unparsed_line",
-    )
-    return lines.selectExpr(
-        "*",
+    pattern = _record_pattern(separator, len(names))
+    options = {"sep": separator, "escape": '"', "columnNameOfCorruptRecord": "misfit"}
+
+    def parse(lines: DataFrame) -> DataFrame:
+        text = F.regexp_replace("line", r"\r\z", "")
+        record = F.from_csv(text, ", ".join([*fields, "misfit string"]), options)
+        is_sound = F.col("line").rlike(pattern) & F.isnull("record.misfit")
+        is_content = ~text.isin(header, "")
+        parsed = lines.withColumns({"record": record, "is_content": is_content})
+        return parsed.withColumn("unparsed_line", F.when(~is_sound, text))
+
+    lines = materialize(parse(read_lines(spark, paths)), "parsed-lines")
+    if not lines.where(F.col("unparsed_line").contains('"')).isEmpty():
+        lines = with_line_numbers(lines)
+        joined = materialize(parse(_join_continued(lines, pattern, form)), "joined-lines")
+        taken = joined.selectExpr("file_name", "explode(sequence(line_no, last)) AS line_no")
+        lines = lines.join(taken, taken.columns, "left_anti")
+        lines = lines.unionByName(joined, allowMissingColumns=True)
+    return lines.where("is_content").selectExpr(
+        *(f"record.{quoted(name)}" for name in kept),
         *(f"cast(NULL AS {form.columns[name]}) AS {name}" for name in absent),
-        "_metadata.file_path AS file_name",
+        "unparsed_line",
+        "file_name",
     )
 
 
 def read_csv_files(spark: SparkSession, path: str, form: FileFormat) -> DataFrame:
-    """The lines of a file, or of all files below a folder, with their ``file_name``.
+    """The records of a file, or of all files below a folder, with their ``file_name``.
 
     Files may differ in separator and columns. Only their first lines are looked at here; Spark
-    then parses all files with the same header together. A line with the wrong number of fields
-    or a value of the wrong type has its text in ``unparsed_line``.
-
-    Parsing is slow, and notices a misfit only in the columns that it is asked for. The files are
-    therefore parsed once, in full, and everything else reads the result.
+    then parses all files with the same header together, once, and line by line. A line with the
+    wrong number of fields, a value of the wrong type or a stray quote has its text in
+    ``unparsed_line``, and never affects another line. Lines end in LF or CR LF.
     """
     groups = _files_by_header(spark, path)
     if not groups:
         raise FileNotFoundError(f"{path} holds no file with a header.")
     parts = [_read_alike(spark, paths, header, form) for header, paths in sorted(groups.items())]
-    lines = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    unused = [name for name in lines.columns if name.startswith("unused_")]
-    return materialize(lines, "parsed-lines").drop(*unused)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def read_result_files(spark: SparkSession, path: str) -> DataFrame:
