@@ -1,7 +1,5 @@
 """Ballot papers, and the checks that turn submitted ballots into anonymous votes."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +7,12 @@ from seatwright.functions.records import first_that_applies, ordered_list
 from seatwright.functions.text import token_text
 from seatwright.operators import tokens
 from seatwright.operators.contests import nominees, with_party_name
-from seatwright.operators.fanout import for_each_of, repeat_rows
+from seatwright.operators.fanout import for_each_of
 from seatwright.operators.hot_keys import grant_claims, salt_hot_keys
 from seatwright.operators.joins import flag_matches, never_broadcast, not_in
 from seatwright.operators.lookups import flag_known_place
-from seatwright.operators.tally import as_counts, sum_votes, valid
-from seatwright.schemas import PLACE, PLACEHOLDER_ID
+from seatwright.operators.tally import ones, sum_per_place, sum_votes, valid
+from seatwright.schemas import KINDS, PLACE, PLACEHOLDER_ID
 
 INTAKE_WINDOW = "15 minutes"
 
@@ -93,18 +91,17 @@ def check_submissions(
     token_register: DataFrame,
     nominations: DataFrame,
     districts: DataFrame,
-    decided: DataFrame | None = None,
+    decided: DataFrame,
+    total: int,
 ) -> DataFrame:
     """Each submission once, with its token's place and its ``fault``, null if it is acceptable.
 
     Each half must be marked invalid or name a choice on the ballot paper, and one bad half spoils
-    the whole. Submission ids in ``decided`` are left out.
+    the whole. Submission ids in ``decided`` are left out. ``total`` is the number of rows.
     """
     sent = tidy_submissions(submissions)
-    sent, issued = salt_hot_keys(sent, token_register, "token", "submission_id")
-    sent = sent.distinct()
-    if decided is not None:
-        sent = not_in(sent, decided, "submission_id")
+    sent, issued = salt_hot_keys(sent, token_register, "token", "submission_id", total=total)
+    sent = not_in(sent.distinct(), decided, "submission_id")
     fault = first_that_applies(
         {
             "unknown_token": "election_id IS NULL",
@@ -142,33 +139,16 @@ def accepted_votes(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def without_order(votes: DataFrame, partitions: int) -> DataFrame:
-    """The same votes rebuilt from their totals, so that no row's place tells when it was cast."""
-    copies = repeat_rows(sum_votes(as_counts(votes)), "votes", "vote_no", partitions)
-    return copies.select(*votes.columns)
-
-
-def _count_per_place(**tables: DataFrame) -> DataFrame:
-    """Per election and district, the number of rows in each table, in a column of its name."""
-    marked = (rows.selectExpr(*PLACE, f"'{name}' AS source") for name, rows in tables.items())
-    counts = (F.expr(f"count_if(source = '{name}') AS {name}") for name in tables)
-    return reduce(DataFrame.unionByName, marked).groupBy(*PLACE).agg(*counts)
-
-
 def ballot_box_totals(spent: DataFrame, ballot_box: DataFrame) -> DataFrame:
     """Spent tokens and cast first and second votes per place. In a sound store they are equal."""
-    return _count_per_place(
-        spent_tokens=spent,
-        first_votes=ballot_box.where("kind = 'first'"),
-        second_votes=ballot_box.where("kind = 'second'"),
-    )
+    by_kind = (f"if(kind = '{kind}', votes, 0) AS {kind}_votes" for kind in KINDS)
+    return sum_per_place(ones(spent, "spent_tokens"), ballot_box.selectExpr(*PLACE, *by_kind))
 
 
 def reconcile(token_register: DataFrame, used: DataFrame, admitted: DataFrame) -> DataFrame:
     """Tokens, ballots and admitted voters per place. Only totals meet, never single rows."""
-    totals = _count_per_place(
-        tokens_issued=tokens.resolve(token_register), ballots=used, admitted=admitted
-    )
+    issued = ones(tokens.resolve(token_register), "tokens_issued")
+    totals = sum_per_place(issued, ones(used, "ballots"), ones(admitted, "admitted"))
     return totals.selectExpr(
         "*",
         "tokens_issued - ballots AS tokens_left",

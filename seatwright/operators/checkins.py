@@ -11,7 +11,7 @@ from seatwright.operators.roll import VOTER
 from seatwright.rules import STANDARD, Rules
 from seatwright.schemas import PLACE
 
-_ENTITLEMENT = ["voter_id", "district_id", "first_election", "last_election", "last_voted"]
+ENTITLEMENT = ["voter_id", "district_id", "first_election", "last_election", "last_voted"]
 _HAS_VOTED = "last_voted >= election_id"
 
 
@@ -34,18 +34,18 @@ def decide_checkins(
     checkins: DataFrame,
     voters: DataFrame,
     elections: DataFrame,
+    decided: DataFrame,
+    total: int,
     rules: Rules = STANDARD,
-    decided: DataFrame | None = None,
 ) -> DataFrame:
     """One row per check-in with its ``status``, leaving out the request ids in ``decided``.
 
     A voter's requests are taken in order of time, and being admitted to an election rules out that
-    one and all earlier ones.
+    one and all earlier ones. ``total`` is the number of rows in ``checkins``.
     """
-    asked, roll = salt_hot_keys(checkins, voters.select(*_ENTITLEMENT), "voter_id", "request_id")
-    asked = asked.distinct()
-    if decided is not None:
-        asked = not_in(asked, decided, "request_id")
+    roll = voters.select(*ENTITLEMENT)
+    asked, roll = salt_hot_keys(checkins, roll, "voter_id", "request_id", total=total)
+    asked = not_in(asked.distinct(), decided, "request_id")
     fault = first_that_applies(
         {
             "unknown_election": "NOT known_election",

@@ -98,6 +98,13 @@ def direct_mandates(district_winners: DataFrame) -> DataFrame:
     )
 
 
+def second_votes_in(standings: DataFrame) -> DataFrame:
+    """The valid second votes behind ``party_standings``, as counts without a district."""
+    return standings.where("votes > 0").selectExpr(
+        "election_id", "'second' AS kind", "party_id AS choice_id", "false AS is_invalid", "votes"
+    )
+
+
 def party_standings(district_outcomes: DataFrame) -> DataFrame:
     """Second ``votes`` and districts won (``mandates``) per election, state and party.
 

@@ -1,5 +1,7 @@
 """Turning one row into many."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,30 +11,24 @@ from seatwright.session import shuffle_partitions
 SPAN_LENGTHS = (100_000_000, 10_000)
 
 
-def repeat_rows(
-    rows: DataFrame, count: str, number: str, partitions: int | None = None
-) -> DataFrame:
+def repeat_rows(rows: DataFrame, count: str, number: str, order: Sequence[str] = ()) -> DataFrame:
     """Replace each row by ``count`` copies, numbered from 1 in the column ``number``.
 
     Null, zero and negative counts give no rows. A few input rows can stand for billions, and one
-    of them for most, so counts are cut into spans that are spread over ``partitions``, by default
-    the session's. Only the spans are shuffled; the copies come out sorted within each partition.
+    of them for most, so counts are cut into spans that are spread over the session's partitions:
+    in ranges of ``order`` if that is given. Only the spans are shuffled.
     """
     others = [name for name in rows.columns if name != count]
-    partitions = partitions or shuffle_partitions(rows.sparkSession)
     spans = rows.where(f"{count} > 0").selectExpr(
         *others, "1L AS span_start", f"cast({count} AS bigint) AS span_end"
     )
     for length in SPAN_LENGTHS:
         starts = F.expr(f"explode(sequence(span_start, span_end, {length}))")
-        spans = (
-            spans.withColumn("span_start", starts)
-            .withColumn("span_end", F.expr(f"least(span_end, span_start + {length - 1})"))
-            .repartition(partitions, *others, "span_start")
-        )
-    return spans.sortWithinPartitions(*others, "span_start").selectExpr(
-        *others, f"explode(sequence(span_start, span_end)) AS {number}"
-    )
+        spans = spans.withColumn("span_start", starts)
+        spans = spans.withColumn("span_end", F.expr(f"least(span_end, span_start + {length - 1})"))
+    spread = spans.repartitionByRange if order else spans.repartition
+    spans = spread(shuffle_partitions(rows.sparkSession), *(order or others), "span_start")
+    return spans.selectExpr(*others, f"explode(sequence(span_start, span_end)) AS {number}")
 
 
 def for_each_of(rows: DataFrame, short_list: DataFrame) -> DataFrame:

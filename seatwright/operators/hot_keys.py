@@ -21,12 +21,12 @@ MIN_PIECE_ROWS = 1_000
 SAMPLED_PER_PIECE = 100
 
 
-def _find_hot_keys(rows: DataFrame, key: str) -> tuple[list[int], int]:
+def _find_hot_keys(rows: DataFrame, key: str, total: int) -> tuple[list[int], int]:
     """The hashes of the keys with more rows than one piece, and the pieces the largest needs.
 
     There can't be more such keys than pieces, so what is collected doesn't grow with the rows.
     """
-    total, pieces = rows.count(), PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    pieces = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
     if total <= MIN_PIECE_ROWS:
         return [], 1
     piece_rows = max(total // pieces, MIN_PIECE_ROWS)
@@ -43,15 +43,15 @@ def _find_hot_keys(rows: DataFrame, key: str) -> tuple[list[int], int]:
 
 
 def salt_hot_keys(
-    rows: DataFrame, lookup: DataFrame, key: str, *spread_by: str
+    rows: DataFrame, lookup: DataFrame, key: str, *spread_by: str, total: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``salt`` column to both sides, so that a join on key and salt has no hot partition.
 
     The ``rows`` of a hot key are dealt out by the hash of ``spread_by``, and its rows in
     ``lookup`` are repeated once for each salt. Hot keys are looked for at once. Which are found
-    affects only the balance, never a result.
+    affects only the balance, never a result. A known ``total`` of rows saves counting them.
     """
-    hot_hashes, salts = _find_hot_keys(rows, key)
+    hot_hashes, salts = _find_hot_keys(rows, key, rows.count() if total is None else total)
     is_hot = F.xxhash64(key).isin(hot_hashes)
     own_salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
     highest_salt = F.when(is_hot, salts - 1).otherwise(0)

@@ -46,13 +46,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.count() <= MAX_BROADCAST_ROWS
 
 
-def narrowing_to(requests: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
+def narrowing_to(
+    requests: DataFrame, total: int | None = None
+) -> Callable[[DataFrame, str], DataFrame]:
     """A function that drops the rows of a large table whose key the requests don't mention.
 
     The hashed keys of a small batch are broadcast, so the roll or a ledger is only scanned rather
     than shuffled for every batch. For a large batch nothing is dropped: a shuffle then pays off.
+    A known ``total`` of requests saves counting them.
     """
-    is_small = fits_broadcast(requests)
+    is_small = fits_broadcast(requests) if total is None else total <= MAX_BROADCAST_ROWS
 
     def narrow(table: DataFrame, key: str) -> DataFrame:
         if not is_small:

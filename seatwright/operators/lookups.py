@@ -12,7 +12,7 @@ from seatwright.session import shuffle_partitions
 LANES_PER_TASK = 4
 
 
-def only(rows: DataFrame, **ids: int | None) -> DataFrame:
+def only(rows: DataFrame, **ids: int | str | None) -> DataFrame:
     """The rows with the given ids. An id of None stands for all."""
     for column, value in ids.items():
         if value is not None:

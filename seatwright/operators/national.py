@@ -43,6 +43,34 @@ def national_vote_shares(party_votes: DataFrame, parties: DataFrame) -> DataFram
     )
 
 
+def vote_share_history(
+    from_votes: DataFrame, from_sheets: DataFrame, elections: DataFrame, parties: DataFrame
+) -> DataFrame:
+    """Per election, the charted parties' shares by its votes, or if it has none by its sheets.
+
+    The first two tables hold second ``votes`` per election and party, and ``total_votes``.
+    """
+    counted = from_votes.selectExpr("*", "'votes' AS source").unionByName(
+        from_sheets.selectExpr("*", "'sheets' AS source")
+    )
+    has_votes = F.expr("any(source = 'votes') OVER (PARTITION BY election_id)")
+    entry, order = "struct(party_id, party_name, votes, share)", ["display_order", "party_id"]
+    by_election = (
+        counted.withColumn("has_votes", has_votes)
+        .where("has_votes = (source = 'votes')")
+        .join(charted_parties(parties), "party_id", "left")
+        .withColumn("share", percent("votes", "total_votes"))
+        .groupBy("election_id", "source", "total_votes")
+        .agg(ordered_list(entry, order, "display_order IS NOT NULL").alias("shares"))
+    )
+    return elections.join(by_election, "election_id", "left").selectExpr(
+        "election_id",
+        "coalesce(source, 'none') AS source",
+        "coalesce(total_votes, 0) AS total_votes",
+        "coalesce(shares, array()) AS shares",
+    )
+
+
 def result_series_json(composition: DataFrame, shares: DataFrame) -> DataFrame:
     """Per election, the seats and the vote shares as JSON series for a chart."""
     seat_points = ordered_list(

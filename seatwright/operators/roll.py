@@ -59,6 +59,16 @@ def duplicates(voters: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_entries(voters: DataFrame) -> DataFrame:
+    """Every entry of those people, with the ``lowest_voter_id`` that the same person has."""
+    person = ["first_name", "last_name", "birth_date", "address"]
+    # Written first, so that the join starts from a shuffle in which Spark can split a huge group.
+    repeated = materialize(duplicates(voters), "duplicate-voters")
+    return voters.join(repeated, person).select(
+        "voter_id", "lowest_voter_id", "district_id", "first_election", "last_election"
+    )
+
+
 def _can_retire_after(election: str) -> str:
     return f"first_election <= {election} AND last_voted <= {election}"
 

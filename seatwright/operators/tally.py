@@ -6,6 +6,8 @@ serve. Each operator first sums them to the grain it needs. Spark does most of t
 shuffle, so what moves is bounded by districts and choices, however the votes fall among them.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,6 +95,24 @@ def add_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def difference(counts: DataFrame, other: DataFrame) -> DataFrame:
+    """Where two tables of counts differ, with the ``votes`` that the first has more."""
+    negated = other.selectExpr(*COUNT_KEY, "-votes AS votes")
+    return sum_votes(counts.select(*negated.columns).union(negated)).where("votes <> 0")
+
+
+def ones(rows: DataFrame, name: str) -> DataFrame:
+    """Each row's election and district, with a 1 in the column ``name``."""
+    return rows.selectExpr(*PLACE, f"1L AS {name}")
+
+
+def sum_per_place(*figures: DataFrame) -> DataFrame:
+    """Per election and district in any table, the sums of all tables' other columns, or 0."""
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), figures)
+    names = stacked.drop(*PLACE).columns
+    return stacked.groupBy(*PLACE).agg(*(F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in names))
+
+
 def electorate(voters: DataFrame, elections: DataFrame) -> DataFrame:
     """Per election and district, the ``eligible`` voters and those marked as having voted in it.
 

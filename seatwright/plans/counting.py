@@ -1,17 +1,16 @@
 """Counts of votes and voters, and the jobs that store votes and tallies."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwright.operators import tally
 from seatwright.operators.lookups import only
-from seatwright.schemas import FIRST, PLACE, SECOND
+from seatwright.plans.seats import STANDINGS, write_outcomes
+from seatwright.schemas import COUNT_KEY, FIRST, PLACE, SECOND
 from seatwright.sources import votes
 from seatwright.sources.scratch import materialize
 from seatwright.sources.store import Source, Store, Update, open_tables
-from seatwright.sources.votes import ELIGIBLE_TALLY, VOTE_TABLES, VOTE_TALLIES, current_counts
+from seatwright.sources.votes import ARCHIVE, ELIGIBLE_TALLY, VOTE_TALLIES, current_counts
 
 
 def first_vote_tally(
@@ -56,21 +55,17 @@ def turnout(spark: SparkSession, data_dir: Source, election_id: int | None = Non
 
 
 def write_vote_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Lay the vote log out so that one district can be recounted without reading the rest.
+    """Lay the store's bulk votes out so that a district can be recounted without reading the rest.
 
-    Replaces the tables ``first_votes`` and ``second_votes``, each with a folder per election and
-    sorted by district and choice. Returns what they hold per kind, election and district.
+    They become the tables ``first_votes`` and ``second_votes``, each with a folder per election and
+    sorted by district and choice. Returns what those hold per kind, election and district.
     """
-    source = Store(spark, data_dir)
-    store = source.branch(store_dir)
+    store = Store(spark, data_dir).branch(store_dir)
     with store.update() as update:
-        for kind, name in VOTE_TABLES.items():
-            single = tally.single_votes(source.table("votes"), kind).drop("kind")
-            update.replace(name, votes.clustered(single), by_election=True)
+        votes.replace_bulk_votes(update, votes.clustered(votes.bulk_votes(update)))
 
-    written = [store.table(name).withColumn("kind", F.lit(k)) for k, name in VOTE_TABLES.items()]
     return (
-        reduce(DataFrame.unionByName, written)
+        votes.bulk_votes(store)
         .groupBy("kind", *PLACE)
         .agg(
             F.expr("count(*) AS stored_rows"),
@@ -81,12 +76,59 @@ def write_vote_store(spark: SparkSession, data_dir: str, store_dir: str | None =
     )
 
 
-def write_tallies(update: Update, election_id: int | None = None) -> None:
-    """Recount votes and voters into the five tallies, reading each of the two once."""
+def archive_past_elections(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    current_election: int | None = None,
+) -> DataFrame:
+    """Replace the bulk votes of the elections before the current one by their counts.
+
+    The default is the latest known election with bulk votes. What was written is recounted, and
+    published only if every count is as before, so all reports stay the same. Returns for each count
+    its ``archived_votes`` and the ``single_votes`` that remain.
+    """
+    store = Store(spark, data_dir).branch(store_dir)
+    with store.update() as update:
+        bulk, archived = votes.bulk_votes(update), update.table(ARCHIVE)
+        single = materialize(tally.sum_votes(tally.as_counts(bulk)), "counts")
+        if current_election is None:
+            held = update.table("elections").join(single, "election_id", "left_semi")
+            current_election = held.agg(F.max("election_id")).first()[0]
+        is_past = (F.col("election_id") < F.lit(current_election)).eqNullSafe(True)
+
+        if not single.where(is_past).isEmpty():
+            before = archived.unionByName(single)
+            update.replace(ARCHIVE, tally.sum_votes(archived.unionByName(single.where(is_past))))
+            votes.replace_bulk_votes(update, votes.clustered(bulk.where(~is_past)))
+            remaining = tally.as_counts(votes.bulk_votes(update))
+            single = materialize(tally.sum_votes(remaining), "counts")
+            if not tally.difference(before, update.table(ARCHIVE).unionByName(single)).isEmpty():
+                raise RuntimeError("Archived and remaining votes don't add up to the old ones.")
+
+    both = tally.add_counts(store.table(ARCHIVE), single)
+    return both.selectExpr(*COUNT_KEY, "stored_votes archived_votes", "new_votes single_votes")
+
+
+def write_eligible_tally(update: Update, election_id: int | None = None) -> None:
+    """Count the roll into its tally."""
     eligible = tally.eligible_voters(*update.tables("voters", "elections"))
     votes.write_tally(update, ELIGIBLE_TALLY, eligible, election_id)
+
+
+def write_vote_counts(update: Update, election_id: int | None = None) -> DataFrame:
+    """Recount the votes into their tallies and what those decide, and return the counts."""
     counts = tally.sum_votes(only(votes.recount(update), election_id=election_id))
-    votes.write_vote_tallies(update, materialize(counts, "counts"), election_id)
+    counts = materialize(counts, "counts")
+    write_outcomes(update, counts, election_id)
+    votes.write_vote_tallies(update, counts, election_id)
+    return counts
+
+
+def write_tallies(update: Update, election_id: int | None = None) -> None:
+    """Recount votes and voters into the five tallies, reading each of the two once."""
+    write_eligible_tally(update, election_id)
+    write_vote_counts(update, election_id)
 
 
 def refresh_tallies(
@@ -96,12 +138,12 @@ def refresh_tallies(
 
     They hold the valid first and second votes by choice, the invalid ones by district, and the
     eligible voters. With ``election_id``, only that election is recounted, unless there are no
-    tallies yet. The others keep their files and are taken to be unchanged. Returns all five
-    tallies as one table.
+    tallies yet. The others keep their files, so if a job has written votes since the last full
+    refresh, reports go on counting those themselves. Returns all five tallies as one table.
     """
     store = Store(spark, data_dir).branch(store_dir)
     with store.update() as update:
-        has_tallies = all(map(update.has, [*VOTE_TALLIES, ELIGIBLE_TALLY]))
+        has_tallies = all(map(update.has, [*VOTE_TALLIES, ELIGIBLE_TALLY, STANDINGS]))
         write_tallies(update, election_id if has_tallies else None)
 
     name = "concat(kind, if(is_invalid, '_invalid', '_valid')) AS tally"

@@ -84,3 +84,11 @@ SELECT kind || '_invalid', election_id, district_id, NULL, count(*)
 FROM single_votes WHERE is_invalid GROUP BY kind, election_id, district_id
 UNION ALL
 SELECT 'eligible', election_id, district_id, NULL, eligible FROM entitled"""
+
+ARCHIVE_PAST_ELECTIONS_SQL = f"""
+WITH {COUNTS},
+held AS (SELECT max(election_id) AS latest FROM counts SEMI JOIN elections USING (election_id))
+SELECT * EXCLUDE (votes, latest),
+       CASE WHEN election_id < latest THEN votes ELSE 0 END AS archived_votes,
+       votes - archived_votes AS single_votes
+FROM counts, held"""

@@ -7,7 +7,7 @@ from seatwright.operators.lookups import and_previous, in_elections
 from seatwright.schemas import SECOND
 from seatwright.sources.scratch import materialize
 from seatwright.sources.store import Source, open_tables
-from seatwright.sources.votes import current_counts, recount
+from seatwright.sources.votes import current_counts, one_row_per_vote
 
 
 def quick_count_shares(
@@ -18,7 +18,8 @@ def quick_count_shares(
     At the default size, the standard error of a share is at most 0.35 percentage points.
     """
     store = open_tables(spark, data_dir)
-    return estimates.quick_count(recount(store, SECOND), store.table("parties"), sample_size, seed)
+    second_votes = one_row_per_vote(store, SECOND)
+    return estimates.quick_count(second_votes, store.table("parties"), sample_size, seed)
 
 
 def approx_checkin_voters(spark: SparkSession, data_dir: Source) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatwright.operators import ballots, contests, seats, tally, tokens
-from seatwright.operators.joins import not_in
+from seatwright.operators import ballots, checkins, seats, tally, tokens
+from seatwright.operators.fanout import repeat_rows
+from seatwright.operators.joins import narrowing_to, not_in
 from seatwright.operators.lookups import only
-from seatwright.plans.roll import verify_voters
-from seatwright.plans.seats import outcomes_from
+from seatwright.plans.roll import judge_checkins
+from seatwright.plans.seats import standings_from
 from seatwright.rules import STANDARD, Rules
 from seatwright.schemas import COUNT_KEY, PLACE
 from seatwright.sources import votes
@@ -34,72 +35,74 @@ def issue_tokens(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     """Issue the batches of secret single-use tokens that officials ask for.
 
     They join ``tokens`` in the same step as they are logged by request in ``issued_tokens``, which
-    is returned. A request in that log is not served again. Unusable requests go to
-    ``refused_token_requests`` with a reason.
+    is returned. Unusable requests go to ``refused_token_requests`` with a reason. A request in
+    either table is not looked at again.
     """
     source = Store(spark, data_dir)
     store = source.branch(store_dir)
     with store.update() as update:
         places = update.tables("elections", "districts")
         reviewed = tokens.review_requests(source.table("desk_requests"), *places)
-        update.replace("refused_token_requests", reviewed.where("reason IS NOT NULL"))
-        served = update.table("issued_tokens").where("token_no = 1")
-        waiting = not_in(reviewed.where("reason IS NULL"), served, "request_id")
-        update.append("issued_tokens", tokens.draw_tokens(waiting))
+        served = update.table("issued_tokens").where("token_no = 1").select("request_id")
+        decided = served.union(update.table("refused_token_requests").select("request_id"))
+        waiting = not_in(reviewed, decided, "request_id")
+        update.append("refused_token_requests", waiting.where("reason IS NOT NULL"))
+        update.append("issued_tokens", tokens.draw_tokens(waiting.where("reason IS NULL")))
         update.append("tokens", update.appended("issued_tokens").select(*tokens.TOKEN))
     return store.table("issued_tokens")
 
 
-def token_register(store: Snapshot) -> DataFrame:
-    """The store's issued and spent tokens."""
-    return tokens.register(*store.tables("tokens", "spent_tokens"))
+def _check_waiting(store: Snapshot, submissions: DataFrame) -> DataFrame:
+    """Check the submissions that the store hasn't decided, against its issued and spent tokens.
 
-
-def decided_submissions(store: Snapshot) -> DataFrame:
-    """The ids of the submissions that the store has accepted or refused."""
-    accepted, refused = store.tables("spent_tokens", "refused_submissions")
-    return accepted.select("submission_id").unionByName(refused.select("submission_id"))
-
-
-def _check_submissions(store: Snapshot, register: DataFrame) -> DataFrame:
-    submissions, nominations, districts = store.tables("submissions", "nominations", "districts")
-    return ballots.check_submissions(submissions, register, nominations, districts)
+    One that is delivered again has the same token, so if it was accepted it is found by token.
+    """
+    total = submissions.count()
+    narrow = narrowing_to(ballots.tidy_submissions(submissions), total)
+    issued, spent, refused = (
+        store.table_for(name, submissions)
+        for name in ("tokens", "spent_tokens", "refused_submissions")
+    )
+    accepted = narrow(spent, "token").select("submission_id")
+    decided = accepted.union(narrow(refused, "submission_id").select("submission_id"))
+    register = narrow(tokens.register(issued, spent), "token")
+    choices = store.tables("nominations", "districts")
+    return ballots.check_submissions(submissions, register, *choices, decided, total)
 
 
 def validate_submissions(spark: SparkSession, data_dir: Source) -> DataFrame:
-    """For each submitted ballot, whether it is accepted against the issued tokens, or why not."""
+    """For each submitted ballot, whether it is accepted, or why not. Nothing is recorded.
+
+    A submission that the store has decided keeps its verdict, and others get the one that casting
+    them would give.
+    """
     store = open_tables(spark, data_dir)
-    checked = _check_submissions(store, tokens.register(store.table("tokens")))
-    return ballots.decide(checked).select("submission_id", *PLACE, "status")
+    sent, spent, refused = store.tables("submissions", "spent_tokens", "refused_submissions")
+    recorded = spent.selectExpr("submission_id", *PLACE, "'accepted' AS status")
+    recorded = recorded.union(refused.select("submission_id", *PLACE, "reason"))
+    recorded = recorded.join(sent.select("submission_id").distinct(), "submission_id", "left_semi")
+    return ballots.decide(_check_waiting(store, sent)).select(*recorded.columns).union(recorded)
 
 
-def cast_ballots(
-    update: Update, submissions: DataFrame, register: DataFrame, decided: DataFrame
-) -> DataFrame:
-    """Record the submissions that are not ``decided`` yet, and return the new votes.
+def cast_ballots(update: Update, submissions: DataFrame) -> None:
+    """Decide and record the submissions that the store hasn't decided yet.
 
-    An accepted ballot puts two votes into ``ballot_box`` and its token into ``spent_tokens``. A
-    refused one goes to ``refused_submissions`` with the reason, but without its token, which stays
-    usable. No table holds both a choice and anything that leads to a voter. If the store keeps a
-    running count, that moves along in the same step.
+    An accepted ballot adds two votes to the totals in ``ballot_box`` and puts its token into
+    ``spent_tokens``. A refused one goes to ``refused_submissions`` with the reason, but without its
+    token, which stays usable. No table holds both a choice and anything that leads to a voter. If
+    the store keeps a running count, that moves along in the same step.
     """
     is_counting = votes.is_up_to_date(update, RUNNING_COUNT)
-    nominations, districts = update.tables("nominations", "districts")
-    checked = ballots.check_submissions(submissions, register, nominations, districts, decided)
-    verdicts = update.cache(ballots.decide(checked).select(*submissions.columns, *PLACE, "status"))
+    verdicts = ballots.decide(_check_waiting(update, submissions))
+    verdicts = update.cache(verdicts.select(*submissions.columns, *PLACE, "status"))
 
+    new_votes = tally.as_counts(ballots.accepted_votes(verdicts))
+    for name in [BALLOT_BOX, RUNNING_COUNT] if is_counting else [BALLOT_BOX]:
+        update.replace(name, tally.sum_votes(update.table(name).unionByName(new_votes)))
     spent = verdicts.where("status = 'accepted'").select(*tokens.TOKEN, "submission_id")
     refused = verdicts.where("status <> 'accepted'").withColumnRenamed("status", "reason")
     update.append("spent_tokens", spent)
     update.append("refused_submissions", refused.select("submission_id", "ts", *PLACE, "reason"))
-    files = verdicts.rdd.getNumPartitions()
-    update.append(BALLOT_BOX, ballots.without_order(ballots.accepted_votes(verdicts), files))
-
-    new_votes = update.appended(BALLOT_BOX)
-    if is_counting:
-        running = tally.add_counts(update.table(RUNNING_COUNT), tally.as_counts(new_votes))
-        update.replace(RUNNING_COUNT, running)
-    return new_votes
 
 
 def cast_votes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -110,9 +113,21 @@ def cast_votes(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     """
     source = Store(spark, data_dir)
     with source.branch(store_dir).update() as update:
-        history = token_register(update), decided_submissions(update)
-        new_votes = cast_ballots(update, source.table("submissions"), *history)
-    return new_votes
+        before = update.table(BALLOT_BOX)
+        cast_ballots(update, source.table("submissions"))
+        added = tally.difference(update.table(BALLOT_BOX), before)
+    return repeat_rows(added, "votes", "vote_no").select("kind", *PLACE, "choice_id", "is_invalid")
+
+
+def start_running_count(update: Update) -> None:
+    """Count the stored votes into ``running_count``, unless that is up to date."""
+    if not votes.is_up_to_date(update, RUNNING_COUNT):
+        update.replace(RUNNING_COUNT, tally.sum_votes(votes.recount(update)))
+
+
+def running_count_with(store: Snapshot, new: DataFrame) -> DataFrame:
+    """The running count, split into the ``new_votes`` among it and the other ``stored_votes``."""
+    return tally.add_counts(tally.difference(store.table(RUNNING_COUNT), new), new)
 
 
 def merge_live_votes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -122,45 +137,47 @@ def merge_live_votes(spark: SparkSession, data_dir: str, store_dir: str | None =
     the count, with the part of it that is new.
     """
     source = Store(spark, data_dir)
-    store = source.branch(store_dir)
-    with store.update() as update:
-        if not votes.is_up_to_date(update, RUNNING_COUNT):
-            update.replace(RUNNING_COUNT, tally.sum_votes(votes.recount(update)))
-        history = token_register(update), decided_submissions(update)
-        cast_ballots(update, source.table("submissions"), *history)
-    return store.table(RUNNING_COUNT)
+    with source.branch(store_dir).update() as update:
+        before = update.table(BALLOT_BOX)
+        start_running_count(update)
+        cast_ballots(update, source.table("submissions"))
+        merged = running_count_with(update, tally.difference(update.table(BALLOT_BOX), before))
+    return merged
+
+
+def remove_spent_tokens(update: Update) -> None:
+    """Take the spent tokens out of ``tokens``, in every district in which they were issued."""
+    update.replace("tokens", tokens.unspent(*update.tables("tokens", "spent_tokens")))
 
 
 def unspent_tokens(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Write and return ``unspent_tokens``: the token table without the tokens that were used.
+    """Remove the used tokens from ``tokens``, and return those that remain.
 
-    A token is used if it is spent already or has an acceptable submission. ``tokens`` stays the
-    record of all that were issued, so that a ballot still waiting to be cast is not lost.
+    Ballots that are still waiting are cast in the same step, so none is lost with its token.
     """
     source = Store(spark, data_dir)
     store = source.branch(store_dir)
     with store.update() as update:
-        issued, spent = update.tables("tokens", "spent_tokens")
-        checked = ballots.check_submissions(
-            source.table("submissions"),
-            tokens.register(issued),
-            *update.tables("nominations", "districts"),
-        )
-        used = ballots.used_tokens(checked).select("token").unionByName(spent.select("token"))
-        update.replace("unspent_tokens", tokens.unspent(issued, used))
-    return store.table("unspent_tokens")
+        cast_ballots(update, source.table("submissions"))
+        remove_spent_tokens(update)
+    return store.table("tokens")
 
 
 def reconcile_intake(spark: SparkSession, data_dir: Source, rules: Rules = STANDARD) -> DataFrame:
-    """Tokens, ballots and admitted voters per district.
+    """Tokens, ballots and admitted voters per district, whether recorded or still waiting.
 
     More ballots than admitted voters are the trace of tokens that were handed out twice.
     """
     store = open_tables(spark, data_dir)
-    register = tokens.register(store.table("tokens"))
-    used = ballots.used_tokens(_check_submissions(store, register))
-    admitted = verify_voters(spark, store, rules).where("status = 'admitted'")
-    return ballots.reconcile(register, used, admitted)
+    issued, spent, admissions = store.tables("tokens", "spent_tokens", "admissions")
+    used = ballots.used_tokens(_check_waiting(store, store.table("submissions")))
+    requests = checkins.checkin_requests(store.table("desk_requests"))
+    admitted = judge_checkins(store, requests, rules).where("status = 'admitted'")
+    return ballots.reconcile(
+        tokens.register(issued, spent),
+        used.union(spent.select(*used.columns)),
+        admitted.select(*PLACE).union(admissions.select(*PLACE)),
+    )
 
 
 def election_night_seats(
@@ -168,14 +185,13 @@ def election_night_seats(
 ) -> DataFrame:
     """How the submitted ballots that are not cast yet would move each party's votes and seats."""
     store = open_tables(spark, data_dir)
-    verdicts = ballots.decide(_check_submissions(store, token_register(store)))
+    verdicts = ballots.decide(_check_waiting(store, store.table("submissions")))
     new = tally.as_counts(ballots.accepted_votes(verdicts))
     counts = materialize(tally.valid(tally.add_counts(votes.current_counts(store), new)), "counts")
 
     def scenario(name: str, column: str) -> DataFrame:
         counted = counts.where(f"{column} > 0").selectExpr(*COUNT_KEY, f"{column} AS votes")
-        standings = contests.party_standings(outcomes_from(store, counted))
-        return seats.under_scenarios(standings, {name: rules})
+        return seats.under_scenarios(standings_from(store, counted), {name: rules})
 
     scenarios = scenario("before", "stored_votes").unionByName(scenario("after", "votes"))
     return seats.seat_movement(seats.worksheet(scenarios, *store.tables("states", "parties")))

@@ -1,9 +1,10 @@
-"""Checking a store after a bulk load."""
+"""Checking a store after a bulk load, and finding what it no longer needs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seatwright.operators import ballots, constraints
-from seatwright.sources.store import Source, open_tables
+from seatwright.sources.store import Source, Store, open_tables
 from seatwright.sources.votes import base_tables, recount
 
 
@@ -18,3 +19,14 @@ def audit_stored_votes(spark: SparkSession, data_dir: Source) -> DataFrame:
     store = open_tables(spark, data_dir)
     tables = store.tables("elections", "districts", "nominations")
     return ballots.audit_votes(recount(store), *tables)
+
+
+def superseded_files(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The manifests and folders that the store's latest state doesn't need. Nothing is deleted.
+
+    Removing them frees their space and erases earlier totals of the ballot box, whose differences
+    tell which votes were cast together. Do so while no job runs, and no other store has been
+    started from this one's earlier states.
+    """
+    paths = F.lit(Store(spark, store_dir).superseded_paths()).cast("array<string>")
+    return spark.range(1).select(F.explode(paths).alias("path"))

@@ -3,12 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwright.operators import contests, members, national, seats, tally
-from seatwright.operators.lookups import and_previous, in_elections
+from seatwright.operators.fanout import for_each_of
+from seatwright.operators.lookups import and_previous, only
 from seatwright.plans.counting import party_votes
-from seatwright.plans.seats import party_seats, proportional_seats, settled_outcomes, worksheet_from
+from seatwright.plans.seats import (
+    current_standings,
+    has_outcomes,
+    party_seats,
+    proportional_seats,
+    winners_and_standings,
+    worksheet_from,
+)
+from seatwright.plans.sheets import counts_on_sheets
 from seatwright.rules import STANDARD, Rules
-from seatwright.sources.store import Source, open_tables
-from seatwright.sources.votes import current_counts
+from seatwright.sources.store import Snapshot, Source, open_tables
+
+
+def _national_votes(standings: DataFrame) -> DataFrame:
+    return tally.party_votes(contests.second_votes_in(standings))
+
+
+def _party_votes(store: Snapshot, election_id: int | None) -> DataFrame:
+    if has_outcomes(store):
+        return _national_votes(current_standings(store, election_id))
+    return party_votes(store.spark, store, election_id)
 
 
 def seat_composition(
@@ -25,8 +43,26 @@ def national_vote_shares(
 ) -> DataFrame:
     """The national second-vote shares of the parties that have a place in the chart."""
     store = open_tables(spark, data_dir)
-    votes = party_votes(spark, store, election_id)
-    return national.national_vote_shares(votes, store.table("parties"))
+    return national.national_vote_shares(_party_votes(store, election_id), store.table("parties"))
+
+
+def vote_share_history(
+    spark: SparkSession, data_dir: Source, up_to_election: int | None = None
+) -> DataFrame:
+    """The charted parties' shares in every election up to a chosen one, by default each in turn.
+
+    An election without valid second votes is counted from its result sheets, as ``source`` tells.
+    """
+    store = open_tables(spark, data_dir)
+    elections = store.table("elections").select("election_id")
+    sources = _party_votes(store, None), tally.party_votes(counts_on_sheets(store))
+    history = national.vote_share_history(*sources, elections, store.table("parties"))
+    if up_to_election is not None:
+        # Unlike the filter below, this one reaches the scans.
+        history = history.where(history.election_id <= up_to_election)
+    chosen = only(elections, election_id=up_to_election).toDF("up_to_election")
+    repeated = for_each_of(history, chosen).where("election_id <= up_to_election")
+    return repeated.select("up_to_election", *history.columns)
 
 
 def parties_with_votes(
@@ -34,8 +70,7 @@ def parties_with_votes(
 ) -> DataFrame:
     """An index of the parties that got any valid second vote in an election."""
     store = open_tables(spark, data_dir)
-    votes = party_votes(spark, store, election_id)
-    return national.parties_with_votes(votes, store.table("parties"))
+    return national.parties_with_votes(_party_votes(store, election_id), store.table("parties"))
 
 
 def result_series_json(
@@ -43,12 +78,12 @@ def result_series_json(
 ) -> DataFrame:
     """Each election's seats and shares as JSON series for charts."""
     store = open_tables(spark, data_dir)
-    outcomes = settled_outcomes(store, current_counts(store, election_id))
-    allocation = seats.party_seats(worksheet_from(store, outcomes, rules))
+    _, standings = winners_and_standings(store, election_id)
+    allocation = seats.party_seats(worksheet_from(store, standings, rules))
     parties = store.table("parties")
     return national.result_series_json(
         national.seat_composition(allocation, parties),
-        national.national_vote_shares(tally.party_votes(outcomes), parties),
+        national.national_vote_shares(_national_votes(standings), parties),
     )
 
 
@@ -57,9 +92,8 @@ def member_directory(
 ) -> DataFrame:
     """The elected members by name, with party, state and the district they won, if any."""
     store = open_tables(spark, data_dir)
-    outcomes = settled_outcomes(store, current_counts(store, election_id))
-    state_seats = seats.state_party_seats(worksheet_from(store, outcomes, rules))
-    winners = contests.winners(outcomes)
+    winners, standings = winners_and_standings(store, election_id)
+    state_seats = seats.state_party_seats(worksheet_from(store, standings, rules))
     elected = members.elected_members(winners, state_seats, store.table("nominations"))
     return members.member_directory(elected, *store.tables("states", "parties"), rules)
 
@@ -78,11 +112,10 @@ def election_comparison(
 ) -> DataFrame:
     """Each party against the previous election: share, seats, and districts gained and lost."""
     store = open_tables(spark, data_dir)
-    counts = in_elections(current_counts(store), *and_previous(election_id))
-    outcomes = settled_outcomes(store, counts)
+    winners, standings = winners_and_standings(store, *and_previous(election_id))
     return national.election_comparison(
-        tally.party_votes(outcomes),
-        seats.party_seats(worksheet_from(store, outcomes, rules)),
-        contests.winners(outcomes),
+        _national_votes(standings),
+        seats.party_seats(worksheet_from(store, standings, rules)),
+        winners,
         store.table("parties"),
     )

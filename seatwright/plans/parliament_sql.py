@@ -2,6 +2,7 @@
 
 from seatwright.plans.counting_sql import COUNTS, percent
 from seatwright.plans.seats_sql import ALLOCATION, REMAINING, STATE_SEATS, WINNERS
+from seatwright.plans.sheets_sql import SHEET_COUNTS
 
 
 def swing(votes: str, total: str, previous_votes: str, previous_total: str) -> str:
@@ -89,3 +90,26 @@ LEFT JOIN results r ON r.election_id = e AND r.party_id = p
 LEFT JOIN results rb ON rb.election_id = e - 1 AND rb.party_id = p
 LEFT JOIN held h ON h.election_id = e AND h.party_id = p
 LEFT JOIN held hb ON hb.election_id = e - 1 AND hb.party_id = p"""
+
+VOTE_SHARE_HISTORY_SQL = f"""
+WITH {SHEET_COUNTS},
+cast_votes AS (
+    SELECT election_id, party_id, 'votes' AS source, count(*) AS votes
+    FROM votes WHERE kind = 'second' AND NOT is_invalid GROUP BY ALL),
+chosen AS (
+    SELECT *, sum(votes) OVER (PARTITION BY election_id)::BIGINT AS total
+    FROM (SELECT * FROM cast_votes
+          UNION ALL
+          SELECT election_id, choice_id, 'sheets', sum(votes)::BIGINT
+          FROM counts ANTI JOIN cast_votes USING (election_id)
+          WHERE kind = 'second' AND NOT is_invalid GROUP BY ALL)),
+history AS (
+    SELECT election_id, coalesce(source, 'none') AS source, coalesce(total, 0) AS total_votes,
+           coalesce(list(struct_pack(party_id, party_name, votes,
+                                     share := {percent("votes", "total")})
+                         ORDER BY display_order, party_id)
+                    FILTER (display_order IS NOT NULL), []) AS shares
+    FROM elections LEFT JOIN chosen USING (election_id) LEFT JOIN parties USING (party_id)
+    GROUP BY election_id, chosen.source, total)
+SELECT e.election_id AS up_to_election, h.*
+FROM elections e JOIN history h ON h.election_id <= e.election_id"""

@@ -6,13 +6,14 @@ readable. The roll's ``change_type`` says what the job that last wrote a row did
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatwright.operators import checkins, roll, tally
-from seatwright.operators.joins import narrowing_to
+from seatwright.operators import checkins, roll
+from seatwright.operators.joins import narrowing_to, not_in
+from seatwright.plans.counting import write_eligible_tally
 from seatwright.plans.sheets import usable_sheets
 from seatwright.rules import STANDARD, Rules
 from seatwright.sources.scratch import materialize
 from seatwright.sources.store import Snapshot, Source, Store, Update, open_tables
-from seatwright.sources.votes import ELIGIBLE_TALLY, current_eligible, write_tally
+from seatwright.sources.votes import current_eligible
 
 
 def electorate_changes(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -34,19 +35,28 @@ def duplicate_voters(spark: SparkSession, data_dir: Source) -> DataFrame:
     return roll.duplicates(open_tables(spark, data_dir).table("voters"))
 
 
+def duplicate_voter_entries(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Every entry of those people, beside their lowest id: the list to clean the roll by."""
+    return roll.duplicate_entries(open_tables(spark, data_dir).table("voters"))
+
+
 def _take_enrolments(update: Update, source: Snapshot) -> DataFrame:
-    """Quarantine the refused enrolments, and return the others as rows for the roll."""
-    requests = source.table("desk_requests")
+    """Record the enrolments not decided yet, and return the accepted as rows of the roll."""
+    granted, refused = update.tables("enrolments", "refused_enrolments")
+    decided = granted.select("request_id").union(refused.select("request_id"))
+    requests = not_in(source.table("desk_requests"), decided, "request_id")
     reviewed = roll.review_enrolments(requests, *update.tables("elections", "districts"))
     accepted = materialize(roll.accepted_enrolments(reviewed, update.table("voters")), "enrolments")
-    update.replace("refused_enrolments", roll.refused_enrolments(reviewed, accepted))
+    update.append("enrolments", accepted.select("request_id", "voter_id"))
+    update.append("refused_enrolments", roll.refused_enrolments(reviewed, accepted))
     return roll.new_voters(accepted)
 
 
 def enroll_voters(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Append newly enrolled people to the roll, never overwriting a voter.
 
-    Requests that enrol nobody go to ``refused_enrolments`` with a reason. Returns the new voters.
+    Requests that enrol nobody go to ``refused_enrolments`` with a reason, and no request is
+    decided twice. Returns the new voters.
     """
     source = Store(spark, data_dir)
     with source.branch(store_dir).update() as update:
@@ -80,18 +90,50 @@ def maintain_voter_roll(
         enrolled = _take_enrolments(update, source)
         planned = roll.plan_retirements(update.table("voters"), electorate_changes(spark, source))
         update.replace("voters", roll.apply_retirements(planned).unionByName(enrolled))
-        eligible = tally.eligible_voters(*update.tables("voters", "elections"))
-        write_tally(update, ELIGIBLE_TALLY, eligible)
+        write_eligible_tally(update)
     return store.table("voters")
 
 
+def judge_checkins(store: Snapshot, requests: DataFrame, rules: Rules) -> DataFrame:
+    """Verdicts on the check-ins that the store hasn't decided, by its roll and its admissions.
+
+    A check-in that is delivered again names the same voter, so its admission is found by voter.
+    """
+    total = requests.count()
+    narrow = narrowing_to(requests, total)
+    voters = narrow(store.table_for("voters", requests), "voter_id")
+    admissions = narrow(store.table_for("admissions", requests), "voter_id")
+    refusals = narrow(store.table_for("refused_checkins", requests), "request_id")
+    decided = admissions.select("request_id").union(refusals.select("request_id"))
+    voters, elections = checkins.with_admissions(voters, admissions), store.table("elections")
+    return checkins.decide_checkins(requests, voters, elections, decided, total, rules)
+
+
+def admit_voters(update: Update, requests: DataFrame, rules: Rules) -> None:
+    """Record those verdicts in ``admissions``, and in ``refused_checkins`` with a reason."""
+    kept = [*requests.columns, "district_id", "last_voted", "status"]
+    verdicts = update.cache(judge_checkins(update, requests, rules).select(*kept))
+    admitted = verdicts.where("status = 'admitted'").selectExpr(
+        "request_id", "election_id", "voter_id", "district_id", "last_voted AS previous_voted"
+    )
+    refused = verdicts.where("status <> 'admitted'").withColumnRenamed("status", "reason")
+    update.append("admissions", admitted)
+    update.append("refused_checkins", refused.drop("last_voted"))
+
+
 def verify_voters(spark: SparkSession, data_dir: Source, rules: Rules = STANDARD) -> DataFrame:
-    """For each check-in, whether the voter may vote, or why not. Nothing is recorded."""
+    """For each check-in, whether the voter may vote, or why not. Nothing is recorded.
+
+    A check-in that the store has decided keeps its verdict, and others reckon with its admissions.
+    """
     store = open_tables(spark, data_dir)
     requests = checkins.checkin_requests(store.table("desk_requests"))
-    voters = narrowing_to(requests)(store.table("voters"), "voter_id")
-    verdicts = checkins.decide_checkins(requests, voters, store.table("elections"), rules)
-    return verdicts.select("request_id", "election_id", "voter_id", "district_id", "status")
+    columns = ["request_id", "election_id", "voter_id", "district_id"]
+    admissions, refusals = store.tables("admissions", "refused_checkins")
+    recorded = admissions.selectExpr(*columns, "'admitted' AS status")
+    recorded = recorded.union(refusals.select(*columns, "reason"))
+    recorded = recorded.join(requests.select("request_id").distinct(), "request_id", "left_semi")
+    return judge_checkins(store, requests, rules).select(*recorded.columns).union(recorded)
 
 
 def mark_voted(

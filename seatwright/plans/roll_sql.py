@@ -71,6 +71,12 @@ SELECT first_name, last_name, birth_date, address, count(*) AS entries,
        min(voter_id) AS lowest_voter_id, max(voter_id) AS highest_voter_id
 FROM voters GROUP BY ALL HAVING lowest_voter_id < highest_voter_id"""
 
+DUPLICATE_VOTER_ENTRIES_SQL = """
+SELECT voter_id, min(voter_id) OVER person AS lowest_voter_id, district_id, first_election,
+       last_election
+FROM voters WINDOW person AS (PARTITION BY first_name, last_name, birth_date, address)
+QUALIFY count(*) OVER person > 1"""
+
 ENROLL_VOTERS_SQL = f"WITH {ENROLLED} SELECT * FROM enrolled"
 
 RETIRE_VOTERS_SQL = f"WITH {RETIRED} SELECT * FROM retired"

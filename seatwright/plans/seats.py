@@ -5,12 +5,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwright.operators import contests, members, seats
-from seatwright.operators.lookups import only
+from seatwright.operators.lookups import in_elections, only
 from seatwright.rules import STANDARD, Rules
 from seatwright.schemas import FIRST, PLACE
 from seatwright.sources.scratch import materialize
-from seatwright.sources.store import Snapshot, Source, open_tables
-from seatwright.sources.votes import current_counts
+from seatwright.sources.store import Snapshot, Source, Update, open_tables
+from seatwright.sources.votes import current_counts, is_up_to_date, write_tally
+
+WINNERS, STANDINGS = "tallied_winners", "tallied_standings"
 
 # The standard rules, and each disputed detail changed on its own.
 RULE_VARIANTS = {
@@ -26,14 +28,43 @@ def outcomes_from(store: Snapshot, counts: DataFrame) -> DataFrame:
     return contests.outcomes(counts, *store.tables("nominations", "districts"))
 
 
-def settled_outcomes(store: Snapshot, counts: DataFrame) -> DataFrame:
-    """The same, worked out once for a report that looks at them in several ways."""
-    return materialize(outcomes_from(store, counts), "outcomes")
+def standings_from(store: Snapshot, counts: DataFrame) -> DataFrame:
+    """The second votes and districts won per state and party that ``counts`` give."""
+    return contests.party_standings(outcomes_from(store, counts))
+
+
+def write_outcomes(update: Update, counts: DataFrame, election_id: int | None = None) -> None:
+    """Store the winners and standings beside the tallies, for the seat reports to start from."""
+    first_votes = only(counts, kind=FIRST)
+    write_tally(update, WINNERS, contests.winners(outcomes_from(update, first_votes)), election_id)
+    write_tally(update, STANDINGS, standings_from(update, counts), election_id)
+
+
+def has_outcomes(store: Snapshot) -> bool:
+    """Whether winners and standings are stored and up to date."""
+    return is_up_to_date(store, STANDINGS, "nominations", "districts")
+
+
+def current_standings(store: Snapshot, election_id: int | None) -> DataFrame:
+    """The stored standings if they are up to date, or else those of the current counts."""
+    if has_outcomes(store):
+        return only(store.table(STANDINGS), election_id=election_id).repartition("election_id")
+    return standings_from(store, current_counts(store, election_id))
+
+
+def winners_and_standings(store: Snapshot, *election_ids: int | None) -> list[DataFrame]:
+    """Both for a report that needs both. If they aren't stored, votes are still read only once."""
+    if has_outcomes(store):
+        stored = store.table(WINNERS), current_standings(store, None)
+        return [in_elections(table, *election_ids) for table in stored]
+    counts = in_elections(current_counts(store), *election_ids)
+    outcomes = materialize(outcomes_from(store, counts), "outcomes")
+    return [contests.winners(outcomes), contests.party_standings(outcomes)]
 
 
-def worksheet_from(store: Snapshot, outcomes: DataFrame, rules: Rules) -> DataFrame:
-    """The allocation worksheet for ``outcomes`` under one set of rules."""
-    scenario = seats.under_scenarios(contests.party_standings(outcomes), {"given": rules})
+def worksheet_from(store: Snapshot, standings: DataFrame, rules: Rules) -> DataFrame:
+    """The allocation worksheet for ``standings`` under one set of rules."""
+    scenario = seats.under_scenarios(standings, {"given": rules})
     return seats.worksheet(scenario, *store.tables("states", "parties"))
 
 
@@ -41,7 +72,7 @@ def _worksheet(
     spark: SparkSession, data_dir: Source, election_id: int | None, rules: Rules
 ) -> DataFrame:
     store = open_tables(spark, data_dir)
-    return worksheet_from(store, outcomes_from(store, current_counts(store, election_id)), rules)
+    return worksheet_from(store, current_standings(store, election_id), rules)
 
 
 def district_winners(
@@ -49,7 +80,10 @@ def district_winners(
 ) -> DataFrame:
     """Who won each district by first votes. Tied leaders all win and are marked ``is_tied``."""
     store = open_tables(spark, data_dir)
-    winners = contests.winners(outcomes_from(store, current_counts(store, election_id, FIRST)))
+    if has_outcomes(store):
+        winners = only(store.table(WINNERS), election_id=election_id)
+    else:
+        winners = contests.winners(outcomes_from(store, current_counts(store, election_id, FIRST)))
     return winners.select(*PLACE, "candidate_id", "state_id", "party_id", "votes", "is_tied")
 
 
@@ -147,9 +181,8 @@ def open_list_seats(
 ) -> DataFrame:
     """The seats each state list must fill, and those it is too short for."""
     store = open_tables(spark, data_dir)
-    outcomes = settled_outcomes(store, current_counts(store, election_id))
-    state_seats = seats.state_party_seats(worksheet_from(store, outcomes, rules))
-    winners = contests.winners(outcomes)
+    winners, standings = winners_and_standings(store, election_id)
+    state_seats = seats.state_party_seats(worksheet_from(store, standings, rules))
     remaining = members.remaining_list_candidates(store.table("nominations"), winners)
     return members.open_list_seats(state_seats, remaining)
 
@@ -159,7 +192,6 @@ def seat_rule_comparison(
 ) -> DataFrame:
     """How each party's seats depend on three disputed details of the rules."""
     store = open_tables(spark, data_dir)
-    standings = contests.party_standings(outcomes_from(store, current_counts(store, election_id)))
-    scenarios = seats.under_scenarios(standings, RULE_VARIANTS)
+    scenarios = seats.under_scenarios(current_standings(store, election_id), RULE_VARIANTS)
     sheet = seats.worksheet(scenarios, *store.tables("states", "parties"))
     return seats.compare_rules(sheet, baseline="standard")

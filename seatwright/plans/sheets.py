@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwright.functions.records import first_that_applies
+from seatwright.functions.text import quoted
 from seatwright.operators import constraints, seats, sheets, tally
+from seatwright.operators.fanout import repeat_rows
 from seatwright.operators.lookups import flag_known_place, in_known_place, only
-from seatwright.plans.seats import outcomes_from, worksheet_from
+from seatwright.plans.counting import write_vote_counts
+from seatwright.plans.seats import standings_from, worksheet_from
 from seatwright.rules import STANDARD, Rules
 from seatwright.schemas import PLACE
 from seatwright.sources import votes
@@ -20,7 +23,8 @@ def usable_sheets(store: Snapshot, election_id: int | None = None) -> DataFrame:
     return in_known_place(received, *store.tables("elections", "districts"))
 
 
-def _sheet_counts(store: Snapshot, election_id: int | None) -> DataFrame:
+def counts_on_sheets(store: Snapshot, election_id: int | None = None) -> DataFrame:
+    """The votes that those sheets stand for, as counts."""
     usable = usable_sheets(store, election_id)
     return sheets.sheet_counts(usable, *store.tables("nominations", "parties"))
 
@@ -58,7 +62,7 @@ def expand_votes(
     spark: SparkSession, data_dir: Source, election_id: int | None = None
 ) -> DataFrame:
     """The published counts as one row per first and second vote."""
-    return sheets.expand_votes(_sheet_counts(open_tables(spark, data_dir), election_id))
+    return sheets.expand_votes(counts_on_sheets(open_tables(spark, data_dir), election_id))
 
 
 def seats_from_result_sheets(
@@ -66,8 +70,8 @@ def seats_from_result_sheets(
 ) -> DataFrame:
     """The seats of past elections straight from published counts, without single votes."""
     store = open_tables(spark, data_dir)
-    outcomes = outcomes_from(store, _sheet_counts(store, election_id))
-    return seats.party_seats(worksheet_from(store, outcomes, rules))
+    standings = standings_from(store, counts_on_sheets(store, election_id))
+    return seats.party_seats(worksheet_from(store, standings, rules))
 
 
 def load_result_sheets(
@@ -79,9 +83,10 @@ def load_result_sheets(
 ) -> DataFrame:
     """Turn published result files into stored single votes and fresh tallies.
 
-    ``input_dir`` holds CSV files in a folder ``election_id=<id>`` per election. Their votes, or
-    only those of one district, replace ``first_votes`` and ``second_votes``. The tallies are then
-    counted from what was written, and ``vote_violations`` reports ids in it that don't resolve.
+    ``input_dir`` holds CSV files in a folder ``election_id=<id>`` per election. The usable sheets,
+    or only those of one district, replace ``result_sheets``. Their votes replace the bulk votes,
+    laid out as by ``write_vote_store``, and any archived counts of the same places. The tallies are
+    then counted from what was written, and ``vote_violations`` reports ids that don't resolve.
     What can't be loaded goes to ``rejected_sheets`` and ``rejected_cells``. All of this becomes
     visible in one step, so a rerun never doubles a vote. Returns the new count.
     """
@@ -99,16 +104,18 @@ def load_result_sheets(
         usable = checked.where("reason IS NULL")
         update.replace("rejected_sheets", checked.where("reason IS NOT NULL"))
         update.replace("rejected_cells", sheets.malformed_cells(usable))
+        columns = usable.drop(*sheets.SHEET, "unparsed_line", "reason").columns
+        update.replace("result_sheets", usable.select(*sheets.SHEET, *map(quoted, columns)))
 
         published = sheets.sheet_counts(usable, *update.tables("nominations", "parties"))
         published = materialize(published, "sheet-counts")
-        for kind, name in votes.VOTE_TABLES.items():
-            single = sheets.expand_votes(published.where(f"kind = '{kind}'"))
-            columns = ["vote_no AS vote_id", *PLACE, "choice_id", "is_invalid"]
-            update.replace(name, single.selectExpr(*columns))
+        single = repeat_rows(published, "votes", "vote_id", votes.VOTE_ORDER)
+        votes.replace_bulk_votes(update, single)
+        if update.has(votes.ARCHIVE):
+            untouched = update.table(votes.ARCHIVE).join(published, PLACE, "left_anti")
+            update.replace(votes.ARCHIVE, untouched)
 
-        counts = materialize(tally.sum_votes(votes.recount(update)), "counts")
-        votes.write_vote_tallies(update, counts)
+        counts = write_vote_counts(update)
         referred_to = {name: update.table(name) for name in constraints.ID_COLUMNS}
         update.replace("vote_violations", constraints.count_violations(counts, referred_to))
     return counts

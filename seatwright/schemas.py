@@ -53,6 +53,13 @@ TABLES = {
         list_position string""",
 }
 
+# The columns of ``first_votes`` and ``second_votes``, and those of any table of counts.
+VOTE_TABLE = """
+    vote_id bigint, election_id bigint, district_id bigint, choice_id bigint, is_invalid boolean"""
+COUNT_TABLE = """
+    election_id bigint, district_id bigint, kind string, choice_id bigint, is_invalid boolean,
+    votes bigint"""
+
 # Tables that only jobs write. They are empty until then.
 LEDGERS = {
     "candidates": "candidate_id bigint, first_name string, last_name string, birth_year int",
@@ -60,9 +67,17 @@ LEDGERS = {
     "issued_tokens": """
         request_id bigint, token_no int, election_id bigint, district_id bigint, token string""",
     "spent_tokens": "token string, election_id bigint, district_id bigint, submission_id bigint",
-    "ballot_box": """
-        kind string, election_id bigint, district_id bigint, choice_id bigint,
-        is_invalid boolean""",
+    "refused_token_requests": """
+        request_id bigint, election_id bigint, district_id bigint, token_count int,
+        reason string""",
+    "ballot_box": COUNT_TABLE,
+    "archived_counts": COUNT_TABLE,
+    "enrolments": "request_id bigint, voter_id bigint",
+    "refused_enrolments": """
+        request_id bigint, ts timestamp, election_id bigint, district_id bigint, voter_id bigint,
+        person struct<first_name: string, last_name: string, birth_date: date, address: string,
+                      gender: string>,
+        reason string""",
     "refused_submissions": """
         submission_id bigint, ts timestamp, election_id bigint, district_id bigint,
         reason string""",
@@ -70,7 +85,8 @@ LEDGERS = {
         request_id bigint, election_id bigint, voter_id bigint, district_id bigint,
         previous_voted bigint""",
     "refused_checkins": """
-        request_id bigint, ts timestamp, election_id bigint, voter_id bigint, reason string""",
+        request_id bigint, ts timestamp, election_id bigint, voter_id bigint, district_id bigint,
+        reason string""",
     "counted_voters": "election_id bigint, voter_id bigint, district_id bigint",
     "counted_submissions": "submission_id bigint",
     "live_turnout": """
@@ -78,3 +94,16 @@ LEDGERS = {
         checked_in bigint, turnout double""",
     "intake_rate": "window_start timestamp, submissions bigint, unknown_tokens bigint",
 }
+
+# The tables in which streams look rows up, and the expression they are looked up by.
+LOOKUP_KEYS = {
+    "tokens": "rtrim(token)",
+    "spent_tokens": "rtrim(token)",
+    "refused_submissions": "submission_id",
+    "counted_submissions": "submission_id",
+    "voters": "voter_id",
+    "turnout_roll": "voter_id",
+    "admissions": "voter_id",
+    "counted_voters": "voter_id",
+    "refused_checkins": "request_id",
+}

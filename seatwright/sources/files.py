@@ -26,6 +26,21 @@ class Files:
         system, location = self._locate(path)
         return system.makeQualified(location).toString()
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder."""
+        system, location = self._locate(path)
+        return system.exists(location)
+
+    def make_folder(self, path: str) -> None:
+        """Create a folder, unless it is there."""
+        system, location = self._locate(path)
+        system.mkdirs(location)
+
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern."""
+        system, location = self._locate(pattern)
+        return [match.getPath().toString() for match in system.globStatus(location) or ()]
+
     def last_match(self, pattern: str) -> str | None:
         """The path that sorts last among those matching a glob pattern."""
         system, location = self._locate(pattern)

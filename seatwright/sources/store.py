@@ -8,7 +8,7 @@ says which folders make up which table::
     <root>/_manifests/0000000007.json
     <root>/<table>/<write id>/part-*.parquet
 
-Nothing is deleted. Tables that no job has written are read from the folder of plain
+The store deletes nothing. Tables that no job has written are read from the folder of plain
 ``<table>.parquet`` files that the store started from.
 """
 
@@ -18,25 +18,29 @@ import json
 import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from concurrent.futures import Future
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seatwright.schemas import LEDGERS, TABLES
+from seatwright.schemas import LEDGERS, LOOKUP_KEYS, TABLES
 from seatwright.sources.background import Background
-from seatwright.sources.files import Files
+from seatwright.sources.files import Files, literal_path
 from seatwright.sources.scratch import new_folder
 
 MIN_ROWS_PER_FILE = 100_000
 
-# A table that was appended to this often is merged into one folder, to keep listing it quick.
-MAX_FOLDERS = 32
+# Appended folders are merged this many at a time, to keep listing them quick. No row is merged more
+# often than the second number, so an append rewrites only a bounded number of earlier ones.
+MERGED_AT_ONCE, MAX_MERGES = 4, 4
+
+# A large table with a lookup key is spread over subfolders of at least this many rows.
+ROWS_PER_BUCKET = 100_000
 
 # Streams in one application may update the same store from different threads.
 _manifest_lock = threading.Lock()
@@ -56,7 +60,9 @@ class Entry:
         replaced_elections: Per election, a folder that supersedes its rows in ``folders``.
         extends_base: Whether the plain table of that name belongs to it as well.
         version: The manifest that published the last change.
-        based_on: The manifest from which that change was computed.
+        based_on: The manifest from which the whole table was last computed.
+        merges: For a merged folder, how often its rows have been merged.
+        buckets: For a folder that is spread by lookup key, its number of subfolders.
     """
 
     schema: dict
@@ -65,6 +71,16 @@ class Entry:
     extends_base: bool = False
     version: int = 0
     based_on: int = 0
+    merges: dict[str, int] = field(default_factory=dict)
+    buckets: dict[str, int] = field(default_factory=dict)
+
+    def paths(self, folders: list[str], wanted: set[int] | None = None) -> list[str]:
+        """Where to read ``folders``. Bucket counts are powers of two, so ``wanted`` suits all."""
+        paths = [folder for folder in folders if folder not in self.buckets]
+        for folder, count in self.buckets.items():
+            numbers = range(count) if wanted is None else {number % count for number in wanted}
+            paths += [f"{folder}/bucket={number}" for number in numbers if folder in folders]
+        return paths
 
 
 @dataclass(frozen=True)
@@ -76,6 +92,14 @@ class Manifest:
     tables: dict[str, Entry]
 
 
+def _bucket(name: str, count: int) -> Column:
+    return F.expr(f"pmod(hash({LOOKUP_KEYS[name]}), {count})")
+
+
+def _bucket_count(rows: DataFrame) -> int:
+    return 1 << max((rows.count() // ROWS_PER_BUCKET).bit_length() - 1, 0)
+
+
 class Snapshot:
     """The tables as one manifest lists them."""
 
@@ -111,9 +135,16 @@ class Snapshot:
         """Several tables, in the order named."""
         return [self.table(name) for name in names]
 
-    def _open(self, name: str) -> DataFrame:
+    def table_for(self, name: str, requests: DataFrame) -> DataFrame:
+        """A table without the buckets that hold no row with the lookup key of any request."""
+        if not self.has(name) or not self.manifest.tables[name].buckets:
+            return self.table(name)
+        bucket = _bucket(name, max(self.manifest.tables[name].buckets.values()))
+        return self._open(name, {row[0] for row in requests.select(bucket).distinct().collect()})
+
+    def _open(self, name: str, buckets: set[int] | None = None) -> DataFrame:
         entry = self.manifest.tables[name]
-        rows = self._read(entry, entry.folders)
+        rows = self._read(entry, entry.paths(entry.folders, buckets))
         if entry.extends_base:
             rows = rows.unionByName(self._base_table(name), allowMissingColumns=True)
         for election_id in entry.replaced_elections:
@@ -154,6 +185,7 @@ class Update(Snapshot):
         self._caches = scope.enter_context(ExitStack())
         self._background = scope.enter_context(Background(spark))
         self._writes: dict[str, list[Future]] = defaultdict(list)
+        self.new_folders: dict[str, list[str]] = defaultdict(list)
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once for several writes, and forget them when the update ends.
@@ -169,26 +201,50 @@ class Update(Snapshot):
         folder = self._write(name, rows, by_election)
         self._amend(name, Entry(rows.schema.jsonValue()), folders=[folder])
 
+    def replace_by_kind(self, names: Mapping[str, str], rows: DataFrame) -> None:
+        """Replace a table per value of the column ``kind`` in one write, split by election."""
+        folder = self._new_folder("+".join(names.values()))
+
+        def write() -> None:
+            rows.write.partitionBy("kind", "election_id").parquet(folder)
+            for kind in names:
+                Files(self.spark).make_folder(f"{folder}/kind={kind}")
+
+        written, schema = self._background.start(write), rows.drop("kind").schema.jsonValue()
+        for kind, name in names.items():
+            self._writes[name].append(written)
+            self._amend(name, Entry(schema), folders=[f"{folder}/kind={kind}"])
+
     def replace_election(self, name: str, rows: DataFrame, election_id: int) -> None:
-        """Make ``rows`` the table's rows of one election. The others' files stay as they are."""
-        entry = self.manifest.tables.get(name) or Entry(rows.schema.jsonValue())
+        """Make ``rows`` a written table's rows of one election.
+
+        The others' files stay as they are, so the table is no more up to date than it was.
+        """
+        entry = self.manifest.tables[name]
         replaced = {**entry.replaced_elections, str(election_id): self._write(name, rows)}
-        self._amend(name, entry, replaced_elections=replaced)
+        # A change that no other job overtook had its own version in view as well.
+        based_on = entry.version if entry.based_on == entry.version - 1 else entry.based_on
+        self._amend(name, entry, replaced_elections=replaced, based_on=based_on)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to a table that isn't split by election."""
         entry = self.manifest.tables.get(name)
         entry = entry or Entry(rows.schema.jsonValue(), extends_base=name in TABLES)
-        earlier = entry.folders
-        if len(earlier) >= MAX_FOLDERS:
-            self._wait_for(name)
-            earlier = [self._write(name, self._read(entry, earlier))]
-        self._amend(name, entry, folders=[*earlier, self._write(name, rows)])
-
-    def table(self, name: str) -> DataFrame:
-        """The rows of a table as they will be once this update is published."""
-        self._wait_for(name)
-        return super().table(name)
+        entry = self._merge_some(name, entry)
+        self._amend(name, entry, folders=[*entry.folders, self._write(name, rows)])
+
+    def spread_by_key(self, name: str) -> None:
+        """Rewrite a table in buckets of its lookup key, if it has outgrown those that it has."""
+        rows = self.table(name)
+        present = self.manifest.tables[name].buckets.values() if self.has(name) else ()
+        if (count := _bucket_count(rows)) > max(present, default=1):
+            folder = self._write_buckets(name, rows, count)
+            self._amend(name, Entry(rows.schema.jsonValue(), [folder], buckets={folder: count}))
+
+    def drop(self, name: str) -> None:
+        """Forget what jobs have written of a table."""
+        self.manifest.tables.pop(name, None)
+        self._opened.pop(name, None)
 
     def appended(self, name: str) -> DataFrame:
         """The rows last appended to a table, read back from their files."""
@@ -200,19 +256,65 @@ class Update(Snapshot):
         for write in self._writes[name]:
             write.result()
 
+    def _open(self, name: str, buckets: set[int] | None = None) -> DataFrame:
+        self._wait_for(name)
+        return super()._open(name, buckets)
+
     def _amend(self, name: str, entry: Entry, **changes) -> None:
         draft = self.manifest
-        draft.tables[name] = replace(
-            entry, version=draft.version, based_on=draft.version - 1, **changes
-        )
+        stamps = {"version": draft.version, "based_on": draft.version - 1}
+        draft.tables[name] = replace(entry, **stamps | changes)
         self._opened.pop(name, None)
 
+    def _merge_some(self, name: str, entry: Entry) -> Entry:
+        """Merge the older half of some folders that were merged equally often, if they are many.
+
+        The first folder may hold a whole table that was appended to later, and is left alone.
+        """
+        for merges in range(MAX_MERGES):
+            peers = [f for f in entry.folders[1:] if entry.merges.get(f, 0) == merges]
+            if len(peers) >= 2 * MERGED_AT_ONCE:
+                break
+        else:
+            return entry
+        self._wait_for(name)
+        old = peers[:MERGED_AT_ONCE]
+        rows = self._read(entry, entry.paths(old))
+        count = _bucket_count(rows)
+        if name in LOOKUP_KEYS and count > 1:
+            folder = self._write_buckets(name, rows, count)
+            entry = replace(entry, buckets={**entry.buckets, folder: count})
+        else:
+            folder = self._write(name, rows.coalesce(count))
+        return replace(
+            entry,
+            folders=[*(f for f in entry.folders if f not in old), folder],
+            merges={f: n for f, n in entry.merges.items() if f not in old} | {folder: merges + 1},
+            buckets={f: n for f, n in entry.buckets.items() if f not in old},
+        )
+
+    def _new_folder(self, name: str) -> str:
+        self.new_folders[name].append(f"{self.root}/{name}/{uuid.uuid4().hex}")
+        return self.new_folders[name][-1]
+
     def _write(self, name: str, rows: DataFrame, by_election: bool = False) -> str:
-        folder = f"{self.root}/{name}/{self.manifest.version:010d}-{uuid.uuid4().hex}"
+        folder = self._new_folder(name)
         writer = rows.write.partitionBy("election_id") if by_election else rows.write
         self._writes[name].append(self._background.start(writer.parquet, folder))
         return folder
 
+    def _write_buckets(self, name: str, rows: DataFrame, count: int) -> str:
+        folder = self._new_folder(name)
+
+        def write() -> None:
+            spread = rows.withColumn("bucket", _bucket(name, count)).repartition("bucket")
+            spread.write.partitionBy("bucket").parquet(folder)
+            for number in range(count):
+                Files(self.spark).make_folder(f"{folder}/bucket={number}")
+
+        self._writes[name].append(self._background.start(write))
+        return folder
+
 
 class Store(Snapshot):
     """The tables in a folder, as they stood when it was opened or last updated from here."""
@@ -233,13 +335,36 @@ class Store(Snapshot):
     def refresh(self) -> Store:
         """Catch up with what other jobs have published."""
         self._opened = {}
-        latest = self._files.last_match(f"{self.root}/_manifests/*.json")
-        if latest is not None:
+        if (latest := self._latest_manifest()) is not None:
             state = json.loads(self._files.first_line(latest))
             tables = {name: Entry(**entry) for name, entry in state["tables"].items()}
             self.manifest = Manifest(state["version"], state["base"], tables)
         return self
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/_manifests/{version:010d}.json"
+
+    def _latest_manifest(self) -> str | None:
+        """All manifests are listed only once. After that, it is enough to look for the next."""
+        version = self.manifest.version
+        if not self._files.exists(self._manifest_path(version)):
+            return self._files.last_match(f"{literal_path(self.root)}/_manifests/*.json")
+        while self._files.exists(self._manifest_path(version + 1)):
+            version += 1
+        return self._manifest_path(version)
+
+    def superseded_paths(self) -> list[str]:
+        """The older manifests, oldest first, and the written folders that no table uses now."""
+        in_use = {
+            folder.partition("/kind=")[0].rpartition("/")[2]
+            for entry in self.refresh().manifest.tables.values()
+            for folder in (*entry.folders, *entry.replaced_elections.values())
+        }
+        root = literal_path(self.root)
+        written = self._files.matches(f"{root}/[^_]*/{'[0-9a-f]' * 32}")
+        unused = [folder for folder in written if folder.rpartition("/")[2] not in in_use]
+        return self._files.matches(f"{root}/_manifests/*.json")[:-1] + unused
+
     @contextmanager
     def update(self, reset: bool = False) -> Iterator[Update]:
         """Change tables, and publish all changes together if the block ends without an error.
@@ -258,6 +383,8 @@ class Store(Snapshot):
     def _publish(self, start: Manifest, draft: Manifest) -> None:
         latest = self.refresh().manifest
         changed = _changed_tables(start, draft)
+        if not changed and draft.base == start.base:
+            return
         if contested := changed & _changed_tables(start, latest):
             raise ConcurrentUpdateError(f"Changed by another job: {', '.join(sorted(contested))}")
         version = latest.version + 1
@@ -265,8 +392,7 @@ class Store(Snapshot):
         for name in changed & draft.tables.keys():
             tables[name] = replace(draft.tables[name], version=version)
         manifest = Manifest(version, draft.base, dict(sorted(tables.items())))
-        path = f"{self.root}/_manifests/{version:010d}.json"
-        self._files.publish(path, json.dumps(asdict(manifest)))
+        self._files.publish(self._manifest_path(version), json.dumps(asdict(manifest)))
         self.manifest = manifest
 
 

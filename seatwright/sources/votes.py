@@ -1,25 +1,37 @@
 """Where a store keeps its votes and their counts.
 
-Single votes arrive in bulk as the log ``votes``, which ``first_votes`` and ``second_votes``
-supersede once they are written, and one by one in the ``ballot_box``. Counts are kept as five
-tallies and as a running count.
+A store's votes are the sum of three parts, and each vote is in exactly one:
+
+- *bulk votes*, one row each: ``first_votes`` and ``second_votes``, or until those are written the
+  log ``votes``;
+- the ``ballot_box``, with the totals of the ballots that were cast one by one;
+- ``archived_counts``, with the totals that replaced the bulk votes of former elections.
+
+Tallies and the running count are derived from these, and are used only while they are up to date.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seatwright.operators import tally
+from seatwright.operators.fanout import repeat_rows
 from seatwright.operators.lookups import only
-from seatwright.schemas import FIRST, KINDS, PLACE, SECOND
-from seatwright.sources.store import Snapshot, Update
+from seatwright.schemas import FIRST, KINDS, PLACE, SECOND, VOTE_TABLE
+from seatwright.sources.store import Entry, Snapshot, Update
 
 VOTE_TABLES = {FIRST: "first_votes", SECOND: "second_votes"}
 BALLOT_BOX = "ballot_box"
+ARCHIVE = "archived_counts"
 RUNNING_COUNT = "running_count"
 
+# The order in which single votes are stored.
+VOTE_ORDER = ["kind", *PLACE, "choice_id"]
+
 # Each tally of votes, with the kind it counts and whether those votes are invalid.
 VOTE_TALLIES = {
     "first_valid": (FIRST, False),
@@ -31,46 +43,55 @@ ELIGIBLE_TALLY = "eligible"
 
 
 def clustered(votes: DataFrame) -> DataFrame:
-    """Single votes in ranges of election, district and choice, for file statistics to skip by.
+    """Single votes in ranges of the ``VOTE_ORDER``, for file statistics to skip by.
 
     The serial number lets a range end within a large district or choice, and the partition that a
     row was read in lets it end even within copies of one row. ``votes`` must come straight from
     files, so that a task that runs again reads each row in the same partition.
     """
-    order = [*PLACE, "choice_id"]
-    ranges = votes.repartitionByRange(*order, "vote_id", F.spark_partition_id())
-    return ranges.sortWithinPartitions(*order)
+    return votes.repartitionByRange(*VOTE_ORDER, "vote_id", F.spark_partition_id())
 
 
-def _uses_log(store: Snapshot) -> bool:
-    return not store.has(VOTE_TABLES[FIRST])
+def replace_bulk_votes(update: Update, votes: DataFrame) -> None:
+    """Write single votes that come in ranges as both vote tables, with a folder per election."""
+    columns = StructType.fromDDL(VOTE_TABLE).names
+    ordered = votes.select("kind", *columns).sortWithinPartitions(*VOTE_ORDER)
+    update.replace_by_kind(VOTE_TABLES, ordered)
+    update.drop("votes")
+
+
+def bulk_votes(store: Snapshot, kind: str | None = None) -> DataFrame:
+    """The store's bulk votes, or those of one kind, wherever they are kept."""
+    if not store.has(VOTE_TABLES[FIRST]):
+        return tally.single_votes(store.table("votes"), kind)
+    kinds = KINDS if kind is None else [kind]
+    parts = (store.table(VOTE_TABLES[k]).withColumn("kind", F.lit(k)) for k in kinds)
+    return reduce(DataFrame.unionByName, parts)
 
 
-def _outside_log(store: Snapshot, kinds: Sequence[str]) -> list[DataFrame]:
-    parts = []
-    if not _uses_log(store):
-        parts += [store.table(VOTE_TABLES[k]).withColumn("kind", F.lit(k)) for k in kinds]
-    if store.has(BALLOT_BOX):
-        # A serial number would tell the order of voting, so these votes have none.
-        ballot_box = store.table(BALLOT_BOX).selectExpr("0L AS vote_id", "*")
-        parts.append(ballot_box.where(F.col("kind").isin(*kinds)))
-    return parts
+def _totals(store: Snapshot, kind: str | None) -> list[DataFrame]:
+    return [only(store.table(name), kind=kind) for name in (BALLOT_BOX, ARCHIVE) if store.has(name)]
 
 
 def recount(store: Snapshot, kind: str | None = None) -> DataFrame:
-    """All single votes of the store, or those of one kind, as counts of one."""
-    parts = _outside_log(store, KINDS if kind is None else [kind])
-    if _uses_log(store):
-        parts.append(tally.single_votes(store.table("votes"), kind))
-    return reduce(DataFrame.unionByName, map(tally.as_counts, parts))
+    """All votes of the store, or those of one kind, as counts. A bulk vote is a count of one."""
+    bulk = tally.as_counts(bulk_votes(store, kind))
+    return reduce(DataFrame.unionByName, _totals(store, kind), bulk)
+
+
+def one_row_per_vote(store: Snapshot, kind: str | None = None) -> DataFrame:
+    """The same as single votes. Those kept as totals are numbered within their total."""
+    expanded = (repeat_rows(counts, "votes", "vote_id") for counts in _totals(store, kind))
+    return reduce(DataFrame.unionByName, expanded, bulk_votes(store, kind))
 
 
 def _vote_log(store: Snapshot) -> DataFrame:
-    """All single votes of the store in the columns of the log, wherever they are kept."""
-    parts = [tally.split_choice(part, "vote_id") for part in _outside_log(store, KINDS)]
-    if _uses_log(store):
-        parts.append(store.table("votes"))
-    return reduce(DataFrame.unionByName, parts)
+    """All votes in the columns of the log. A log that is in use keeps its rows as they are."""
+    if store.has(VOTE_TABLES[FIRST]):
+        return tally.split_choice(one_row_per_vote(store), "vote_id")
+    expanded = (repeat_rows(counts, "votes", "vote_id") for counts in _totals(store, None))
+    logged = (tally.split_choice(votes, "vote_id") for votes in expanded)
+    return reduce(DataFrame.unionByName, logged, store.table("votes"))
 
 
 def base_tables(store: Snapshot, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -78,22 +99,31 @@ def base_tables(store: Snapshot, names: Iterable[str]) -> dict[str, DataFrame]:
     return {name: _vote_log(store) if name == "votes" else store.table(name) for name in names}
 
 
-def is_up_to_date(store: Snapshot, count_table: str) -> bool:
-    """Whether a count is stored, and no votes were written since it was taken."""
-    return store.is_current(count_table, "votes", *VOTE_TABLES.values(), BALLOT_BOX)
+def with_votes_from(store: Snapshot, count_table: str) -> Snapshot:
+    """The store as reports would see it if the votes in one table of counts were its only ones."""
+    manifest = store.manifest
+    tables = {name: entry for name, entry in manifest.tables.items() if name != BALLOT_BOX}
+    tables |= dict.fromkeys(VOTE_TABLES.values(), Entry(StructType.fromDDL(VOTE_TABLE).jsonValue()))
+    tables[ARCHIVE] = replace(manifest.tables[count_table], version=manifest.version + 1)
+    return Snapshot(store.spark, store.root, replace(manifest, tables=tables))
+
+
+def is_up_to_date(store: Snapshot, derived_table: str, *other_sources: str) -> bool:
+    """Whether a table is stored, and neither votes nor ``other_sources`` were written since."""
+    sources = ("votes", *VOTE_TABLES.values(), BALLOT_BOX, ARCHIVE, *other_sources)
+    return store.is_current(derived_table, *sources)
 
 
 def current_counts(
     store: Snapshot, election_id: int | None = None, kind: str | None = None
 ) -> DataFrame:
-    """The counts that reports rest on: the latest stored ones if up to date, else a recount."""
-    latest = max(["first_valid", RUNNING_COUNT], key=store.version)
-    if not is_up_to_date(store, latest):
-        counts = recount(store, kind)
-    else:
-        counts = store.table(RUNNING_COUNT) if latest == RUNNING_COUNT else tallied_counts(store)
-        counts = counts if kind is None else counts.where(F.col("kind") == kind)
-    return only(counts, election_id=election_id)
+    """The counts that reports rest on: stored ones that are up to date, or else a recount."""
+    stored = [name for name in (RUNNING_COUNT, "first_valid") if is_up_to_date(store, name)]
+    latest = max(stored, key=store.version, default=None)
+    if latest is None:
+        return only(recount(store, kind), election_id=election_id)
+    counts = store.table(RUNNING_COUNT) if latest == RUNNING_COUNT else tallied_counts(store)
+    return only(counts, election_id=election_id, kind=kind)
 
 
 def current_eligible(store: Snapshot) -> DataFrame:
@@ -121,7 +151,7 @@ def tallied_counts(store: Snapshot) -> DataFrame:
 def write_tally(update: Update, name: str, rows: DataFrame, election_id: int | None = None) -> None:
     """Replace a tally, or only its rows of one election."""
     if election_id is None:
-        update.replace(name, rows, by_election=True)
+        update.replace(name, rows)
     else:
         update.replace_election(name, only(rows, election_id=election_id), election_id)
 

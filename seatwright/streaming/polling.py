@@ -3,36 +3,91 @@
 What these jobs must remember, such as spent tokens and admitted voters, is as large as the
 electorate and may never expire. It is kept in ledger tables of the store rather than in streaming
 state: there it changes in the same step as the votes, is shared with the batch jobs, and can be
-audited.
+audited. A stream starts by spreading the large tables that it looks rows up in over buckets of
+their key, so that a batch reads at most one bucket per row, whatever the size of the electorate.
 """
 
+import time
+from collections import deque
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from seatwright.operators import ballots, checkins, tally, tokens
 from seatwright.operators.joins import narrowing_to, not_in
-from seatwright.plans import intake
+from seatwright.plans import intake, roll
 from seatwright.rules import STANDARD, Rules
-from seatwright.sources.scratch import materialize
+from seatwright.sources.files import Files
 from seatwright.sources.store import Store, Update
+from seatwright.sources.votes import BALLOT_BOX, RUNNING_COUNT
 from seatwright.streaming import runner
 
+_BALLOT_LOOKUPS = ("tokens", "spent_tokens", "refused_submissions")
+
+
+def _prepare_lookups(store: Store, *names: str) -> None:
+    with store.update() as update:
+        for name in names:
+            update.spread_by_key(name)
+
+
+def _casting(forget_after: int | None) -> Callable[[Update, DataFrame], None]:
+    """Casts a batch, and removes the totals of earlier batches ``forget_after`` seconds on.
+
+    Consecutive totals differ by one batch's votes, which could be matched with its spent tokens.
+    Only folders that this run wrote are removed, and none that a table still uses.
+    """
+    written: deque[tuple[float, list[str]]] = deque()
+
+    def cast(update: Update, batch: DataFrame) -> None:
+        while len(written) > 1 and time.monotonic() - written[1][0] >= forget_after:
+            in_use = {f for entry in update.manifest.tables.values() for f in entry.folders}
+            for folder in set(written.popleft()[1]) - in_use:
+                Files(update.spark).remove(folder)
+        intake.cast_ballots(update, batch)
+        folders = update.new_folders[BALLOT_BOX] + update.new_folders[RUNNING_COUNT]
+        written.append((time.monotonic(), folders))
+
+    return intake.cast_ballots if forget_after is None else cast
+
 
 def stream_cast_votes(
-    submissions: DataFrame, store: Store, interval: str | None = None
+    submissions: DataFrame,
+    store: Store,
+    interval: str | None = None,
+    forget_after: int | None = None,
 ) -> StreamingQuery:
     """Cast ballots as they arrive, so that a token votes once across batches and restarts.
 
     Writes the same tables as ``cast_votes``. Tokens issued meanwhile count from the next batch.
+    With ``forget_after``, the totals that a batch wrote are deleted once they have been superseded
+    for that many seconds, which must be enough for every reader to finish.
     """
+    _prepare_lookups(store, *_BALLOT_LOOKUPS)
+    return runner.start("cast_votes", submissions, store, _casting(forget_after), interval)
 
-    def cast(update: Update, batch: DataFrame) -> None:
-        narrow = narrowing_to(ballots.tidy_submissions(batch))
-        register = narrow(intake.token_register(update), "token")
-        decided = narrow(intake.decided_submissions(update), "submission_id")
-        intake.cast_ballots(update, batch, register, decided)
 
-    return runner.start("cast_votes", submissions, store, cast, interval)
+def stream_running_ballot_count(
+    submissions: DataFrame,
+    store: Store,
+    interval: str | None = None,
+    forget_after: int | None = None,
+) -> StreamingQuery:
+    """Cast ballots like ``stream_cast_votes``, and keep all votes so far in ``running_count``.
+
+    The stored votes are counted once at the start, and again only if another job changes them.
+    """
+    cast = _casting(forget_after)
+
+    def cast_and_count(update: Update, batch: DataFrame) -> None:
+        intake.start_running_count(update)
+        cast(update, batch)
+
+    _prepare_lookups(store, *_BALLOT_LOOKUPS)
+    with store.update() as update:
+        intake.start_running_count(update)
+    return runner.start("running_ballot_count", submissions, store, cast_and_count, interval)
 
 
 def stream_checkins(
@@ -40,27 +95,14 @@ def stream_checkins(
 ) -> StreamingQuery:
     """Admit voters as they arrive, each once per election.
 
-    Appends to ``admissions``, and to ``refused_checkins`` with a reason. The roll itself is not
-    rewritten; a voter's last vote is the later of the roll's and the latest admission.
+    Appends to ``admissions``, and to ``refused_checkins`` with a reason. The roll itself doesn't
+    change; a voter's last vote is the later of the roll's and the latest admission.
     """
 
     def admit(update: Update, batch: DataFrame) -> None:
-        voters, admissions, refusals = update.tables("voters", "admissions", "refused_checkins")
-        narrow = narrowing_to(batch)
-        roll = checkins.with_admissions(narrow(voters, "voter_id"), narrow(admissions, "voter_id"))
-        decided = admissions.select("request_id").unionByName(refusals.select("request_id"))
-        decided = narrow(decided, "request_id")
-        verdicts = checkins.decide_checkins(batch, roll, update.table("elections"), rules, decided)
-        kept = [*batch.columns, "district_id", "last_voted", "status"]
-        verdicts = update.cache(verdicts.select(*kept))
-
-        admitted = verdicts.where("status = 'admitted'").selectExpr(
-            "request_id", "election_id", "voter_id", "district_id", "last_voted AS previous_voted"
-        )
-        refused = verdicts.where("status <> 'admitted'").withColumnRenamed("status", "reason")
-        update.append("admissions", admitted)
-        update.append("refused_checkins", refused.select(*batch.columns, "reason"))
+        roll.admit_voters(update, batch, rules)
 
+    _prepare_lookups(store, "voters", "admissions", "refused_checkins")
     requests = checkins.checkin_requests(desk_requests)
     return runner.start("checkins", requests, store, admit, interval)
 
@@ -70,20 +112,29 @@ def stream_turnout(
 ) -> StreamingQuery:
     """Publish ``live_turnout`` per district: earlier voters plus those who have checked in.
 
-    The ledger ``counted_voters`` keeps a voter who comes again from counting twice. The roll is
-    taken as it is when the query starts, so merge the check-ins into it only after the last run.
+    The ledger ``counted_voters`` keeps a voter who comes again from counting twice. The first run
+    on a store keeps a copy of the roll's entitlements, by which all later runs judge as well, so
+    check-ins may be merged into the roll at any time.
     """
-    voters, elections = store.refresh().tables("voters", "elections")
-    electorate = materialize(tally.electorate(voters, elections), "electorate")
 
     def count(update: Update, batch: DataFrame) -> None:
         narrow = narrowing_to(batch)
-        admissible = checkins.admissible_voters(batch, narrow(voters, "voter_id"), elections, rules)
-        counted = narrow(update.table("counted_voters"), "voter_id")
+        voters = narrow(update.table_for("turnout_roll", batch), "voter_id")
+        counted = narrow(update.table_for("counted_voters", batch), "voter_id")
+        admissible = checkins.admissible_voters(batch, voters, update.table("elections"), rules)
         update.append("counted_voters", not_in(admissible, counted, "election_id", "voter_id"))
-        before, arrivals = update.table("live_turnout"), update.appended("counted_voters")
+        before, electorate = update.tables("live_turnout", "turnout_electorate")
+        arrivals = update.appended("counted_voters")
         update.replace("live_turnout", checkins.add_to_turnout(before, arrivals, electorate))
 
+    if not runner.has_run("turnout", store):
+        with store.update() as update:
+            voters, elections = update.tables("voters", "elections")
+            update.replace("turnout_roll", voters.select(*checkins.ENTITLEMENT))
+            update.replace("turnout_electorate", tally.electorate(voters, elections))
+            update.drop("counted_voters")
+            update.drop("live_turnout")
+    _prepare_lookups(store, "turnout_roll", "counted_voters")
     requests = checkins.checkin_requests(desk_requests)
     return runner.start("turnout", requests, store, count, interval)
 
@@ -93,17 +144,19 @@ def stream_intake_rate(
 ) -> StreamingQuery:
     """Publish ``intake_rate``: submissions and attempts with unknown tokens per quarter hour.
 
-    The ledger ``counted_submissions`` keeps a submission delivered twice from counting twice.
+    The ledger ``counted_submissions`` keeps a submission delivered twice from counting twice. A
+    token that was spent and removed is still a known one.
     """
 
     def count(update: Update, batch: DataFrame) -> None:
         batch = ballots.tidy_submissions(batch).select("submission_id", "ts", "token")
         narrow = narrowing_to(batch)
-        counted = narrow(update.table("counted_submissions"), "submission_id")
+        counted = narrow(update.table_for("counted_submissions", batch), "submission_id")
         arrivals = update.cache(not_in(batch.distinct(), counted, "submission_id"))
         update.append("counted_submissions", arrivals.select("submission_id"))
-        issued = narrow(tokens.register(update.table("tokens")), "token")
-        before = update.table("intake_rate")
+        known = (update.table_for(name, batch) for name in ("tokens", "spent_tokens"))
+        issued, before = narrow(tokens.register(*known), "token"), update.table("intake_rate")
         update.replace("intake_rate", ballots.add_to_intake_rate(before, arrivals, issued))
 
+    _prepare_lookups(store, "tokens", "counted_submissions")
     return runner.start("intake_rate", submissions, store, count, interval)

@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from seatwright.operators import contests, seats, tally
-from seatwright.plans.seats import outcomes_from, worksheet_from
+from seatwright.plans.seats import outcomes_from, standings_from, worksheet_from
 from seatwright.rules import STANDARD, Rules
 from seatwright.schemas import PLACE
 from seatwright.session import shuffle_partitions, using_shuffle_partitions
 from seatwright.sources.store import Snapshot, Store, Update
-from seatwright.sources.votes import RUNNING_COUNT
+from seatwright.sources.votes import with_votes_from
 from seatwright.streaming import runner
 
+STREAMED_COUNT = "streamed_count"
+
 View = Callable[[Snapshot, DataFrame], DataFrame]
 
 
@@ -34,24 +36,29 @@ def publish_running_count(
 ) -> StreamingQuery:
     """After each batch, publish the count of the whole stream together with ``views`` of it.
 
-    The count replaces the store's ``running_count``, so every report on the store then shows the
-    stream's votes and no others. Give the stream a store of its own.
+    The count is the table ``streamed_count``. It stands apart from the store's own votes, which the
+    stream may or may not repeat, so reports show it only if they are given ``streamed_results``.
     """
 
     def publish(update: Update, counts: DataFrame) -> None:
-        update.replace(RUNNING_COUNT, counts)
+        update.replace(STREAMED_COUNT, counts)
         for table, view in views.items():
-            update.replace(table, view(update, update.table(RUNNING_COUNT)))
+            update.replace(table, view(update, update.table(STREAMED_COUNT)))
 
     counts = tally.sum_votes(tally.as_counts(tally.single_votes(votes)))
     with using_shuffle_partitions(votes.sparkSession, _state_partitions(votes.sparkSession)):
         return runner.start(name, counts, store, publish, interval, output_mode="complete")
 
 
+def streamed_results(store: Store) -> Snapshot:
+    """What to give a report in place of a folder, for it to show the streamed votes so far."""
+    return with_votes_from(store.refresh(), STREAMED_COUNT)
+
+
 def stream_vote_tally(
     votes: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``running_count`` up to date as first and second votes arrive."""
+    """Keep ``streamed_count`` up to date as first and second votes arrive."""
     return publish_running_count("vote_tally", votes, store, {}, interval)
 
 
@@ -74,7 +81,7 @@ def stream_party_seats(
     """Publish a complete allocation, as ``provisional_seats``, after every batch of votes."""
 
     def allocation(tables: Snapshot, counts: DataFrame) -> DataFrame:
-        return seats.party_seats(worksheet_from(tables, outcomes_from(tables, counts), rules))
+        return seats.party_seats(worksheet_from(tables, standings_from(tables, counts), rules))
 
     views = {"provisional_seats": allocation}
     return publish_running_count("party_seats", votes, store, views, interval)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from seatwright.schemas import TABLES
+from seatwright.sources.files import Files
 from seatwright.sources.store import Store, Update
 
 
@@ -29,6 +30,15 @@ def read_inbox(
     return reader.option("maxFileAge", "36500d").parquet(str(inbox_dir))
 
 
+def _progress_folder(name: str, store: Store) -> str:
+    return f"{store.root}/_checkpoints/{name}"
+
+
+def has_run(name: str, store: Store) -> bool:
+    """Whether starting the stream of this name on a store would resume an earlier run."""
+    return Files(store.spark).exists(_progress_folder(name, store))
+
+
 def start(
     name: str,
     stream: DataFrame,
@@ -52,7 +62,7 @@ def start(
     return (
         stream.writeStream.foreachBatch(on_batch)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
+        .option("checkpointLocation", _progress_folder(name, store))
         .trigger(**trigger)
         .start()
     )

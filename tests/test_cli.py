@@ -38,4 +38,4 @@ def test_a_stream_drains_its_inbox(spark, country, tmp_path, store_dir):
     inbox.mkdir()
     pq.write_table(arrow_table("votes", votes_for("first", 1, 1, {11: 2})), inbox / "a.parquet")
     run(spark, "stream_vote_tally", country(), inbox, store_dir)
-    assert rows(Store(spark, store_dir).table("running_count"), "votes") == [(2,)]
+    assert rows(Store(spark, store_dir).table("streamed_count"), "votes") == [(2,)]

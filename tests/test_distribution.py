@@ -56,6 +56,7 @@ def test_one_huge_count_is_expanded_by_all_tasks(spark):
 def test_clustering_splits_even_identical_votes(spark, settings):
     ids = [f"if(id < 40000, 1, id) AS {name}" for name in ("district_id", "choice_id", "vote_id")]
     votes = spark.range(80_000, numPartitions=16).selectExpr("1 AS election_id", *ids)
+    votes = votes.withColumn("kind", F.lit("first"))
     settings("spark.sql.adaptive.enabled", False)
     assert largest_group(clustered(votes).checkpoint(), F.spark_partition_id()) <= 20_000
 

@@ -1,14 +1,16 @@
 """Tokens and ballots. The tokens here are made up for the tests."""
 
 import uuid
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from seatwright import Store
-from seatwright.plans import counting, intake
+from seatwright.plans import counting, intake, maintenance
 from seatwright.plans.intake_sql import TOKEN_SLOTS_SQL
 from seatwright.schemas import COUNT_KEY
+from seatwright.sources.files import Files
 from tests.comparing import assert_matches_sql, rows
 from tests.country import at, votes_for
 from tests.stopping import stopped
@@ -54,7 +56,7 @@ def test_casting_again_after_a_stop_doubles_and_loses_nothing(
     new_votes = intake.cast_votes(spark, polling_day, store_dir)
     assert rows(new_votes) == ([] if after_publishing else VOTES)
     store = Store(spark, store_dir)
-    assert rows(store.table("ballot_box")) == VOTES
+    assert rows(store.table("ballot_box"), *new_votes.columns, "votes") == [(*v, 1) for v in VOTES]
     assert rows(store.table("spent_tokens"), "token") == [("a",), ("b",)]
     assert rows(store.table("refused_submissions"), "submission_id", "reason") == REFUSALS
 
@@ -62,15 +64,38 @@ def test_casting_again_after_a_stop_doubles_and_loses_nothing(
 def test_stored_votes_show_neither_voter_nor_order(spark, sample_dir, store_dir):
     intake.cast_votes(spark, sample_dir, store_dir)
     store = Store(spark, store_dir)
-    for file in store.table("ballot_box").inputFiles():
-        stored = pq.read_table(file)
-        assert sorted(stored.column_names) == sorted(COUNT_KEY)
-        in_file_order = [tuple(row.values()) for row in stored.select(COUNT_KEY).to_pylist()]
-        assert in_file_order == rows(stored, *COUNT_KEY)
+    box = store.table("ballot_box")
+    for file in box.inputFiles():
+        assert pq.read_table(file).column_names == [*COUNT_KEY, "votes"]
+    assert len(set(rows(box, *COUNT_KEY))) == box.count()
     for ledger in store.tables("spent_tokens", "refused_submissions"):
         assert not {"candidate_id", "party_id", "choice_id"} & set(ledger.columns)
 
 
+def test_no_file_tells_two_runs_apart_once_superseded_ones_are_removed(spark, country, store_dir):
+    for number, (token, candidate) in enumerate([("a", 11), ("b", 12)]):
+        data = country(tokens=TOKENS, submissions=[(number, at(0), token, candidate, 1)])
+        intake.merge_live_votes(spark, data, store_dir)
+    for (path,) in rows(maintenance.superseded_files(spark, store_dir)):
+        Files(spark).remove(path)
+
+    for name in ("ballot_box", "running_count"):
+        (folder,) = Path(store_dir, name).iterdir()
+        assert rows(pq.read_table(folder), "choice_id", "votes") == [(1, 2), (11, 1), (12, 1)]
+    assert len(list(Path(store_dir).glob("_manifests/*.json"))) == 1
+    assert rows(Store(spark, store_dir).table("spent_tokens"), "token") == [("a",), ("b",)]
+
+
+def test_verdicts_agree_with_what_the_store_has_decided(spark, country, polling_day, store_dir):
+    before = rows(intake.validate_submissions(spark, polling_day))
+    intake.cast_votes(spark, polling_day, store_dir)
+    late = country(submissions=[(7, at(-9), "b", 11, 1, False, False)])
+    with Store(spark, store_dir).update() as update:
+        update.append("submissions", Store(spark, late).table("submissions"))
+    after = rows(intake.validate_submissions(spark, store_dir))
+    assert after == [*before, (7, 2, 1, "token_spent")]
+
+
 def test_running_count_takes_each_ballot_once_without_a_recount(
     spark, country, polling_day, store_dir, monkeypatch
 ):
@@ -102,6 +127,18 @@ def test_reports_see_votes_cast_during_the_last_refresh(spark, polling_day, stor
 def test_a_used_token_goes_in_every_place_however_often_the_job_runs(spark, polling_day, store_dir):
     for _ in range(2):
         assert rows(intake.unspent_tokens(spark, polling_day, store_dir)) == [("c", 2, 3)]
+    assert rows(Store(spark, store_dir).table("tokens")) == [("c", 2, 3)]
+    assert rows(counting.first_vote_tally(spark, store_dir)) == [(2, 1, 11, 6)]
+    reconciled = rows(intake.reconcile_intake(spark, store_dir))
+    assert reconciled == [(2, 1, 2, 2, 0, 0, 2), (2, 3, 1, 0, 0, 1, 0)]
+
+
+def test_refused_token_requests_are_kept_across_deliveries(spark, country, store_dir):
+    deliveries = [country(desk_requests=[(n, at(0), "tokens", 1, None, 1, 0)]) for n in (1, 2, 1)]
+    for data in deliveries:
+        intake.issue_tokens(spark, data, store_dir)
+    refused = Store(spark, store_dir).table("refused_token_requests")
+    assert rows(refused, "request_id") == [(1,), (2,)]
 
 
 def test_tokens_are_issued_once_per_request_and_are_secret(spark, data_dir, store_dir):

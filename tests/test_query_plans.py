@@ -8,6 +8,7 @@ from seatwright import Store
 from seatwright.operators import joins
 from seatwright.operators import roll as roll_operators
 from seatwright.plans import counting, districts, intake, maps, parliament, roll, seats, sheets
+from tests.comparing import assert_same
 from tests.country import at
 
 SINGLE_PASS_REPORTS = [
@@ -71,11 +72,20 @@ def test_scans_read_only_what_the_report_needs(spark, sample_dir):
 def test_a_recount_skips_other_elections_and_districts(spark, sample_dir, store_dir):
     counting.write_vote_store(spark, sample_dir, store_dir)
     recount = districts.raw_district_report(spark, store_dir, 4, 47)
-    (votes,), (voters,) = scans_of(recount, "first_votes"), scans_of(recount, "voters.parquet")
+    (votes,), (voters,) = scans_of(recount, "kind=first"), scans_of(recount, "voters.parquet")
     assert re.search(r"PartitionFilters: \[election_id#\d+L IN \(3,4\)", votes)
     assert "EqualTo(district_id,47)" in votes and "EqualTo(district_id,47)" in voters
 
 
+def test_seat_reports_start_from_the_stored_standings(spark, sample_dir, store_dir):
+    counting.refresh_tallies(spark, sample_dir, store_dir)
+    counting.refresh_tallies(spark, sample_dir, store_dir, election_id=4)
+    for report in (seats.party_seats, parliament.member_directory, parliament.parties_with_votes):
+        result = report(spark, store_dir)
+        assert scans_of(result, "tallied_standings") and not scans_of(result, "second_valid")
+        assert_same(result, report(spark, sample_dir))
+
+
 @pytest.mark.parametrize("report", [sheets.unpivot_results, sheets.audit_result_sheets])
 def test_sheets_are_checked_where_they_lie(spark, sample_dir, report):
     assert not any("Exchange hashpartitioning" in step for step in steps(report(spark, sample_dir)))

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from seatwright import Rules, Store
+from seatwright.operators.checkins import checkin_requests
 from seatwright.operators.roll import VOTER
 from seatwright.plans import counting, roll
 from tests.comparing import rows
@@ -107,3 +108,24 @@ def test_the_last_election_is_refused_unless_the_rules_include_it(spark, country
     assert rows(roll.verify_voters(spark, data), "status") == [("not_eligible",)]
     assert rows(roll.verify_voters(spark, data, inclusive), "status") == [("admitted",)]
     assert rows(roll.mark_voted(spark, data, rules=inclusive), "last_voted") == [(2,)]
+
+
+def test_refusals_are_kept_across_deliveries_and_a_rerun_adds_none(spark, country, store_dir):
+    first = country(desk_requests=[enrolment(1, 0, 9), enrolment(2, 0, 8, district=77)])
+    for data in (first, country(desk_requests=[enrolment(3, 0, 9)]), first):
+        roll.enroll_voters(spark, data, store_dir)
+    refused = rows(Store(spark, store_dir).table("refused_enrolments"), "request_id", "reason")
+    assert refused == [(2, "unknown_district"), (3, "already_enrolled")]
+
+
+def test_verdicts_agree_with_the_recorded_admissions(spark, country, store_dir):
+    visits = [checkin(1, 0, 2, 7), checkin(2, 5, 2, 7), checkin(3, 5, 9, 7)]
+    data = country(voters=[voter(7)], desk_requests=visits)
+    with Store(spark, data).branch(store_dir).update() as update:
+        arrived_first = checkin_requests(update.table("desk_requests")).where("request_id > 1")
+        roll.admit_voters(update, arrived_first, Rules())
+    assert rows(roll.verify_voters(spark, store_dir), "request_id", "district_id", "status") == [
+        (1, 1, "already_voted"),
+        (2, 1, "admitted"),
+        (3, 1, "unknown_election"),
+    ]

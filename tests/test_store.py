@@ -1,7 +1,9 @@
 """Tables change together or not at all, and earlier states stay readable."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from seatwright import Store
@@ -63,15 +65,46 @@ def test_a_branch_extends_its_source_without_touching_it(spark, country, store_d
     assert rows(Store(spark, data).table("voters"), "voter_id") == [(1,)]
 
 
-def test_many_appends_are_merged_without_losing_rows(spark, store_dir, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
-    store = Store(spark, store_dir)
-    for number in range(7):
+def test_many_appends_are_merged_a_few_at_a_time(spark, store_dir, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGED_AT_ONCE", 2)
+    monkeypatch.setattr(store_module, "MAX_MERGES", 2)
+    monkeypatch.setattr(store_module, "ROWS_PER_BUCKET", 2)
+    store, name = Store(spark, store_dir), "counted_submissions"
+    for number in range(20):
+        with store.update() as update:
+            update.append(name, spark.range(number, number + 1, 1, 1).toDF("submission_id"))
+            assert rows(update.appended(name)) == [(number,)]
+    assert rows(store.table(name)) == [(number,) for number in range(20)]
+    sizes = [pq.read_table(folder).num_rows for folder in store.manifest.tables[name].folders]
+    assert len(sizes) <= 10 and max(sizes) == 4
+    found = rows(store.table_for(name, spark.range(3, 4).toDF("submission_id")))
+    assert (3,) in found and len(found) < 20
+
+
+def test_a_lookup_reads_one_bucket_and_what_was_appended(spark, country, store_dir, monkeypatch):
+    monkeypatch.setattr(store_module, "ROWS_PER_BUCKET", 10)
+    # The tokens are made up for the test.
+    data = country(tokens=[(f"t{number}".ljust(8), 1, 1) for number in range(170)])
+    store, asked = Store(spark, data).branch(store_dir), spark.sql("SELECT 't7' AS token")
+    for _ in range(2):
         with store.update() as update:
-            update.append("numbers", spark.range(number, number + 1))
-            assert rows(update.appended("numbers")) == [(number,)]
-    assert rows(store.table("numbers")) == [(number,) for number in range(7)]
-    assert len(store.manifest.tables["numbers"].folders) <= 3
+            update.spread_by_key("tokens")
+    assert store.version("tokens") == 1
+    with store.update() as update:
+        update.append("tokens", Store(spark, country(tokens=[("new", 1, 1)])).table("tokens"))
+    found = store.table_for("tokens", asked)
+    assert len(found.inputFiles()) == 2 and {("t7      ",), ("new",)} <= set(rows(found, "token"))
+    assert len(store.table("tokens").inputFiles()) == 17 and store.table("tokens").count() == 171
+
+
+def test_a_scope_removes_its_scratch_tables_but_not_what_it_keeps(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with scratch.scratch_scope(spark):
+        with scratch.scratch_scope(spark) as inner:
+            kept = inner.keep(scratch.materialize(spark.range(1), "dropped"), "kept")
+        assert rows(kept) == [(0,)] and len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):

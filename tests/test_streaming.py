@@ -1,11 +1,14 @@
 """Streams across batches, stops and replays. The tokens here are made up for the tests."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from seatwright import Store
-from seatwright.operators import ballots, checkins
+from seatwright.operators import ballots, checkins, hot_keys, joins
 from seatwright.plans import counting, intake, roll, seats
+from seatwright.sources import store as store_module
 from seatwright.streaming import polling, results
 from seatwright.streaming.runner import read_inbox
 from tests.comparing import assert_same, rows
@@ -34,13 +37,22 @@ def feed(spark, tmp_path, store_dir):
     return deliver
 
 
+@pytest.fixture(params=["small", "large"])
+def either_scale(request, monkeypatch):
+    """Runs a test a second time as if batches and tables were huge."""
+    if request.param == "large":
+        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr(hot_keys, "MIN_PIECE_ROWS", 1)
+        monkeypatch.setattr(store_module, "ROWS_PER_BUCKET", 1)
+
+
 def test_running_count_equals_the_batch_count(spark, feed, awkward_dir, awkward_tables, store_dir):
     for start, stop in enumerate([None, "before publishing", "after publishing"]):
         batch = awkward_tables["votes"][start::3]
         feed(results.stream_vote_tally, awkward_dir, "votes", batch, stop)
     for report in (counting.first_vote_tally, counting.district_vote_totals):
-        streamed = report(spark, store_dir)
-        assert all("/running_count/" in file for file in streamed.inputFiles())
+        streamed = report(spark, results.streamed_results(Store(spark, store_dir)))
+        assert all("/streamed_count/" in file for file in streamed.inputFiles())
         assert_same(streamed, report(spark, awkward_dir))
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
@@ -66,19 +78,21 @@ def test_a_party_can_fall_below_the_threshold_again(spark, feed, country):
     assert_same(store.table("provisional_seats"), seats.party_seats(spark, data))
 
 
+@pytest.mark.usefixtures("either_scale")
 def test_a_token_votes_once_across_batches_and_restarts(spark, feed, country, store_dir):
     def send(batch, stop=None):
         batch = [(*submission, 1, False, False) for submission in batch]
         return feed(polling.stream_cast_votes, data, "submissions", batch, stop)
 
-    data = country(tokens=[("a", 1, 1)], desk_requests=[(1, at(0), "tokens", 1, None, 1, 1)])
+    issued = [(text, 1, 1) for text in ("a ", "x", "y", "z")]
+    data = country(tokens=issued, desk_requests=[(1, at(0), "tokens", 1, None, 1, 1)])
     send([(1, at(5), "a", 11), (2, at(5), "forged", 11)], "after publishing")
     ((new_token,),) = rows(intake.issue_tokens(spark, data, store_dir), "token")
     repeated, earlier_but_late = (1, at(5), "a", 11), (3, at(0), "a", 12)
     store = send([repeated, earlier_but_late, (4, at(6), new_token, 11)], "before publishing")
 
     spent, box, refused = store.tables("spent_tokens", "ballot_box", "refused_submissions")
-    assert rows(box.where("kind = 'first'"), "choice_id") == [(11,), (11,)]
+    assert rows(box.where("kind = 'first'"), "choice_id", "votes") == [(11, 2)]
     assert rows(ballots.ballot_box_totals(spent, box)) == [(1, 1, 2, 2, 2)]
     assert rows(refused, "submission_id", "reason") == [(2, "unknown_token"), (3, "token_spent")]
 
@@ -91,12 +105,39 @@ def test_streamed_ballots_move_a_running_count_along(spark, feed, country, store
     assert rows(store.table("running_count"), "kind", "votes") == [("first", 6), ("second", 1)]
 
 
+def test_the_ballot_count_starts_from_the_stored_votes_once(feed, country, monkeypatch):
+    def count_after(number, token, stop=None):
+        ballot = [(number, at(number), token, 11, 1, False, False)]
+        store = feed(polling.stream_running_ballot_count, data, "submissions", ballot, stop)
+        count = intake.running_count_with(store, store.table("ballot_box"))
+        return rows(count, "kind", "stored_votes", "new_votes", "votes")
+
+    data = country(tokens=[("a", 1, 1), ("b", 1, 1)], votes=votes_for("first", 1, 1, {11: 5}))
+    assert count_after(1, "a") == [("first", 5, 1, 6), ("second", 0, 1, 1)]
+    monkeypatch.delattr(intake.votes, "recount")
+    assert count_after(2, "b", "after publishing") == [("first", 5, 2, 7), ("second", 0, 2, 2)]
+
+
+def test_a_stream_can_forget_its_earlier_totals(spark, country, tmp_path, store_dir):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for number, token in enumerate("abcd"):
+        ballot = arrow_table("submissions", [(number, at(0), token, 11, 1)])
+        pq.write_table(ballot, inbox / f"{number}.parquet")
+    store = Store(spark, country(tokens=[(token, 1, 1) for token in "abcd"])).branch(store_dir)
+    arriving = read_inbox(spark, inbox, "submissions", files_per_batch=1)
+    polling.stream_cast_votes(arriving, store, forget_after=0).awaitTermination()
+    kept = [rows(pq.read_table(folder), "votes") for folder in Path(store_dir).glob("ballot_box/*")]
+    assert sorted(kept) == [[(3,), (3,)], [(4,), (4,)]]
+
+
+@pytest.mark.usefixtures("either_scale")
 def test_a_voter_is_admitted_once_per_election(spark, feed, country, store_dir):
     def arrive(batch, stop=None):
         batch = [(number, at(-number), "checkin", election, 7) for number, election in batch]
         return feed(polling.stream_checkins, data, "desk_requests", batch, stop)
 
-    data = country(voters=[voter(7, last_voted=1)])
+    data = country(voters=[voter(7, last_voted=1), voter(8)])
     arrive([(1, 2), (2, 9)], "after publishing")
     store = arrive([(1, 2), (3, 3), (4, 2)], "before publishing")
 
@@ -104,9 +145,10 @@ def test_a_voter_is_admitted_once_per_election(spark, feed, country, store_dir):
     assert rows(admissions, "request_id", "election_id") == [(1, 2), (3, 3)]
     assert rows(checkins.admitted_voters(admissions)) == [(7, 1, 1, 3)]
     assert rows(refused, "request_id", "reason") == [(2, "unknown_election"), (4, "already_voted")]
-    assert rows(roll.mark_voted(spark, data, store_dir), "last_voted") == [(3,)]
+    assert rows(roll.mark_voted(spark, data, store_dir), "last_voted") == [(None,), (3,)]
 
 
+@pytest.mark.usefixtures("either_scale")
 def test_live_turnout_counts_a_returning_voter_once(feed, country):
     def turnout_after(voter_ids, stop=None):
         batch = [(number, at(0), "checkin", 2, number) for number in voter_ids]
@@ -118,6 +160,16 @@ def test_live_turnout_counts_a_returning_voter_once(feed, country):
     assert turnout_after([1, 2], "after publishing") == [(2, 1, 8, 1, 2, 37.5)]
 
 
+def test_live_turnout_is_not_disturbed_by_marking_the_roll(spark, feed, country, store_dir):
+    visits = [(number, at(0), "checkin", 2, number) for number in range(3)]
+    data = country(voters=list(map(voter, range(4))), desk_requests=visits)
+    feed(polling.stream_turnout, data, "desk_requests", visits[:2])
+    roll.mark_voted(spark, data, store_dir)
+    store = feed(polling.stream_turnout, data, "desk_requests", visits[2:])
+    assert rows(store.table("live_turnout")) == [(2, 1, 4, 0, 3, 75.0)]
+
+
+@pytest.mark.usefixtures("either_scale")
 def test_intake_rate_counts_late_and_repeated_submissions_once(feed, country):
     def rate_after(batch, stop=None):
         store = feed(polling.stream_intake_rate, data, "submissions", batch, stop)
