@@ -1,18 +1,20 @@
 """Moving a store between systems through tab-separated dumps."""
 
 from collections.abc import Iterable
-from functools import reduce
+from dataclasses import asdict
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seatwright.operators import filings
 from seatwright.schemas import TABLES
-from seatwright.sources import dumps, normalized, seeds
+from seatwright.sources import dumps, normalized, sections, seeds, votes
 from seatwright.sources.background import Background
-from seatwright.sources.normalized import NORMALIZED_TABLES
-from seatwright.sources.scratch import new_folder
+from seatwright.sources.lines import read_lines, with_line_numbers
+from seatwright.sources.normalized import BARE_TABLES, NORMALIZED_TABLES
+from seatwright.sources.scratch import materialize, new_folder, scratch_scope
 from seatwright.sources.store import Snapshot, Source, Store, open_tables
-from seatwright.sources.votes import base_tables
 
 # The large tables come first, so that the small ones fill the gaps in the cluster.
 DUMPED_TABLES = ("votes", "voters", "nominations", "parties", "districts", "states", "elections")
@@ -24,7 +26,7 @@ def _profile(store: Snapshot, names: Iterable[str]) -> DataFrame:
 
 def export_dumps(spark: SparkSession, data_dir: Source, dump_dir: str) -> None:
     """Write each base table as a tab-separated dump, to the new folder ``<table>.tsv``."""
-    tables = base_tables(open_tables(spark, data_dir), DUMPED_TABLES)
+    tables = votes.base_tables(open_tables(spark, data_dir), DUMPED_TABLES)
     with Background(spark) as writes:
         for name in DUMPED_TABLES:
             writes.start(dumps.write_dump, tables[name], f"{dump_dir}/{name}.tsv")
@@ -42,7 +44,7 @@ def import_dumps(
     store = Store(spark, store_dir or new_folder(spark, "store"))
     with store.update(reset=True) as update:
         for name in DUMPED_TABLES:
-            dump = dumps.read_dump(spark, f"{dump_dir}/{name}.tsv", TABLES[name])
+            dump = dumps.read_dump(spark, dumps.dump_path(spark, dump_dir, name), TABLES[name])
             update.replace(name, dumps.fitting_rows(dump, strict=not quarantine))
             if quarantine:
                 misfits = dump.where("NOT fits").selectExpr(f"'{name}' AS table_name", "line")
@@ -62,31 +64,72 @@ def import_table_dumps(
     return import_dumps(spark, dump_dir, store_dir)
 
 
+def split_database_dump(
+    spark: SparkSession, dump_file: str, output_dir: str | None = None
+) -> DataFrame:
+    """Cut the plain-text dump of a whole database into one dump per table, for the imports to read.
+
+    Tables and columns are taken from the file, which is split between tasks like any text. The new
+    dumps replace those in ``output_dir`` in one step. A section that is never closed fails the job
+    before that. Returns each section with the lines and bytes that were written for it.
+    """
+    dump_dir, lines = output_dir or new_folder(spark, "dumps"), read_lines(spark, [dump_file])
+    if len(lines.inputFiles()) != 1:
+        raise ValueError(f"{dump_file} must be one file.")
+    with scratch_scope(spark):
+        lines = with_line_numbers(materialize(lines, "dump-lines"))
+        found = sections.find_sections(lines)
+        names = [section.table_name for section in found]
+        dumps.publish_dumps(sections.data_lines(lines, found), names, dump_dir)
+
+    def measured(section: sections.Section) -> DataFrame:
+        path = dumps.dump_path(spark, dump_dir, section.table_name)
+        return spark.read.text(path, lineSep="\n").select(
+            *(F.lit(value).alias(name) for name, value in asdict(section).items()),
+            F.expr("count(*) AS row_count"),
+            F.expr("coalesce(sum(octet_length(value)), 0) AS total_bytes"),
+        )
+
+    numbers = {name: F.col(name).cast("bigint") for name in ("start_line", "end_line")}
+    return reduce(DataFrame.unionByName, map(measured, found)).withColumns(numbers)
+
+
 def import_normalized_dumps(
-    spark: SparkSession, dump_dir: str, store_dir: str | None = None, data_dir: str | None = None
+    spark: SparkSession,
+    dump_dir: str,
+    store_dir: str | None = None,
+    bare: bool = False,
+    data_dir: str | None = None,
 ) -> DataFrame:
     """Replace a store's contents by the eleven dumps of a normalized relational database.
 
-    ``sources.normalized`` describes the layout. It has neither base seats nor a chart order, so
-    those come from the states and parties in ``data_dir``, or else are the built-in German ones.
-    A line that doesn't fit or doesn't resolve fails the import and leaves the store as it was.
-    Returns a profile of every imported column.
+    ``sources.normalized`` describes the layout. Every row is stored as it is, votes laid out as by
+    ``write_vote_store``. Candidacies and list positions also become ``nominations``, or else
+    ``unresolved_nominations`` with a reason. A line that doesn't fit its schema fails the import
+    and leaves the store as it was. Returns control totals of the stored tables.
+
+    ``bare`` states and parties have neither base seats nor a chart order. Those then come from the
+    tables in ``data_dir``, or else are the built-in German ones.
     """
-    if data_dir is None:
-        quotas, chart = seeds.german(spark, "states"), seeds.german(spark, "parties")
-    else:
-        quotas, chart = Store(spark, data_dir).tables("states", "parties")
-    schemas = {name: TABLES[name] for name in ("elections", "districts", "voters")}
-    dumped = {
-        name: dumps.fitting_rows(dumps.read_dump(spark, f"{dump_dir}/{name}.tsv", schema))
-        for name, schema in (schemas | NORMALIZED_TABLES).items()
-    }
+    schemas = NORMALIZED_TABLES | (BARE_TABLES if bare else {})
+    paths = {name: dumps.dump_path(spark, dump_dir, name) for name in schemas}
+    dumped = {n: dumps.fitting_rows(dumps.read_dump(spark, paths[n], schemas[n])) for n in schemas}
+    tables = dumped | {"party_lists": normalized.party_lists(dumped)}
+    if bare:
+        given = Store(spark, data_dir).table if data_dir else partial(seeds.german, spark)
+        tables["states"] = normalized.states(dumped, given("states"))
+        tables["parties"] = normalized.parties(dumped, given("parties"))
+    single = [tables.pop(n).withColumn("kind", F.lit(k)) for k, n in votes.VOTE_TABLES.items()]
+
     store = Store(spark, store_dir or new_folder(spark, "store"))
     with store.update(reset=True) as update:
-        for name in ("first_votes", "second_votes", "candidates", *schemas):
-            update.replace(name, dumped[name])
-        update.replace("states", normalized.states(dumped, quotas))
-        update.replace("parties", normalized.parties(dumped, chart))
-        filed = normalized.nominations(dumped)
-        update.replace("nominations", filings.merge_nominations(update.table("nominations"), filed))
-    return _profile(store, store.manifest.tables)
+        votes.replace_bulk_votes(update, votes.clustered(reduce(DataFrame.unionByName, single)))
+        for name, rows in tables.items():
+            update.replace(name, rows)
+        filed = materialize(normalized.nominations(dumped), "nominations")
+        update.replace("unresolved_nominations", filed.where("reason IS NOT NULL"))
+        nothing, resolved = update.table("nominations"), filed.where("reason IS NULL")
+        update.replace("nominations", filings.merge_nominations(nothing, resolved))
+
+    totals = (dumps.control_totals(n, store.table(n).select(*dumped[n].columns)) for n in dumped)
+    return reduce(DataFrame.unionByName, totals)

@@ -4,6 +4,8 @@ A dump is UTF-8 without a header, with columns in table order. Null is ``\N``, b
 and ``f``, and dates are ``yyyy-MM-dd``. Line breaks in text are escaped, so dumps can be split.
 """
 
+import uuid
+from collections.abc import Iterable
 from functools import reduce
 from operator import and_
 
@@ -11,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StringType, StructField, StructType
 
+from seatwright.sources.files import Files, literal_path
+
 NULL = r"\N"
 
 # Replacements, applied in this order, that escape text.
@@ -29,9 +33,9 @@ def _replace_all(text: Column, replacements: list[tuple[str, str]]) -> Column:
     return text
 
 
-def _encode(field: StructField) -> Column:
+def _encode(field: StructField, escapes: list[tuple[str, str]] = ESCAPE) -> Column:
     if isinstance(field.dataType, StringType):
-        text = _replace_all(F.col(field.name), ESCAPE)
+        text = _replace_all(F.col(field.name), escapes)
     elif isinstance(field.dataType, BooleanType):
         text = F.expr(f"CASE {field.name} WHEN true THEN 't' WHEN false THEN 'f' END")
     else:
@@ -57,9 +61,39 @@ def _fits(field: StructField, text: str) -> Column:
     return F.expr(f"if({text} = r'{NULL}', {field.nullable}, {is_read})")
 
 
+def dump_line(table: DataFrame) -> Column:
+    """A table's row as a line of its dump."""
+    return F.concat_ws("\t", *map(_encode, table.schema))
+
+
 def write_dump(table: DataFrame, path: str) -> None:
     """Write a table as a dump, into a folder that doesn't exist yet."""
-    table.select(F.concat_ws("\t", *map(_encode, table.schema))).write.text(path, lineSep="\n")
+    table.select(dump_line(table)).write.text(path, lineSep="\n")
+
+
+def _latest_pointer(spark: SparkSession, dump_dir: str) -> str | None:
+    return Files(spark).last_match(f"{literal_path(dump_dir)}/_splits/*.txt")
+
+
+def publish_dumps(lines: DataFrame, names: Iterable[str], dump_dir: str) -> None:
+    """Make each ``line`` part of the dump of its ``table_name``, in place of any earlier dumps.
+
+    They go to a new subfolder, which a small file names once it is complete.
+    """
+    files, subfolder = Files(lines.sparkSession), uuid.uuid4().hex
+    lines.write.partitionBy("table_name").text(f"{dump_dir}/{subfolder}", lineSep="\n")
+    for name in names:
+        files.make_folder(f"{dump_dir}/{subfolder}/table_name={name}")
+    latest = _latest_pointer(lines.sparkSession, dump_dir)
+    number = 1 + int(latest.rpartition("/")[2].removesuffix(".txt")) if latest else 1
+    files.publish(f"{dump_dir}/_splits/{number:010d}.txt", subfolder)
+
+
+def dump_path(spark: SparkSession, dump_dir: str, name: str) -> str:
+    """Where a folder has a table's dump: the latest published one, or else ``<name>.tsv``."""
+    if latest := _latest_pointer(spark, dump_dir):
+        return f"{dump_dir}/{Files(spark).first_line(latest)}/table_name={name}"
+    return f"{dump_dir}/{name}.tsv"
 
 
 def read_dump(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -101,3 +135,17 @@ def profile(name: str, table: DataFrame) -> DataFrame:
 
     columns = table.selectExpr(f"array({', '.join(map(figures, table.schema))}) AS columns")
     return columns.selectExpr(f"'{name}' AS table_name", "inline(columns)")
+
+
+def control_totals(name: str, table: DataFrame) -> DataFrame:
+    """The number of rows, and a checksum of their values that doesn't depend on their order.
+
+    Each row adds the first 32 bits of the MD5 of its unescaped dump fields, joined by ``|``.
+    """
+    text = F.concat_ws("|", *(_encode(field, escapes=[]) for field in table.schema))
+    number = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("decimal(28, 0)")
+    # Beyond some billions of rows the sum outgrows 63 bits, and wraps around.
+    checksum = f"cast(coalesce(sum(number), 0) % {2**63} AS bigint) AS checksum"
+    return table.select(number.alias("number")).selectExpr(
+        f"'{name}' AS table_name", "count(*) AS row_count", checksum
+    )

@@ -3,15 +3,17 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from seatwright.functions.records import first_that_applies
+from seatwright.schemas import TABLES
 
 _VOTES = """vote_id bigint, is_invalid boolean NOT NULL, choice_id bigint, district_id bigint,
             election_id bigint"""
 
-# The tables that differ from the store's, with their columns in dump order. Elections, districts
-# and voters are the same in both.
+# The eleven tables, with their columns in dump order.
 NORMALIZED_TABLES = {
-    "states": "state_id bigint NOT NULL, state_name string NOT NULL",
-    "parties": "party_id bigint NOT NULL, party_name string NOT NULL, is_minority boolean",
+    **{name: TABLES[name] for name in ("elections", "states", "districts", "parties", "voters")},
     "candidates": """
         candidate_id bigint NOT NULL, first_name string NOT NULL, last_name string NOT NULL,
         birth_year int NOT NULL""",
@@ -27,13 +29,16 @@ NORMALIZED_TABLES = {
     "second_votes": _VOTES,
 }
 
-
-def _required(column: str, problem: str, id_column: str) -> str:
-    return f"coalesce({column}, raise_error(concat('{problem}: ', {id_column}))) AS {column}"
+# Two of them as a database has them that leaves seat quotas and chart order to its application.
+BARE_TABLES = {
+    "states": "state_id bigint NOT NULL, state_name string NOT NULL",
+    "parties": "party_id bigint NOT NULL, party_name string NOT NULL, is_minority boolean",
+}
 
 
 def states(dumped: Mapping[str, DataFrame], quotas: DataFrame) -> DataFrame:
-    """The states with their codes and base seats, which the layout leaves to the application."""
+    """Bare states with their codes and base seats."""
+    missing = "raise_error(concat('No base seats for state: ', state_id))"
     return (
         dumped["states"]
         .join(quotas.drop("state_name"), "state_id", "left")
@@ -41,28 +46,38 @@ def states(dumped: Mapping[str, DataFrame], quotas: DataFrame) -> DataFrame:
             "state_id",
             "state_code",
             "state_name",
-            _required("base_seats", "No base seats for state", "state_id"),
+            f"coalesce(base_seats, {missing}) AS base_seats",
         )
     )
 
 
 def parties(dumped: Mapping[str, DataFrame], chart: DataFrame) -> DataFrame:
-    """The parties with their places in the national chart, matched by name."""
+    """Bare parties with their places in the national chart, matched by name."""
     places = chart.select("party_name", "display_order")
     placed = dumped["parties"].join(places, "party_name", "left")
     return placed.select("party_id", "party_name", "is_minority", "display_order")
 
 
+def party_lists(dumped: Mapping[str, DataFrame]) -> DataFrame:
+    """The lists with the further columns by which later candidate files are matched to them."""
+    names = dumped["parties"].groupBy("party_id").agg(F.min("party_name").alias("party_name"))
+    named = dumped["party_lists"].join(names, "party_id", "left")
+    return named.withColumn("state_id", F.col("list_state_id"))
+
+
 def nominations(dumped: Mapping[str, DataFrame]) -> DataFrame:
-    """One nomination, still without an id, per candidacy and per position on a list."""
+    """One nomination, still without an id, per candidacy and per position on a list.
+
+    ``reason`` tells why one doesn't resolve. Of several persons under one id, the first by name is
+    taken.
+    """
+    person = F.min(F.struct("last_name", "first_name", "birth_year")).alias("person")
+    persons = dumped["candidates"].groupBy("candidate_id").agg(person)
     listed = dumped["list_positions"].join(dumped["party_lists"], "list_id", "left")
+    reasons = {"unknown_list": "election_id IS NULL", "unknown_candidate": "last_name IS NULL"}
     return (
         dumped["candidacies"]
         .unionByName(listed, allowMissingColumns=True)
-        .join(dumped["candidates"], "candidate_id", "left")
-        .selectExpr(
-            "* EXCEPT (election_id, last_name)",
-            _required("election_id", "Unknown party list", "list_id"),
-            _required("last_name", "Unknown candidate", "candidate_id"),
-        )
+        .join(persons.select("candidate_id", "person.*"), "candidate_id", "left")
+        .withColumn("reason", first_that_applies(reasons))
     )

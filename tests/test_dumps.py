@@ -80,11 +80,38 @@ def test_a_normalized_database_becomes_a_store_that_reports_can_read(spark, tmp_
         "first_votes": "1\tf\t1\t54\t1\n2\tt\t\\N\t54\t1",
         "second_votes": "1\tf\t7\t54\t1\n2\tf\t8\t54\t1",
     }
-    broken = deliver_dumps(tmp_path / "broken", **texts | {"list_positions": "3\t9\t1"})
-    with pytest.raises(Exception, match="Unknown candidate: 9"):
-        migration.import_normalized_dumps(spark, broken, store_dir)
-
-    migration.import_normalized_dumps(spark, deliver_dumps(tmp_path / "dumps", **texts), store_dir)
+    texts["list_positions"] += "\n3\t9\t3\n4\t1\t1"
+    dumps = deliver_dumps(tmp_path / "dumps", **texts)
+    totals = migration.import_normalized_dumps(spark, dumps, store_dir, bare=True)
+    expected = sorted((name, len(text.splitlines())) for name, text in texts.items())
+    assert rows(totals, "table_name", "row_count") == expected
+    unresolved = Store(spark, store_dir).table("unresolved_nominations")
+    assert rows(unresolved, "reason") == [("unknown_candidate",), ("unknown_list",)]
     members = rows(parliament.member_directory(spark, store_dir), "last_name", "seat_type")
     assert members == [("Alt", "direct"), ("Bauer", "list")]
     assert rows(parliament.national_vote_shares(spark, store_dir)) == [(1, 7, "SPD", 3, 1, 50.0)]
+
+
+def test_a_database_dump_is_split_for_the_import(spark, settings, tmp_path, store_dir):
+    lines = {name: [] for name in DUMPED_TABLES}
+    lines["districts"] = [f"{number}\tNö {number}\t1" for number in range(100, 400)]
+    lines["notes"] = ["COPY votes (a) FROM stdin;", "", "\\. ", "-- Data for x"]
+    file, dump_dir = tmp_path / "all.sql", str(tmp_path / "dumps")
+    file.write_text("COPY districts (a) FROM stdin;\nearlier\n\\.\n")
+    migration.split_database_dump(spark, str(file), dump_dir)
+
+    sections = ([f"COPY {name} (a, b) FROM stdin;", *lines[name], "\\.", ""] for name in lines)
+    file.write_text("".join(f"{line}\n" for section in sections for line in section))
+    settings("spark.sql.files.maxPartitionBytes", 500)
+    found = migration.split_database_dump(spark, str(file), dump_dir)
+    assert rows(found.where("row_count > 0 OR table_name = 'voters'")) == [
+        ("districts", ["a", "b"], 13, 314, 300, 300 * 13),
+        ("notes", ["a", "b"], 322, 327, 4, 42),
+        ("voters", ["a", "b"], 4, 5, 0, 0),
+    ]
+
+    file.write_text("COPY districts (a) FROM stdin;\ncut short\n")
+    with pytest.raises(ValueError, match="never closed"):
+        migration.split_database_dump(spark, str(file), dump_dir)
+    migration.import_dumps(spark, dump_dir, store_dir)
+    assert Store(spark, store_dir).table("districts").count() == 300
