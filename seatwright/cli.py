@@ -22,17 +22,21 @@ from seatwright.plans import (
     roll,
     seats,
     sheets,
+    workflows,
 )
 from seatwright.rules import Rules
 from seatwright.session import build_session
+from seatwright.sources.scratch import scratch_scope
 from seatwright.sources.store import Store
 from seatwright.streaming import polling, results
 from seatwright.streaming.runner import read_inbox
 
 PLAN_MODULES = [filings, sheets, roll, intake, counting, seats, parliament, districts, maps]
-PLAN_MODULES += [publishing, estimates, maintenance, migration]
+PLAN_MODULES += [publishing, estimates, maintenance, migration, workflows]
 STREAM_MODULES = [results, polling]
 
+OUTPUTS = ("store_dir", "output_dir")
+
 
 def _parameters(function: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(function).parameters.values())
@@ -69,7 +73,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: object, defaul
             parser.add_argument(name, type=convert)
         else:
             # Forgetting the store must not turn a job into a rehearsal that looks like a success.
-            parser.add_argument(flag, type=convert, default=default, required=name == "store_dir")
+            parser.add_argument(flag, type=convert, default=default, required=name in OUTPUTS)
 
 
 def _options_of(command: str) -> list[inspect.Parameter]:
@@ -117,6 +121,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Parse a command line and run it in a session with the default settings."""
+    """Parse a command line and run it with the default settings, leaving no scratch tables."""
     arguments = build_parser().parse_args(argv)
-    run(build_session(), arguments)
+    spark = build_session()
+    with scratch_scope(spark):
+        run(spark, arguments)

@@ -30,6 +30,8 @@ from seatwright.plans import (
     seats_sql,
     sheets,
     sheets_sql,
+    workflows,
+    workflows_sql,
 )
 from tests.comparing import assert_same, duckdb_answer
 
@@ -42,6 +44,7 @@ STATEMENTS = {
     counting.turnout: counting_sql.TURNOUT_SQL,
     counting.write_vote_store: counting_sql.WRITE_VOTE_STORE_SQL,
     counting.refresh_tallies: counting_sql.REFRESH_TALLIES_SQL,
+    counting.archive_past_elections: counting_sql.ARCHIVE_PAST_ELECTIONS_SQL,
     seats.district_winners: seats_sql.DISTRICT_WINNERS_SQL,
     seats.direct_mandates: seats_sql.DIRECT_MANDATES_SQL,
     seats.qualified_parties: seats_sql.QUALIFIED_PARTIES_SQL,
@@ -57,6 +60,7 @@ STATEMENTS = {
     seats.seat_rule_comparison: seats_sql.SEAT_RULE_COMPARISON_SQL,
     parliament.seat_composition: parliament_sql.SEAT_COMPOSITION_SQL,
     parliament.national_vote_shares: parliament_sql.NATIONAL_VOTE_SHARES_SQL,
+    parliament.vote_share_history: parliament_sql.VOTE_SHARE_HISTORY_SQL,
     parliament.parties_with_votes: parliament_sql.PARTIES_WITH_VOTES_SQL,
     parliament.result_series_json: parliament_sql.RESULT_SERIES_JSON_SQL,
     parliament.member_directory: parliament_sql.MEMBER_DIRECTORY_SQL,
@@ -88,6 +92,7 @@ STATEMENTS = {
     roll.electorate_changes: roll_sql.ELECTORATE_CHANGES_SQL,
     roll.roll_discrepancies: roll_sql.ROLL_DISCREPANCIES_SQL,
     roll.duplicate_voters: roll_sql.DUPLICATE_VOTERS_SQL,
+    roll.duplicate_voter_entries: roll_sql.DUPLICATE_VOTER_ENTRIES_SQL,
     roll.enroll_voters: roll_sql.ENROLL_VOTERS_SQL,
     roll.retire_voters: roll_sql.RETIRE_VOTERS_SQL,
     roll.maintain_voter_roll: roll_sql.MAINTAIN_VOTER_ROLL_SQL,
@@ -100,6 +105,7 @@ STATEMENTS = {
     intake.unspent_tokens: intake_sql.UNSPENT_TOKENS_SQL,
     intake.reconcile_intake: intake_sql.RECONCILE_INTAKE_SQL,
     intake.election_night_seats: intake_sql.ELECTION_NIGHT_SEATS_SQL,
+    workflows.close_polling_day: workflows_sql.CLOSE_POLLING_DAY_SQL,
     maintenance.check_constraints: maintenance_sql.CHECK_CONSTRAINTS_SQL,
     maintenance.audit_stored_votes: maintenance_sql.AUDIT_STORED_VOTES_SQL,
     migration.import_table_dumps: migration_sql.IMPORT_TABLE_DUMPS_SQL,

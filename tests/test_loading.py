@@ -1,13 +1,23 @@
 """Loading delivered files. The people and results in them are made up for the tests."""
 
 import gzip
+from functools import partial
 
 import pytest
 
 from seatwright import Store
-from seatwright.plans import counting, filings, filings_sql, maintenance, parliament, sheets
-from seatwright.sources.csv_files import DISTRICT_FILE, read_csv_files
+from seatwright.plans import (
+    counting,
+    filings,
+    filings_sql,
+    maintenance,
+    parliament,
+    sheets,
+    workflows,
+)
+from seatwright.sources.csv_files import DISTRICT_FILE, RESULT_FILE, read_csv_files
 from tests.comparing import assert_matches_sql, rows
+from tests.country import voter
 from tests.stopping import stopped
 
 CANDIDATE_HEADER = (
@@ -50,6 +60,58 @@ def test_one_large_file_is_parsed_by_many_tasks(spark, settings, tmp_path):
     assert rows(parsed, "district_name", "unparsed_line") == [('A, "B"', None)] * 1000
 
 
+@pytest.mark.parametrize("newline", ["\n", "\r\n"])
+def test_a_stray_quote_costs_only_its_own_line_among_real_line_breaks(
+    spark, settings, tmp_path, newline
+):
+    names = [f"plain {n}" if n % 7 else f'two,\r\n\n"{n}" lines\n' for n in range(300)]
+    lines = [f'{n},"{name.replace(chr(34), 2 * chr(34))}",N' for n, name in enumerate(names)]
+    # Deliberately corrupted lines.
+    broken = ['1000,"open,N', '1001,B,"N', '1002,"a"b,N']
+    content = [broken[0], *lines[:150], broken[1], *lines[150:], broken[2]]
+    header = "district_number,district_name,state_name"
+    file = deliver(tmp_path / "districts.csv", header, *content, newline=newline)
+    settings("spark.sql.files.maxPartitionBytes", 500)
+    parsed = read_csv_files(spark, file, DISTRICT_FILE)
+    assert rows(parsed.where("unparsed_line IS NULL"), "district_name") == sorted(zip(names))
+    assert rows(parsed.where("unparsed_line IS NOT NULL"), "unparsed_line") == list(zip(broken))
+
+
+def test_the_bulk_load_keeps_every_good_line_and_adjusts_the_roll(
+    spark, country, tmp_path, store_dir
+):
+    data = country(voters=[voter(number, last_voted=1) for number in range(5)])
+    # The first line of each kind of file is deliberately corrupted.
+    header = "district_number,district_name,state_name"
+    districts = deliver(tmp_path / "districts.csv", header, '2,B,"North', "1,A,North")
+    filed = ['"Open,Ola,1990,2002-09-01,1,,,', "Newman,Nia,1990,2002-09-01,1,Teal,,"]
+    candidates = deliver(tmp_path / "candidates.csv", CANDIDATE_HEADER, *filed)
+    results, header = tmp_path / "results", f"{SHEET_HEADER},teal_s1"
+    deliver(results / "election_id=1" / "a.csv", header, '1,,,,,,,"4', *["1,1,,,,,,1"] * 5)
+    deliver(results / "election_id=2" / "a.csv", header, "1,4,,1,,1,,2")
+
+    job = partial(workflows.build_store_from_files, spark, data, districts, candidates, results)
+    with stopped(after_publishing=True):
+        job(store_dir)
+    assert rows(job(store_dir)) == [
+        (1, 1, 2, 5, 5, 5, 5, 0, 0, 0, 100.0),
+        (2, 1, 3, 1, 4, 4, 2, 1, 0, 1, 75.0),
+        (3, 1, 2, 0, 0, 4, 0, 0, 0, 0, None),
+    ]
+    store = Store(spark, store_dir)
+    for kind in ("districts", "candidate_lines", "sheets"):
+        assert rows(store.table(f"rejected_{kind}"), "reason") == [("malformed_line",)]
+    assert all("/election_id=" in file for file in store.table("first_votes").inputFiles())
+
+
+def test_two_stray_quotes_never_swallow_the_sheets_between_them(spark, tmp_path):
+    # Deliberately corrupted lines around a good one.
+    lines = ['1,,,,,,"4', "2,,,,,,5", '3,,,,,,6"', '4,,,,,,"7\n"']
+    file = deliver(tmp_path / "a.csv", SHEET_HEADER, *lines)
+    parsed = read_csv_files(spark, file, RESULT_FILE).where("unparsed_line IS NULL")
+    assert rows(parsed, "district_id", "valid_s2") == [(2, "5"), (3, '6"'), (4, "7\n")]
+
+
 def test_a_file_without_a_required_column_is_refused(spark, tmp_path):
     file = deliver(tmp_path / "districts.csv", "district_number,district_name", "1,A")
     with pytest.raises(ValueError, match="state_name"):
