@@ -78,15 +78,18 @@ STAGES = [
 ]
 
 
+def _result_after(stages: int, spark: SparkSession, data_dir: str) -> DataFrame:
+    """What so many stages leave. A stage's input is removed as soon as its result is written."""
+    if stages == 0:
+        return read_table(spark, data_dir, "documents")
+    name, stage = STAGES[stages - 1]
+    with scratch_scope(spark) as scope:
+        return scope.keep(stage(spark, _result_after(stages - 1, spark, data_dir), data_dir), name)
+
+
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each one's result is written as Parquet and read again."""
-    docs = read_table(spark, data_dir, "documents")
-    *cleaning, (last_name, last_stage) = STAGES
-    with scratch_scope(spark) as whole_run:
-        for name, stage in cleaning:
-            with scratch_scope(spark) as step:
-                docs = step.keep(stage(spark, docs, data_dir), name)
-        return whole_run.keep(last_stage(spark, docs, data_dir), last_name)
+    return _result_after(len(STAGES), spark, data_dir)
 
 
 def main() -> None:
