@@ -19,6 +19,7 @@ from seatwright.llm.support.arrays import list_array, occurrence_numbers, offset
 from seatwright.llm.support.documents import annotate, single_labels, text_bytes, text_chunks
 from seatwright.llm.support.exchange import BLOCKS, Records
 from seatwright.llm.support.texts import Texts
+from seatwright.operators.joins import never_broadcast
 from seatwright.session import shuffle_partitions
 from seatwright.sources.scratch import materialize, scratch_scope
 
@@ -154,7 +155,7 @@ def train_classifier(
     texts, labels = docs.select("doc_id", "text"), single_labels(labels, label)
     with scratch_scope(docs.sparkSession):
         labels = materialize(labels, "labels")
-        counts = _class_counts(texts.join(labels, "doc_id"))
+        counts = _class_counts(texts.join(never_broadcast(labels), "doc_id"))
         return _fit_calibrated(counts, *_draw_examples(texts, labels, training), training)
 
 
