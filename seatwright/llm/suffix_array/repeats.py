@@ -115,7 +115,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
             schema = "doc_id long, checksum long, length long, anchors binary"
             candidates = sorting.keep(placed.mapInArrow(_candidates_by_document, schema), "anchors")
 
-        with_texts = never_broadcast(texts).join(candidates.dropDuplicates(KEY), KEY)
+        per_key = candidates.groupBy(*KEY).agg(F.min("anchors").alias("anchors"))
+        with_texts = never_broadcast(texts).join(per_key, KEY)
         spans = repeated_spans(with_texts, _total_length(candidates), phrasing)
         lists = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
         return scope.keep(spans.groupBy(*KEY).agg(lists), "repeats")

@@ -134,9 +134,10 @@ def _forward(dealt: DataFrame, routes: int, span: int) -> DataFrame:
 
     partitions = _partitions(dealt.sparkSession)
     shares = -(-partitions // routes)
-    task = F.col("route") * shares + F.pmod(F.hash("block"), F.lit(shares))
-    arrived = dealt.repartitionById(partitions, task).sortWithinPartitions("route")
-    return arrived.mapInArrow(repack, BLOCKS)
+    # A task that runs again may pack its records differently, but must send them the same way.
+    task = F.col("route") * shares + F.spark_partition_id() % shares
+    arrived = dealt.withColumn("task", task).repartitionById(partitions, "task")
+    return arrived.sortWithinPartitions("route").mapInArrow(repack, BLOCKS)
 
 
 def gather(
