@@ -20,6 +20,10 @@ from seatwright.sources.scratch import materialize
 RECORDS_PER_BUCKET = 300_000
 SAMPLES_PER_BUCKET = 24
 
+# This bounds the fetched sample to 150 MB and the broadcast splitters to 6 MB. With more records
+# than so many buckets hold, the buckets grow instead.
+MAX_BUCKETS = 100_000
+
 Describe = Callable[[dict], Records]
 """The records to be sorted for one strip."""
 
@@ -81,7 +85,7 @@ def sort_strips(
     over all buckets between them.
     """
     spark = strips.sparkSession
-    buckets = exchange.bucket_count(spark, total, RECORDS_PER_BUCKET)
+    buckets = min(exchange.bucket_count(spark, total, RECORDS_PER_BUCKET), MAX_BUCKETS)
     splitters = _pick_splitters(strips, describe, compare, total, buckets)
     splitters = spark.sparkContext.broadcast(splitters)
 
