@@ -135,10 +135,10 @@ class MappedArrays:
         self._table = table
         self._shard = lru_cache(MAX_MAPPED_SHARDS)(map_shard)
 
-    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each hash's entry number and row of counts, or -1 and zeros if it isn't in the table."""
+    def look_up(self, hashes: np.ndarray) -> np.ndarray:
+        """Each hash's row of counts, or zeros if it isn't in the table."""
         table = self._table
-        numbers, rows = np.full(len(hashes), -1), np.zeros((len(hashes), table.width), np.int64)
+        rows = np.zeros((len(hashes), table.width), np.int64)
         shards = table.shard_of(hashes).astype(np.min_scalar_type(table.shards))
         order = np.argsort(shards, kind="stable")
         for start, end in pairwise(run_offsets(shards[order])):
@@ -147,9 +147,8 @@ class MappedArrays:
             if len(shard.keys):
                 places = shard.find(*table.slots_and_keys(hashes[asked], len(shard.directory) - 1))
                 asked, places = asked[places >= 0], places[places >= 0]
-                numbers[asked] = places * table.shards + number
                 rows[asked] = shard.rows.take(shard.codes[places], axis=0)
-        return numbers, rows
+        return rows
 
 
 def share_with_workers(

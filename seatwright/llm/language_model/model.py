@@ -11,8 +11,8 @@ from seatwright.llm.language_model.hash_arrays import HashArrays, MappedArrays
 from seatwright.llm.support.arrays import offsets_of, ranges
 from seatwright.llm.support.texts import Texts, hash_strings
 
-# Word numbers: the padding before a text, any word outside the vocabulary, the first word in it.
-BEGIN, UNKNOWN, FIRST_WORD = range(3)
+# Word numbers: the padding before a text, and the first word. Any unknown word has the number 0.
+BEGIN, FIRST_WORD = 1, 2
 
 # What is stored of an n-gram: its count, or its number of distinct predecessors below the highest
 # order. For the words that follow it: the sum of such counts, and how many have 1, 2, or more.
@@ -27,7 +27,7 @@ class NgramModel:
     """A model whose arrays lie in ``folder``.
 
     Attributes:
-        vocabulary: How often each token occurs in the training texts.
+        vocabulary: How often each token occurs in the training texts, and its number.
         grams: The ``COUNTS`` of the n-grams of each order, from 1 up.
         discounts: For each order, what is taken off counts of 1, 2, and 3 or more.
         empty_context: The last four ``COUNTS`` of the empty n-gram.
@@ -73,10 +73,10 @@ class Tokens:
 
     def numbered(self, vocabulary: MappedArrays, order: int) -> tuple[np.ndarray, ...]:
         """Word numbers with padding before each text; the tokens' places there; their counts."""
-        entries, rows = vocabulary.look_up(self.hashes)
+        rows = vocabulary.look_up(self.hashes)
         lengths = np.diff(self.offsets)
         padded_offsets = offsets_of(lengths + order - 1)
         places = ranges(padded_offsets[:-1] + order - 1, lengths)
         numbers = np.full(padded_offsets[-1], BEGIN)
-        numbers[places] = np.where(entries < 0, UNKNOWN, FIRST_WORD + entries)[self.codes]
+        numbers[places] = rows[self.codes, 1]
         return numbers, places, rows[self.codes, 0]

@@ -35,7 +35,7 @@ def _score(model: NgramModel, tables: Sequence[MappedArrays], texts: Texts) -> d
     probabilities, context = 1 / (model.distinct_tokens + 1), np.array(model.empty_context)
     hashes = mix(numbers)
     for before, (table, discounts) in enumerate(zip(grams, model.discounts)):
-        _, rows = table.look_up(hashes)
+        rows = table.look_up(hashes)
         probabilities = _interpolate(rows[places - before, 0], context, discounts, probabilities)
         context = rows[places - before - 1, 1:]
         hashes = extend(hashes[:-1], numbers[before + 1 :])

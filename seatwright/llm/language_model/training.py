@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwright.llm.language_model.hash_arrays import HashArrays, share_with_workers
-from seatwright.llm.language_model.model import BEGIN, COUNTS, NgramModel, Tokens
+from seatwright.llm.language_model.model import BEGIN, COUNTS, FIRST_WORD, NgramModel, Tokens
 from seatwright.llm.support import exchange
 from seatwright.llm.support.arrays import grouped_by_size, row_hashes, run_offsets
 from seatwright.llm.support.documents import text_bytes, text_chunks, total_bytes
@@ -92,7 +92,10 @@ def _write_vocabulary(texts: DataFrame, folder: str, table: HashArrays) -> None:
 
     def store(shard: int, records: Records) -> tuple:
         records, hashes = _summed(records, records["hash"])
-        table.write(folder, shard, hashes, [records["count"]])
+        # Frequent words get small numbers, whose n-grams compress far better in the shuffles.
+        ranks = np.argsort(np.argsort(-records["count"], kind="stable"))
+        numbers = FIRST_WORD + ranks * table.shards + shard
+        table.write(folder, shard, hashes, [records["count"], numbers])
         return ()
 
     _run(exchange.gather(texts.mapInArrow(count, BLOCKS), table.shards, store, BLOCKS))
@@ -184,7 +187,7 @@ def train_ngram_model(docs: DataFrame, order: int = 3, folder: str | None = None
 
     with scratch_scope(spark):
         shards = exchange.bucket_count(spark, total_bytes(docs), TEXT_BYTES_PER_VOCABULARY_SHARD)
-        vocabulary = HashArrays.new("vocabulary", shards, width=1, exact=True)
+        vocabulary = HashArrays.new("vocabulary", shards, width=2, exact=True)
         _write_vocabulary(texts, folder, vocabulary)
         words = _take_census(spark, folder, vocabulary)
 
