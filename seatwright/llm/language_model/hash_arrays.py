@@ -19,7 +19,15 @@ from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from seatwright.llm.support.arrays import LOW_HALF, offsets_of, row_hashes, run_offsets, scale
+from seatwright.llm.support.arrays import (
+    LOW_HALF,
+    hash_groups,
+    hash_order,
+    offsets_of,
+    row_hashes,
+    run_offsets,
+    scale,
+)
 
 ENTRIES_PER_SLOT = 8
 
@@ -88,8 +96,8 @@ class HashArrays:
         """Store a shard under a draft name first, so that a task may run twice or die halfway."""
         slot_count = len(hashes) // ENTRIES_PER_SLOT + 1
         slots, keys = self.slots_and_keys(hashes, slot_count)
-        order = np.argsort(hashes if self.exact else slots << 32 | keys)
-        _, distinct, codes = np.unique(row_hashes(*counts), return_index=True, return_inverse=True)
+        order = hash_order(hashes if self.exact else (slots << 32 | keys).view(np.uint64) << 8)
+        distinct, codes = hash_groups(row_hashes(*counts))
         arrays = {
             "directory": offsets_of(np.bincount(slots, minlength=slot_count)).astype(np.uint32),
             "keys": keys[order],
@@ -137,18 +145,17 @@ class MappedArrays:
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """Each hash's row of counts, or zeros if it isn't in the table."""
-        table = self._table
-        rows = np.zeros((len(hashes), table.width), np.int64)
-        shards = table.shard_of(hashes).astype(np.min_scalar_type(table.shards))
-        order = np.argsort(shards, kind="stable")
-        for start, end in pairwise(run_offsets(shards[order])):
-            asked, number = order[start:end], int(shards[order[start]])
-            shard = self._shard(number)
+        # Asking for each hash once and in order also walks through every shard from start to end.
+        table, (firsts, which) = self._table, hash_groups(hashes)
+        distinct = hashes[firsts]
+        rows, shards = np.zeros((len(distinct), table.width), np.int64), table.shard_of(distinct)
+        for start, end in pairwise(run_offsets(shards)):
+            shard, asked = self._shard(int(shards[start])), distinct[start:end]
             if len(shard.keys):
-                places = shard.find(*table.slots_and_keys(hashes[asked], len(shard.directory) - 1))
-                asked, places = asked[places >= 0], places[places >= 0]
-                rows[asked] = shard.rows.take(shard.codes[places], axis=0)
-        return rows
+                places = shard.find(*table.slots_and_keys(asked, len(shard.directory) - 1))
+                shard.rows.take(shard.codes[places], axis=0, out=rows[start:end], mode="clip")
+                rows[start + np.flatnonzero(places < 0)] = 0
+        return rows.take(which, axis=0)
 
 
 def share_with_workers(

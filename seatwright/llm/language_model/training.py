@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from seatwright.llm.language_model.hash_arrays import HashArrays, share_with_workers
 from seatwright.llm.language_model.model import BEGIN, COUNTS, FIRST_WORD, NgramModel, Tokens
 from seatwright.llm.support import exchange
-from seatwright.llm.support.arrays import grouped_by_size, row_hashes, run_offsets
+from seatwright.llm.support.arrays import grouped_by_size, hash_order, row_hashes, run_offsets
 from seatwright.llm.support.documents import text_bytes, text_chunks, total_bytes
 from seatwright.llm.support.exchange import BLOCKS, Records
 from seatwright.sources.files import Files
@@ -38,7 +38,7 @@ def _words(order: int) -> list[str]:
 
 def _summed(records: Records, hashes: np.ndarray) -> tuple[Records, np.ndarray]:
     """One record per hash, with the sums of its counts."""
-    order = np.argsort(hashes)
+    order = hash_order(hashes)
     starts = run_offsets(hashes[order])[:-1]
     first = order[starts]
     sums = {
@@ -55,7 +55,9 @@ def _summed_grams(records: Records, order: int) -> tuple[Records, np.ndarray]:
 def _deal_grams(records: Records, order: int, table: HashArrays) -> pa.RecordBatch:
     records, hashes = _summed_grams(records, order)
     # Sorted words compress better.
-    by_words = np.argsort(records["word0"] << 32 | records.get("word1", 0))
+    by_words = np.arange(len(hashes))
+    for word in reversed(_words(order)[:2]):
+        by_words = by_words[hash_order(records[word][by_words].view(np.uint64) << 32)]
     targets = table.shard_of(hashes[by_words])
     return exchange.deal(exchange.take(records, by_words), targets, table.shards)
 

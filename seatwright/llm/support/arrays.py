@@ -66,6 +66,17 @@ def scale(hashes: np.ndarray, count: int) -> np.ndarray:
     return ((hashes >> 32) * np.uint64(count) >> 32).view(np.int64)
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` that is several times faster for values that differ in their top bits.
+
+    Each value's place replaces its lowest bits, so that a plain sort does nearly all the work.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64))
+    order = (tagged & low_bits).view(np.int64)
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where segments of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -94,6 +105,14 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(run_starts(*columns)), len(columns[0]))
 
 
+def hash_groups(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first place of each distinct hash, by ascending hash, and which of them each hash is."""
+    order, which = hash_order(hashes), np.empty(len(hashes), np.int64)
+    is_new = run_starts(hashes[order])
+    which[order] = np.cumsum(is_new) - 1
+    return order[is_new], which
+
+
 def places_in(offsets: np.ndarray) -> np.ndarray:
     """The position of each element within its segment."""
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
