@@ -12,6 +12,7 @@ from seatwright.functions.text import empty_to_null, parse_number
 from seatwright.operators.hot_keys import salt_hot_keys
 from seatwright.operators.joins import flag_matches, never_broadcast
 from seatwright.operators.lookups import get_or_create_ids
+from seatwright.sources.scratch import materialize
 
 LINE = [
     "last_name",
@@ -191,7 +192,8 @@ def _ids(merged: DataFrame, before: DataFrame, key: Column, entity: str) -> Data
 
 def with_party_ids(lines: DataFrame, merged: DataFrame, before: DataFrame) -> DataFrame:
     """Add ``party_id`` and ``is_new_party``, given the party table after and before a merge."""
-    ids = _ids(merged, before, F.col("party_name"), "party")
+    # Once written, the ids are broadcast if few, and else joined where Spark splits a large party.
+    ids = materialize(_ids(merged, before, F.col("party_name"), "party"), "party-ids")
     return lines.join(ids, "party_name", "left").fillna({"is_new_party": False})
 
 
