@@ -25,7 +25,7 @@ MAX_MODEL_BYTES = 64 << 20
 # A task forgets the words it has encoded when they take more than this.
 MAX_CACHE_BYTES = 16 << 20
 
-_ENCODE_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 4 << 20
 _DECODE_CHUNK_PIECES = 200_000
 _WORDS_PER_BATCH = 4096
 
@@ -131,8 +131,14 @@ class _Decoder:
         trims = model.add_dummy_prefix or model.remove_extra_whitespace
         self._has_prefix = [trims and piece.startswith(MARKER) for piece in model.pieces]
 
-    def decode(self, lists: pa.ListArray) -> list[str]:
+    def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
+        starts = offsets_of(lists.value_lengths().to_numpy())[:-1]
+        parts = pairwise(run_offsets(starts // _DECODE_CHUNK_PIECES))
+        texts = (text for start, end in parts for text in self._decode_some(lists[start:end]))
+        return pa.array(texts, pa.string())
+
+    def _decode_some(self, lists: pa.ListArray) -> list[str]:
         ids = lists.flatten().fill_null(-1).to_numpy()
         is_known = (ids >= 0) & (ids < len(self._is_printed))
         printed = np.flatnonzero(is_known & self._is_printed.take(ids, mode="clip"))
@@ -145,12 +151,15 @@ class _Decoder:
         ]
 
 
-def encode_pieces(docs: DataFrame, model_path: str, verify: bool = True) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_path: str, verify: bool = True, round_trip: bool = False
+) -> DataFrame:
     """Add ``piece_ids``: each whole text as ids of a SentencePiece unigram or BPE model.
 
     A task encodes batches on ``spark.task.cpus`` threads. With ``verify``, all that is encoded is
     also put through the SentencePiece library, and any difference fails the job with a
-    ``ParityError`` rather than putting wrong ids into training data.
+    ``ParityError`` rather than putting wrong ids into training data. ``round_trip`` adds a column
+    of that name: whether decoding the ids gives the text back.
 
     Null and empty texts get no pieces. Names of control pieces in a text are ordinary text, and
     bytes that aren't UTF-8 are read as U+FFFD. Rows are independent, so repeated rows repeat and an
@@ -160,14 +169,18 @@ def encode_pieces(docs: DataFrame, model_path: str, verify: bool = True) -> Data
     threads = int(docs.sparkSession.conf.get("spark.task.cpus", "1"))
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[dict]:
-        encoder = None
+        encoder = decoder = None
         with ThreadPoolExecutor(threads) as pool:
-            for texts in batches:
+            for texts in (b[part] for b in batches for part in chunk_bounds(b, _CHUNK_BYTES)):
                 encoder = encoder or _Encoder(model.value, pool, verify)
-                for bounds in chunk_bounds(texts, _ENCODE_CHUNK_BYTES):
-                    yield {"piece_ids": encoder.encode(texts[bounds])}
+                columns = {"piece_ids": encoder.encode(texts)}
+                if round_trip:
+                    decoder = decoder or _Decoder(PieceModel.parse(model.value))
+                    columns["round_trip"] = pc.equal(decoder.decode(columns["piece_ids"]), texts)
+                yield columns
 
-    return annotate_column(docs, F.make_valid_utf8(text_or_empty()), "piece_ids array<int>", encode)
+    schema = "piece_ids array<int>" + (", round_trip boolean" if round_trip else "")
+    return annotate_column(docs, F.make_valid_utf8(text_or_empty()), schema, encode)
 
 
 def decode_pieces(rows: DataFrame, model_path: str, output: str = "text") -> DataFrame:
@@ -182,9 +195,7 @@ def decode_pieces(rows: DataFrame, model_path: str, output: str = "text") -> Dat
         decoder = None
         for lists in batches:
             decoder = decoder or _Decoder(PieceModel.parse(shared.value))
-            starts = offsets_of(lists.value_lengths().to_numpy())[:-1]
-            for start, end in pairwise(run_offsets(starts // _DECODE_CHUNK_PIECES)):
-                yield {output: decoder.decode(lists[start:end])}
+            yield {output: decoder.decode(lists)}
 
     ids = F.coalesce(F.col("piece_ids").cast("array<int>"), F.array())
     return annotate_column(rows, ids, f"`{output}` string", decode)

@@ -17,7 +17,6 @@ from seatwright.llm.quality.decision_lists import learn_decision_list
 from seatwright.llm.quality.statistics import WORD, with_statistics
 from seatwright.llm.sharding import assign_shards, document_size
 from seatwright.llm.suffix_array.repeats import remove_repeats
-from seatwright.llm.support.documents import text_or_empty
 from seatwright.sources.scratch import materialize, scratch_scope
 
 SHARDS = 40
@@ -67,12 +66,8 @@ def sentencepiece_round_trip(
 ) -> DataFrame:
     """Each text's piece ids, and whether decoding them gives the text back."""
     model_path = model_path or default_piece_model()
-    encoded = encode_pieces(_texts(spark, data_dir), model_path)
-    return decode_pieces(encoded, model_path, "decoded").select(
-        "doc_id",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        "piece_ids",
-        (F.col("decoded") == text_or_empty()).alias("round_trip"),
+    return encode_pieces(_texts(spark, data_dir), model_path, round_trip=True).select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "round_trip"
     )
 
 
