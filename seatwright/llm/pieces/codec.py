@@ -1,5 +1,6 @@
 """SentencePiece encoding and decoding of a corpus. Nothing is shuffled."""
 
+import os
 import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -27,7 +28,7 @@ MAX_CACHE_BYTES = 16 << 20
 
 _CHUNK_BYTES = 4 << 20
 _DECODE_CHUNK_PIECES = 200_000
-_WORDS_PER_BATCH = 4096
+_WORDS_PER_BATCH, _WORDS_PER_STRING = 4096, 16
 
 
 class ParityError(RuntimeError):
@@ -45,6 +46,15 @@ def _broadcast_model(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(message)
 
 
+def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return Texts(data, offsets).to_arrow().view(pa.large_string())
+
+
+def _keep_to_own_threads() -> None:
+    """Otherwise the library starts a thread per core of the machine, in every one of its tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+
+
 class _Encoder:
     """Encodes each distinct word once, where a word includes the spaces before it.
 
@@ -53,6 +63,7 @@ class _Encoder:
     """
 
     def __init__(self, message: bytes, pool: ThreadPoolExecutor, verify: bool):
+        _keep_to_own_threads()
         model = PieceModel.parse(message)
         self._pool = pool
         self._prefix = " " if model.add_dummy_prefix else ""
@@ -60,6 +71,8 @@ class _Encoder:
         self._segmenter = build_segmenter(model)
         spans_words = re.compile(f"[^{MARKER}]{MARKER}").search
         self._by_word = MARKER in model.of_type(NORMAL) and not any(map(spans_words, model.pieces))
+        self._opens_word = np.array([piece.startswith(MARKER) for piece in model.pieces])
+        self._is_blank = np.array([piece.endswith(MARKER) for piece in model.pieces])
         self._original = self._original_segmenter = None
         if verify:
             self._original = SentencePieceProcessor(model_proto=message)
@@ -82,15 +95,26 @@ class _Encoder:
                     raise ParityError(f"Normalized differently: {text[:80]!r}")
         return Texts.of(normal)
 
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        encodings = self._segmenter.encode_batch_fast(words, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
+    def _encode_words(self, column: pa.Array) -> pa.ListArray:
+        """Words are strung together and cut apart again, as each string has a high fixed cost."""
+        words = Texts.of(column)
+        is_space, joints = words.data == ord(" "), words.offsets[1:-1]
+        is_joined = np.pad(is_space[joints] > is_space[joints - 1], 1) & self._by_word
+        is_joined[::_WORDS_PER_STRING] = False
+        strings = _strings(words.data, words.offsets[~is_joined]).to_pylist()
+
+        encodings = self._segmenter.encode_batch_fast(strings, add_special_tokens=False)
+        lists = [encoding.ids for encoding in encodings]
         if self._original_segmenter is not None:
-            expected = self._original_segmenter.encode(words, num_threads=1)
-            if ids != expected:
-                word = next(w for w, ours, theirs in zip(words, ids, expected) if ours != theirs)
-                raise ParityError(f"Encoded differently: {word[:80]!r}")
-        return pa.array(ids, self._word_ids.type)
+            expected = self._original_segmenter.encode(strings, num_threads=1)
+            if wrong := [s for s, ours, theirs in zip(strings, lists, expected) if ours != theirs]:
+                raise ParityError(f"Encoded differently: {wrong[0][:400]!r}")
+
+        lists = pa.array(lists, self._word_ids.type)
+        ids = lists.values.to_numpy()
+        is_cut = np.pad(self._opens_word[ids[1:]] > self._is_blank[ids[:-1]], 1) & self._by_word
+        is_cut[lists.offsets] = True
+        return list_array(np.flatnonzero(is_cut), ids)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. Those not seen before are encoded, in parallel batches."""
@@ -100,7 +124,7 @@ class _Encoder:
         is_new = places < 0
         new = words.filter(is_new)
         starts = range(0, len(new), _WORDS_PER_BATCH)
-        batches = (new.slice(start, _WORDS_PER_BATCH).to_pylist() for start in starts)
+        batches = (new.slice(start, _WORDS_PER_BATCH) for start in starts)
         places[is_new] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
         encoded = self._pool.map(self._encode_words, batches)
@@ -116,7 +140,7 @@ class _Encoder:
             is_cut[1:-1] = is_space[1:] > is_space[:-1]
         is_cut[texts.offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = Texts(texts.data, cuts).to_arrow().view(pa.large_string()).dictionary_encode()
+        words = _strings(texts.data, cuts).dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
         word_offsets = offsets_of(ids.value_lengths().to_numpy())
         return list_array(word_offsets[np.searchsorted(cuts, texts.offsets)], ids.flatten())
@@ -126,6 +150,7 @@ class _Decoder:
     """Turns ids back into text, without the space that the model put in front of it."""
 
     def __init__(self, model: PieceModel):
+        _keep_to_own_threads()
         self._tokenizer = build_decoder(model)
         self._is_printed = np.array(model.types) != CONTROL
         trims = model.add_dummy_prefix or model.remove_extra_whitespace
