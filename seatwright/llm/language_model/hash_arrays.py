@@ -98,11 +98,12 @@ class HashArrays:
         slots, keys = self.slots_and_keys(hashes, slot_count)
         order = hash_order(hashes if self.exact else (slots << 32 | keys).view(np.uint64) << 8)
         distinct, codes = hash_groups(row_hashes(*counts))
+        rows = np.column_stack([column[distinct] for column in counts]).ravel()
         arrays = {
             "directory": offsets_of(np.bincount(slots, minlength=slot_count)).astype(np.uint32),
             "keys": keys[order],
             "codes": codes[order].astype(np.min_scalar_type(len(distinct))),
-            "rows": np.column_stack([column[distinct] for column in counts]).ravel(),
+            "rows": rows.astype(np.min_scalar_type(rows.max(initial=0))),
         }
         lists = {name: pa.ListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()}
         batch = pa.record_batch(lists)
@@ -153,7 +154,7 @@ class MappedArrays:
             shard, asked = self._shard(int(shards[start])), distinct[start:end]
             if len(shard.keys):
                 places = shard.find(*table.slots_and_keys(asked, len(shard.directory) - 1))
-                shard.rows.take(shard.codes[places], axis=0, out=rows[start:end], mode="clip")
+                rows[start:end] = shard.rows.take(shard.codes[places], axis=0)
                 rows[start + np.flatnonzero(places < 0)] = 0
         return rows.take(which, axis=0)
 

@@ -52,15 +52,19 @@ def _byte_planes(column: np.ndarray) -> Iterable[np.ndarray]:
 
 
 def pack(records: Records, compressor: zstandard.ZstdCompressor | None = None) -> bytes:
-    """Compress records. Each byte plane is coded apart, as each has its own statistics."""
-    planes = {name: _byte_planes(column) for name, column in records.items()}
-    header = ";".join(
-        " ".join(map(str, [name, column.dtype.str, len(planes[name]), *column.shape]))
-        for name, column in records.items()
-    )
-    flat = [plane for column in planes.values() for plane in column]
+    """Compress records. Each byte plane is coded apart, as each has its own statistics.
+
+    Of a sorted column, only the steps are stored.
+    """
+    headings, flat = [], []
+    for name, column in records.items():
+        is_sorted = column.itemsize > 1 and (column[1:] >= column[:-1]).all()
+        planes = _byte_planes(np.ediff1d(column, to_begin=column[:1]) if is_sorted else column)
+        heading = name, column.dtype.str, int(is_sorted), len(planes), *column.shape
+        headings.append(" ".join(map(str, heading)))
+        flat.extend(planes)
     stream = (compressor or zstandard.ZstdCompressor(1)).compressobj(sum(map(len, flat)))
-    parts = [header.encode(), b"\n"]
+    parts = [";".join(headings).encode(), b"\n"]
     for plane in flat:
         parts += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*parts, stream.flush()])
@@ -70,11 +74,13 @@ def unpack(block: bytes) -> Records:
     """The records that ``pack`` was given."""
     header, _, body = block.partition(b"\n")
     data, records = np.frombuffer(zstandard.decompress(body), np.uint8), {}
-    for name, dtype, used, *shape in map(str.split, header.decode().split(";")):
+    for name, dtype, is_sorted, used, *shape in map(str.split, header.decode().split(";")):
         column = records[name] = np.zeros([int(extent) for extent in shape], dtype)
         planes = column.reshape(-1).view(np.uint8).reshape(-1, column.itemsize).T
         for plane in planes[: int(used)]:
             plane[:], data = data[: column.size], data[column.size :]
+        if int(is_sorted):
+            np.cumsum(column, dtype=dtype, out=column)
     return records
 
 

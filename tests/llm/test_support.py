@@ -43,6 +43,7 @@ def test_packed_records_come_back_unchanged(length):
     records = {
         "signed": draw.integers(-5, 5, length),
         "wide": draw.integers(0, 2**64, length, np.uint64),
+        "sorted": np.sort(draw.integers(-(2**63), 2**63, length)),
         "zero": np.zeros(length, np.int32),
         "flag": draw.random(length) < 0.5,
         "bytes": draw.integers(0, 256, (length, 3), np.uint8),
