@@ -23,8 +23,9 @@ def _interpolate(
     counts: np.ndarray, context: np.ndarray, discounts: list[float], lower: np.ndarray | float
 ) -> np.ndarray:
     """Discounted shares, with what was taken off shared out by the next lower order."""
-    total, taken_off = context[..., 0], context[..., 1:] @ discounts
-    discounted = counts - np.array([0.0, *discounts])[np.minimum(counts, 3)]
+    total, *followers = context.T
+    taken_off = sum(discount * number for discount, number in zip(discounts, followers))
+    discounted = counts - np.array([0.0, *discounts]).take(counts, mode="clip")
     return np.where(total > 0, (discounted + taken_off * lower) / np.maximum(total, 1), lower)
 
 
@@ -32,13 +33,16 @@ def _score(model: NgramModel, tables: Sequence[MappedArrays], texts: Texts) -> d
     (vocabulary, *grams), tokens = tables, Tokens.of(texts)
     numbers, places, occurrences = tokens.numbered(vocabulary, len(grams))
 
-    probabilities, context = 1 / (model.distinct_tokens + 1), np.array(model.empty_context)
-    hashes = mix(numbers)
-    for before, (table, discounts) in enumerate(zip(grams, model.discounts)):
-        rows = table.look_up(hashes)
-        probabilities = _interpolate(rows[places - before, 0], context, discounts, probabilities)
-        context = rows[places - before - 1, 1:]
-        hashes = extend(hashes[:-1], numbers[before + 1 :])
+    # At each order, element ``i`` is about the n-gram that starts at place ``i``.
+    uniform, hashes = 1 / (model.distinct_tokens + 1), mix(numbers)
+    rows = grams[0].look_up(hashes)
+    context = np.array(model.empty_context)
+    probabilities = _interpolate(rows[:, 0], context, model.discounts[0], uniform)
+    for before, discounts in enumerate(model.discounts[1:], start=1):
+        hashes = extend(hashes[:-1], numbers[before:])
+        context, rows = rows[:-1, 1:], grams[before].look_up(hashes)
+        probabilities = _interpolate(rows[:, 0], context, discounts, probabilities[1:])
+    probabilities = probabilities[places - len(grams) + 1]
 
     starts, lengths = tokens.offsets[:-1], np.diff(tokens.offsets)
     unigram = (occurrences + 0.5) / (model.tokens + 0.5 * (model.distinct_tokens + 1))

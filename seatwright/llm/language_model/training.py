@@ -16,13 +16,19 @@ from pyspark.sql import functions as F
 from seatwright.llm.language_model.hash_arrays import HashArrays, share_with_workers
 from seatwright.llm.language_model.model import BEGIN, COUNTS, FIRST_WORD, NgramModel, Tokens
 from seatwright.llm.support import exchange
-from seatwright.llm.support.arrays import grouped_by_size, hash_order, row_hashes, run_offsets
+from seatwright.llm.support.arrays import (
+    grouped_by_size,
+    hash_order,
+    offsets_of,
+    row_hashes,
+    run_offsets,
+)
 from seatwright.llm.support.documents import text_bytes, text_chunks, total_bytes
 from seatwright.llm.support.exchange import BLOCKS, Records
 from seatwright.sources.files import Files
 from seatwright.sources.scratch import new_folder, scratch_scope
 
-RECORDS_PER_SHARD = 500_000
+RECORDS_PER_SHARD = 750_000
 TEXT_BYTES_PER_VOCABULARY_SHARD = 24 << 20
 
 # The discounts of an order whose counts of counts allow no estimate.
@@ -36,30 +42,33 @@ def _words(order: int) -> list[str]:
     return [f"word{place}" for place in range(order)]
 
 
-def _summed(records: Records, hashes: np.ndarray) -> tuple[Records, np.ndarray]:
-    """One record per hash, with the sums of its counts."""
-    order = hash_order(hashes)
-    starts = run_offsets(hashes[order])[:-1]
-    first = order[starts]
+def _summed(
+    records: Records, hashes: np.ndarray, sort_keys: np.ndarray | None = None
+) -> tuple[Records, np.ndarray]:
+    """One record per run of equal hashes after sorting, with the sums of its counts."""
+    order = hash_order(hashes if sort_keys is None else sort_keys)
+    hashes = hashes[order]
+    runs = run_offsets(hashes)
+    first = order[runs[:-1]]
     sums = {
-        name: np.add.reduceat(column[order], starts) if name in COUNTS else column[first]
+        name: np.diff(offsets_of(column[order])[runs]) if name in COUNTS else column[first]
         for name, column in records.items()
     }
-    return sums, hashes[first]
+    return sums, hashes[runs[:-1]]
 
 
-def _summed_grams(records: Records, order: int) -> tuple[Records, np.ndarray]:
-    return _summed(records, row_hashes(*(records[word] for word in _words(order))))
+def _gram_hashes(records: Records, order: int) -> np.ndarray:
+    return row_hashes(*(records[word] for word in _words(order)))
 
 
 def _deal_grams(records: Records, order: int, table: HashArrays) -> pa.RecordBatch:
-    records, hashes = _summed_grams(records, order)
-    # Sorted words compress better.
-    by_words = np.arange(len(hashes))
-    for word in reversed(_words(order)[:2]):
-        by_words = by_words[hash_order(records[word][by_words].view(np.uint64) << 32)]
-    targets = table.shard_of(hashes[by_words])
-    return exchange.deal(exchange.take(records, by_words), targets, table.shards)
+    """One sort groups records by shard, by first word so that they compress, and by n-gram."""
+    hashes, first_words = _gram_hashes(records, order), records["word0"]
+    word_bits = int(first_words.max(initial=0)).bit_length()
+    leading = (table.shard_of(hashes) << word_bits | first_words).view(np.uint64)
+    bits = word_bits + table.shards.bit_length()
+    records, hashes = _summed(records, hashes, leading << (64 - bits) | hashes >> bits)
+    return exchange.deal(records, table.shard_of(hashes), table.shards)
 
 
 def _shorter_grams(grams: Records, order: int) -> Records:
@@ -107,7 +116,7 @@ def _store_order(dealt: DataFrame, folder: str, tables: list[HashArrays], order:
     table = tables[order - 1]
 
     def store(shard: int, records: Records) -> Iterator[pa.RecordBatch]:
-        records, hashes = _summed_grams(records, order)
+        records, hashes = _summed(records, _gram_hashes(records, order))
         table.write(folder, shard, hashes, [records[name] for name in COUNTS[: table.width]])
         if order > 1:
             yield _deal_grams(_shorter_grams(records, order), order - 1, tables[order - 2])

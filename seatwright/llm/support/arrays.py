@@ -72,9 +72,11 @@ def hash_order(hashes: np.ndarray) -> np.ndarray:
     Each value's place replaces its lowest bits, so that a plain sort does nearly all the work.
     """
     low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
-    tagged = np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64))
+    tagged = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
     order = (tagged & low_bits).view(np.int64)
-    return order[np.argsort(hashes[order], kind="stable")]
+    nearly = hashes[order]
+    return order if (nearly[1:] >= nearly[:-1]).all() else order[np.argsort(nearly, kind="stable")]
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
