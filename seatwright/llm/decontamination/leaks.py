@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwright.llm.decontamination.matching import ItemMatcher, MatchRule
+from seatwright.llm.support.batches import text_chunks
 from seatwright.llm.support.documents import (
     KEY,
     keyed_texts,
     text_bytes,
-    text_chunks,
     total_bytes,
     with_findings,
 )

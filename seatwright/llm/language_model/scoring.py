@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from seatwright.llm.language_model.hash_arrays import MappedArrays, share_with_workers
 from seatwright.llm.language_model.model import NgramModel, Tokens
 from seatwright.llm.support.arrays import extend, mix
-from seatwright.llm.support.documents import annotate
+from seatwright.llm.support.batches import annotate
 from seatwright.llm.support.texts import Texts
 
 SCORE_COLUMNS = (

@@ -23,7 +23,8 @@ from seatwright.llm.support.arrays import (
     row_hashes,
     run_offsets,
 )
-from seatwright.llm.support.documents import text_bytes, text_chunks, total_bytes
+from seatwright.llm.support.batches import text_chunks
+from seatwright.llm.support.documents import text_bytes, total_bytes
 from seatwright.llm.support.exchange import BLOCKS, Records
 from seatwright.sources.files import Files
 from seatwright.sources.scratch import new_folder, scratch_scope

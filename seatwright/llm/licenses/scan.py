@@ -16,7 +16,7 @@ from seatwright.llm.licenses.catalog import (
     License,
 )
 from seatwright.llm.licenses.expressions import evaluate, license_names, to_postfix
-from seatwright.llm.support.documents import annotate
+from seatwright.llm.support.batches import annotate
 from seatwright.llm.support.texts import Texts
 
 T = TypeVar("T")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from seatwright.llm.near_duplicates.linking import link_nodes
 from seatwright.llm.near_duplicates.sketches import SKETCH_COLUMNS, OrderMinHash
-from seatwright.llm.support.documents import KEY, annotate, key_columns
+from seatwright.llm.support.batches import annotate
+from seatwright.llm.support.documents import KEY, key_columns
 from seatwright.sources.scratch import materialize, scratch_scope
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from seatwright.llm.near_duplicates.alignment import within_edit_distance
 from seatwright.llm.near_duplicates.sketches import OrderMinHash, labelled
 from seatwright.llm.support.components import connected_components
-from seatwright.llm.support.documents import KEY, keyed_texts, text_chunks
+from seatwright.llm.support.batches import text_chunks
+from seatwright.llm.support.documents import KEY, keyed_texts
 from seatwright.llm.support.texts import Texts
 from seatwright.operators.joins import never_broadcast
 from seatwright.sources.scratch import materialize

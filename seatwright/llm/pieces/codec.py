@@ -17,7 +17,8 @@ from sentencepiece import SentencePieceProcessor
 from seatwright.llm.pieces.backend import MARKER, build_decoder, build_normalizer, build_segmenter
 from seatwright.llm.pieces.model_file import CONTROL, NO_NORMALIZING, NORMAL, PieceModel
 from seatwright.llm.support.arrays import list_array, offsets_of, run_offsets
-from seatwright.llm.support.documents import annotate_column, text_or_empty
+from seatwright.llm.support.batches import annotate_column
+from seatwright.llm.support.documents import text_or_empty
 from seatwright.llm.support.texts import Texts, chunk_bounds
 
 # The largest model that is broadcast. Published ones have a few megabytes.

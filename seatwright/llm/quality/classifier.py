@@ -16,7 +16,8 @@ from seatwright.llm.quality.indicators import FEATURES, Indicators
 from seatwright.llm.quality.linear_models import fit_calibration, fit_hinge, sigmoid
 from seatwright.llm.support import exchange
 from seatwright.llm.support.arrays import list_array, occurrence_numbers, offsets_of
-from seatwright.llm.support.documents import annotate, single_labels, text_bytes, text_chunks
+from seatwright.llm.support.batches import annotate, text_chunks
+from seatwright.llm.support.documents import single_labels, text_bytes
 from seatwright.llm.support.exchange import BLOCKS, Records
 from seatwright.llm.support.texts import Texts
 from seatwright.operators.joins import never_broadcast

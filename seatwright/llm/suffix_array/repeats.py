@@ -19,14 +19,8 @@ from seatwright.llm.suffix_array.phrases import MAX_PREFIX_PHRASES, Phrasing
 from seatwright.llm.suffix_array.sample_sort import values_of
 from seatwright.llm.support import exchange
 from seatwright.llm.support.arrays import grouped_by_size, owners_of, places_in, run_offsets
-from seatwright.llm.support.documents import (
-    KEY,
-    annotate_column,
-    keyed_texts,
-    text_bytes,
-    text_chunks,
-    with_findings,
-)
+from seatwright.llm.support.batches import annotate_column, text_chunks
+from seatwright.llm.support.documents import KEY, keyed_texts, text_bytes, with_findings
 from seatwright.llm.support.exchange import Records, count_records
 from seatwright.llm.support.texts import chunk_bounds
 from seatwright.operators.joins import never_broadcast
