@@ -91,3 +91,11 @@ def test_sample_documents_agree_with_sql_and_with_their_labels(spark, sample_dir
     marks = read_pairs(sample_dir, "labels", "doc_id", "quality")
     agreements = [kept[doc_id] == bool(quality) for doc_id, quality in marks if doc_id in kept]
     assert sum(agreements) >= 0.97 * len(agreements)
+
+
+def test_rules_run_in_one_pass_without_python(spark, sample_dir):
+    docs = queries.read_table(spark, sample_dir, "documents")
+    kept = DecisionList().apply(with_statistics(docs)).where("kept")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("regexp_extract_all") == plan.count("sort_array") == 1
+    assert not any(step in plan for step in ("Python", "Arrow", "Exchange"))
