@@ -61,16 +61,20 @@ def kd_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sentencepiece_round_trip(
-    spark: SparkSession, data_dir: str, model_path: str | None = None
-) -> DataFrame:
+def encoded_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """Each text's piece ids, and whether decoding them gives the text back."""
-    model_path = model_path or default_piece_model()
-    return encode_pieces(_texts(spark, data_dir), model_path, round_trip=True).select(
+    return encode_pieces(docs, model_path, round_trip=True).select(
         "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "round_trip"
     )
 
 
+def sentencepiece_round_trip(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """The same for the documents of a data folder."""
+    return encoded_documents(_texts(spark, data_dir), model_path or default_piece_model())
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's licences and openness, and where it has one of the three commonest notices."""
     base = F.filter("notices", lambda notice: notice["phrase"].isin(*BASE_PHRASES))

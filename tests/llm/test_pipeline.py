@@ -66,12 +66,12 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus_dir):
         assert dict(rows(docs, "doc_id", "text")) == texts, name
         assert docs.where("n_chars != length(text)").isEmpty()
     decoded = decode_pieces(tokenize(spark, docs, corpus_dir), default_piece_model())
-    assert rows(decoded, "doc_id", "text") == rows(docs, "doc_id", "text")
+    assert rows(decoded.where("round_trip"), "doc_id", "text") == rows(docs, "doc_id", "text")
 
 
 def test_an_empty_corpus_passes_through_and_leaves_only_its_result(spark, tmp_path):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, []))
-    assert result.columns == ["doc_id", "n_pieces", "piece_ids"] and result.isEmpty()
+    assert result.columns == ["doc_id", "n_pieces", "piece_ids", "round_trip"] and result.isEmpty()
     assert len(set(shared.iterdir()) - before) == 1
