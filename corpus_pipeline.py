@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from seatwright.llm.decontamination.leaks import drop_leaks
 from seatwright.llm.near_duplicates.classes import drop_near_duplicates
-from seatwright.llm.pieces.codec import encode_pieces
 from seatwright.llm.queries import (
     MIN_QUALITY_SCORE,
     default_piece_model,
+    encoded_documents,
     read_table,
     with_quality_scores,
 )
@@ -64,9 +64,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``doc_id``, ``n_pieces`` and ``piece_ids`` for every row."""
-    encoded = encode_pieces(docs.select("doc_id", "text"), default_piece_model())
-    return encoded.selectExpr("doc_id", "cast(size(piece_ids) AS long) AS n_pieces", "piece_ids")
+    """``doc_id``, ``n_pieces``, ``piece_ids``, and whether those decode to the text again."""
+    return encoded_documents(docs, default_piece_model())
 
 
 STAGES = [
