@@ -59,15 +59,15 @@ def _check_waiting(store: Snapshot, submissions: DataFrame) -> DataFrame:
     """
     total = submissions.count()
     narrow = narrowing_to(ballots.tidy_submissions(submissions), total)
-    issued, spent, refused = (
-        store.table_for(name, submissions)
-        for name in ("tokens", "spent_tokens", "refused_submissions")
-    )
-    accepted = narrow(spent, "token").select("submission_id")
-    decided = accepted.union(narrow(refused, "submission_id").select("submission_id"))
-    register = narrow(tokens.register(issued, spent), "token")
+    spent = decided = None
+    if store.has("spent_tokens"):
+        spent = store.table_for("spent_tokens", submissions)
+        refused = narrow(store.table_for("refused_submissions", submissions), "submission_id")
+        accepted = narrow(spent, "token").select("submission_id")
+        decided = accepted.union(refused.select("submission_id"))
+    register = narrow(tokens.register(store.table_for("tokens", submissions), spent), "token")
     choices = store.tables("nominations", "districts")
-    return ballots.check_submissions(submissions, register, *choices, decided, total)
+    return ballots.check_submissions(submissions, register, *choices, total, decided)
 
 
 def validate_submissions(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -77,11 +77,14 @@ def validate_submissions(spark: SparkSession, data_dir: Source) -> DataFrame:
     them would give.
     """
     store = open_tables(spark, data_dir)
-    sent, spent, refused = store.tables("submissions", "spent_tokens", "refused_submissions")
-    recorded = spent.selectExpr("submission_id", *PLACE, "'accepted' AS status")
-    recorded = recorded.union(refused.select("submission_id", *PLACE, "reason"))
-    recorded = recorded.join(sent.select("submission_id").distinct(), "submission_id", "left_semi")
-    return ballots.decide(_check_waiting(store, sent)).select(*recorded.columns).union(recorded)
+    sent, columns = store.table("submissions"), ["submission_id", *PLACE]
+    verdicts = ballots.decide(_check_waiting(store, sent)).select(*columns, "status")
+    if not store.has("spent_tokens"):
+        return verdicts
+    accepted = store.table("spent_tokens").selectExpr(*columns, "'accepted' AS status")
+    recorded = accepted.union(store.table("refused_submissions").select(*columns, "reason"))
+    asked = sent.select("submission_id").distinct()
+    return verdicts.union(recorded.join(asked, "submission_id", "left_semi"))
 
 
 def cast_ballots(update: Update, submissions: DataFrame) -> None:

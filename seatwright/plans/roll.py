@@ -99,14 +99,15 @@ def judge_checkins(store: Snapshot, requests: DataFrame, rules: Rules) -> DataFr
 
     A check-in that is delivered again names the same voter, so its admission is found by voter.
     """
-    total = requests.count()
+    total, elections = requests.count(), store.table("elections")
     narrow = narrowing_to(requests, total)
-    voters = narrow(store.table_for("voters", requests), "voter_id")
-    admissions = narrow(store.table_for("admissions", requests), "voter_id")
-    refusals = narrow(store.table_for("refused_checkins", requests), "request_id")
-    decided = admissions.select("request_id").union(refusals.select("request_id"))
-    voters, elections = checkins.with_admissions(voters, admissions), store.table("elections")
-    return checkins.decide_checkins(requests, voters, elections, decided, total, rules)
+    voters, decided = narrow(store.table_for("voters", requests), "voter_id"), None
+    if store.has("admissions"):
+        admissions = narrow(store.table_for("admissions", requests), "voter_id")
+        refusals = narrow(store.table_for("refused_checkins", requests), "request_id")
+        voters = checkins.with_admissions(voters, admissions)
+        decided = admissions.select("request_id").union(refusals.select("request_id"))
+    return checkins.decide_checkins(requests, voters, elections, total, rules, decided)
 
 
 def admit_voters(update: Update, requests: DataFrame, rules: Rules) -> None:
@@ -129,11 +130,13 @@ def verify_voters(spark: SparkSession, data_dir: Source, rules: Rules = STANDARD
     store = open_tables(spark, data_dir)
     requests = checkins.checkin_requests(store.table("desk_requests"))
     columns = ["request_id", "election_id", "voter_id", "district_id"]
-    admissions, refusals = store.tables("admissions", "refused_checkins")
-    recorded = admissions.selectExpr(*columns, "'admitted' AS status")
-    recorded = recorded.union(refusals.select(*columns, "reason"))
-    recorded = recorded.join(requests.select("request_id").distinct(), "request_id", "left_semi")
-    return judge_checkins(store, requests, rules).select(*recorded.columns).union(recorded)
+    verdicts = judge_checkins(store, requests, rules).select(*columns, "status")
+    if not store.has("admissions"):
+        return verdicts
+    admitted = store.table("admissions").selectExpr(*columns, "'admitted' AS status")
+    recorded = admitted.union(store.table("refused_checkins").select(*columns, "reason"))
+    asked = requests.select("request_id").distinct()
+    return verdicts.union(recorded.join(asked, "request_id", "left_semi"))
 
 
 def mark_voted(

@@ -13,12 +13,13 @@ class Files:
     def __init__(self, spark: SparkSession):
         self._jvm = spark._jvm
         self._settings = spark._jsc.hadoopConfiguration()
+        self._path = self._java("org.apache.hadoop.fs.Path")
 
     def _java(self, class_name: str):
         return getattr(self._jvm, class_name)
 
     def _locate(self, path: str):
-        location = self._java("org.apache.hadoop.fs.Path")(path)
+        location = self._path(path)
         return location.getFileSystem(self._settings), location
 
     def qualified(self, path: str) -> str:

@@ -170,7 +170,9 @@ class Snapshot:
 
     def _empty(self, schema: StructType | str) -> DataFrame:
         # The limit lets the optimizer see that there are no rows.
-        return self.spark.createDataFrame([], schema).limit(0)
+        fields = schema if isinstance(schema, str) else schema.toDDL()
+        row = f"cast(NULL AS struct<{fields.replace(' NOT NULL', '')}>) AS row"
+        return self.spark.sql(f"SELECT row.* FROM (SELECT {row}) LIMIT 0")
 
 
 class Update(Snapshot):
