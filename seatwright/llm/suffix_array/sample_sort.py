@@ -2,9 +2,15 @@
 
 The input is a table of *strips*: rows with a number ``strip`` and packed arrays, each covering a
 bounded part of a long sequence. The result of sorting goes back to the strip a record came from.
+
+Splitters cut the order into ranges, and further levels cut each range again, until the ranges are
+buckets that fit a worker. Only the first level's splitters are broadcast. The others are picked by
+tasks and travel with their range, so no process needs more memory for a larger input.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -20,10 +26,6 @@ from seatwright.sources.scratch import materialize
 RECORDS_PER_BUCKET = 300_000
 SAMPLES_PER_BUCKET = 24
 
-# This bounds the fetched sample to 150 MB and the broadcast splitters to 6 MB. With more records
-# than so many buckets hold, the buckets grow instead.
-MAX_BUCKETS = 100_000
-
 Describe = Callable[[dict], Records]
 """The records to be sorted for one strip."""
 
@@ -34,41 +36,101 @@ Conclude = Callable[[int, Records, np.ndarray], np.ndarray]
 """The answer for each record, given the number of a bucket, its records and their ranks."""
 
 
-def _described(batches: Iterable[pa.RecordBatch], describe: Describe) -> Iterator[Records]:
+def _described(
+    batches: Iterable[pa.RecordBatch], describe: Describe, stride: int
+) -> Iterator[Records]:
+    """One in ``stride`` of the strips' records, the same ones when a task runs again."""
     for batch in batches:
         for row in range(len(batch)):
             [strip] = batch.slice(row, 1).to_pylist()
             records = describe(strip)
             length = count_records(records)
-            yield {**records, "strip": np.full(length, strip["strip"]), "index": np.arange(length)}
-
-
-def _lots(records: Records) -> np.ndarray:
-    """A number per record that looks random, but is the same when a task runs again."""
-    return row_hashes(records["strip"], records["index"])
+            origin = {"strip": np.full(length, strip["strip"]), "index": np.arange(length)}
+            place = {"interval": np.zeros(length, np.int64), "is_tied": np.zeros(length, bool)}
+            drawn = row_hashes(*origin.values()) % stride == 0 if stride > 1 else slice(None)
+            yield exchange.take(records | origin | place, drawn)
 
 
 def _places(records: Records, compare: Compare) -> np.ndarray:
     return compare(records, np.ones(count_records(records), bool))[0]
 
 
-def _pick_splitters(
-    strips: DataFrame, describe: Describe, compare: Compare, total: int, buckets: int
-) -> list[Records]:
-    """Records that cut the order into even buckets, or none if the sample stays empty."""
-    stride = max(total // (buckets * SAMPLES_PER_BUCKET), 1)
+@dataclass(frozen=True)
+class _Cutting:
+    """How a range of the order is cut into smaller ones: ``fan_out`` of them on average."""
+
+    compare: Compare
+    fan_out: int
+
+    @property
+    def max_parts(self) -> int:
+        """Ties and chance can make a range about twice the average."""
+        return 2 * self.fan_out + 1
+
+    def splitters(self, sample: Records, parts: int) -> Records:
+        """The records that cut a range's sample into even parts."""
+        order = np.argsort(_places(sample, self.compare))
+        return exchange.take(sample, order[np.arange(1, parts) * len(order) // parts])
+
+    def splitter_block(self, parent: int, sample: Records) -> Iterator[pa.RecordBatch]:
+        """Splitters addressed to their range. A fuller one gets more, so errors don't add up."""
+        parts = min(-(-count_records(sample) // SAMPLES_PER_BUCKET), self.max_parts)
+        yield exchange.deal(self.splitters(sample, parts), np.full(parts - 1, parent), self.fan_out)
+
+    def split(self, parent: int, records: Records, splitters: list[Records]) -> pa.RecordBatch:
+        """Deal records of a range to its parts, and note their ``interval`` among the splitters.
+
+        Copies of a splitter go to several ranges, so later levels must not tell them apart.
+        """
+        length, joint = count_records(records), exchange.concatenate([records, *splitters])
+        counts = self.compare(joint, np.arange(count_records(joint)) >= length)
+        smaller, equal = (count[:length] for count in counts)
+        within = np.where(records["is_tied"], 0, 2 * smaller + equal)
+        interval = records["interval"] * 2 * self.max_parts + within
+        lots = row_hashes(records["strip"], records["index"], interval) >> 1
+        targets = parent * self.max_parts + smaller + lots.view(np.int64) % (equal + 1)
+        place = {"interval": interval, "is_tied": records["is_tied"] | (equal > 0)}
+        return exchange.deal(records | place, targets, self.fan_out)
 
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        drawn = [exchange.take(r, _lots(r) % stride == 0) for r in _described(batches, describe)]
+
+def _fetch_sample(strips: DataFrame, describe: Describe, stride: int) -> list[Records]:
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drawn = list(_described(batches, describe, stride))
         if sum(map(count_records, drawn)):
             yield pa.record_batch({"block": [exchange.pack(exchange.concatenate(drawn))]})
 
-    blocks = strips.mapInArrow(sample, "block binary").collect()
-    if not blocks:
-        return []
-    drawn = exchange.concatenate([exchange.unpack(bytes(row.block)) for row in blocks])
-    order = np.argsort(_places(drawn, compare))
-    return [exchange.take(drawn, order[np.arange(1, buckets) * len(order) // buckets])]
+    blocks = strips.mapInArrow(draw, "block binary").collect()
+    return [exchange.unpack(bytes(row.block)) for row in blocks]
+
+
+def _deal_in_order(
+    strips: DataFrame, describe: Describe, cutting: _Cutting, levels: int, total: int
+) -> DataFrame:
+    """All records as blocks, whose routes are even ranges of the order after so many levels."""
+
+    def stride_for(level: int) -> int:
+        return max(total // (cutting.fan_out**level * SAMPLES_PER_BUCKET), 1)
+
+    drawn = _fetch_sample(strips, describe, stride_for(1))
+    splitters = [cutting.splitters(exchange.concatenate(drawn), cutting.fan_out)] if drawn else []
+    first_splitters, later_splitters = strips.sparkSession.sparkContext.broadcast(splitters), []
+
+    def through_known_levels(stride: int) -> DataFrame:
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            described = _described(batches, describe, stride)
+            for group in grouped_by_size(described, count_records, RECORDS_PER_BUCKET):
+                yield cutting.split(0, exchange.concatenate(group), first_splitters.value)
+
+        dealt = strips.mapInArrow(split, BLOCKS)
+        for level, guides in enumerate(later_splitters, start=1):
+            dealt = exchange.relay(dealt, cutting.fan_out**level, cutting.split, guides)
+        return dealt
+
+    for level in range(2, levels + 1):
+        samples = through_known_levels(stride_for(level))
+        picked = exchange.gather(samples, cutting.fan_out, cutting.splitter_block, BLOCKS)
+        later_splitters.append(materialize(picked, "splitters"))
+    return through_known_levels(stride=1)
 
 
 def sort_strips(
@@ -84,20 +146,10 @@ def sort_strips(
     not know each other's sizes. A record so frequent that it equals several splitters is spread
     over all buckets between them.
     """
-    spark = strips.sparkSession
-    buckets = min(exchange.bucket_count(spark, total, RECORDS_PER_BUCKET), MAX_BUCKETS)
-    splitters = _pick_splitters(strips, describe, compare, total, buckets)
-    splitters = spark.sparkContext.broadcast(splitters)
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        described = _described(batches, describe)
-        for group in grouped_by_size(described, count_records, RECORDS_PER_BUCKET):
-            length = sum(map(count_records, group))
-            joint = exchange.concatenate([*group, *splitters.value])
-            smaller, equal = compare(joint, np.arange(count_records(joint)) >= length)
-            joint |= {"interval": 2 * smaller + equal, "is_tied": equal > 0}
-            targets = smaller + (_lots(joint) >> 1).view(np.int64) % (equal + 1)
-            yield exchange.deal(exchange.take(joint, slice(length)), targets[:length], buckets)
+    buckets, levels = exchange.bucket_count(strips.sparkSession, total, RECORDS_PER_BUCKET), 1
+    while exchange.MAX_FAN_OUT**levels < buckets:
+        levels += 1
+    cutting = _Cutting(compare, fan_out=math.ceil(buckets ** (1 / levels)))
 
     def sort(bucket: int, records: Records) -> Iterator[pa.RecordBatch]:
         within = np.where(records["is_tied"], 0, _places(records, compare))
@@ -114,7 +166,8 @@ def sort_strips(
             packed = exchange.pack({"values": answers})
             yield pa.record_batch({"strip": [int(replies["strip"][start])], "answers": [packed]})
 
-    answered = exchange.gather(strips.mapInArrow(split, BLOCKS), buckets, sort, BLOCKS)
+    dealt = _deal_in_order(strips, describe, cutting, levels, total)
+    answered = exchange.gather(dealt, cutting.fan_out, sort, BLOCKS)
     return exchange.gather(answered, buckets, put_back, "strip long, answers binary")
 
 

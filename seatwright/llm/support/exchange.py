@@ -128,22 +128,48 @@ def deal(records: Records, targets: np.ndarray, buckets: int) -> pa.RecordBatch:
     return _send(records, targets, _spans(buckets)[0])
 
 
-def _forward(dealt: DataFrame, routes: int, span: int) -> DataFrame:
-    """Take records one hop on. A route is shared among tasks if there are more of those."""
+def relay(
+    dealt: DataFrame,
+    routes: int,
+    resend: Callable[[int, Records, list[Records]], pa.RecordBatch],
+    guides: DataFrame | None = None,
+) -> DataFrame:
+    """Take records one hop on. A route is shared among tasks if there are more of those.
+
+    ``resend`` deals a bounded number of records anew. It gets their route, the records, and that
+    route's blocks in ``guides``, which go to every task that has a share of the route.
+    """
 
-    def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, parts in _by_route(batches):
-            for group in grouped_by_size(parts, count_records, _RECORDS_PER_HOP):
-                records = concatenate(group)
-                targets = records.pop("_target")
-                yield _send(records, targets, span)
+    def each_route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        latest_guides = {}
+        for turn, parts in _by_route(batches):
+            route, has_records = divmod(turn, 2)
+            if has_records:
+                for group in grouped_by_size(parts, count_records, _RECORDS_PER_HOP):
+                    yield resend(route, concatenate(group), latest_guides.get(route, []))
+            else:
+                latest_guides = {route: list(parts)}
 
     partitions = _partitions(dealt.sparkSession)
     shares = -(-partitions // routes)
     # A task that runs again may pack its records differently, but must send them the same way.
-    task = F.col("route") * shares + F.spark_partition_id() % shares
-    arrived = dealt.withColumn("task", task).repartitionById(partitions, "task")
-    return arrived.sortWithinPartitions("route").mapInArrow(repack, BLOCKS)
+    sent = dealt.selectExpr("*", f"spark_partition_id() % {shares} AS share", "1 AS has_records")
+    if guides is not None:
+        sent = sent.union(guides.selectExpr("*", f"explode(sequence(0, {shares - 1}))", "0"))
+    # Each route has two turns, so that its guides come right before its records.
+    turns = sent.selectExpr(
+        f"route * {shares} + share AS task", "2 * route + has_records AS route", "block"
+    )
+    arrived = turns.repartitionById(partitions, "task")
+    return arrived.sortWithinPartitions("route").mapInArrow(each_route, BLOCKS)
+
+
+def _forward(dealt: DataFrame, routes: int, span: int) -> DataFrame:
+    def resend(_route: int, records: Records, _guides: list[Records]) -> pa.RecordBatch:
+        targets = records.pop("_target")
+        return _send(records, targets, span)
+
+    return relay(dealt, routes, resend)
 
 
 def gather(

@@ -53,6 +53,35 @@ def assert_removed_plainly(spark, records, length):
     return cleaned
 
 
+@pytest.mark.parametrize("fan_out", [3, 6, 100])
+def test_buckets_stay_small_on_any_number_of_levels(spark, settings, monkeypatch, fan_out):
+    settings("spark.sql.shuffle.partitions", "9")
+    monkeypatch.setattr(exchange, "MAX_FAN_OUT", fan_out)
+    monkeypatch.setattr(sample_sort, "RECORDS_PER_BUCKET", 500)
+    numbers = np.random.default_rng(1).integers(0, 5000, (4, 3000))
+    numbers[:, ::3] = 2500
+    packed = [exchange.pack({"values": of_strip}) for of_strip in numbers]
+    strips = table(spark, enumerate(packed), strip=pa.int64(), numbers=pa.binary())
+
+    def describe(strip):
+        return exchange.unpack(strip["numbers"])
+
+    def compare(records, counted):
+        values, others = records["values"], np.sort(records["values"][counted])
+        smaller = np.searchsorted(others, values)
+        return smaller, np.searchsorted(others, values, side="right") - smaller
+
+    def answers_in_order(conclude):
+        answered = sample_sort.sort_strips(strips, describe, compare, numbers.size, conclude)
+        answers = np.concatenate([sample_sort.values_of(block) for _, block in rows(answered)])
+        return answers[np.lexsort([answers, numbers.ravel()])]
+
+    steps = np.diff(np.sort(numbers, axis=None))
+    np.testing.assert_array_equal(np.sign(np.diff(answers_in_order(None))), np.sign(steps))
+    buckets = answers_in_order(lambda bucket, _, ranks: np.full(len(ranks), bucket))
+    assert (np.diff(buckets) >= 0).all() and np.bincount(buckets).max() < 1000
+
+
 def test_suffixes_come_out_in_order(spark, monkeypatch):
     monkeypatch.setattr(sample_sort, "RECORDS_PER_BUCKET", 100)
     draw = random.Random(1)
@@ -69,8 +98,9 @@ def test_suffixes_come_out_in_order(spark, monkeypatch):
     assert len({(rank, *prefix) for rank, prefix in ranked}) == len({rank for rank, _ in ranked})
 
 
-@pytest.mark.parametrize("length", [16, 61])
-def test_repeats_are_exact_when_groups_straddle_many_buckets(spark, monkeypatch, length):
+@pytest.mark.parametrize("length, fan_out", [(16, 2048), (61, 2048), (16, 4)])
+def test_repeats_are_exact_when_groups_straddle_many_buckets(spark, monkeypatch, length, fan_out):
+    monkeypatch.setattr(exchange, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(sample_sort, "RECORDS_PER_BUCKET", 400)
     monkeypatch.setattr(edges, "ANCHORS_PER_BUCKET", 300)
     monkeypatch.setattr(repeats, "MAX_PART_ANCHORS", 3)
