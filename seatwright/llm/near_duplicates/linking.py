@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from seatwright.llm.near_duplicates.alignment import within_edit_distance
 from seatwright.llm.near_duplicates.sketches import OrderMinHash, labelled
-from seatwright.llm.support.components import connected_components
 from seatwright.llm.support.batches import text_chunks
+from seatwright.llm.support.components import connected_components, with_more_links
 from seatwright.llm.support.documents import KEY, keyed_texts
 from seatwright.llm.support.texts import Texts
 from seatwright.operators.joins import never_broadcast
@@ -137,5 +137,4 @@ def link_nodes(docs: DataFrame, nodes: DataFrame, method: OrderMinHash) -> DataF
     split = _unsettled(materialize(_rare_kmer_buckets(crowd, method), "buckets"), roots)
     members = unsettled.where(~is_crowded).drop("members").unionByName(split)
     rest = _plausible(_pairs_across_classes(members), method).join(tried, ["a", "b"], "left_anti")
-    links = _verified(materialize(rest, "pairs"), texts, method)
-    return connected_components(links.union(roots))
+    return with_more_links(roots, _verified(materialize(rest, "pairs"), texts, method))

@@ -37,3 +37,17 @@ def connected_components(links: DataFrame) -> DataFrame:
             moved = edges.join(hooks, "high").selectExpr("low AS high", "lowest")
             edges = hooks.union(moved).withColumnRenamed("lowest", "low")
         is_large_turn = not is_large_turn
+
+
+def with_more_links(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """A result of ``connected_components`` after further ``links``.
+
+    Each known component takes part in the search as one node, so the rounds shuffle only the new
+    links, however many nodes are connected already.
+    """
+    for end in ("a", "b"):
+        rooted = links.join(roots.withColumnRenamed("node", end), end, "left")
+        links = rooted.withColumn(end, F.coalesce("root", end)).drop("root")
+    merged = connected_components(links)
+    moved = roots.join(merged.selectExpr("node AS root", "root AS new_root"), "root", "left")
+    return moved.selectExpr("node", "coalesce(new_root, root) AS root").union(merged)

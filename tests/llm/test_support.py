@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from seatwright.llm.support import exchange
-from seatwright.llm.support.components import connected_components
+from seatwright.llm.support.components import connected_components, with_more_links
 from tests.comparing import rows
 from tests.llm.corpus import flat, table
 
@@ -74,3 +74,15 @@ def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark):
     links = [*zip(chain, chain[1:]), *((150, leaf) for leaf in range(100, 200)), (300, 300)]
     roots = connected_components(table(spark, links, a=pa.int64(), b=pa.int64()))
     assert rows(roots) == [(n, 0) for n in range(1, 20)] + [(n, 100) for n in range(101, 200)]
+
+
+@pytest.mark.parametrize(
+    "links, expected",
+    [
+        ([], [(2, 1), (4, 3), (5, 3), (7, 6)]),
+        ([(2, 5), (4, 5), (4, 0), (8, 9)], [*((n, 0) for n in range(1, 6)), (7, 6), (9, 8)]),
+    ],
+)
+def test_further_links_move_whole_components(spark, links, expected):
+    roots = table(spark, [(2, 1), (4, 3), (5, 3), (7, 6)], node=pa.int64(), root=pa.int64())
+    assert rows(with_more_links(roots, table(spark, links, a=pa.int64(), b=pa.int64()))) == expected
