@@ -1,0 +1,71 @@
+"""Ordered work on groups of any size: running totals, and digests of sorted members."""
+
+import hashlib
+from collections.abc import Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# Rows of one group meet in a task only if their numbers are equal but for this many last bits.
+SPAN_BITS = 12
+
+_JOINING_OPERATORS = {"sum": "+", "bit_xor": "^"}
+_DIGESTS_PER_BATCH = 10_000
+
+
+def with_totals_before(
+    rows: DataFrame, key: str, order: Sequence[str | Column], fold: str, **totals: str
+) -> DataFrame:
+    """Add ``totals``: the 'sum' or 'bit_xor' of integer expressions over a key's earlier rows.
+
+    The first column of ``order`` is an integer, by which a group is cut into spans. Windows run
+    over one span each, and only one row per span carries its total on to the later ones.
+    """
+    spanned = rows.withColumn("span", F.expr(f"coalesce({order[0]} >> {SPAN_BITS}, -(1L << 62))"))
+    folds = {name: F.expr(f"{fold}({value})") for name, value in totals.items()}
+    before = Window.unboundedPreceding, -1
+    earlier_rows = Window.partitionBy(key, "span").orderBy(*order).rowsBetween(*before)
+    earlier_spans = Window.partitionBy(key).orderBy("span").rowsBetween(*before)
+
+    carries = {f"carried_{name}": F.expr(f"{fold}({name})").over(earlier_spans) for name in totals}
+    spans = spanned.groupBy(key, "span").agg(*(total.alias(name) for name, total in folds.items()))
+    carried = spans.withColumns(carries).drop(*totals).dropna()
+    joined = spanned.withColumns({n: total.over(earlier_rows) for n, total in folds.items()}).join(
+        carried.hint("merge"), [key, "span"], "left"
+    )
+    operator = _JOINING_OPERATORS[fold]
+    both = {n: F.expr(f"coalesce({n}, 0) {operator} coalesce(carried_{n}, 0)") for n in totals}
+    return joined.withColumns(both).drop("span", *carries)
+
+
+def digest_members(members: DataFrame, group: str, member: str) -> DataFrame:
+    """Per binary ``group``, the ``sha256`` of its integer members, ascending and comma-joined.
+
+    Members are sorted and written out a span at a time. A digest can only be taken in order, so
+    one task then streams through a group's spans, without ever holding them together.
+    """
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spans = (row for b in batches for row in zip(b[group].to_pylist(), b["listed"].to_pylist()))
+        groups = groupby(spans, itemgetter(0))
+        while digests := {key: _joined_digest(p) for key, p in islice(groups, _DIGESTS_PER_BATCH)}:
+            yield pa.record_batch({group: list(digests), "sha256": list(digests.values())})
+
+    listed = F.array_join(F.sort_array(F.collect_set(member)).cast("array<string>"), ",")
+    return (
+        members.groupBy(group, F.shiftright(member, SPAN_BITS).alias("span"))
+        .agg(listed.alias("listed"))
+        .repartition(group)
+        .sortWithinPartitions(group, "span")
+        .mapInArrow(digest, f"{group} binary, sha256 string")
+    )
+
+
+def _joined_digest(parts: Iterator[tuple[int, str]]) -> str:
+    state = hashlib.sha256(next(parts)[1].encode())
+    for _, listed in parts:
+        state.update(f",{listed}".encode())
+    return state.hexdigest()
