@@ -1,4 +1,4 @@
-"""Each operator applied to the whole tables of a data folder, with one result row per document."""
+"""Each operator applied to the whole tables of a data folder, with its result in brief."""
 
 import os
 
@@ -11,17 +11,28 @@ from seatwright.llm.language_model.training import train_ngram_model
 from seatwright.llm.lempel_ziv import remove_earlier_passages
 from seatwright.llm.licenses.scan import scan_licenses
 from seatwright.llm.near_duplicates.classes import near_duplicate_classes
+from seatwright.llm.packing import assign_sequences, cut_into_pieces
 from seatwright.llm.pieces.codec import encode_pieces
+from seatwright.llm.prefix_trie import build_prefix_trie
 from seatwright.llm.quality.classifier import score_quality, train_classifier
 from seatwright.llm.quality.decision_lists import learn_decision_list
 from seatwright.llm.quality.statistics import WORD, with_statistics
 from seatwright.llm.sharding import assign_shards, document_size
 from seatwright.llm.suffix_array.repeats import remove_repeats
+from seatwright.llm.support.scans import digest_members
+from seatwright.llm.support.tokenizing import SharedTokenizer
+from seatwright.llm.token_alignment.overlaps import align_tokens
+from seatwright.llm.token_alignment.pair_counts import score_links
+from seatwright.operators.joins import never_broadcast
 from seatwright.sources.scratch import materialize, scratch_scope
 
 SHARDS = 40
 MIN_QUALITY_SCORE = 0.3
+SEQUENCE_TOKENS, END_OF_DOCUMENT_ID = 2048, 1
+
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 
 # The notices that the licence report counts on their own.
 BASE_PHRASES = ("mit license", "apache license", "general public license")
@@ -41,9 +52,14 @@ def fold() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5
 
 
+def tokenizer_path(file: str, folder: str | None = None) -> str:
+    """A file in ``folder``, by default the local one that the variable ``TOKENIZER_DIR`` names."""
+    return f"{folder or 'file://' + os.path.abspath(os.environ['TOKENIZER_DIR'])}/{file}"
+
+
 def default_piece_model() -> str:
-    """The SentencePiece model in the local folder that the variable ``TOKENIZER_DIR`` names."""
-    return f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{PIECE_MODEL_FILE}"
+    """The SentencePiece model in the default folder."""
+    return tokenizer_path(PIECE_MODEL_FILE)
 
 
 def kd_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,3 +188,46 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("quality_score").alias("score"),
         (F.col("quality_score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted"),
     )
+
+
+def prefix_trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Each node of the conversations' trie, with a digest of the ids of those that end in it."""
+    trie = build_prefix_trie(turns, conversations)
+    digests = never_broadcast(digest_members(trie.ends, "node", "conv_id"))
+    return trie.nodes.join(digests, "node", "left").selectExpr(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved AS saved_tokens",
+        "coalesce(sha256, sha2('', 256)) AS ends_sha256",
+    )
+
+
+def power_of_two_packing(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each piece of each text's token ids, with a checksum of them and its sequence and batch."""
+    tokenizer = SharedTokenizer(spark, tokenizer_path(WORD_TOKENIZER_FILE, tokenizer_dir))
+    docs = _texts(spark, data_dir)
+    pieces = cut_into_pieces(docs, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS)
+    return assign_sequences(
+        pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    )
+
+
+def cross_tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each text's byte-level tokens line up with its pieces, and how usual those links are."""
+    a, b = (
+        SharedTokenizer(spark, tokenizer_path(file, tokenizer_dir), plain_specials=True)
+        for file in (BYTE_TOKENIZER_FILE, PIECE_MODEL_FILE)
+    )
+    counts = ["n_a", "n_b", "n_groups", "n_links"]
+    aligned = align_tokens(_texts(spark, data_dir), a, b, [*counts, "groups", "id_pairs"])
+    digest = "if(n_groups > 0, sha2(groups, 256), '') AS groups_sha256"
+    scored = score_links(aligned.selectExpr("doc_id", *counts, digest, "id_pairs"))
+    return scored.select("doc_id", *counts, "n_best", "count_sum", "groups_sha256")
