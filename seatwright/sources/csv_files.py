@@ -8,21 +8,20 @@ from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwright.functions.records import ordered_list
 from seatwright.functions.text import quoted
+from seatwright.operators.joins import fits_broadcast, never_broadcast
 from seatwright.sources.files import Files, literal_path
 from seatwright.sources.lines import read_lines, with_line_numbers
+from seatwright.sources.quoting import Dialect, long_records
 from seatwright.sources.scratch import materialize
 
 SEPARATORS = (",", ";")
 CONCURRENT_HEADER_READS = 16
 
-# A quote that isn't closed within this many lines is taken for a mistake.
-MAX_RECORD_LINES = 32
-
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -106,45 +105,24 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     return groups
 
 
-def _record_pattern(separator: str, fields: int) -> str:
-    """A regular expression for a record with this many fields, whose quotes are all closed."""
-    field = rf'(?:"(?:[^"]++|"")*+"|(?!")[^{separator}\r\n]*+)'
-    return rf"\A{field}(?:{separator}{field}){{{fields - 1}}}\r?(?=\n|\z)"
-
-
-def _join_continued(lines: DataFrame, pattern: str, form: FileFormat) -> DataFrame:
-    """The records that start in an unparsed line and take several: from ``line_no`` to ``last``.
-
-    Only the few lines after such a line are shuffled, so these files are split like any other.
-    """
-    ahead = f"explode(sequence(line_no, line_no + {MAX_RECORD_LINES - 1})) AS line_no"
-    starts = lines.where(F.col("unparsed_line").contains('"'))
-    text = F.array_join(ordered_list("line", ["line_no"]), "\n")
-    next_record = F.expr("min(line_no) FILTER (WHERE unparsed_line IS NULL) AS next_record")
-    earlier = Window.partitionBy("file_name", "stretch").orderBy("line_no")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    stretches = f"explode(sequence(line_no div {MAX_RECORD_LINES}, last div {MAX_RECORD_LINES}))"
-    return (
-        starts.selectExpr("file_name", "line_no AS start", ahead)
-        .join(lines, ["file_name", "line_no"])
-        .groupBy("file_name", F.col("start").alias("first"))
-        .agg(F.regexp_substr(text, F.lit(pattern)).alias("line"), next_record)
-        .where(F.col("line").contains("\n"))
-        .withColumnRenamed("first", "line_no")
-        .withColumn("last", F.col("line_no") + F.regexp_count("line", F.lit("\n")))
-        .where(f"{form.has_free_text} OR (next_record <= last) IS NOT TRUE")
-        # A record that starts inside an earlier one is none. They meet in a short stretch of lines.
-        .withColumn("stretch", F.expr(stretches))
-        .withColumn("reached", F.max("last").over(earlier))
-        .where(f"stretch = line_no div {MAX_RECORD_LINES} AND (reached >= line_no) IS NOT TRUE")
-        .select("file_name", "line_no", "last", "line")
-    )
+def _join_continued(lines: DataFrame, dialect: Dialect, form: FileFormat) -> list[DataFrame]:
+    """The parsed lines that stand alone, and the text of each record that takes several."""
+    lines = with_line_numbers(lines)
+    may_continue = F.lit(form.has_free_text) | F.isnotnull("unparsed_line")
+    records = materialize(long_records(lines, dialect, may_continue), "long-records")
+    taken = records.selectExpr("file_name", "first", "explode(sequence(first, last)) AS line_no")
+    taken = F.broadcast(taken) if fits_broadcast(taken) else never_broadcast(taken)
+    placed = lines.join(taken, ["file_name", "line_no"], "left")
+    text = F.array_join(ordered_list("line", ["line_no"]), "\n").alias("line")
+    joined = placed.where("first IS NOT NULL").groupBy("file_name", "first").agg(text)
+    return [placed.where("first IS NULL"), joined]
 
 
 def _read_alike(spark: SparkSession, paths: list[str], header: str, form: FileFormat) -> DataFrame:
     separator = max(SEPARATORS, key=header.count)
     headings = [name.strip().lower() for name in next(csv.reader([header], delimiter=separator))]
-    names = [form.aliases.get(heading, heading) for heading in headings]
+    aliases = {alias: name for alias, name in form.aliases.items() if name not in headings}
+    names = [aliases.get(heading, heading) for heading in headings]
     absent = [name for name in form.columns if name not in names]
     if missing := [name for name in absent if name not in form.optional]:
         raise ValueError(f"{paths[0]} lacks the columns {', '.join(missing)}.")
@@ -154,24 +132,22 @@ def _read_alike(spark: SparkSession, paths: list[str], header: str, form: FileFo
         f"{quoted(name if name in kept else f'unused_{index}')} {form.columns.get(name, 'string')}"
         for index, name in enumerate(names)
     ]
-    pattern = _record_pattern(separator, len(names))
+    dialect = Dialect(separator, len(names))
     options = {"sep": separator, "escape": '"', "columnNameOfCorruptRecord": "misfit"}
 
     def parse(lines: DataFrame) -> DataFrame:
         text = F.regexp_replace("line", r"\r\z", "")
         record = F.from_csv(text, ", ".join([*fields, "misfit string"]), options)
-        is_sound = F.col("line").rlike(pattern) & F.isnull("record.misfit")
+        is_sound = dialect.is_record(F.col("line")) & F.isnull("record.misfit")
         is_content = ~text.isin(header, "")
         parsed = lines.withColumns({"record": record, "is_content": is_content})
         return parsed.withColumn("unparsed_line", F.when(~is_sound, text))
 
     lines = materialize(parse(read_lines(spark, paths)), "parsed-lines")
-    if not lines.where(F.col("unparsed_line").contains('"')).isEmpty():
-        lines = with_line_numbers(lines)
-        joined = materialize(parse(_join_continued(lines, pattern, form)), "joined-lines")
-        taken = joined.selectExpr("file_name", "explode(sequence(line_no, last)) AS line_no")
-        lines = lines.join(taken, taken.columns, "left_anti")
-        lines = lines.unionByName(joined, allowMissingColumns=True)
+    if not lines.where(dialect.opens_record(F.col("unparsed_line"))).isEmpty():
+        single, joined = _join_continued(lines, dialect, form)
+        lines = single.unionByName(parse(joined), allowMissingColumns=True)
+        lines = materialize(lines.drop("line"), "parsed-records")
     return lines.where("is_content").selectExpr(
         *(f"record.{quoted(name)}" for name in kept),
         *(f"cast(NULL AS {form.columns[name]}) AS {name}" for name in absent),
@@ -186,7 +162,8 @@ def read_csv_files(spark: SparkSession, path: str, form: FileFormat) -> DataFram
     Files may differ in separator and columns. Only their first lines are looked at here; Spark
     then parses all files with the same header together, once, and line by line. A line with the
     wrong number of fields, a value of the wrong type or a stray quote has its text in
-    ``unparsed_line``, and never affects another line. Lines end in LF or CR LF.
+    ``unparsed_line``, and never affects another line. Lines end in LF or CR LF, and a quoted value
+    may take any number of them.
     """
     groups = _files_by_header(spark, path)
     if not groups:
