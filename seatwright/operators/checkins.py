@@ -82,26 +82,43 @@ def admissible_voters(
     )
 
 
-def mark_voted(
-    voters: DataFrame, checkins: DataFrame, elections: DataFrame, rules: Rules = STANDARD
-) -> DataFrame:
-    """The whole roll, with ``last_voted`` raised to each voter's latest admissible election.
+def _with_summary(voters: DataFrame, admissions: DataFrame, *aggregates: str) -> DataFrame:
+    """The whole roll with figures on each voter's admissions. Few of those don't move the roll."""
+    summary = admissions.groupBy("voter_id").agg(*map(F.expr, aggregates))
+    summary = F.broadcast(summary) if fits_broadcast(admissions) else never_broadcast(summary)
+    return voters.join(summary, "voter_id", "left")
 
-    Check-ins are first reduced to one set of known elections per voter, so the join is one to one
-    however often somebody came. If there are few, the roll is rewritten without a shuffle.
-    """
-    asked = (
-        checkins.join(elections, "election_id", "left_semi")
-        .groupBy("voter_id")
-        .agg(F.expr("collect_set(election_id) AS asked"))
+
+def mark_voted(voters: DataFrame, admissions: DataFrame) -> DataFrame:
+    """The whole roll, with ``last_voted`` raised to each voter's latest admission."""
+    merged = "greatest(last_voted, admitted_to)"
+    change = f"if({merged} <=> last_voted, 'kept', 'voted')"
+    return (
+        _with_summary(voters, admissions, "max(election_id) AS admitted_to")
+        .withColumns({"last_voted": F.expr(merged), "change_type": F.expr(change)})
+        .select(*VOTER, "change_type")
     )
-    asked = F.broadcast(asked) if fits_broadcast(checkins) else never_broadcast(asked)
-    latest = f"array_max(filter(asked, election_id -> {_is_admissible(rules)})) AS admitted_to"
+
+
+def attendance(voters: DataFrame, admissions: DataFrame) -> DataFrame:
+    """One row per election and voter who voted in it, with its ``source``: 'checkin' or 'roll'.
+
+    The roll holds only a last vote, but each admission keeps the one that it overwrote. So the
+    result is the same before and after admissions are merged into the roll.
+    """
+    sets = "collect_set(election_id) AS admitted", "collect_set(previous_voted) AS overwritten"
+    voted = "array_union(coalesce(admitted || overwritten, array()), array(last_voted))"
     return (
-        voters.join(asked, "voter_id", "left")
-        .selectExpr(*VOTER, latest)
-        .withColumn("last_voted", F.coalesce("admitted_to", "last_voted"))
-        .selectExpr(*VOTER, "if(admitted_to IS NULL, 'kept', 'voted') AS change_type")
+        _with_summary(voters, admissions, *sets)
+        .selectExpr("*", f"explode({voted}) AS election_id")
+        .where("election_id IS NOT NULL")
+        .selectExpr(
+            "election_id",
+            "voter_id",
+            "district_id",
+            "if(array_contains(admitted, election_id), 'checkin', 'roll') AS source",
+            "greatest(last_voted, array_max(admitted)) AS last_voted",
+        )
     )
 
 

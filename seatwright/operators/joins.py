@@ -4,11 +4,11 @@ Dimensions and written summaries need nothing from here: Spark knows their size,
 them only if it is within the session's limit.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatwright.operators.bloom import BloomFilter
+
 # Only rows of a few numbers are ever broadcast by count, so this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
@@ -46,21 +46,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.count() <= MAX_BROADCAST_ROWS
 
 
-def narrowing_to(
-    requests: DataFrame, total: int | None = None
-) -> Callable[[DataFrame, str], DataFrame]:
-    """A function that drops the rows of a large table whose key the requests don't mention.
+def narrowed(table: DataFrame, requests: DataFrame, key: str, total: int) -> DataFrame:
+    """A large table without all, or nearly all, rows whose ``key`` no request has.
 
-    The hashed keys of a small batch are broadcast, so the roll or a ledger is only scanned rather
-    than shuffled for every batch. For a large batch nothing is dropped: a shuffle then pays off.
-    A known ``total`` of requests saves counting them.
+    The roll or a ledger is then only scanned, and what is shuffled follows the ``total`` number of
+    requests. The hashed keys of a small batch are broadcast as they are, and those of a large one
+    as a Bloom filter. The key may be several SQL expressions, separated by commas.
     """
-    is_small = fits_broadcast(requests) if total is None else total <= MAX_BROADCAST_ROWS
-
-    def narrow(table: DataFrame, key: str) -> DataFrame:
-        if not is_small:
-            return table
-        hashes = F.broadcast(requests.selectExpr(f"xxhash64({key}) AS requested"))
-        return table.join(hashes, F.expr(f"xxhash64({key}) = requested"), "left_semi")
-
-    return narrow
+    if total > MAX_BROADCAST_ROWS:
+        return BloomFilter.of(requests, key, total).thin_out(table, key)
+    hashes = F.broadcast(requests.selectExpr(f"xxhash64({key}) AS requested"))
+    return table.join(hashes, F.expr(f"xxhash64({key}) = requested"), "left_semi")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from seatwright.functions.records import first_that_applies
 from seatwright.functions.text import parse_number
-from seatwright.operators.joins import narrowing_to, not_in
+from seatwright.operators.joins import narrowed, not_in
 from seatwright.operators.lookups import flag_known_place
 from seatwright.operators.selection import nth_lowest
 from seatwright.schemas import PLACE
@@ -131,7 +131,7 @@ def accepted_enrolments(reviewed: DataFrame, voters: DataFrame) -> DataFrame:
     """The earliest faultless request for each voter id that is not on the roll."""
     earliest = "min(struct(ts, request_id, election_id, district_id, person)) AS earliest"
     per_voter = reviewed.where("fault IS NULL").groupBy("voter_id").agg(F.expr(earliest))
-    on_roll = narrowing_to(reviewed)(voters, "voter_id")
+    on_roll = narrowed(voters, reviewed, "voter_id", reviewed.count())
     return not_in(per_voter, on_roll, "voter_id").select("voter_id", "earliest.*")
 
 

@@ -4,17 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatwright.operators import ballots, checkins, seats, tally, tokens
 from seatwright.operators.fanout import repeat_rows
-from seatwright.operators.joins import narrowing_to, not_in
+from seatwright.operators.joins import not_in
 from seatwright.operators.lookups import only
 from seatwright.plans.roll import judge_checkins
 from seatwright.plans.seats import standings_from
 from seatwright.rules import STANDARD, Rules
 from seatwright.schemas import COUNT_KEY, PLACE
 from seatwright.sources import votes
+from seatwright.sources.lookup import Batch, Lookup, scanning
 from seatwright.sources.scratch import materialize
 from seatwright.sources.store import Snapshot, Source, Store, Update, open_tables
 from seatwright.sources.votes import BALLOT_BOX, RUNNING_COUNT
 
+# What decides a submission.
+ISSUED = Lookup("tokens", ("token",), tuple(PLACE))
+SPENT = Lookup("spent_tokens", ("token",), (*PLACE, "submission_id"))
+REFUSED = Lookup("refused_submissions", ("submission_id",))
+LOOKUPS = [ISSUED, SPENT, REFUSED]
+
 
 def ballot_papers(
     spark: SparkSession,
@@ -52,22 +59,22 @@ def issue_tokens(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     return store.table("issued_tokens")
 
 
-def _check_waiting(store: Snapshot, submissions: DataFrame) -> DataFrame:
+def _check_batch(store: Snapshot, batch: Batch) -> DataFrame:
     """Check the submissions that the store hasn't decided, against its issued and spent tokens.
 
     One that is delivered again has the same token, so if it was accepted it is found by token.
     """
-    total = submissions.count()
-    narrow = narrowing_to(ballots.tidy_submissions(submissions), total)
     spent = decided = None
     if store.has("spent_tokens"):
-        spent = store.table_for("spent_tokens", submissions)
-        refused = narrow(store.table_for("refused_submissions", submissions), "submission_id")
-        accepted = narrow(spent, "token").select("submission_id")
-        decided = accepted.union(refused.select("submission_id"))
-    register = narrow(tokens.register(store.table_for("tokens", submissions), spent), "token")
+        spent = batch.find(SPENT)
+        decided = spent.select("submission_id").union(batch.find(REFUSED))
+    register = tokens.register(batch.find(ISSUED), spent)
     choices = store.tables("nominations", "districts")
-    return ballots.check_submissions(submissions, register, *choices, total, decided)
+    return ballots.check_submissions(batch.requests, register, *choices, batch.total, decided)
+
+
+def _check_waiting(store: Snapshot) -> DataFrame:
+    return _check_batch(store, scanning(store, store.table("submissions")))
 
 
 def validate_submissions(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -78,7 +85,7 @@ def validate_submissions(spark: SparkSession, data_dir: Source) -> DataFrame:
     """
     store = open_tables(spark, data_dir)
     sent, columns = store.table("submissions"), ["submission_id", *PLACE]
-    verdicts = ballots.decide(_check_waiting(store, sent)).select(*columns, "status")
+    verdicts = ballots.decide(_check_waiting(store)).select(*columns, "status")
     if not store.has("spent_tokens"):
         return verdicts
     accepted = store.table("spent_tokens").selectExpr(*columns, "'accepted' AS status")
@@ -87,7 +94,7 @@ def validate_submissions(spark: SparkSession, data_dir: Source) -> DataFrame:
     return verdicts.union(recorded.join(asked, "submission_id", "left_semi"))
 
 
-def cast_ballots(update: Update, submissions: DataFrame) -> None:
+def cast_ballots(update: Update, submissions: Batch) -> None:
     """Decide and record the submissions that the store hasn't decided yet.
 
     An accepted ballot adds two votes to the totals in ``ballot_box`` and puts its token into
@@ -96,8 +103,8 @@ def cast_ballots(update: Update, submissions: DataFrame) -> None:
     the store keeps a running count, that moves along in the same step.
     """
     is_counting = votes.is_up_to_date(update, RUNNING_COUNT)
-    verdicts = ballots.decide(_check_waiting(update, submissions))
-    verdicts = update.cache(verdicts.select(*submissions.columns, *PLACE, "status"))
+    verdicts = ballots.decide(_check_batch(update, submissions))
+    verdicts = update.cache(verdicts.select(*submissions.requests.columns, *PLACE, "status"))
 
     new_votes = tally.as_counts(ballots.accepted_votes(verdicts))
     for name in [BALLOT_BOX, RUNNING_COUNT] if is_counting else [BALLOT_BOX]:
@@ -117,7 +124,7 @@ def cast_votes(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     source = Store(spark, data_dir)
     with source.branch(store_dir).update() as update:
         before = update.table(BALLOT_BOX)
-        cast_ballots(update, source.table("submissions"))
+        cast_ballots(update, scanning(update, source.table("submissions")))
         added = tally.difference(update.table(BALLOT_BOX), before)
     return repeat_rows(added, "votes", "vote_no").select("kind", *PLACE, "choice_id", "is_invalid")
 
@@ -143,7 +150,7 @@ def merge_live_votes(spark: SparkSession, data_dir: str, store_dir: str | None =
     with source.branch(store_dir).update() as update:
         before = update.table(BALLOT_BOX)
         start_running_count(update)
-        cast_ballots(update, source.table("submissions"))
+        cast_ballots(update, scanning(update, source.table("submissions")))
         merged = running_count_with(update, tally.difference(update.table(BALLOT_BOX), before))
     return merged
 
@@ -161,7 +168,7 @@ def unspent_tokens(spark: SparkSession, data_dir: str, store_dir: str | None = N
     source = Store(spark, data_dir)
     store = source.branch(store_dir)
     with store.update() as update:
-        cast_ballots(update, source.table("submissions"))
+        cast_ballots(update, scanning(update, source.table("submissions")))
         remove_spent_tokens(update)
     return store.table("tokens")
 
@@ -173,9 +180,9 @@ def reconcile_intake(spark: SparkSession, data_dir: Source, rules: Rules = STAND
     """
     store = open_tables(spark, data_dir)
     issued, spent, admissions = store.tables("tokens", "spent_tokens", "admissions")
-    used = ballots.used_tokens(_check_waiting(store, store.table("submissions")))
+    used = ballots.used_tokens(_check_waiting(store))
     requests = checkins.checkin_requests(store.table("desk_requests"))
-    admitted = judge_checkins(store, requests, rules).where("status = 'admitted'")
+    admitted = judge_checkins(store, scanning(store, requests), rules).where("status = 'admitted'")
     return ballots.reconcile(
         tokens.register(issued, spent),
         used.union(spent.select(*used.columns)),
@@ -188,7 +195,7 @@ def election_night_seats(
 ) -> DataFrame:
     """How the submitted ballots that are not cast yet would move each party's votes and seats."""
     store = open_tables(spark, data_dir)
-    verdicts = ballots.decide(_check_waiting(store, store.table("submissions")))
+    verdicts = ballots.decide(_check_waiting(store))
     new = tally.as_counts(ballots.accepted_votes(verdicts))
     counts = materialize(tally.valid(tally.add_counts(votes.current_counts(store), new)), "counts")
 

@@ -7,14 +7,22 @@ readable. The roll's ``change_type`` says what the job that last wrote a row did
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwright.operators import checkins, roll
-from seatwright.operators.joins import narrowing_to, not_in
+from seatwright.operators.joins import not_in
 from seatwright.plans.counting import write_eligible_tally
 from seatwright.plans.sheets import usable_sheets
 from seatwright.rules import STANDARD, Rules
+from seatwright.sources.lookup import Batch, Lookup, scanning
 from seatwright.sources.scratch import materialize
 from seatwright.sources.store import Snapshot, Source, Store, Update, open_tables
 from seatwright.sources.votes import current_eligible
 
+# What decides a check-in.
+ROLL = Lookup("voters", ("voter_id",), tuple(checkins.ENTITLEMENT[1:]))
+LATEST_ADMISSION = Lookup("admissions", ("voter_id",), ("election_id",), rank="-election_id")
+ADMITTED = Lookup("admissions", ("request_id",))
+REFUSED = Lookup("refused_checkins", ("request_id",))
+LOOKUPS = [ROLL, LATEST_ADMISSION, ADMITTED, REFUSED]
+
 
 def electorate_changes(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How many voters each district gains or loses between elections, by its result sheets."""
@@ -94,26 +102,22 @@ def maintain_voter_roll(
     return store.table("voters")
 
 
-def judge_checkins(store: Snapshot, requests: DataFrame, rules: Rules) -> DataFrame:
-    """Verdicts on the check-ins that the store hasn't decided, by its roll and its admissions.
-
-    A check-in that is delivered again names the same voter, so its admission is found by voter.
-    """
-    total, elections = requests.count(), store.table("elections")
-    narrow = narrowing_to(requests, total)
-    voters, decided = narrow(store.table_for("voters", requests), "voter_id"), None
+def judge_checkins(store: Snapshot, batch: Batch, rules: Rules) -> DataFrame:
+    """Verdicts on the check-ins that the store hasn't decided, by its roll and its admissions."""
+    voters, elections, decided = batch.find(ROLL), store.table("elections"), None
     if store.has("admissions"):
-        admissions = narrow(store.table_for("admissions", requests), "voter_id")
-        refusals = narrow(store.table_for("refused_checkins", requests), "request_id")
-        voters = checkins.with_admissions(voters, admissions)
-        decided = admissions.select("request_id").union(refusals.select("request_id"))
-    return checkins.decide_checkins(requests, voters, elections, total, rules, decided)
+        voters = checkins.with_admissions(voters, batch.find(LATEST_ADMISSION))
+        decided = batch.find(ADMITTED).union(batch.find(REFUSED))
+    return checkins.decide_checkins(batch.requests, voters, elections, batch.total, rules, decided)
 
 
-def admit_voters(update: Update, requests: DataFrame, rules: Rules) -> None:
-    """Record those verdicts in ``admissions``, and in ``refused_checkins`` with a reason."""
-    kept = [*requests.columns, "district_id", "last_voted", "status"]
-    verdicts = update.cache(judge_checkins(update, requests, rules).select(*kept))
+def admit_voters(update: Update, batch: Batch, rules: Rules) -> None:
+    """Record those verdicts in ``admissions``, and in ``refused_checkins`` with a reason.
+
+    An admission is a change to the roll, with the voter's last vote before and after it.
+    """
+    kept = [*batch.requests.columns, "district_id", "last_voted", "status"]
+    verdicts = update.cache(judge_checkins(update, batch, rules).select(*kept))
     admitted = verdicts.where("status = 'admitted'").selectExpr(
         "request_id", "election_id", "voter_id", "district_id", "last_voted AS previous_voted"
     )
@@ -130,7 +134,7 @@ def verify_voters(spark: SparkSession, data_dir: Source, rules: Rules = STANDARD
     store = open_tables(spark, data_dir)
     requests = checkins.checkin_requests(store.table("desk_requests"))
     columns = ["request_id", "election_id", "voter_id", "district_id"]
-    verdicts = judge_checkins(store, requests, rules).select(*columns, "status")
+    verdicts = judge_checkins(store, scanning(store, requests), rules).select(*columns, "status")
     if not store.has("admissions"):
         return verdicts
     admitted = store.table("admissions").selectExpr(*columns, "'admitted' AS status")
@@ -139,20 +143,30 @@ def verify_voters(spark: SparkSession, data_dir: Source, rules: Rules = STANDARD
     return verdicts.union(recorded.join(asked, "request_id", "left_semi"))
 
 
+def record_attendance(update: Update, desk_requests: DataFrame, rules: Rules) -> None:
+    """Decide the waiting check-ins, and merge all admissions, whoever made them, into the roll."""
+    admit_voters(update, scanning(update, checkins.checkin_requests(desk_requests)), rules)
+    update.replace("voters", checkins.mark_voted(*update.tables("voters", "admissions")))
+
+
+def attendance_register(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Who voted in which election, by a recorded check-in or by the roll as it was delivered."""
+    return checkins.attendance(*open_tables(spark, data_dir).tables("voters", "admissions"))
+
+
 def mark_voted(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, rules: Rules = STANDARD
 ) -> DataFrame:
     """Merge the admissible check-ins into the roll's ``last_voted``, and return the new roll.
 
-    Admissions that ``stream_checkins`` has logged in the store are merged as well.
+    The changes go to ``admissions`` in the same step, and the other check-ins to
+    ``refused_checkins``. Every job that marks voters keeps these two, so the order in which jobs
+    run doesn't matter.
     """
     source = Store(spark, data_dir)
     store = source.branch(store_dir)
-    requests = checkins.checkin_requests(source.table("desk_requests"))
     with store.update() as update:
-        voters, elections, admissions = update.tables("voters", "elections", "admissions")
-        arrivals = requests.unionByName(admissions, allowMissingColumns=True)
-        update.replace("voters", checkins.mark_voted(voters, arrivals, elections, rules))
+        record_attendance(update, source.table("desk_requests"), rules)
     return store.table("voters").selectExpr(
         "voter_id",
         "district_id",

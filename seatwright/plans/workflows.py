@@ -11,6 +11,7 @@ from seatwright.plans import counting, filings, intake, roll, sheets
 from seatwright.rules import STANDARD, Rules
 from seatwright.schemas import PLACE
 from seatwright.sources import votes
+from seatwright.sources.lookup import scanning
 from seatwright.sources.scratch import new_folder
 from seatwright.sources.store import Snapshot, Store
 
@@ -76,10 +77,8 @@ def close_polling_day(
     source = Store(spark, data_dir)
     store = source.branch(store_dir)
     with store.update() as update:
-        roll.admit_voters(update, checkins.checkin_requests(source.table("desk_requests")), rules)
-        intake.cast_ballots(update, source.table("submissions"))
-        marked = checkins.mark_voted(*update.tables("voters", "admissions", "elections"), rules)
-        update.replace("voters", marked)
+        roll.record_attendance(update, source.table("desk_requests"), rules)
+        intake.cast_ballots(update, scanning(update, source.table("submissions")))
         intake.remove_spent_tokens(update)
         counting.write_tallies(update)
 
@@ -91,3 +90,17 @@ def close_polling_day(
         tally.ones(store.table("spent_tokens"), "new_ballots"),
         tally.ones(store.table("tokens"), "tokens_left"),
     )
+
+
+def keep_attendance_register(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, rules: Rules = STANDARD
+) -> DataFrame:
+    """Mark the day's voters on the roll, close the day, and return the record of who has voted.
+
+    The roll is so up to date before the count begins. Either job alone gives the same record, and
+    so do both in any order, repeated, or after ``stream_checkins``.
+    """
+    store_dir = store_dir or new_folder(spark, "store")
+    roll.mark_voted(spark, data_dir, store_dir, rules)
+    close_polling_day(spark, data_dir, store_dir, rules)
+    return roll.attendance_register(spark, store_dir)

@@ -94,16 +94,3 @@ LEDGERS = {
         checked_in bigint, turnout double""",
     "intake_rate": "window_start timestamp, submissions bigint, unknown_tokens bigint",
 }
-
-# The tables in which streams look rows up, and the expression they are looked up by.
-LOOKUP_KEYS = {
-    "tokens": "rtrim(token)",
-    "spent_tokens": "rtrim(token)",
-    "refused_submissions": "submission_id",
-    "counted_submissions": "submission_id",
-    "voters": "voter_id",
-    "turnout_roll": "voter_id",
-    "admissions": "voter_id",
-    "counted_voters": "voter_id",
-    "refused_checkins": "request_id",
-}

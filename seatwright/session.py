@@ -33,12 +33,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def using_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
     """Change a setting within a block. A streaming query started in it keeps the change."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def using_shuffle_partitions(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:

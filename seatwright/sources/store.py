@@ -18,29 +18,27 @@ import json
 import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import Future
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seatwright.schemas import LEDGERS, LOOKUP_KEYS, TABLES
+from seatwright.schemas import LEDGERS, TABLES
 from seatwright.sources.background import Background
+from seatwright.sources.bucketing import Bucketing
 from seatwright.sources.files import Files, literal_path
 from seatwright.sources.scratch import new_folder
 
 MIN_ROWS_PER_FILE = 100_000
 
-# Appended folders are merged this many at a time, to keep listing them quick. No row is merged more
-# often than the second number, so an append rewrites only a bounded number of earlier ones.
-MERGED_AT_ONCE, MAX_MERGES = 4, 4
-
-# A large table with a lookup key is spread over subfolders of at least this many rows.
-ROWS_PER_BUCKET = 100_000
+# So many small appends in a row are rewritten as one folder, to keep listing a ledger quick.
+APPENDS_PER_FOLDER = 32
 
 # Streams in one application may update the same store from different threads.
 _manifest_lock = threading.Lock()
@@ -50,37 +48,36 @@ class ConcurrentUpdateError(RuntimeError):
     """Another job changed one of the same tables first. Running the job again is safe."""
 
 
+class Position(NamedTuple):
+    """A point in a table's history: so many ``appends`` after its ``edition`` was written whole."""
+
+    edition: int
+    appends: int
+
+
 @dataclass(frozen=True)
 class Entry:
     """Where the rows of one table lie.
 
     Attributes:
         schema: The table's schema as JSON, so that reading needs no inference.
-        folders: The Parquet folders that make up the table.
+        folders: The table's Parquet folders, each with the number of the last append in it, or 0.
         replaced_elections: Per election, a folder that supersedes its rows in ``folders``.
         extends_base: Whether the plain table of that name belongs to it as well.
+        bucketing: The fields of the table's ``Bucketing``, if it has one.
         version: The manifest that published the last change.
         based_on: The manifest from which the whole table was last computed.
-        merges: For a merged folder, how often its rows have been merged.
-        buckets: For a folder that is spread by lookup key, its number of subfolders.
+        edition: A number that rises with every change but an append.
     """
 
     schema: dict
-    folders: list[str] = field(default_factory=list)
+    folders: dict[str, int] = field(default_factory=dict)
     replaced_elections: dict[str, str] = field(default_factory=dict)
     extends_base: bool = False
+    bucketing: dict | None = None
     version: int = 0
     based_on: int = 0
-    merges: dict[str, int] = field(default_factory=dict)
-    buckets: dict[str, int] = field(default_factory=dict)
-
-    def paths(self, folders: list[str], wanted: set[int] | None = None) -> list[str]:
-        """Where to read ``folders``. Bucket counts are powers of two, so ``wanted`` suits all."""
-        paths = [folder for folder in folders if folder not in self.buckets]
-        for folder, count in self.buckets.items():
-            numbers = range(count) if wanted is None else {number % count for number in wanted}
-            paths += [f"{folder}/bucket={number}" for number in numbers if folder in folders]
-        return paths
+    edition: int = 0
 
 
 @dataclass(frozen=True)
@@ -92,14 +89,6 @@ class Manifest:
     tables: dict[str, Entry]
 
 
-def _bucket(name: str, count: int) -> Column:
-    return F.expr(f"pmod(hash({LOOKUP_KEYS[name]}), {count})")
-
-
-def _bucket_count(rows: DataFrame) -> int:
-    return 1 << max((rows.count() // ROWS_PER_BUCKET).bit_length() - 1, 0)
-
-
 class Snapshot:
     """The tables as one manifest lists them."""
 
@@ -113,6 +102,11 @@ class Snapshot:
         """Whether a job has written this table."""
         return name in self.manifest.tables
 
+    def holds(self, name: str) -> bool:
+        """Whether there is such a table, written by a job or among the plain ones."""
+        base = self.manifest.base
+        return self.has(name) or bool(base) and Files(self.spark).exists(f"{base}/{name}.parquet")
+
     def version(self, name: str) -> int:
         """A number that is higher the later the table was written, 0 if it never was."""
         return self.manifest.tables[name].version if self.has(name) else 0
@@ -135,27 +129,40 @@ class Snapshot:
         """Several tables, in the order named."""
         return [self.table(name) for name in names]
 
-    def table_for(self, name: str, requests: DataFrame) -> DataFrame:
-        """A table without the buckets that hold no row with the lookup key of any request."""
-        if not self.has(name) or not self.manifest.tables[name].buckets:
+    def position(self, name: str) -> Position:
+        """How far a table's history has come."""
+        if entry := self.manifest.tables.get(name):
+            return Position(entry.edition, max(entry.folders.values(), default=0))
+        return Position(0 if name in TABLES and self.manifest.base else -1, 0)
+
+    def changes_since(self, name: str, earlier: Position | None) -> DataFrame:
+        """The rows appended after a position, or the whole table if that is of another edition.
+
+        A few earlier appends come along if they now share a folder with later ones.
+        """
+        if earlier is None or earlier.edition != self.position(name).edition:
             return self.table(name)
-        bucket = _bucket(name, max(self.manifest.tables[name].buckets.values()))
-        return self._open(name, {row[0] for row in requests.select(bucket).distinct().collect()})
+        if entry := self.manifest.tables.get(name):
+            return self._read(entry, [f for f, n in entry.folders.items() if n > earlier.appends])
+        return self.table(name).limit(0)
 
-    def _open(self, name: str, buckets: set[int] | None = None) -> DataFrame:
+    def _open(self, name: str) -> DataFrame:
         entry = self.manifest.tables[name]
-        rows = self._read(entry, entry.paths(entry.folders, buckets))
+        rows = self._read(entry, list(entry.folders))
         if entry.extends_base:
             rows = rows.unionByName(self._base_table(name), allowMissingColumns=True)
-        for election_id in entry.replaced_elections:
-            rows = rows.where(~F.col("election_id").eqNullSafe(int(election_id)))
-        replacements = (self._read(entry, [f]) for f in entry.replaced_elections.values())
-        return reduce(DataFrame.unionByName, replacements, rows)
+        for election_id, folder in entry.replaced_elections.items():
+            is_replaced = F.col("election_id").eqNullSafe(int(election_id))
+            replacement = self._read(entry, [folder]).where(is_replaced)
+            rows = rows.where(~is_replaced).unionByName(replacement)
+        return rows
 
     def _read(self, entry: Entry, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(entry.schema)
         if not folders:
             return self._empty(schema)
+        if entry.bucketing:
+            return Bucketing(**entry.bucketing).read(self.spark, schema, *folders)
         return self.spark.read.schema(schema).parquet(*folders).to(schema.toNullable())
 
     def _base_table(self, name: str) -> DataFrame:
@@ -189,59 +196,77 @@ class Update(Snapshot):
         self._writes: dict[str, list[Future]] = defaultdict(list)
         self.new_folders: dict[str, list[str]] = defaultdict(list)
 
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once for several writes, and forget them when the update ends.
+    def hold(self, rows: DataFrame) -> None:
+        """Keep ``rows`` from when they are first computed until the update ends.
 
-        The plan must be deterministic, as parts lost with an executor are computed again. Few rows
-        come back in few partitions, so that a small batch doesn't leave a file per task.
+        The plan must be deterministic, as parts lost with an executor are computed again.
         """
         self._caches.callback(rows.persist().unpersist)
+
+    def cache(self, rows: DataFrame) -> DataFrame:
+        """Compute and hold ``rows`` for several writes.
+
+        Few rows come back in few partitions, so that a small batch doesn't leave a file per task.
+        """
+        self.hold(rows)
         return rows.coalesce(1 + rows.count() // MIN_ROWS_PER_FILE)
 
     def replace(self, name: str, rows: DataFrame, by_election: bool = False) -> None:
         """Make ``rows`` the whole table, optionally with one subfolder per election."""
-        folder = self._write(name, rows, by_election)
-        self._amend(name, Entry(rows.schema.jsonValue()), folders=[folder])
+        self._amend(name, Entry(rows.schema.jsonValue(), {self._write(name, rows, by_election): 0}))
 
-    def replace_by_kind(self, names: Mapping[str, str], rows: DataFrame) -> None:
-        """Replace a table per value of the column ``kind`` in one write, split by election."""
-        folder = self._new_folder("+".join(names.values()))
+    def replace_bucketed(self, name: str, rows: DataFrame, bucketing: Bucketing) -> None:
+        """Make ``rows`` the whole table, in sorted buckets. It can only be replaced whole again."""
+        folder = self._new_folder(name)
+        self._writes[name].append(self._background.start(bucketing.write, rows, folder))
+        self._amend(name, Entry(rows.schema.jsonValue(), {folder: 0}, bucketing=asdict(bucketing)))
+
+    def replace_election(self, name: str, rows: DataFrame, election_id: int) -> None:
+        """Make ``rows`` a written table's rows of one election."""
+        self._supersede(name, self._write(name, rows), [election_id])
+
+    def replace_several(
+        self,
+        schemas: Mapping[str, str],
+        rows: DataFrame,
+        by_election: bool = False,
+        election_ids: Sequence[int] | None = None,
+    ) -> None:
+        """Replace tables, or their rows of some elections, in one write.
+
+        The column ``table_name`` says which table a row is for, and each table shows the columns
+        of its schema.
+        """
+        folder = self._new_folder("+".join(schemas))
+        parts = {name: f"{folder}/table_name={name}" for name in schemas}
 
         def write() -> None:
-            rows.write.partitionBy("kind", "election_id").parquet(folder)
-            for kind in names:
-                Files(self.spark).make_folder(f"{folder}/kind={kind}")
+            rows.write.partitionBy(["table_name"] + ["election_id"] * by_election).parquet(folder)
+            for part in parts.values():
+                Files(self.spark).make_folder(part)
 
-        written, schema = self._background.start(write), rows.drop("kind").schema.jsonValue()
-        for kind, name in names.items():
+        written = self._background.start(write)
+        for name, part in parts.items():
             self._writes[name].append(written)
-            self._amend(name, Entry(schema), folders=[f"{folder}/kind={kind}"])
-
-    def replace_election(self, name: str, rows: DataFrame, election_id: int) -> None:
-        """Make ``rows`` a written table's rows of one election.
-
-        The others' files stay as they are, so the table is no more up to date than it was.
-        """
-        entry = self.manifest.tables[name]
-        replaced = {**entry.replaced_elections, str(election_id): self._write(name, rows)}
-        # A change that no other job overtook had its own version in view as well.
-        based_on = entry.version if entry.based_on == entry.version - 1 else entry.based_on
-        self._amend(name, entry, replaced_elections=replaced, based_on=based_on)
+            if election_ids is None:
+                self._amend(name, Entry(StructType.fromDDL(schemas[name]).jsonValue(), {part: 0}))
+            else:
+                self._supersede(name, part, election_ids)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to a table that isn't split by election."""
+        """Add ``rows`` to a table that is neither split by election nor bucketed."""
+        edition, appends = self.position(name)
         entry = self.manifest.tables.get(name)
         entry = entry or Entry(rows.schema.jsonValue(), extends_base=name in TABLES)
-        entry = self._merge_some(name, entry)
-        self._amend(name, entry, folders=[*entry.folders, self._write(name, rows)])
-
-    def spread_by_key(self, name: str) -> None:
-        """Rewrite a table in buckets of its lookup key, if it has outgrown those that it has."""
-        rows = self.table(name)
-        present = self.manifest.tables[name].buckets.values() if self.has(name) else ()
-        if (count := _bucket_count(rows)) > max(present, default=1):
-            folder = self._write_buckets(name, rows, count)
-            self._amend(name, Entry(rows.schema.jsonValue(), [folder], buckets={folder: count}))
+        folders = dict(entry.folders)
+        if appends and appends % APPENDS_PER_FOLDER == 0:
+            settled = appends - APPENDS_PER_FOLDER
+            recent = self.changes_since(name, Position(edition, settled)).hint("rebalance")
+            folders = {folder: number for folder, number in folders.items() if number <= settled}
+            folders[self._write(name, recent)] = appends
+        folders[self._write(name, rows)] = appends + 1
+        edition = self.manifest.version if edition < 0 else edition
+        self._amend(name, entry, folders=folders, edition=edition)
 
     def drop(self, name: str) -> None:
         """Forget what jobs have written of a table."""
@@ -250,50 +275,35 @@ class Update(Snapshot):
 
     def appended(self, name: str) -> DataFrame:
         """The rows last appended to a table, read back from their files."""
+        edition, appends = self.position(name)
+        return self.changes_since(name, Position(edition, appends - 1))
+
+    def changes_since(self, name: str, earlier: Position | None) -> DataFrame:
+        """The same as for a snapshot, with this update's appends."""
         self._wait_for(name)
-        entry = self.manifest.tables[name]
-        return self._read(entry, entry.folders[-1:])
+        return super().changes_since(name, earlier)
 
     def _wait_for(self, name: str) -> None:
         for write in self._writes[name]:
             write.result()
 
-    def _open(self, name: str, buckets: set[int] | None = None) -> DataFrame:
+    def _open(self, name: str) -> DataFrame:
         self._wait_for(name)
-        return super()._open(name, buckets)
+        return super()._open(name)
 
     def _amend(self, name: str, entry: Entry, **changes) -> None:
         draft = self.manifest
-        stamps = {"version": draft.version, "based_on": draft.version - 1}
+        stamps = {"version": draft.version, "based_on": draft.version - 1, "edition": draft.version}
         draft.tables[name] = replace(entry, **stamps | changes)
         self._opened.pop(name, None)
 
-    def _merge_some(self, name: str, entry: Entry) -> Entry:
-        """Merge the older half of some folders that were merged equally often, if they are many.
-
-        The first folder may hold a whole table that was appended to later, and is left alone.
-        """
-        for merges in range(MAX_MERGES):
-            peers = [f for f in entry.folders[1:] if entry.merges.get(f, 0) == merges]
-            if len(peers) >= 2 * MERGED_AT_ONCE:
-                break
-        else:
-            return entry
-        self._wait_for(name)
-        old = peers[:MERGED_AT_ONCE]
-        rows = self._read(entry, entry.paths(old))
-        count = _bucket_count(rows)
-        if name in LOOKUP_KEYS and count > 1:
-            folder = self._write_buckets(name, rows, count)
-            entry = replace(entry, buckets={**entry.buckets, folder: count})
-        else:
-            folder = self._write(name, rows.coalesce(count))
-        return replace(
-            entry,
-            folders=[*(f for f in entry.folders if f not in old), folder],
-            merges={f: n for f, n in entry.merges.items() if f not in old} | {folder: merges + 1},
-            buckets={f: n for f, n in entry.buckets.items() if f not in old},
-        )
+    def _supersede(self, name: str, folder: str, election_ids: Sequence[int]) -> None:
+        """Other elections' files stay as they are, so a table is no more up to date than it was."""
+        entry = self.manifest.tables[name]
+        replaced = entry.replaced_elections | dict.fromkeys(map(str, election_ids), folder)
+        # A change that no other job overtook had its own version in view as well.
+        based_on = entry.version if entry.based_on == entry.version - 1 else entry.based_on
+        self._amend(name, entry, replaced_elections=replaced, based_on=based_on)
 
     def _new_folder(self, name: str) -> str:
         self.new_folders[name].append(f"{self.root}/{name}/{uuid.uuid4().hex}")
@@ -305,18 +315,6 @@ class Update(Snapshot):
         self._writes[name].append(self._background.start(writer.parquet, folder))
         return folder
 
-    def _write_buckets(self, name: str, rows: DataFrame, count: int) -> str:
-        folder = self._new_folder(name)
-
-        def write() -> None:
-            spread = rows.withColumn("bucket", _bucket(name, count)).repartition("bucket")
-            spread.write.partitionBy("bucket").parquet(folder)
-            for number in range(count):
-                Files(self.spark).make_folder(f"{folder}/bucket={number}")
-
-        self._writes[name].append(self._background.start(write))
-        return folder
-
 
 class Store(Snapshot):
     """The tables in a folder, as they stood when it was opened or last updated from here."""
@@ -343,6 +341,10 @@ class Store(Snapshot):
             self.manifest = Manifest(state["version"], state["base"], tables)
         return self
 
+    def snapshot(self) -> Snapshot:
+        """The present state, which stays as it is when this store moves on."""
+        return Snapshot(self.spark, self.root, self.manifest)
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_manifests/{version:010d}.json"
 
@@ -358,7 +360,7 @@ class Store(Snapshot):
     def superseded_paths(self) -> list[str]:
         """The older manifests, oldest first, and the written folders that no table uses now."""
         in_use = {
-            folder.partition("/kind=")[0].rpartition("/")[2]
+            folder.partition("/table_name=")[0].rpartition("/")[2]
             for entry in self.refresh().manifest.tables.values()
             for folder in (*entry.folders, *entry.replaced_elections.values())
         }

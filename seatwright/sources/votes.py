@@ -55,8 +55,9 @@ def clustered(votes: DataFrame) -> DataFrame:
 def replace_bulk_votes(update: Update, votes: DataFrame) -> None:
     """Write single votes that come in ranges as both vote tables, with a folder per election."""
     columns = StructType.fromDDL(VOTE_TABLE).names
-    ordered = votes.select("kind", *columns).sortWithinPartitions(*VOTE_ORDER)
-    update.replace_by_kind(VOTE_TABLES, ordered)
+    named = votes.selectExpr("kind || '_votes' AS table_name", *columns)
+    ordered = named.sortWithinPartitions("table_name", *VOTE_ORDER[1:])
+    update.replace_several(dict.fromkeys(VOTE_TABLES.values(), VOTE_TABLE), ordered, True)
     update.drop("votes")
 
 

@@ -1,38 +1,35 @@
 """Continuous intake on polling day: ballots, check-ins, and figures to watch them by.
 
 What these jobs must remember, such as spent tokens and admitted voters, is as large as the
-electorate and may never expire. It is kept in ledger tables of the store rather than in streaming
-state: there it changes in the same step as the votes, is shared with the batch jobs, and can be
-audited. A stream starts by spreading the large tables that it looks rows up in over buckets of
-their key, so that a batch reads at most one bucket per row, whatever the size of the electorate.
+electorate and may never expire. It is recorded in ledger tables of the store, where it changes in
+the same step as the votes and is shared with the batch jobs. A batch doesn't read those tables, but
+looks its tokens and voters up in ``keyed_state``.
 """
 
 import time
 from collections import deque
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from seatwright.operators import ballots, checkins, tally, tokens
-from seatwright.operators.joins import narrowing_to, not_in
+from seatwright.operators.joins import not_in
 from seatwright.plans import intake, roll
 from seatwright.rules import STANDARD, Rules
 from seatwright.sources.files import Files
+from seatwright.sources.lookup import Batch, Lookup
 from seatwright.sources.store import Store, Update
 from seatwright.sources.votes import BALLOT_BOX, RUNNING_COUNT
-from seatwright.streaming import runner
+from seatwright.streaming import keyed_state, runner
 
-_BALLOT_LOOKUPS = ("tokens", "spent_tokens", "refused_submissions")
+_TURNOUT_ROLL = replace(roll.ROLL, table="turnout_roll")
+_COUNTED_VOTERS = Lookup("counted_voters", ("election_id", "voter_id"))
+_COUNTED_SUBMISSIONS = Lookup("counted_submissions", ("submission_id",))
 
 
-def _prepare_lookups(store: Store, *names: str) -> None:
-    with store.update() as update:
-        for name in names:
-            update.spread_by_key(name)
-
-
-def _casting(forget_after: int | None) -> Callable[[Update, DataFrame], None]:
+def _casting(forget_after: int | None) -> Callable[[Update, Batch], None]:
     """Casts a batch, and removes the totals of earlier batches ``forget_after`` seconds on.
 
     Consecutive totals differ by one batch's votes, which could be matched with its spent tokens.
@@ -40,7 +37,7 @@ def _casting(forget_after: int | None) -> Callable[[Update, DataFrame], None]:
     """
     written: deque[tuple[float, list[str]]] = deque()
 
-    def cast(update: Update, batch: DataFrame) -> None:
+    def cast(update: Update, batch: Batch) -> None:
         while len(written) > 1 and time.monotonic() - written[1][0] >= forget_after:
             in_use = {f for entry in update.manifest.tables.values() for f in entry.folders}
             for folder in set(written.popleft()[1]) - in_use:
@@ -64,8 +61,8 @@ def stream_cast_votes(
     With ``forget_after``, the totals that a batch wrote are deleted once they have been superseded
     for that many seconds, which must be enough for every reader to finish.
     """
-    _prepare_lookups(store, *_BALLOT_LOOKUPS)
-    return runner.start("cast_votes", submissions, store, _casting(forget_after), interval)
+    cast = _casting(forget_after)
+    return keyed_state.start("cast_votes", submissions, store, intake.LOOKUPS, cast, interval)
 
 
 def stream_running_ballot_count(
@@ -80,14 +77,15 @@ def stream_running_ballot_count(
     """
     cast = _casting(forget_after)
 
-    def cast_and_count(update: Update, batch: DataFrame) -> None:
+    def cast_and_count(update: Update, batch: Batch) -> None:
         intake.start_running_count(update)
         cast(update, batch)
 
-    _prepare_lookups(store, *_BALLOT_LOOKUPS)
     with store.update() as update:
         intake.start_running_count(update)
-    return runner.start("running_ballot_count", submissions, store, cast_and_count, interval)
+    return keyed_state.start(
+        "running_ballot_count", submissions, store, intake.LOOKUPS, cast_and_count, interval
+    )
 
 
 def stream_checkins(
@@ -95,16 +93,16 @@ def stream_checkins(
 ) -> StreamingQuery:
     """Admit voters as they arrive, each once per election.
 
-    Appends to ``admissions``, and to ``refused_checkins`` with a reason. The roll itself doesn't
-    change; a voter's last vote is the later of the roll's and the latest admission.
+    The state starts from the roll, and voters enrolled meanwhile count from the next batch. Appends
+    to ``admissions``, and to ``refused_checkins`` with a reason. The roll isn't rewritten: a
+    voter's last vote is the later of the roll's and the latest admission.
     """
 
-    def admit(update: Update, batch: DataFrame) -> None:
+    def admit(update: Update, batch: Batch) -> None:
         roll.admit_voters(update, batch, rules)
 
-    _prepare_lookups(store, "voters", "admissions", "refused_checkins")
     requests = checkins.checkin_requests(desk_requests)
-    return runner.start("checkins", requests, store, admit, interval)
+    return keyed_state.start("checkins", requests, store, roll.LOOKUPS, admit, interval)
 
 
 def stream_turnout(
@@ -117,12 +115,11 @@ def stream_turnout(
     check-ins may be merged into the roll at any time.
     """
 
-    def count(update: Update, batch: DataFrame) -> None:
-        narrow = narrowing_to(batch)
-        voters = narrow(update.table_for("turnout_roll", batch), "voter_id")
-        counted = narrow(update.table_for("counted_voters", batch), "voter_id")
-        admissible = checkins.admissible_voters(batch, voters, update.table("elections"), rules)
-        update.append("counted_voters", not_in(admissible, counted, "election_id", "voter_id"))
+    def count(update: Update, batch: Batch) -> None:
+        voters, elections = batch.find(_TURNOUT_ROLL), update.table("elections")
+        admissible = checkins.admissible_voters(batch.requests, voters, elections, rules)
+        counted = batch.find(_COUNTED_VOTERS)
+        update.append("counted_voters", not_in(admissible, counted, *_COUNTED_VOTERS.key))
         before, electorate = update.tables("live_turnout", "turnout_electorate")
         arrivals = update.appended("counted_voters")
         update.replace("live_turnout", checkins.add_to_turnout(before, arrivals, electorate))
@@ -134,9 +131,8 @@ def stream_turnout(
             update.replace("turnout_electorate", tally.electorate(voters, elections))
             update.drop("counted_voters")
             update.drop("live_turnout")
-    _prepare_lookups(store, "turnout_roll", "counted_voters")
-    requests = checkins.checkin_requests(desk_requests)
-    return runner.start("turnout", requests, store, count, interval)
+    requests, lookups = checkins.checkin_requests(desk_requests), [_TURNOUT_ROLL, _COUNTED_VOTERS]
+    return keyed_state.start("turnout", requests, store, lookups, count, interval)
 
 
 def stream_intake_rate(
@@ -148,15 +144,14 @@ def stream_intake_rate(
     token that was spent and removed is still a known one.
     """
 
-    def count(update: Update, batch: DataFrame) -> None:
-        batch = ballots.tidy_submissions(batch).select("submission_id", "ts", "token")
-        narrow = narrowing_to(batch)
-        counted = narrow(update.table_for("counted_submissions", batch), "submission_id")
-        arrivals = update.cache(not_in(batch.distinct(), counted, "submission_id"))
+    def count(update: Update, batch: Batch) -> None:
+        counted = batch.find(_COUNTED_SUBMISSIONS)
+        arrivals = update.cache(not_in(batch.requests.distinct(), counted, "submission_id"))
         update.append("counted_submissions", arrivals.select("submission_id"))
-        known = (update.table_for(name, batch) for name in ("tokens", "spent_tokens"))
-        issued, before = narrow(tokens.register(*known), "token"), update.table("intake_rate")
+        issued = tokens.register(batch.find(intake.ISSUED), batch.find(intake.SPENT))
+        before = update.table("intake_rate")
         update.replace("intake_rate", ballots.add_to_intake_rate(before, arrivals, issued))
 
-    _prepare_lookups(store, "tokens", "counted_submissions")
-    return runner.start("intake_rate", submissions, store, count, interval)
+    attempts = ballots.tidy_submissions(submissions).select("submission_id", "ts", "token")
+    lookups = [intake.ISSUED, intake.SPENT, _COUNTED_SUBMISSIONS]
+    return keyed_state.start("intake_rate", attempts, store, lookups, count, interval)

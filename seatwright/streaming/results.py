@@ -14,7 +14,7 @@ from seatwright.plans.seats import outcomes_from, standings_from, worksheet_from
 from seatwright.rules import STANDARD, Rules
 from seatwright.schemas import PLACE
 from seatwright.session import shuffle_partitions, using_shuffle_partitions
-from seatwright.sources.store import Snapshot, Store, Update
+from seatwright.sources.store import Snapshot, Store
 from seatwright.sources.votes import with_votes_from
 from seatwright.streaming import runner
 
@@ -40,14 +40,15 @@ def publish_running_count(
     stream may or may not repeat, so reports show it only if they are given ``streamed_results``.
     """
 
-    def publish(update: Update, counts: DataFrame) -> None:
-        update.replace(STREAMED_COUNT, counts)
-        for table, view in views.items():
-            update.replace(table, view(update, update.table(STREAMED_COUNT)))
+    def publish(counts: DataFrame) -> None:
+        with store.update() as update:
+            update.replace(STREAMED_COUNT, counts)
+            for table, view in views.items():
+                update.replace(table, view(update, update.table(STREAMED_COUNT)))
 
     counts = tally.sum_votes(tally.as_counts(tally.single_votes(votes)))
     with using_shuffle_partitions(votes.sparkSession, _state_partitions(votes.sparkSession)):
-        return runner.start(name, counts, store, publish, interval, output_mode="complete")
+        return runner.for_each_batch(name, counts, store, publish, interval, "complete")
 
 
 def streamed_results(store: Store) -> Snapshot:

@@ -10,24 +10,29 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from seatwright.schemas import TABLES
 from seatwright.sources.files import Files
-from seatwright.sources.store import Store, Update
+from seatwright.sources.store import Store
 
 
-def read_inbox(
-    spark: SparkSession, inbox_dir: str, table: str, files_per_batch: int | None = None
+def read_arrivals(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the schema of ``table``.
-
-    A file must appear complete, so write it elsewhere and move it in.
-    """
-    reader = spark.readStream.schema(TABLES[table])
+    """The Parquet files that arrive in a folder, as a stream."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default, Spark skips a file that is dated a week before the newest it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(str(inbox_dir))
+    return reader.option("maxFileAge", "36500d").parquet(folder)
+
+
+def read_inbox(
+    spark: SparkSession, inbox_dir: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The same with the schema of ``table``. Write each file elsewhere, and move it in complete."""
+    return read_arrivals(spark, str(inbox_dir), TABLES[table], files_per_batch)
 
 
 def _progress_folder(name: str, store: Store) -> str:
@@ -39,28 +44,23 @@ def has_run(name: str, store: Store) -> bool:
     return Files(store.spark).exists(_progress_folder(name, store))
 
 
-def start(
+def for_each_batch(
     name: str,
     stream: DataFrame,
     store: Store,
-    apply_batch: Callable[[Update, DataFrame], None],
+    on_batch: Callable[[DataFrame], None],
     interval: str | None,
-    output_mode: str = "append",
+    output_mode: str,
 ) -> StreamingQuery:
-    """Run ``apply_batch`` on each micro-batch, inside one update of the store.
+    """Run ``on_batch`` on each micro-batch.
 
     With an ``interval`` such as '5 seconds' the query keeps polling. Without, it ends once it has
     handled what is there. Its progress is kept in the store under ``name``, so starting it again
     resumes.
     """
-
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        with store.update() as update:
-            apply_batch(update, batch)
-
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(on_batch)
+        stream.writeStream.foreachBatch(lambda batch, _batch_id: on_batch(batch))
         .outputMode(output_mode)
         .option("checkpointLocation", _progress_folder(name, store))
         .trigger(**trigger)

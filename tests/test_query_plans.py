@@ -123,8 +123,13 @@ def test_retiring_voters_does_not_move_the_roll(spark, sample_dir):
     assert "Exchange" not in steps_before_first_exchange(retired, "voters.parquet")
 
 
-def test_only_a_batch_of_checked_size_is_broadcast(spark, monkeypatch):
+def test_the_roll_is_thinned_out_before_it_is_shuffled(spark, sample_dir):
+    verdicts = roll.verify_voters(spark, sample_dir)
+    assert "filter_words" in steps_before_first_exchange(verdicts, "voters.parquet")
+
+
+def test_only_a_batch_of_checked_size_is_broadcast_as_it_is(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 3)
-    ledger = spark.range(10)
-    assert joins.narrowing_to(spark.range(3))(ledger, "id").count() == 3
-    assert joins.narrowing_to(spark.range(4))(ledger, "id") is ledger
+    for total in (3, 4):
+        found = joins.narrowed(spark.range(10), spark.range(total), "id", total)
+        assert found.count() == total and bool(scans_of(found, "bloom-filter")) == (total > 3)

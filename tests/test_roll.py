@@ -8,6 +8,7 @@ from seatwright import Rules, Store
 from seatwright.operators.checkins import checkin_requests
 from seatwright.operators.roll import VOTER
 from seatwright.plans import counting, roll
+from seatwright.sources.lookup import scanning
 from tests.comparing import rows
 from tests.country import at, voter
 from tests.stopping import stopped
@@ -123,7 +124,7 @@ def test_verdicts_agree_with_the_recorded_admissions(spark, country, store_dir):
     data = country(voters=[voter(7)], desk_requests=visits)
     with Store(spark, data).branch(store_dir).update() as update:
         arrived_first = checkin_requests(update.table("desk_requests")).where("request_id > 1")
-        roll.admit_voters(update, arrived_first, Rules())
+        roll.admit_voters(update, scanning(update, arrived_first), Rules())
     assert rows(roll.verify_voters(spark, store_dir), "request_id", "district_id", "status") == [
         (1, 1, "already_voted"),
         (2, 1, "admitted"),

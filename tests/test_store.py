@@ -9,6 +9,7 @@ import pytest
 from seatwright import Store
 from seatwright.sources import scratch
 from seatwright.sources import store as store_module
+from seatwright.sources.bucketing import Bucketing
 from seatwright.sources.store import ConcurrentUpdateError
 from tests.comparing import rows
 from tests.country import voter
@@ -65,36 +66,42 @@ def test_a_branch_extends_its_source_without_touching_it(spark, country, store_d
     assert rows(Store(spark, data).table("voters"), "voter_id") == [(1,)]
 
 
-def test_many_appends_are_merged_a_few_at_a_time(spark, store_dir, monkeypatch):
-    monkeypatch.setattr(store_module, "MERGED_AT_ONCE", 2)
-    monkeypatch.setattr(store_module, "MAX_MERGES", 2)
-    monkeypatch.setattr(store_module, "ROWS_PER_BUCKET", 2)
-    store, name = Store(spark, store_dir), "counted_submissions"
-    for number in range(20):
+def test_appends_share_folders_and_can_be_read_from_any_position(spark, store_dir, monkeypatch):
+    monkeypatch.setattr(store_module, "APPENDS_PER_FOLDER", 4)
+    store, name, positions = Store(spark, store_dir), "counted_submissions", []
+    for number in range(10):
+        positions.append(store.position(name))
         with store.update() as update:
             update.append(name, spark.range(number, number + 1, 1, 1).toDF("submission_id"))
             assert rows(update.appended(name)) == [(number,)]
-    assert rows(store.table(name)) == [(number,) for number in range(20)]
+    assert rows(store.table(name)) == [(number,) for number in range(10)]
     sizes = [pq.read_table(folder).num_rows for folder in store.manifest.tables[name].folders]
-    assert len(sizes) <= 10 and max(sizes) == 4
-    found = rows(store.table_for(name, spark.range(3, 4).toDF("submission_id")))
-    assert (3,) in found and len(found) < 20
+    assert sizes == [4, 4, 1, 1]
+    firsts = [min(rows(store.changes_since(name, position)))[0] for position in positions]
+    assert firsts == [0, 0, 0, 0, 4, 4, 4, 4, 8, 9]
+    assert store.changes_since(name, store.position(name)).isEmpty()
 
 
-def test_a_lookup_reads_one_bucket_and_what_was_appended(spark, country, store_dir, monkeypatch):
-    monkeypatch.setattr(store_module, "ROWS_PER_BUCKET", 10)
-    # The tokens are made up for the test.
-    data = country(tokens=[(f"t{number}".ljust(8), 1, 1) for number in range(170)])
-    store, asked = Store(spark, data).branch(store_dir), spark.sql("SELECT 't7' AS token")
-    for _ in range(2):
-        with store.update() as update:
-            update.spread_by_key("tokens")
-    assert store.version("tokens") == 1
+def test_a_replaced_table_has_changed_as_a_whole(spark, country, store_dir):
+    store = Store(spark, country(voters=[voter(1)])).branch(store_dir)
+    start = store.position("voters")
+    with store.update() as update:
+        update.append("voters", Store(spark, country(voters=[voter(2)])).table("voters"))
+    assert rows(store.changes_since("voters", start), "voter_id") == [(2,)]
+    appended = store.position("voters")
     with store.update() as update:
-        update.append("tokens", Store(spark, country(tokens=[("new", 1, 1)])).table("tokens"))
-    found = store.table_for("tokens", asked)
-    assert len(found.inputFiles()) == 2 and {("t7      ",), ("new",)} <= set(rows(found, "token"))
-    assert len(store.table("tokens").inputFiles()) == 17 and store.table("tokens").count() == 171
+        update.replace("voters", update.table("voters"))
+    assert rows(store.changes_since("voters", appended), "voter_id") == [(1,), (2,)]
+
+
+def test_a_bucketed_table_is_grouped_in_place_and_leaves_no_name_behind(spark, tmp_path):
+    with Store(spark, str(tmp_path / "it's a store")).update() as update:
+        numbers = spark.range(20).selectExpr("id % 5 AS key", "id")
+        update.replace_bucketed("numbers", numbers, Bucketing(2, "key", ["id"]))
+    sums = Store(spark, update.root).table("numbers").groupBy("key").count()
+    assert rows(sums) == [(key, 4) for key in range(5)]
+    assert "Exchange" not in sums._jdf.queryExecution().executedPlan().toString()
+    assert not spark.catalog.listTables(pattern="seatwright*")
 
 
 def test_a_scope_removes_its_scratch_tables_but_not_what_it_keeps(spark):

@@ -43,7 +43,7 @@ def either_scale(request, monkeypatch):
     if request.param == "large":
         monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
         monkeypatch.setattr(hot_keys, "MIN_PIECE_ROWS", 1)
-        monkeypatch.setattr(store_module, "ROWS_PER_BUCKET", 1)
+        monkeypatch.setattr(store_module, "APPENDS_PER_FOLDER", 1)
 
 
 def test_running_count_equals_the_batch_count(spark, feed, awkward_dir, awkward_tables, store_dir):
