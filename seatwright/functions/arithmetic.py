@@ -9,7 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _nearest_integer(numerator: str, denominator: str) -> str:
+def half_up(numerator: str, denominator: str) -> str:
+    """SQL for the nearest integer, halves away from zero. Null without a positive denominator."""
     n, d = f"({numerator})", f"({denominator})"
     return f"((2 * {n} + if({n} < 0, -{d}, {d})) div if({d} > 0, 2 * {d}, NULL))"
 
@@ -19,14 +20,9 @@ def wide(value: str) -> str:
     return f"cast({value} AS decimal(38, 0))"
 
 
-def half_up(numerator: str, denominator: str) -> Column:
-    """The nearest integer, halves away from zero. Null unless the denominator is positive."""
-    return F.expr(_nearest_integer(numerator, denominator))
-
-
 def percent(part: str, whole: str) -> Column:
     """``part`` as a percentage of ``whole``, to one decimal."""
-    return F.expr(f"{_nearest_integer(f'1000 * ({part})', whole)} / 10")
+    return F.expr(f"{half_up(f'1000 * ({part})', whole)} / 10")
 
 
 def swing(part: str, whole: str, previous_part: str, previous_whole: str) -> Column:
@@ -35,12 +31,12 @@ def swing(part: str, whole: str, previous_part: str, previous_whole: str) -> Col
     return percent(gain, f"{wide(whole)} * ({previous_whole})")
 
 
-def exact_ratio(numerator: str, denominator: str) -> Column:
-    """A non-negative fraction as a struct of ``whole`` and ``rest`` that sorts exactly.
+def exact_ratio(numerator: str, denominator: str) -> str:
+    """SQL for a non-negative fraction as a struct of ``whole`` and ``rest`` that sorts exactly.
 
     One double cannot tell close quotients of very large counts apart. With the whole part split
     off, the rest is a fraction of small numbers, and doubles keep those equal or apart as long
     as the denominator is below 2**26.
     """
     n, d = f"({numerator})", f"({denominator})"
-    return F.expr(f"if({d} > 0, struct({n} div {d} AS whole, {n} % {d} / {d} AS rest), NULL)")
+    return f"if({d} > 0, struct({n} div {d} AS whole, {n} % {d} / {d} AS rest), NULL)"

@@ -106,15 +106,8 @@ def second_votes_in(standings: DataFrame) -> DataFrame:
 
 
 def party_standings(district_outcomes: DataFrame) -> DataFrame:
-    """Second ``votes`` and districts won (``mandates``) per election, state and party.
-
-    The result is partitioned by election, as the seat allocation wants it.
-    """
-    return (
-        district_outcomes.repartition("election_id")
-        .groupBy("election_id", "state_id", "party_id")
-        .agg(
-            F.expr("sum(if(kind = 'second', votes, 0)) AS votes"),
-            F.expr("count_if(is_winner) AS mandates"),
-        )
+    """Second ``votes`` and districts won (``mandates``) per election, state and party."""
+    return district_outcomes.groupBy("election_id", "state_id", "party_id").agg(
+        F.expr("sum(if(kind = 'second', votes, 0)) AS votes"),
+        F.expr("count_if(is_winner) AS mandates"),
     )

@@ -124,19 +124,13 @@ def flat_report(results: DataFrame) -> DataFrame:
     )
 
 
-def overview(
-    counts: DataFrame,
-    nominations: DataFrame,
-    districts: DataFrame,
-    parties: DataFrame,
-    rules: Rules = STANDARD,
-) -> DataFrame:
+def overview(outcomes: DataFrame, parties: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Each winner's party beside the party leading in second votes. Ties multiply the rows."""
-    tops = rank_choices(valid(counts)).where("place = 1").join(districts, "district_id")
+    tops = outcomes.where("place = 1 AND state_id IS NOT NULL")
     leaders = f"collect_list(if(kind = 'second', party_name, NULL)) OVER ({_DISTRICT}) AS leaders"
     is_shown = "true" if rules.include_independents else "party_name IS NOT NULL"
     return (
-        with_party_name(with_nominees(tops, nominations), parties, "left")
+        with_party_name(tops, parties, "left")
         .selectExpr("*", leaders)
         .where("is_winner")
         .selectExpr(

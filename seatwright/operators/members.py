@@ -7,6 +7,12 @@ from seatwright.operators.contests import with_party_name
 from seatwright.rules import STANDARD, Rules
 
 _LIST = ["election_id", "state_id", "party_id"]
+LIST_ORDER = ["election_id", "list_state_id", "party_id", "list_position"]
+
+
+def list_nominations(nominations: DataFrame) -> DataFrame:
+    """The nominations that have a place on a party's state list."""
+    return nominations.where(" AND ".join(f"{name} IS NOT NULL" for name in LIST_ORDER[1:]))
 
 
 def remaining_list_candidates(nominations: DataFrame, winners: DataFrame) -> DataFrame:
@@ -16,7 +22,7 @@ def remaining_list_candidates(nominations: DataFrame, winners: DataFrame) -> Dat
     """
     on_list = "PARTITION BY election_id, list_state_id, party_id ORDER BY list_position"
     return (
-        nominations.dropna(subset=["party_id", "list_state_id", "list_position"])
+        list_nominations(nominations)
         .join(winners, ["election_id", "candidate_id"], "left_anti")
         .selectExpr("*", f"rank() OVER ({on_list}) AS list_rank")
     )

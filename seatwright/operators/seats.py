@@ -8,125 +8,157 @@
    each party gets ``votes / divisor`` seats. This is where levelling seats come from.
 5. Each party's seats are spread over its states by quotients again, never below districts won.
 
-Every step adds columns to one *worksheet* with a row per election, scenario, state and party. The
-steps are windows rather than self-joins, so the votes behind the worksheet are read once. Its size
-depends on states, parties and seats, never on the number of votes, so it is partitioned by
-election once and all steps run in one stage.
+Step 1 makes a *worksheet* with a row per election, scenario and party. The few parties that qualify
+then go into one row per election, where the other steps are expressions on arrays. Their size
+depends on states and seats, never on the number of votes or of stray party ids. Standings that are
+partitioned by election pass through all steps in one stage.
 """
 
 from collections.abc import Mapping
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwright.functions.arithmetic import exact_ratio, half_up, wide
 from seatwright.rules import Rules
 
+_RUN = ["election_id", "scenario", "rules"]
 _ELECTION = "PARTITION BY election_id, scenario"
-_PARTY = f"{_ELECTION}, party_id"
-_STATE = f"{_ELECTION}, state_id"
-
 _STATE_PARTY = ["election_id", "state_id", "party_id"]
 
-# Whether a row's party competes for seats in its state.
-_COMPETES = "passes AND votes > 0 AND state_id IS NOT NULL"
+
+def _total(array: str, term: str) -> str:
+    """SQL for the sum of ``term`` over each ``cell`` of an array."""
+    return f"aggregate({array}, 0L, (so_far, cell) -> so_far + {term})"
+
+
+def _guaranteed(seats: str, mandates: str) -> str:
+    return f"if({seats} > 0 OR rules.count_zero_seat_mandates, greatest({seats}, {mandates}), 0)"
+
+
+def _price(votes: str, seats: str, *tie_break: str) -> str:
+    """SQL for the most votes per seat at which so many seats are granted, as a sortable struct."""
+    votes, seats = f"2 * {votes}", f"2L * {seats} - 1"
+    fields = f"{exact_ratio(votes, seats)} ratio", *tie_break, f"{votes} votes", f"{seats} seats"
+    return f"struct({', '.join(fields)})"
+
+
+def _ranked_quotients(cells: str, first: str, last: str) -> str:
+    """SQL for the prices of each ``cell``'s seats ``first`` to ``last``, in the order granted."""
+    price = _price("cell.votes", "k", "~cell.state_id AS precedence", "cell.state_id")
+    listed = f"transform({cells}, cell -> transform(sequence({first}, {last}), k -> {price}))"
+    return f"sort_array(flatten({listed}), false)"
 
 
 def under_scenarios(standings: DataFrame, scenarios: Mapping[str, Rules]) -> DataFrame:
     """Repeat the standings for each named set of rules, so that one plan allocates them all."""
-    entries = [
-        F.struct(
-            F.lit(name).alias("scenario"),
-            F.struct(*(F.lit(v).alias(k) for k, v in asdict(rules).items())).alias("rules"),
-        )
-        for name, rules in scenarios.items()
-    ]
-    return standings.select("*", F.inline(F.array(*entries)))
+
+    def entry(name: str, rules: Rules) -> Column:
+        fields = ", ".join(f"{value} AS {field}" for field, value in asdict(rules).items())
+        return F.struct(F.lit(name).alias("scenario"), F.expr(f"struct({fields}) AS rules"))
+
+    return standings.select("*", F.inline(F.array(*map(entry, scenarios, scenarios.values()))))
 
 
 def worksheet(scenarios: DataFrame, states: DataFrame, parties: DataFrame) -> DataFrame:
-    """Step 1: add national totals to standings under scenarios, and decide who takes part."""
+    """Step 1: each party's national totals and who takes part, from standings under scenarios.
+
+    A party that passes has ``cells``: its votes and districts won in each state.
+    """
+    cell = "struct(state_id, base_seats, votes, mandates)"
     return (
         scenarios.join(states.select("state_id", "base_seats"), "state_id", "left")
-        .join(parties.select("party_id", "is_minority"), "party_id", "left")
-        .repartition("election_id")
-        .selectExpr(
-            "*",
-            f"sum(votes) OVER ({_PARTY}) AS national_votes",
-            f"sum(mandates) OVER ({_PARTY}) AS national_mandates",
-            f"sum(votes) OVER ({_ELECTION}) AS total_votes",
+        .groupBy(*_RUN, "party_id")
+        .agg(
+            F.expr("sum(votes) AS national_votes"),
+            F.expr("sum(mandates) AS national_mandates"),
+            F.expr(f"collect_list({cell}) FILTER (WHERE state_id IS NOT NULL) AS by_state"),
         )
-        .where("party_id IS NOT NULL")
+        .join(parties.select("party_id", "is_minority"), "party_id", "left")
         .selectExpr(
             "*",
-            """national_votes > 0
-               AND 100 * national_votes >= rules.threshold_percent * total_votes AS by_share""",
+            f"""national_votes > 0 AND 100 * national_votes
+                >= rules.threshold_percent * sum(national_votes) OVER ({_ELECTION}) AS by_share""",
             "national_mandates >= rules.threshold_mandates AS by_mandates",
             "national_votes > 0 AND is_minority IS TRUE AS by_minority",
         )
+        .where("party_id IS NOT NULL")
         .selectExpr(
             "*",
             "by_share OR by_mandates OR by_minority AS is_qualified",
-            "by_share OR by_mandates OR (by_minority AND rules.seat_minorities) AS passes",
+            """if(by_share OR by_mandates OR (by_minority AND rules.seat_minorities),
+                  by_state, array()) AS cells""",
         )
     )
 
 
-def _rank_state_quotients(sheet: DataFrame) -> DataFrame:
-    """One row per quotient ``k`` of a competing party; other rows stay, with a null ``k``."""
-    seat_numbers = f"if({_COMPETES} AND base_seats > 0, sequence(1, base_seats), NULL)"
+def _share_base_seats(sheet: DataFrame) -> DataFrame:
+    """Step 2: a row per election, with the proportional ``seats`` in its ``parties``' cells.
+
+    A party earns every seat that it can pay the price of a state's last base seat for. So a tie
+    for that seat seats every tied party.
+    """
+    rivals = "filter(flatten(parties.cells), cell -> cell.votes > 0 AND cell.base_seats > 0)"
+    states = f"array_distinct(transform({rivals}, cell -> struct(cell.state_id, cell.base_seats)))"
+    in_state = f"filter({rivals}, rival -> rival.state_id = state.state_id)"
+    last = f"{_ranked_quotients(in_state, '1', 'state.base_seats')}[state.base_seats - 1]"
+    prices = f"map_from_entries(transform({states}, state -> struct(state.state_id, {last})))"
+
+    price = "prices[cell.state_id]"
+    affordable = f"(2 * cell.votes * {price}.seats div {price}.votes + 1) div 2"
+    earned = f"if({price} IS NULL, 0, least({affordable}, cell.base_seats))"
+    cell = f"struct(cell.state_id, cell.votes, cell.mandates, {earned} AS seats)"
+    party = f"party.party_id, party.national_votes, transform(party.cells, cell -> {cell}) AS cells"
+    # Behind a generator, the prices are found once instead of again for each cell.
     return (
-        sheet.selectExpr("*", f"explode_outer({seat_numbers}) AS k")
-        .withColumn("quotient", exact_ratio("2 * votes", "2L * k - 1"))
-        .selectExpr("*", f"rank() OVER ({_STATE} ORDER BY quotient DESC) AS quotient_rank")
+        sheet.where("is_qualified")
+        .groupBy(_RUN)
+        .agg(F.expr("collect_list(struct(party_id, national_votes, cells)) AS parties"))
+        .selectExpr("*", f"explode(array({prices})) AS prices")
+        .selectExpr(*_RUN, f"transform(parties, party -> struct({party})) AS parties")
     )
 
 
-def _share_base_seats(sheet: DataFrame) -> DataFrame:
-    """Steps 2 and 3. A tie for a state's last seat seats every tied party."""
-    earned = "count_if(k IS NOT NULL AND quotient_rank <= base_seats) AS proportional_seats"
-    guaranteed = """if(proportional_seats > 0 OR (passes AND rules.count_zero_seat_mandates),
-                       greatest(proportional_seats, mandates), 0) AS guaranteed_seats"""
-    shared = _rank_state_quotients(sheet).groupBy(*sheet.columns).agg(F.expr(earned))
-    return shared.selectExpr("*", guaranteed)
-
-
 def _find_divisor(sheet: DataFrame) -> DataFrame:
-    """Step 4, first half: the divisor, as the fraction ``divisor_votes / divisor_seats``."""
-    bid = """if(minimum_seats > 0 AND national_votes > 0,
-                struct(price, 2 * national_votes AS votes, 2 * minimum_seats - 1 AS seats), NULL)"""
+    """Steps 3 and 4: a row per qualified party with votes, its minimum, and the divisor.
+
+    That is the fraction ``divisor_votes / divisor_seats``, made from the ``lowest`` price.
+    """
+    minimum = _total("party.cells", _guaranteed("cell.seats", "cell.mandates"))
+    party = f"struct(party.party_id, party.national_votes, party.cells, {minimum} AS minimum_seats)"
+    voted_for = "filter(parties, party -> party.national_votes > 0)"
+    bid = _price("party.national_votes", "party.minimum_seats")
+    hundredths = half_up("100 * lowest.votes", "lowest.seats")
     return (
         _share_base_seats(sheet)
-        .selectExpr("*", f"sum(guaranteed_seats) OVER ({_PARTY}) AS minimum_seats")
-        .withColumn("price", exact_ratio("2 * national_votes", "2 * minimum_seats - 1"))
+        .selectExpr(*_RUN, f"transform({voted_for}, party -> {party}) AS parties")
         .selectExpr(
             "*",
-            f"min({bid}) OVER ({_ELECTION}) AS lowest",
-            f"sum(if({_COMPETES}, votes, 0)) OVER ({_ELECTION}) AS counted_votes",
+            f"array_min(transform(parties, party -> if(party.minimum_seats > 0, {bid}, NULL)))"
+            " AS lowest",
+            f"{_total('flatten(parties.cells)', 'cell.votes')} AS counted_votes",
         )
-        .withColumn("hundredths", half_up("100 * lowest.votes", "lowest.seats"))
         .selectExpr(
-            "*",
-            "if(rules.exact_divisor, lowest.votes, hundredths) AS divisor_votes",
+            "* EXCEPT (parties)",
+            "inline(parties)",
+            f"if(rules.exact_divisor, lowest.votes, {hundredths}) AS divisor_votes",
             "if(rules.exact_divisor, lowest.seats, 100) AS divisor_seats",
-            "2 * national_votes > counted_votes AS has_majority",
         )
     )
 
 
 def _allocate_nationally(sheet: DataFrame) -> DataFrame:
-    """Step 4, second half: ``national_seats``, which is null for a party that takes no part."""
-    seats = {
-        "plain_seats": half_up("national_votes * divisor_seats", "divisor_votes"),
-        "half_of_seats": half_up("counted_votes * divisor_seats", "2 * divisor_votes"),
-    }
-    national_seats = """
-        CASE WHEN NOT is_qualified OR national_votes = 0 THEN NULL
-             WHEN has_majority AND rules.majority_guarantee
-                 THEN greatest(plain_seats, half_of_seats + 1)
-             ELSE plain_seats END AS national_seats"""
-    return _find_divisor(sheet).withColumns(seats).selectExpr("*", national_seats)
+    """The end of step 4: ``national_seats``. An election without a positive divisor has no rows."""
+    plain = half_up("national_votes * divisor_seats", "divisor_votes")
+    half = half_up("counted_votes * divisor_seats", "2 * divisor_votes")
+    has_majority = "2 * national_votes > counted_votes"
+    majority = f"if({has_majority} AND rules.majority_guarantee, {half} + 1, NULL)"
+    seats = f"""struct({has_majority} AS has_majority, {plain} AS plain_seats,
+                       greatest({plain}, {majority}) AS national_seats)"""
+    # A filter would be pushed down into the arrays' expressions, and repeat them.
+    if_any = f"inline(if(divisor_votes > 0, array({seats}), NULL))"
+    return _find_divisor(sheet).selectExpr("*", if_any)
 
 
 def _spread_over_states(sheet: DataFrame) -> DataFrame:
@@ -137,42 +169,41 @@ def _spread_over_states(sheet: DataFrame) -> DataFrame:
     ``reach`` beyond its share of the seats plus the first. Only the quotients in between are
     ranked: a few hundred, however large parliament grows.
     """
+    voted_in = "filter(cells, cell -> cell.votes > 0)"
 
     def share_of(seats: str) -> str:
-        return f"({wide('votes')} * ({seats})) div sum(votes) OVER ({_PARTY})"
-
-    states, won = f"count(*) OVER ({_PARTY})", f"sum(mandates) OVER ({_PARTY})"
-    margins = (
+        return f"({wide('own.votes')} * ({seats})) div {_total('cells', 'cell.votes')}"
+
+    certain = share_of(f"national_seats - {_total('cells', 'cell.mandates + 1')}")
+    margin = f"""struct(own.state_id, own.votes, own.mandates,
+                        greatest(own.mandates, {certain}) AS certain,
+                        {share_of("national_seats + size(cells)")} AS reach)"""
+    last = "greatest(cell.certain, cell.reach) + 1"
+    turns = _ranked_quotients("margins", "cell.certain + 1", last)
+    granted = "slice(turns, 1, int(greatest(undecided, 0)))"
+    return (
         _allocate_nationally(sheet)
-        .where(f"{_COMPETES} AND national_seats IS NOT NULL")
+        .selectExpr("*", f"transform({voted_in}, own -> {margin}) AS margins")
         .selectExpr(
-            *_STATE_PARTY,
-            "scenario",
-            "votes",
-            "mandates",
-            "national_seats",
-            f"greatest(mandates, {share_of(f'national_seats - {won} - {states}')}) AS certain",
-            f"{share_of(f'national_seats + {states}')} AS reach",
+            "*",
+            f"national_seats - {_total('margins', 'cell.certain')} AS undecided",
+            f"{turns}.state_id AS turns",
+        )
+        .selectExpr("*", "inline(margins)")
+        .selectExpr(
+            "*",
+            f"certain + size(filter({granted}, turn -> turn = state_id)) AS seats",
+            "undecided < 0 AS is_infeasible",
         )
-        .selectExpr("*", f"national_seats - sum(certain) OVER ({_PARTY}) AS undecided")
-    )
-    return (
-        margins.selectExpr("*", "explode(sequence(certain + 1, greatest(certain, reach) + 1)) AS k")
-        .withColumn("quotient", exact_ratio("2 * votes", "2 * k - 1"))
-        .selectExpr("*", f"row_number() OVER ({_PARTY} ORDER BY quotient DESC, state_id) AS turn")
-        .groupBy(*margins.columns)
-        .agg(F.expr("certain + count_if(turn <= undecided) AS seats"))
-        .withColumn("is_infeasible", F.expr("undecided < 0"))
     )
 
 
-def _per_party(sheet: DataFrame, *columns: str) -> DataFrame:
-    """One row per election and party, of columns that are the same in all its states."""
-    return sheet.selectExpr("election_id", "party_id", *columns).distinct()
+def _per_party(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.selectExpr("election_id", "party_id", *columns)
 
 
-def _per_seated_party(sheet: DataFrame, *columns: str) -> DataFrame:
-    return _per_party(_allocate_nationally(sheet).where("national_seats IS NOT NULL"), *columns)
+def _competing_cells(sheet: DataFrame) -> DataFrame:
+    return sheet.selectExpr(*_RUN, "party_id", "inline(cells)").where("votes > 0")
 
 
 def qualified_parties(sheet: DataFrame) -> DataFrame:
@@ -183,43 +214,53 @@ def qualified_parties(sheet: DataFrame) -> DataFrame:
 
 def state_party_votes(sheet: DataFrame) -> DataFrame:
     """The passing parties' second votes per state."""
-    return sheet.where(_COMPETES).select(*_STATE_PARTY, "votes")
+    return _competing_cells(sheet).select(*_STATE_PARTY, "votes")
 
 
 def quotient_ranking(sheet: DataFrame) -> DataFrame:
     """Each state's quotients, ranked. Equal fractions share a rank."""
+    highest_first = f"{_ELECTION}, state_id ORDER BY {exact_ratio('votes', '2L * k - 1')} DESC"
     return (
-        _rank_state_quotients(sheet)
-        .where("k IS NOT NULL")
-        .selectExpr(*_STATE_PARTY, "k", "votes / (k - 0.5D) AS quotient", "quotient_rank")
+        _competing_cells(sheet)
+        .where("base_seats > 0")
+        .selectExpr("*", "explode(sequence(1, base_seats)) AS k")
+        .selectExpr(
+            *_STATE_PARTY,
+            "k",
+            "votes / (k - 0.5D) AS quotient",
+            f"rank() OVER ({highest_first}) AS quotient_rank",
+        )
     )
 
 
 def proportional_seats(sheet: DataFrame) -> DataFrame:
     """Per state and party with a guarantee: seats by second votes, districts won, the larger."""
+    guaranteed = f"{_guaranteed('seats', 'mandates')} AS guaranteed_seats"
     return (
         _share_base_seats(sheet)
+        .selectExpr(*_RUN, "inline(parties)")
+        .selectExpr("*", "inline(cells)")
+        .selectExpr(*_STATE_PARTY, "seats", "mandates", guaranteed)
         .where("guaranteed_seats > 0")
-        .selectExpr(*_STATE_PARTY, "proportional_seats AS seats", "mandates", "guaranteed_seats")
     )
 
 
 def national_divisor(sheet: DataFrame) -> DataFrame:
     """Each party's minimum, the price per seat that just grants it, and the resulting divisor."""
     return _per_party(
-        _find_divisor(sheet).where("minimum_seats > 0 AND national_votes > 0"),
+        _find_divisor(sheet).where("minimum_seats > 0"),
         "national_votes AS votes",
         "minimum_seats",
         "national_votes / (minimum_seats - 0.5D) AS votes_per_seat",
         "divisor_votes / divisor_seats AS divisor",
-        "price = lowest.price AS sets_divisor",
+        f"{_price('national_votes', 'minimum_seats')}.ratio = lowest.ratio AS sets_divisor",
     )
 
 
 def party_seats(sheet: DataFrame) -> DataFrame:
     """The seats of each qualified party. An election without a positive divisor has no rows."""
-    return _per_seated_party(
-        sheet,
+    return _per_party(
+        _allocate_nationally(sheet),
         "national_votes AS votes",
         "national_seats AS seats",
         "divisor_votes / divisor_seats AS divisor",
@@ -228,8 +269,8 @@ def party_seats(sheet: DataFrame) -> DataFrame:
 
 def majority_seats(sheet: DataFrame) -> DataFrame:
     """Each qualified party's seats without and with the majority clause of the sheet's rules."""
-    return _per_seated_party(
-        sheet,
+    return _per_party(
+        _allocate_nationally(sheet),
         "national_votes AS votes",
         "counted_votes",
         "has_majority",
@@ -255,8 +296,8 @@ def party_divisors(sheet: DataFrame) -> DataFrame:
     the party won more districts than it has seats (``infeasible``).
     """
     quotients = {
-        "missed": exact_ratio("2 * votes", "2 * seats + 1"),
-        "seated": exact_ratio("2 * votes", "if(seats > mandates, 2 * seats - 1, NULL)"),
+        "missed": F.expr(exact_ratio("2 * votes", "2 * seats + 1")),
+        "seated": F.expr(exact_ratio("2 * votes", "if(seats > mandates, 2 * seats - 1, NULL)")),
     }
     status = """CASE WHEN is_infeasible THEN 'infeasible'
                      WHEN max(missed) = min(seated) THEN 'tied' ELSE 'found' END AS status"""
@@ -283,7 +324,7 @@ def party_divisors(sheet: DataFrame) -> DataFrame:
 
 def compare_rules(sheet: DataFrame, baseline: str) -> DataFrame:
     """The allocation of every scenario, with each party's change against the ``baseline`` one."""
-    variants = _per_seated_party(sheet, "scenario", "minimum_seats", "national_seats AS seats")
+    variants = _allocate_nationally(sheet).withColumnRenamed("national_seats", "seats")
     baseline_seats = "sum(if(is_baseline, seats, 0)) OVER (PARTITION BY election_id, party_id)"
     return variants.withColumn("is_baseline", F.col("scenario") == baseline).selectExpr(
         "scenario AS rule_variant",
@@ -297,14 +338,18 @@ def compare_rules(sheet: DataFrame, baseline: str) -> DataFrame:
 
 
 def seat_movement(sheet: DataFrame) -> DataFrame:
-    """Votes and seats in the scenarios ``before`` and ``after``, of parties seated in either."""
+    """Votes and seats in the scenarios ``before`` and ``after``, of parties seated in either.
+
+    The worksheet is read twice, for a party has votes also where it doesn't qualify.
+    """
     figures = [
         f"coalesce(max(national_{name}) FILTER (WHERE scenario = '{when}'), 0) AS {name}_{when}"
         for name in ("votes", "seats")
         for when in ("before", "after")
     ]
     return (
-        _allocate_nationally(sheet)
+        _per_party(_allocate_nationally(sheet), "scenario", "national_seats")
+        .unionByName(_per_party(sheet, "scenario", "national_votes"), allowMissingColumns=True)
         .groupBy("election_id", "party_id")
         .agg(*map(F.expr, figures), F.expr("count(national_seats) > 0 AS is_seated"))
         .where("is_seated")

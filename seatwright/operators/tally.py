@@ -63,6 +63,23 @@ def choice_tally(counts: DataFrame, kind: str) -> DataFrame:
     return tally.withColumnRenamed("choice_id", CHOICE_COLUMN[kind])
 
 
+def vote_tallies(counts: DataFrame) -> DataFrame:
+    """Valid votes per place and choice and invalid ones per place, from one aggregation.
+
+    Each row's ``table_name`` is that of its tally, such as 'first_valid'. The filter on the
+    grouping sets runs before the sums, so a vote is added to only one of them.
+    """
+    contest = [*PLACE, "is_first", "is_invalid"]
+    name = "if(is_first, 'first', 'second') || if(is_invalid, '_invalid', '_valid') AS table_name"
+    return (
+        counts.selectExpr("*", "kind = 'first' AS is_first")
+        .groupingSets([[*contest, "choice_id"], contest], *contest, "choice_id")
+        .agg(F.expr("sum(votes) AS votes"), F.expr("grouping(choice_id) = 1 AS is_pooled"))
+        .where("is_pooled = is_invalid")
+        .selectExpr(name, *PLACE, "choice_id", "votes")
+    )
+
+
 def district_vote_totals(counts: DataFrame) -> DataFrame:
     """Valid and invalid first and second votes per election and district."""
     return counts.groupBy(*PLACE).agg(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from seatwright.operators import tally
 from seatwright.operators.lookups import only
-from seatwright.plans.seats import STANDINGS, write_outcomes
+from seatwright.plans.seats import write_lists, write_outcomes
 from seatwright.schemas import COUNT_KEY, FIRST, PLACE, SECOND
 from seatwright.sources import votes
 from seatwright.sources.scratch import materialize
@@ -113,22 +113,24 @@ def archive_past_elections(
 def write_eligible_tally(update: Update, election_id: int | None = None) -> None:
     """Count the roll into its tally."""
     eligible = tally.eligible_voters(*update.tables("voters", "elections"))
-    votes.write_tally(update, ELIGIBLE_TALLY, eligible, election_id)
+    if election_id is None:
+        update.replace(ELIGIBLE_TALLY, eligible)
+    else:
+        own = only(eligible, election_id=election_id)
+        update.replace_election(ELIGIBLE_TALLY, own, election_id)
 
 
-def write_vote_counts(update: Update, election_id: int | None = None) -> DataFrame:
-    """Recount the votes into their tallies and what those decide, and return the counts."""
-    counts = tally.sum_votes(only(votes.recount(update), election_id=election_id))
-    counts = materialize(counts, "counts")
-    write_outcomes(update, counts, election_id)
+def write_vote_counts(update: Update, counts: DataFrame, election_id: int | None = None) -> None:
+    """Sum counts of all the store's votes into their tallies, and store what those decide."""
     votes.write_vote_tallies(update, counts, election_id)
-    return counts
+    write_lists(update)
+    write_outcomes(update)
 
 
 def write_tallies(update: Update, election_id: int | None = None) -> None:
     """Recount votes and voters into the five tallies, reading each of the two once."""
     write_eligible_tally(update, election_id)
-    write_vote_counts(update, election_id)
+    write_vote_counts(update, votes.recount(update), election_id)
 
 
 def refresh_tallies(
@@ -143,7 +145,7 @@ def refresh_tallies(
     """
     store = Store(spark, data_dir).branch(store_dir)
     with store.update() as update:
-        has_tallies = all(map(update.has, [*VOTE_TALLIES, ELIGIBLE_TALLY, STANDINGS]))
+        has_tallies = all(map(update.has, [*VOTE_TALLIES, ELIGIBLE_TALLY]))
         write_tallies(update, election_id if has_tallies else None)
 
     name = "concat(kind, if(is_invalid, '_invalid', '_valid')) AS tally"

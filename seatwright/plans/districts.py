@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from seatwright.operators import contests, districts, margins
 from seatwright.operators.lookups import and_previous, in_elections, only
+from seatwright.plans.seats import current_outcomes
 from seatwright.rules import STANDARD, Rules
 from seatwright.schemas import FIRST, PLACE, SECOND
 from seatwright.sources.store import Snapshot, Source, open_tables
@@ -115,8 +116,7 @@ def district_overview(
 ) -> DataFrame:
     """Every district with its winner's party and the party leading in second votes."""
     store = open_tables(spark, data_dir)
-    tables = store.tables("nominations", "districts", "parties")
-    return districts.overview(current_counts(store, election_id), *tables, rules)
+    return districts.overview(current_outcomes(store, election_id), store.table("parties"), rules)
 
 
 def winning_margins(

@@ -204,4 +204,5 @@ def election_night_seats(
         return seats.under_scenarios(standings_from(store, counted), {name: rules})
 
     scenarios = scenario("before", "stored_votes").unionByName(scenario("after", "votes"))
-    return seats.seat_movement(seats.worksheet(scenarios, *store.tables("states", "parties")))
+    sheet = seats.worksheet(scenarios, *store.tables("states", "parties"))
+    return seats.seat_movement(materialize(sheet, "worksheet"))

@@ -7,6 +7,7 @@ from seatwright.operators.fanout import for_each_of
 from seatwright.operators.lookups import and_previous, only
 from seatwright.plans.counting import party_votes
 from seatwright.plans.seats import (
+    current_lists,
     current_standings,
     has_outcomes,
     party_seats,
@@ -94,7 +95,7 @@ def member_directory(
     store = open_tables(spark, data_dir)
     winners, standings = winners_and_standings(store, election_id)
     state_seats = seats.state_party_seats(worksheet_from(store, standings, rules))
-    elected = members.elected_members(winners, state_seats, store.table("nominations"))
+    elected = members.elected_members(winners, state_seats, current_lists(store))
     return members.member_directory(elected, *store.tables("states", "parties"), rules)
 
 

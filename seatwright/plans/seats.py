@@ -8,11 +8,14 @@ from seatwright.operators import contests, members, seats
 from seatwright.operators.lookups import in_elections, only
 from seatwright.rules import STANDARD, Rules
 from seatwright.schemas import FIRST, PLACE
+from seatwright.sources.bucketing import Bucketing
 from seatwright.sources.scratch import materialize
 from seatwright.sources.store import Snapshot, Source, Update, open_tables
-from seatwright.sources.votes import current_counts, is_up_to_date, write_tally
+from seatwright.sources.votes import current_counts, is_up_to_date, tallied_counts
 
-WINNERS, STANDINGS = "tallied_winners", "tallied_standings"
+# Both tables are bucketed by election, within which all later sums and rankings stay.
+OUTCOMES, LISTS = "tallied_outcomes", "sorted_lists"
+_BY_ELECTION = Bucketing(4, "election_id", PLACE)
 
 # The standard rules, and each disputed detail changed on its own.
 RULE_VARIANTS = {
@@ -28,38 +31,60 @@ def outcomes_from(store: Snapshot, counts: DataFrame) -> DataFrame:
     return contests.outcomes(counts, *store.tables("nominations", "districts"))
 
 
+def _standings_by_election(outcomes: DataFrame) -> DataFrame:
+    return contests.party_standings(outcomes.repartition("election_id"))
+
+
 def standings_from(store: Snapshot, counts: DataFrame) -> DataFrame:
     """The second votes and districts won per state and party that ``counts`` give."""
-    return contests.party_standings(outcomes_from(store, counts))
+    return _standings_by_election(outcomes_from(store, counts))
+
+
+def write_lists(update: Update) -> None:
+    """Store the list nominations in the order in which they are ranked, if they have changed."""
+    if not update.is_current(LISTS, "nominations"):
+        listed = members.list_nominations(update.table("nominations"))
+        update.replace_bucketed(LISTS, listed, replace(_BY_ELECTION, order=members.LIST_ORDER))
 
 
-def write_outcomes(update: Update, counts: DataFrame, election_id: int | None = None) -> None:
-    """Store the winners and standings beside the tallies, for the seat reports to start from."""
-    first_votes = only(counts, kind=FIRST)
-    write_tally(update, WINNERS, contests.winners(outcomes_from(update, first_votes)), election_id)
-    write_tally(update, STANDINGS, standings_from(update, counts), election_id)
+def write_outcomes(update: Update) -> None:
+    """Rank the tallies once, and store the winners and second votes for reports to start from."""
+    update.replace_bucketed(OUTCOMES, outcomes_from(update, tallied_counts(update)), _BY_ELECTION)
 
 
 def has_outcomes(store: Snapshot) -> bool:
-    """Whether winners and standings are stored and up to date."""
-    return is_up_to_date(store, STANDINGS, "nominations", "districts")
+    """Whether the outcomes are stored and up to date."""
+    is_ranked = store.is_current(OUTCOMES, "first_valid", "nominations", "districts")
+    return is_ranked and is_up_to_date(store, "first_valid")
 
 
-def current_standings(store: Snapshot, election_id: int | None) -> DataFrame:
-    """The stored standings if they are up to date, or else those of the current counts."""
+def current_outcomes(
+    store: Snapshot, election_id: int | None, kind: str | None = None
+) -> DataFrame:
+    """The stored outcomes if they are up to date, or else those of the current counts."""
     if has_outcomes(store):
-        return only(store.table(STANDINGS), election_id=election_id).repartition("election_id")
-    return standings_from(store, current_counts(store, election_id))
+        return only(store.table(OUTCOMES), election_id=election_id, kind=kind)
+    return outcomes_from(store, current_counts(store, election_id, kind))
+
+
+def current_lists(store: Snapshot) -> DataFrame:
+    """The stored list nominations if they are up to date, or else all nominations."""
+    return store.table(LISTS if store.is_current(LISTS, "nominations") else "nominations")
+
+
+def current_standings(store: Snapshot, election_id: int | None) -> DataFrame:
+    """The standings of the current outcomes, partitioned by election."""
+    summed = contests.party_standings if has_outcomes(store) else _standings_by_election
+    return summed(current_outcomes(store, election_id))
 
 
 def winners_and_standings(store: Snapshot, *election_ids: int | None) -> list[DataFrame]:
     """Both for a report that needs both. If they aren't stored, votes are still read only once."""
+    outcomes = in_elections(current_outcomes(store, None), *election_ids)
     if has_outcomes(store):
-        stored = store.table(WINNERS), current_standings(store, None)
-        return [in_elections(table, *election_ids) for table in stored]
-    counts = in_elections(current_counts(store), *election_ids)
-    outcomes = materialize(outcomes_from(store, counts), "outcomes")
-    return [contests.winners(outcomes), contests.party_standings(outcomes)]
+        return [contests.winners(outcomes), contests.party_standings(outcomes)]
+    outcomes = materialize(outcomes, "outcomes")
+    return [contests.winners(outcomes), _standings_by_election(outcomes)]
 
 
 def worksheet_from(store: Snapshot, standings: DataFrame, rules: Rules) -> DataFrame:
@@ -79,11 +104,7 @@ def district_winners(
     spark: SparkSession, data_dir: Source, election_id: int | None = None
 ) -> DataFrame:
     """Who won each district by first votes. Tied leaders all win and are marked ``is_tied``."""
-    store = open_tables(spark, data_dir)
-    if has_outcomes(store):
-        winners = only(store.table(WINNERS), election_id=election_id)
-    else:
-        winners = contests.winners(outcomes_from(store, current_counts(store, election_id, FIRST)))
+    winners = contests.winners(current_outcomes(open_tables(spark, data_dir), election_id, FIRST))
     return winners.select(*PLACE, "candidate_id", "state_id", "party_id", "votes", "is_tied")
 
 
@@ -163,7 +184,7 @@ def remaining_list_candidates(
 ) -> DataFrame:
     """Every party list renumbered after taking out the district winners."""
     store = open_tables(spark, data_dir)
-    nominations = only(store.table("nominations"), election_id=election_id)
+    nominations = only(current_lists(store), election_id=election_id)
     winners = district_winners(spark, store, election_id)
     return members.remaining_list_candidates(nominations, winners).select(
         "nomination_id",
@@ -183,7 +204,7 @@ def open_list_seats(
     store = open_tables(spark, data_dir)
     winners, standings = winners_and_standings(store, election_id)
     state_seats = seats.state_party_seats(worksheet_from(store, standings, rules))
-    remaining = members.remaining_list_candidates(store.table("nominations"), winners)
+    remaining = members.remaining_list_candidates(current_lists(store), winners)
     return members.open_list_seats(state_seats, remaining)
 
 

@@ -115,7 +115,8 @@ def load_result_sheets(
             untouched = update.table(votes.ARCHIVE).join(published, PLACE, "left_anti")
             update.replace(votes.ARCHIVE, untouched)
 
-        counts = write_vote_counts(update)
+        counts = materialize(tally.sum_votes(votes.recount(update)), "counts")
+        write_vote_counts(update, counts)
         referred_to = {name: update.table(name) for name in constraints.ID_COLUMNS}
         update.replace("vote_violations", constraints.count_violations(counts, referred_to))
     return counts

@@ -41,6 +41,9 @@ VOTE_TALLIES = {
 }
 ELIGIBLE_TALLY = "eligible"
 
+_VALID_TALLY = "election_id bigint, district_id bigint, choice_id bigint, votes bigint"
+_INVALID_TALLY = "election_id bigint, district_id bigint, votes bigint"
+
 
 def clustered(votes: DataFrame) -> DataFrame:
     """Single votes in ranges of the ``VOTE_ORDER``, for file statistics to skip by.
@@ -149,17 +152,12 @@ def tallied_counts(store: Snapshot) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def write_tally(update: Update, name: str, rows: DataFrame, election_id: int | None = None) -> None:
-    """Replace a tally, or only its rows of one election."""
-    if election_id is None:
-        update.replace(name, rows)
-    else:
-        update.replace_election(name, only(rows, election_id=election_id), election_id)
-
-
 def write_vote_tallies(update: Update, counts: DataFrame, election_id: int | None = None) -> None:
-    """Store the four tallies of votes. Each reads ``counts``, so materialize those first."""
-    for name, (kind, is_invalid) in VOTE_TALLIES.items():
-        key = PLACE if is_invalid else [*PLACE, "choice_id"]
-        rows = counts.where(f"kind = '{kind}' AND is_invalid = {is_invalid}")
-        write_tally(update, name, tally.sum_votes(rows, *key), election_id)
+    """Replace the four tallies of votes, or their rows of one election, in one pass and write."""
+    schemas = {
+        name: _INVALID_TALLY if is_invalid else _VALID_TALLY
+        for name, (_, is_invalid) in VOTE_TALLIES.items()
+    }
+    rows = tally.vote_tallies(only(counts, election_id=election_id))
+    election_ids = None if election_id is None else [election_id]
+    update.replace_several(schemas, rows, election_ids=election_ids)

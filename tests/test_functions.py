@@ -5,6 +5,7 @@ import random
 from fractions import Fraction
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from seatwright.functions.arithmetic import exact_ratio, half_up, percent, swing
 from seatwright.functions.text import parse_number
@@ -21,7 +22,7 @@ def in_tenths_of_percent(value: Fraction) -> float:
 
 def test_halves_go_away_from_zero(spark):
     numerators, denominators = [5, -5, 7, -7, 0, 1, None], [2, 2, 3, 3, 9, 0, 1]
-    result = evaluate(spark, half_up("n", "d"), n=numerators, d=denominators)
+    result = evaluate(spark, F.expr(half_up("n", "d")), n=numerators, d=denominators)
     assert result == [3, -3, 2, -2, 0, None, None]
 
 
@@ -42,7 +43,8 @@ def test_exact_ratio_separates_what_one_double_cannot(spark):
     whole = 10**15
     numerators, denominators = [whole * 101 + 1, whole * 99 + 1, whole * 297 + 3], [101, 99, 297]
     assert numerators[0] / 101 == numerators[1] / 99
-    lower, higher, equal = evaluate(spark, exact_ratio("n", "d"), n=numerators, d=denominators)
+    ratio = F.expr(exact_ratio("n", "d"))
+    lower, higher, equal = evaluate(spark, ratio, n=numerators, d=denominators)
     assert lower < higher == equal
 
 

@@ -1,13 +1,15 @@
 """Properties of the physical plans on which their behaviour at scale rests."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from seatwright import Store
-from seatwright.operators import joins
+from seatwright.operators import joins, tally
 from seatwright.operators import roll as roll_operators
 from seatwright.plans import counting, districts, intake, maps, parliament, roll, seats, sheets
+from seatwright.sources.votes import recount
 from tests.comparing import assert_same
 from tests.country import at
 
@@ -77,13 +79,31 @@ def test_a_recount_skips_other_elections_and_districts(spark, sample_dir, store_
     assert "EqualTo(district_id,47)" in votes and "EqualTo(district_id,47)" in voters
 
 
-def test_seat_reports_start_from_the_stored_standings(spark, sample_dir, store_dir):
+def test_pages_need_no_shuffle_from_the_stored_outcomes(spark, sample_dir, store_dir):
     counting.refresh_tallies(spark, sample_dir, store_dir)
     counting.refresh_tallies(spark, sample_dir, store_dir, election_id=4)
-    for report in (seats.party_seats, parliament.member_directory, parliament.parties_with_votes):
+    for report in (
+        seats.party_seats,
+        seats.remaining_list_candidates,
+        parliament.member_directory,
+        parliament.overhang_report,
+        parliament.parties_with_votes,
+        districts.district_overview,
+    ):
         result = report(spark, store_dir)
-        assert scans_of(result, "tallied_standings") and not scans_of(result, "second_valid")
+        assert scans_of(result, "tallied_outcomes") and not scans_of(result, "first_valid")
+        assert not any("Exchange hashpartitioning" in step for step in steps(result))
         assert_same(result, report(spark, sample_dir))
+    assert sum("Window" in step for step in steps(seats.party_seats(spark, store_dir))) == 1
+    assert not any("rank(" in step for step in steps(districts.district_overview(spark, store_dir)))
+
+
+def test_the_four_vote_tallies_take_one_shuffle_and_one_write(spark, sample_dir, store_dir):
+    summed = steps(tally.vote_tallies(recount(Store(spark, sample_dir))))
+    assert sum("Exchange" in step for step in summed) == 1
+    assert re.search(r"partial_sum.*Filter.*Expand", " ".join(summed))
+    counting.refresh_tallies(spark, sample_dir, store_dir)
+    assert len(list(Path(store_dir).glob("[!_]*/*"))) == 4
 
 
 @pytest.mark.parametrize("report", [sheets.unpivot_results, sheets.audit_result_sheets])
