@@ -1,20 +1,26 @@
-"""Reports on published result sheets, and the job that loads them as votes."""
+"""Reports on published result sheets, and the jobs that load, correct and export them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwright.functions.records import first_that_applies
 from seatwright.functions.text import quoted
-from seatwright.operators import constraints, seats, sheets, tally
-from seatwright.operators.fanout import repeat_rows
-from seatwright.operators.lookups import flag_known_place, in_known_place, only
+from seatwright.operators import constraints, exports, seats, sheets, tally
+from seatwright.operators.joins import flag_matches
+from seatwright.operators.lookups import (
+    and_previous,
+    flag_known_place,
+    in_elections,
+    in_known_place,
+    only,
+)
 from seatwright.plans.counting import write_vote_counts
 from seatwright.plans.seats import standings_from, worksheet_from
 from seatwright.rules import STANDARD, Rules
-from seatwright.schemas import PLACE
+from seatwright.schemas import COUNT_KEY, PLACE
 from seatwright.sources import votes
-from seatwright.sources.csv_files import read_result_files
-from seatwright.sources.scratch import materialize
-from seatwright.sources.store import Snapshot, Source, Store, open_tables
+from seatwright.sources.result_files import publish_result_files, read_result_files
+from seatwright.sources.scratch import materialize, new_folder
+from seatwright.sources.store import Snapshot, Source, Store, Update, open_tables
 
 
 def usable_sheets(store: Snapshot, election_id: int | None = None) -> DataFrame:
@@ -74,6 +80,45 @@ def seats_from_result_sheets(
     return seats.party_seats(worksheet_from(store, standings, rules))
 
 
+def _store_sheets(update: Update, received: DataFrame) -> list[DataFrame]:
+    """Quarantine or store each received sheet. Returns the usable ones, and their places."""
+    reason = first_that_applies(
+        {
+            "malformed_line": "unparsed_line IS NOT NULL",
+            "unknown_election": "NOT known_election",
+            "unknown_district": "NOT known_district",
+        }
+    )
+    checked = flag_known_place(received, *update.tables("elections", "districts"))
+    checked = checked.withColumn("reason", reason).drop("known_election", "known_district")
+    columns = received.drop(*sheets.SHEET, "unparsed_line").columns
+    usable = checked.where("reason IS NULL").select(*sheets.SHEET, *map(quoted, columns))
+    update.replace("rejected_sheets", checked.where("reason IS NOT NULL"))
+    update.replace("rejected_cells", sheets.malformed_cells(usable))
+
+    places, stored = materialize(usable.select(PLACE).distinct(), "places"), usable
+    if update.holds("result_sheets"):
+        others = update.table("result_sheets").join(places, PLACE, "left_anti")
+        stored = usable.unionByName(others, allowMissingColumns=True)
+    update.replace("result_sheets", stored)
+    return [usable, places]
+
+
+def _take_results(update: Update, received: DataFrame) -> list[DataFrame]:
+    """Replace the sheets, votes and tallies of the delivered places. Returns those, and counts."""
+    has_tallies = votes.is_up_to_date(update, "first_valid")
+    usable, places = _store_sheets(update, received)
+    published = sheets.sheet_counts(usable, *update.tables("nominations", "parties"))
+    written = votes.replace_places(update, places, materialize(published, "sheet-counts"))
+    written = materialize(written, "counts")
+
+    referred_to = {name: update.table(name) for name in constraints.ID_COLUMNS}
+    update.replace("vote_violations", constraints.count_violations(written, referred_to))
+    others = votes.tallied_counts(update) if has_tallies else votes.recount(update)
+    write_vote_counts(update, others.join(places, PLACE, "left_anti").unionByName(written))
+    return [places, written]
+
+
 def load_result_sheets(
     spark: SparkSession,
     data_dir: str,
@@ -83,40 +128,61 @@ def load_result_sheets(
 ) -> DataFrame:
     """Turn published result files into stored single votes and fresh tallies.
 
-    ``input_dir`` holds CSV files in a folder ``election_id=<id>`` per election. The usable sheets,
-    or only those of one district, replace ``result_sheets``. Their votes replace the bulk votes,
-    laid out as by ``write_vote_store``, and any archived counts of the same places. The tallies are
-    then counted from what was written, and ``vote_violations`` reports ids that don't resolve.
-    What can't be loaded goes to ``rejected_sheets`` and ``rejected_cells``. All of this becomes
-    visible in one step, so a rerun never doubles a vote. Returns the new count.
+    ``input_dir`` holds CSV files in a folder ``election_id=<id>`` per election. Each place with a
+    usable sheet, or only those of one district, gets the sheets' votes in place of its bulk and
+    archived ones. Other places keep theirs, and so does the ballot box. The tallies are then
+    counted from what was written, and ``vote_violations`` reports ids that don't resolve. What
+    can't be loaded goes to ``rejected_sheets`` and ``rejected_cells``. All of this becomes visible
+    in one step, so a rerun never doubles a vote. Returns the new count of the delivered places.
     """
     received = only(read_result_files(spark, input_dir), district_id=district_id)
-    reason = first_that_applies(
-        {
-            "malformed_line": "unparsed_line IS NOT NULL",
-            "unknown_election": "NOT known_election",
-            "unknown_district": "NOT known_district",
-        }
-    )
     with Store(spark, data_dir).branch(store_dir).update() as update:
-        checked = flag_known_place(received, *update.tables("elections", "districts"))
-        checked = checked.withColumn("reason", reason).drop("known_election", "known_district")
-        usable = checked.where("reason IS NULL")
-        update.replace("rejected_sheets", checked.where("reason IS NOT NULL"))
-        update.replace("rejected_cells", sheets.malformed_cells(usable))
-        columns = usable.drop(*sheets.SHEET, "unparsed_line", "reason").columns
-        update.replace("result_sheets", usable.select(*sheets.SHEET, *map(quoted, columns)))
-
-        published = sheets.sheet_counts(usable, *update.tables("nominations", "parties"))
-        published = materialize(published, "sheet-counts")
-        single = repeat_rows(published, "votes", "vote_id", votes.VOTE_ORDER)
-        votes.replace_bulk_votes(update, single)
-        if update.has(votes.ARCHIVE):
-            untouched = update.table(votes.ARCHIVE).join(published, PLACE, "left_anti")
-            update.replace(votes.ARCHIVE, untouched)
-
-        counts = materialize(tally.sum_votes(votes.recount(update)), "counts")
-        write_vote_counts(update, counts)
-        referred_to = {name: update.table(name) for name in constraints.ID_COLUMNS}
-        update.replace("vote_violations", constraints.count_violations(counts, referred_to))
+        _, counts = _take_results(update, received)
     return counts
+
+
+def replace_district_results(
+    spark: SparkSession, data_dir: str, input_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Take corrected result files into a filled store, and show what that changed.
+
+    The files are loaded as by ``load_result_sheets``, so it makes no difference whether they come
+    twice, place by place, or after their election was archived. Returns each count of the store
+    with its ``votes_before`` and ``votes_after``, and whether its place ``is_replaced``.
+    """
+    store = Store(spark, data_dir).branch(store_dir)
+    with store.update() as update:
+        before = votes.recount(update)
+        places, _ = _take_results(update, read_result_files(spark, input_dir))
+    both = flag_matches(tally.add_counts(before, votes.recount(store)), places, "is_replaced")
+    return both.selectExpr(
+        *COUNT_KEY, "stored_votes AS votes_before", "new_votes AS votes_after", "is_replaced"
+    )
+
+
+def export_result_files(
+    spark: SparkSession,
+    data_dir: Source,
+    output_dir: str | None = None,
+    election_id: int | None = None,
+) -> DataFrame:
+    """Publish each counted election, or one, as a wide result file with a line per district.
+
+    Every figure has last time's beside it. ``load_result_sheets`` can read ``output_dir``, in which
+    the new files take the place of earlier ones in one step. Returns the cells as read back.
+    """
+    store = open_tables(spark, data_dir)
+    party_keys = exports.party_keys(store.table("parties"))
+    columns = exports.figure_columns(row.party_key for row in party_keys.collect())
+    counts = tally.sum_votes(in_elections(votes.current_counts(store), *and_previous(election_id)))
+    lines = exports.district_lines(
+        materialize(counts, "counts"),
+        votes.current_eligible(store),
+        *store.tables("elections", "districts", "nominations"),
+        party_keys,
+        columns,
+    )
+    wide = exports.beside_previous(materialize(lines, "result-lines"), columns)
+    output_dir = output_dir or new_folder(spark, "result-files")
+    written = publish_result_files(only(wide, election_id=election_id), output_dir, election_id)
+    return exports.cells_of(written, columns)

@@ -1,5 +1,6 @@
 """The results of ``sheets`` in DuckDB's SQL."""
 
+from seatwright.plans.counting_sql import ELIGIBLE, SINGLE_VOTES
 from seatwright.plans.seats_sql import allocation
 
 
@@ -93,3 +94,42 @@ WITH {SHEET_COUNTS}
 SELECT * EXCLUDE (votes), unnest(generate_series(1, votes)) AS vote_no FROM counts"""
 
 SEATS_FROM_RESULT_SHEETS_SQL = f"WITH {SHEET_COUNTS}, {allocation()} SELECT * FROM allocated"
+
+EXPORTED_CELLS_SQL = f"""
+WITH {SINGLE_VOTES}, {ELIGIBLE},
+named AS (
+    SELECT party_id, lower(party_name) AS prefix FROM parties
+    WHERE party_id <> 0 AND prefix NOT IN ('valid', 'invalid', 'others')),
+headings AS (
+    SELECT prefix || unnest(['_s1', '_s2']) AS column_name
+    FROM (SELECT prefix FROM named UNION SELECT unnest(['valid', 'invalid', 'others']))
+    UNION ALL SELECT unnest(['voters', 'voted'])),
+standing AS (
+    SELECT election_id, district_id, candidate_id AS choice_id,
+           first(party_id ORDER BY nomination_id) AS nominated_by
+    FROM nominations GROUP BY ALL),
+filed AS (
+    SELECT election_id, district_id, is_invalid, coalesce(prefix, 'others') AS prefix,
+           if(kind = 'first', '_s1', '_s2') AS suffix
+    FROM single_votes LEFT JOIN standing USING (election_id, district_id, choice_id)
+    LEFT JOIN named ON party_id = if(kind = 'first', nominated_by, choice_id)),
+figures AS (
+    SELECT election_id, district_id, prefix || suffix AS column_name, count(*) AS n
+    FROM filed WHERE NOT is_invalid GROUP BY ALL
+    UNION ALL
+    SELECT election_id, district_id, if(is_invalid, 'invalid', 'valid') || suffix, count(*)
+    FROM filed GROUP BY ALL
+    UNION ALL
+    SELECT election_id, district_id, 'voted',
+           greatest(count(*) FILTER (suffix = '_s1'), count(*) FILTER (suffix = '_s2'))
+    FROM filed GROUP BY ALL
+    UNION ALL
+    SELECT election_id, district_id, 'voters', eligible FROM entitled),
+exported AS (
+    SELECT election_id, district_id, column_name, coalesce(n, 0) AS total
+    FROM (FROM elections, districts, headings)
+    LEFT JOIN figures USING (election_id, district_id, column_name)
+    WHERE election_id IN (SELECT election_id FROM single_votes))
+SELECT e.*, p.total AS previous_total
+FROM exported e LEFT JOIN exported p ON p.election_id = e.election_id - 1
+ AND p.district_id = e.district_id AND p.column_name = e.column_name"""

@@ -93,8 +93,9 @@ RESULT_FILE = FileFormat(
 )
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    uris = spark.read.option("recursiveFileLookup", True).text(str(path)).inputFiles()
+def _files_by_header(spark: SparkSession, path: str | list[str]) -> dict[str, list[str]]:
+    roots = path if isinstance(path, list) else [str(path)]
+    uris = spark.read.option("recursiveFileLookup", True).text(roots).inputFiles()
     paths = sorted(map(unquote, uris))
     with ThreadPoolExecutor(CONCURRENT_HEADER_READS) as pool:
         headers = pool.map(Files(spark).first_line, paths)
@@ -156,8 +157,8 @@ def _read_alike(spark: SparkSession, paths: list[str], header: str, form: FileFo
     )
 
 
-def read_csv_files(spark: SparkSession, path: str, form: FileFormat) -> DataFrame:
-    """The records of a file, or of all files below a folder, with their ``file_name``.
+def read_csv_files(spark: SparkSession, path: str | list[str], form: FileFormat) -> DataFrame:
+    """The records of a file, or of all files below some folders, with their ``file_name``.
 
     Files may differ in separator and columns. Only their first lines are looked at here; Spark
     then parses all files with the same header together, once, and line by line. A line with the
@@ -170,9 +171,3 @@ def read_csv_files(spark: SparkSession, path: str, form: FileFormat) -> DataFram
         raise FileNotFoundError(f"{path} holds no file with a header.")
     parts = [_read_alike(spark, paths, header, form) for header, paths in sorted(groups.items())]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-
-
-def read_result_files(spark: SparkSession, path: str) -> DataFrame:
-    """Result sheets from files that lie in one folder per election, named ``election_id=<id>``."""
-    election = r"try_cast(regexp_extract(file_name, '.*/election_id=(-?[0-9]+)/') AS bigint)"
-    return read_csv_files(spark, path, RESULT_FILE).withColumn("election_id", F.expr(election))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StringType, StructField, StructType
 
-from seatwright.sources.files import Files, literal_path
+from seatwright.sources.files import Files
 
 NULL = r"\N"
 
@@ -71,10 +71,6 @@ def write_dump(table: DataFrame, path: str) -> None:
     table.select(dump_line(table)).write.text(path, lineSep="\n")
 
 
-def _latest_pointer(spark: SparkSession, dump_dir: str) -> str | None:
-    return Files(spark).last_match(f"{literal_path(dump_dir)}/_splits/*.txt")
-
-
 def publish_dumps(lines: DataFrame, names: Iterable[str], dump_dir: str) -> None:
     """Make each ``line`` part of the dump of its ``table_name``, in place of any earlier dumps.
 
@@ -84,15 +80,13 @@ def publish_dumps(lines: DataFrame, names: Iterable[str], dump_dir: str) -> None
     lines.write.partitionBy("table_name").text(f"{dump_dir}/{subfolder}", lineSep="\n")
     for name in names:
         files.make_folder(f"{dump_dir}/{subfolder}/table_name={name}")
-    latest = _latest_pointer(lines.sparkSession, dump_dir)
-    number = 1 + int(latest.rpartition("/")[2].removesuffix(".txt")) if latest else 1
-    files.publish(f"{dump_dir}/_splits/{number:010d}.txt", subfolder)
+    files.add_note(f"{dump_dir}/_splits", subfolder)
 
 
 def dump_path(spark: SparkSession, dump_dir: str, name: str) -> str:
     """Where a folder has a table's dump: the latest published one, or else ``<name>.tsv``."""
-    if latest := _latest_pointer(spark, dump_dir):
-        return f"{dump_dir}/{Files(spark).first_line(latest)}/table_name={name}"
+    if latest := Files(spark).latest_note(f"{dump_dir}/_splits"):
+        return f"{dump_dir}/{latest}/table_name={name}"
     return f"{dump_dir}/{name}.tsv"
 
 

@@ -67,6 +67,17 @@ class Files:
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(path)
 
+    def latest_note(self, folder: str) -> str | None:
+        """The line that was last added to a folder of notes, if any."""
+        latest = self.last_match(f"{literal_path(folder)}/*.txt")
+        return latest and self.first_line(latest)
+
+    def add_note(self, folder: str, line: str) -> None:
+        """Publish a line that supersedes the earlier ones in a folder, without touching those."""
+        latest = self.last_match(f"{literal_path(folder)}/*.txt")
+        number = 1 + int(latest.rpartition("/")[2].removesuffix(".txt")) if latest else 1
+        self.publish(f"{folder}/{number:010d}.txt", line)
+
     def remove(self, path: str) -> None:
         """Delete a folder that the caller made itself, with all that is in it."""
         system, location = self._locate(path)

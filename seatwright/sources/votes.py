@@ -10,7 +10,7 @@ A store's votes are the sum of three parts, and each vote is in exactly one:
 Tallies and the running count are derived from these, and are used only while they are up to date.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from seatwright.operators import tally
 from seatwright.operators.fanout import repeat_rows
-from seatwright.operators.lookups import only
+from seatwright.operators.lookups import in_elections, only
 from seatwright.schemas import FIRST, KINDS, PLACE, SECOND, VOTE_TABLE
 from seatwright.sources.store import Entry, Snapshot, Update
 
@@ -55,15 +55,41 @@ def clustered(votes: DataFrame) -> DataFrame:
     return votes.repartitionByRange(*VOTE_ORDER, "vote_id", F.spark_partition_id())
 
 
-def replace_bulk_votes(update: Update, votes: DataFrame) -> None:
-    """Write single votes that come in ranges as both vote tables, with a folder per election."""
+def replace_bulk_votes(
+    update: Update, votes: DataFrame, election_ids: Sequence[int] | None = None
+) -> None:
+    """Write single votes that come in ranges as both vote tables, with a folder per election.
+
+    With ``election_ids``, the files of all other elections stay.
+    """
     columns = StructType.fromDDL(VOTE_TABLE).names
     named = votes.selectExpr("kind || '_votes' AS table_name", *columns)
     ordered = named.sortWithinPartitions("table_name", *VOTE_ORDER[1:])
-    update.replace_several(dict.fromkeys(VOTE_TABLES.values(), VOTE_TABLE), ordered, True)
+    schemas = dict.fromkeys(VOTE_TABLES.values(), VOTE_TABLE)
+    update.replace_several(schemas, ordered, by_election=True, election_ids=election_ids)
     update.drop("votes")
 
 
+def replace_places(update: Update, places: DataFrame, counts: DataFrame) -> DataFrame:
+    """Give some known places the votes in ``counts`` in place of their bulk and archived ones.
+
+    Once votes are laid out by election, only the elections of these places are rewritten, and
+    their other votes aren't shuffled. Returns the places' votes as counted from what was written.
+    """
+    election_ids = [row[0] for row in places.select("election_id").distinct().collect()]
+    new = repeat_rows(counts, "votes", "vote_id", VOTE_ORDER)
+    others = bulk_votes(update).join(places, PLACE, "left_anti")
+    if update.has(VOTE_TABLES[FIRST]):
+        rewritten = in_elections(others, *election_ids).unionByName(new)
+        replace_bulk_votes(update, rewritten, election_ids)
+    else:
+        replace_bulk_votes(update, clustered(others).unionByName(new))
+    if update.has(ARCHIVE):
+        update.replace(ARCHIVE, update.table(ARCHIVE).join(places, PLACE, "left_anti"))
+    written = in_elections(recount(update), *election_ids)
+    return tally.sum_votes(written.join(places, PLACE, "left_semi"))
+
+
 def bulk_votes(store: Snapshot, kind: str | None = None) -> DataFrame:
     """The store's bulk votes, or those of one kind, wherever they are kept."""
     if not store.has(VOTE_TABLES[FIRST]):
