@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from seatwright.functions.arithmetic import percent, swing
 from seatwright.functions.records import ordered_list
 from seatwright.operators.contests import rank_choices, with_nominees, with_party_name
-from seatwright.operators.tally import valid
 from seatwright.rules import STANDARD, Rules
 from seatwright.schemas import PLACE
 

@@ -6,8 +6,9 @@ readable. The roll's ``change_type`` says what the job that last wrote a row did
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatwright.operators import checkins, roll
+from seatwright.operators import anonymity, checkins, placeholders, roll
 from seatwright.operators.joins import not_in
+from seatwright.operators.lookups import only
 from seatwright.plans.counting import write_eligible_tally
 from seatwright.plans.sheets import usable_sheets
 from seatwright.rules import STANDARD, Rules
@@ -102,6 +103,55 @@ def maintain_voter_roll(
     return store.table("voters")
 
 
+def build_roll_from_sheets(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, district_id: int | None = None
+) -> DataFrame:
+    """Make a roll of placeholder voters from the result sheets, so that turnout can be reported.
+
+    This is for a store that was loaded from public files alone. The placeholders take the place of
+    the whole roll, or of one district's part of it, and the eligible voters are recounted. A store
+    with admissions is refused, as those would point to other people. Returns the placeholders.
+    """
+    store = Store(spark, data_dir).branch(store_dir)
+    with store.update() as update:
+        if update.has("admissions") and not update.table("admissions").isEmpty():
+            raise ValueError("Voters of this store's roll have checked in, so it must stay.")
+        published = only(usable_sheets(update), district_id=district_id)
+        if district_id is None:
+            voters = placeholders.placeholder_roll(published)
+        else:
+            others = update.table("voters").where(f"district_id <> {district_id}")
+            highest = others.selectExpr("greatest(max(voter_id), 0)").first()[0]
+            voters = placeholders.placeholder_roll(published, highest)
+            voters = voters.unionByName(others, allowMissingColumns=True)
+        update.replace("voters", voters)
+        write_eligible_tally(update)
+    return only(store.table("voters"), district_id=district_id)
+
+
+def publish_anonymous_turnout(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, min_group: int = 10
+) -> DataFrame:
+    """Publish the latest election's turnout by place, gender and decade of birth.
+
+    Groups of fewer than ``min_group`` voters are pooled by state, then nationally, then in one
+    rest. Admissions count also before they are merged into the roll. The result replaces the table
+    ``anonymous_turnout``, and is returned.
+    """
+    if min_group < 1:
+        raise ValueError("A group must have at least one voter.")
+    store = Store(spark, data_dir).branch(store_dir)
+    with store.update() as update:
+        voters = update.table("voters")
+        if update.has("admissions"):
+            voters = checkins.mark_voted(voters, update.table("admissions"))
+        counted = materialize(anonymity.cohorts(voters), "cohorts")
+        places = update.tables("elections", "districts")
+        turnout = anonymity.anonymous_turnout(counted, *places, min_group)
+        update.replace("anonymous_turnout", turnout)
+    return store.table("anonymous_turnout")
+
+
 def judge_checkins(store: Snapshot, batch: Batch, rules: Rules) -> DataFrame:
     """Verdicts on the check-ins that the store hasn't decided, by its roll and its admissions."""
     voters, elections, decided = batch.find(ROLL), store.table("elections"), None

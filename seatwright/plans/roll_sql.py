@@ -1,5 +1,6 @@
 """The results of ``roll`` in DuckDB's SQL."""
 
+from seatwright.plans.counting_sql import percent
 from seatwright.plans.sheets_sql import IN_KNOWN_PLACE, number
 
 CHANGES = f"""electorates AS (
@@ -98,3 +99,63 @@ SELECT voter_id, district_id, first_election, last_election,
 FROM voters
 LEFT JOIN (SELECT voter_id, max(election_id) AS latest FROM admissible GROUP BY ALL)
     USING (voter_id)"""
+
+ATTENDANCE_SQL = f"""
+WITH {CHECKINS},
+attended AS (
+    SELECT last_voted AS election_id, voter_id, district_id, 'roll' AS source
+    FROM voters WHERE last_voted IS NOT NULL
+    UNION ALL
+    SELECT election_id, voter_id, district_id, 'checkin' FROM verdicts WHERE status = 'admitted')
+SELECT *, max(election_id) OVER (PARTITION BY voter_id) AS last_voted FROM attended"""
+
+PLACEHOLDER_ROLL_SQL = f"""
+WITH {CHANGES},
+steps AS (
+    SELECT * FROM changes JOIN (
+        SELECT election_id, district_id, coalesce(sum({number("voted")}), 0) AS ballots
+        FROM result_sheets WHERE {number("voters")} IS NOT NULL GROUP BY ALL)
+    USING (election_id, district_id)),
+joined AS (
+    SELECT *, row_number() OVER in_district AS voter_no,
+           to_add > ballots AND n <= ballots AS marked,
+           count(*) FILTER (to_add > ballots AND n <= ballots) OVER in_district AS marked_no
+    FROM (SELECT *, unnest(generate_series(1, to_add)) AS n FROM steps)
+    WINDOW in_district AS (PARTITION BY district_id ORDER BY election_id, n))
+SELECT row_number() OVER (ORDER BY v.district_id, voter_no) AS voter_id, v.district_id, voter_no,
+       'FN' AS first_name, 'LN' AS last_name, DATE '1900-01-01' AS birth_date, 'AD' AS address,
+       '?' AS gender, v.election_id AS first_election,
+       max(s.election_id - 1) FILTER (marked_no <= s.to_retire) AS last_election,
+       max(s.election_id) FILTER (s.election_id = v.election_id OR (
+           s.to_add BETWEEN 1 AND s.ballots AND marked_no <= s.ballots)) AS last_voted
+FROM joined v LEFT JOIN steps s
+  ON s.district_id = CASE WHEN marked THEN v.district_id END AND s.election_id >= v.election_id
+GROUP BY v.district_id, voter_no, v.election_id"""
+
+ANONYMOUS_TURNOUT_SQL = f"""
+WITH people AS (
+    SELECT election_id, state_id, district_id, gender, last_voted,
+           (floor(year(birth_date) / 10) * 10)::INT AS birth_decade
+    FROM voters LEFT JOIN districts USING (district_id),
+         (SELECT max(election_id) AS election_id FROM elections
+          WHERE election_id IN (SELECT last_voted FROM voters))
+    WHERE first_election <= election_id AND coalesce(last_election >= election_id, true)),
+by_district AS (
+    SELECT *, state_id IS NOT NULL
+              AND count(*) OVER (PARTITION BY district_id, gender, birth_decade) >= 10 AS d
+    FROM people),
+by_state AS (
+    SELECT *, state_id IS NOT NULL
+              AND count(*) OVER (PARTITION BY d, state_id, gender, birth_decade) >= 10 AS s
+    FROM by_district),
+by_nation AS (
+    SELECT *, count(*) OVER (PARTITION BY s, gender, birth_decade) >= 10 AS n FROM by_state)
+SELECT *, {percent("voted", "eligible")} AS turnout FROM (
+    SELECT election_id,
+           CASE WHEN d THEN 'district' WHEN s THEN 'state' WHEN n THEN 'nation' ELSE 'rest' END
+               AS group_level,
+           if(s, state_id, NULL) AS state_id, if(d, district_id, NULL) AS district_id,
+           if(n, gender, NULL) AS gender, if(n, birth_decade, NULL) AS birth_decade,
+           count(*) AS eligible, count(*) FILTER (last_voted = election_id) AS voted
+    FROM by_nation GROUP BY ALL)
+WHERE eligible >= 10"""

@@ -98,6 +98,10 @@ STATEMENTS = {
     roll.maintain_voter_roll: roll_sql.MAINTAIN_VOTER_ROLL_SQL,
     roll.verify_voters: roll_sql.VERIFY_VOTERS_SQL,
     roll.mark_voted: roll_sql.MARK_VOTED_SQL,
+    roll.build_roll_from_sheets: roll_sql.PLACEHOLDER_ROLL_SQL,
+    roll.publish_anonymous_turnout: roll_sql.ANONYMOUS_TURNOUT_SQL,
+    sheets.export_result_files: sheets_sql.EXPORTED_CELLS_SQL,
+    workflows.keep_attendance_register: roll_sql.ATTENDANCE_SQL,
     intake.ballot_papers: intake_sql.BALLOT_PAPERS_SQL,
     intake.validate_submissions: intake_sql.VALIDATE_SUBMISSIONS_SQL,
     intake.cast_votes: intake_sql.CAST_VOTES_SQL,

@@ -74,7 +74,7 @@ def test_scans_read_only_what_the_report_needs(spark, sample_dir):
 def test_a_recount_skips_other_elections_and_districts(spark, sample_dir, store_dir):
     counting.write_vote_store(spark, sample_dir, store_dir)
     recount = districts.raw_district_report(spark, store_dir, 4, 47)
-    (votes,), (voters,) = scans_of(recount, "kind=first"), scans_of(recount, "voters.parquet")
+    (votes,), (voters,) = (scans_of(recount, t) for t in ("table_name=first", "voters.parquet"))
     assert re.search(r"PartitionFilters: \[election_id#\d+L IN \(3,4\)", votes)
     assert "EqualTo(district_id,47)" in votes and "EqualTo(district_id,47)" in voters
 
@@ -92,7 +92,9 @@ def test_pages_need_no_shuffle_from_the_stored_outcomes(spark, sample_dir, store
     ):
         result = report(spark, store_dir)
         assert scans_of(result, "tallied_outcomes") and not scans_of(result, "first_valid")
-        assert not any("Exchange hashpartitioning" in step for step in steps(result))
+        # Only the members themselves are shuffled, to be numbered by name.
+        shuffles = sum("Exchange hashpartitioning" in step for step in steps(result))
+        assert shuffles == (report is parliament.member_directory)
         assert_same(result, report(spark, sample_dir))
     assert sum("Window" in step for step in steps(seats.party_seats(spark, store_dir))) == 1
     assert not any("rank(" in step for step in steps(districts.district_overview(spark, store_dir)))
