@@ -8,33 +8,47 @@ from __future__ import annotations
 
 import os
 import re
+from codecs import charmap_decode
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from seatwright.llm.support.arrays import grouped_by_size
-from seatwright.llm.support.texts import Texts
+from seatwright.llm.support.texts import Texts, chunk_bounds
 
 # The largest tokenizer file that is broadcast. Published ones have a few megabytes.
 MAX_FILE_BYTES = 64 << 20
 
-# A worker forgets the words it has encoded when they take more than this.
+# When the words that a worker has encoded take more than this, it forgets the later half of them.
 MAX_CACHE_BYTES = 64 << 20
 
 ID_TYPE = np.dtype("<i4")
 
-_BYTES_PER_ENTRY = 120
+_CACHED = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
 _BYTES_PER_CALL = 1 << 16
 _MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 _BLANKS = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()] + [_MARKER.encode()]
 _PROBE = " Once more,  it's\n the 2nd Übung: (a)\tb \n\nc  "
 
+# The commonest shape of a word, and words of that shape with all its letters and signs.
+_SIGNS = ".,!?:;#$%&*"
+_PLAIN_WORD = re.compile(f"([ \n][A-ZÀ-ÖØ-Þ]?[a-zß-öø-ÿ]+)([{_SIGNS}]*)")
+_PLAIN_WORDS = re.compile(f"(?:{_PLAIN_WORD.pattern})+")
+_LETTERS = "".join(c for c in map(chr, range(256)) if _PLAIN_WORD.fullmatch(f" {c}"))
+_PLAIN_PROBES = [" the", " Word.\nÜber,\nit...", f" {_LETTERS}{_SIGNS}", f" Z{_LETTERS[::-1]}"]
+
+# Byte-level entries write the bytes that don't print as the characters from U+0100 on.
+_HIDDEN_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_ENTRY_TO_BYTE = dict(enumerate(_HIDDEN_BYTES, start=0x100))
+_BYTE_SIGNS = "".join(map(chr, range(256))).translate({b: c for c, b in _ENTRY_TO_BYTE.items()})
+
 
 def _word_offsets(texts: Texts) -> np.ndarray:
     """Where words start: with each text, and at every inner space that follows no white space."""
@@ -63,8 +77,7 @@ class Encoder:
     """Encodes texts word by word, or whole if the tokenizer would notice the difference."""
 
     def __init__(self, keeps_words_apart: bool):
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = _CACHED.empty_table()
         self.by_word = keeps_words_apart
         probed = self.encode(Texts.of(pa.array([_PROBE]))).ids.tolist()
         self.by_word &= [probed] == self._encode_strings([_PROBE])
@@ -80,25 +93,30 @@ class Encoder:
         """The bytes of text that each id stands for."""
         return pa.array(self._token_bytes(), pa.large_binary())
 
-    def _packed_ids(self, words: list[bytes]) -> pa.LargeBinaryArray:
-        if self._known_bytes > MAX_CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        for new in grouped_by_size([w for w in words if w not in known], len, _BYTES_PER_CALL):
-            encoded = self._encode_strings([word.decode(errors="replace") for word in new])
-            packed = [np.array(ids, ID_TYPE).tobytes() for ids in encoded]
-            known.update(zip(new, packed))
-            self._known_bytes += sum(map(len, new + packed)) + _BYTES_PER_ENTRY * len(new)
-        return pa.array([known[word] for word in words], pa.large_binary())
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. Frequent words come early, so those are the ones to keep."""
+        if self._known.nbytes > MAX_CACHE_BYTES:
+            self._known = self._known[: len(self._known) // 2]
+        places = pc.index_in(self._known["word"], words)
+        found, lists = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
+        missing = np.delete(np.arange(len(words)), found)
+        new_words, lists = words.take(missing), lists.chunks
+        for some in (new_words[bounds] for bounds in chunk_bounds(new_words, _BYTES_PER_CALL)):
+            strings = [word.decode(errors="replace") for word in some.to_numpy(False)]
+            lists.append(pa.array(self._encode_strings(strings), pa.list_(pa.int32())))
+            learned = pa.table([some, lists[-1]], schema=_CACHED)
+            self._known = pa.concat_tables([self._known, learned])
+        return pa.concat_arrays(lists).take(np.argsort(np.concatenate([found, missing])))
 
     def encode(self, texts: Texts) -> Tokens:
         """The ids of all texts, with none added. Bytes that aren't UTF-8 count as U+FFFD."""
+        if not len(texts.data):
+            return Tokens(np.zeros(0, ID_TYPE), texts.offsets)
         cuts = _word_offsets(texts) if self.by_word else np.unique(texts.offsets)
-        words = Texts(texts.data, cuts).to_arrow().dictionary_encode()
-        distinct = self._packed_ids(words.dictionary.to_numpy(False).tolist())
-        packed = Texts.of(distinct.take(words.indices))
-        offsets = packed.offsets[np.searchsorted(cuts, texts.offsets)] // ID_TYPE.itemsize
-        return Tokens(packed.data.view(ID_TYPE), offsets)
+        words = Texts(texts.data, cuts).to_arrow().cast(pa.binary()).dictionary_encode()
+        lists = self._ids_of(words.dictionary).take(words.indices)
+        offsets = lists.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)]
+        return Tokens(lists.values.to_numpy(), offsets.astype(np.int64))
 
 
 class _TokenizersEncoder(Encoder):
@@ -110,18 +128,48 @@ class _TokenizersEncoder(Encoder):
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = plain_specials
         splitter = self._tokenizer.pre_tokenizer
-        super().__init__(splitter is not None and len(splitter.pre_tokenize_str("a b")) > 1)
+        keeps_words_apart = splitter is not None and len(splitter.pre_tokenize_str("a b")) > 1
+        self._spell = self._plain_spelling() if keeps_words_apart else None
+        super().__init__(keeps_words_apart)
+
+    def _encode_whole(self, string: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([string], add_special_tokens=False)[0].ids
+
+    def _plain_spelling(self) -> Callable[[str], str] | None:
+        """What the steps before the model make of a plain word, if that is simple enough to tell.
+
+        Those steps take most of the library's time, so such words go to the model directly.
+        """
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        if any(set(token.lower()) <= set(f"{_LETTERS}{_SIGNS} \n") for token in added):
+            return None
+        expected = list(map(self._encode_whole, _PLAIN_PROBES))
+        for spell in (str, str.lower, str.lstrip, lambda word: word.lstrip().lower()):
+            if self._encode_with(spell, _PLAIN_PROBES) == expected:
+                return spell
+        return None
+
+    def _encode_with(self, spell: Callable | None, strings: list[str]) -> list[list[int]]:
+        tokenize = self._tokenizer.model.tokenize
+
+        def encode(string: str) -> list[int]:
+            if not (spell and _PLAIN_WORDS.fullmatch(string)):
+                return self._encode_whole(string)
+            tokens = []
+            for word, signs in _PLAIN_WORD.findall(string):
+                tokens += tokenize(charmap_decode(spell(word).encode(), "strict", _BYTE_SIGNS)[0])
+                if signs:
+                    tokens += tokenize(signs)
+            return [token.id for token in tokens]
+
+        return list(map(encode, strings))
 
     def _encode_strings(self, strings: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+        return self._encode_with(self._spell, strings)
 
     def _token_bytes(self) -> list[bytes]:
-        # Byte-level entries write the bytes that don't print as the characters from U+0100 on.
-        hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-        as_latin = dict(enumerate(hidden, start=0x100))
         entries = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
-        return [(entry or "").translate(as_latin).encode("latin-1", "ignore") for entry in entries]
+        return [(e or "").translate(_ENTRY_TO_BYTE).encode("latin-1", "ignore") for e in entries]
 
 
 class _SentencePieceEncoder(Encoder):

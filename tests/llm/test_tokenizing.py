@@ -18,6 +18,7 @@ FILES = [queries.BYTE_TOKENIZER_FILE, queries.WORD_TOKENIZER_FILE, queries.PIECE
 
 PARTS = [" ", " ", " ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", "　", "▁", "́"]
 PARTS += ["a", "The", "'s", "12", ".", "Σ", "à", "語", "😀", "\x00", "<|endoftext|>", "<s>"]
+PARTS += [" word", " Straße", "ÿ", "í", ","]
 
 
 def library_encoder(file: str, plain_specials: bool = False):
