@@ -19,7 +19,7 @@ from seatwright.session import shuffle_partitions
 from seatwright.sources.scratch import materialize
 
 _PIECE = {"start": "long", "length": "long", "doc_tokens": "long", "ids": "binary"}
-_CHUNK_BYTES = 12 << 20
+_CHUNK_BYTES = 6 << 20
 
 
 def binary_lengths(totals: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -15,13 +15,13 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from seatwright.llm.support.texts import Texts, chunk_bounds
+from seatwright.llm.support.arrays import hash_order, list_array, offsets_of, ranges
+from seatwright.llm.support.texts import Texts, chunk_bounds, hash_strings
 
 # The largest tokenizer file that is broadcast. Published ones have a few megabytes.
 MAX_FILE_BYTES = 64 << 20
@@ -31,7 +31,6 @@ MAX_CACHE_BYTES = 64 << 20
 
 ID_TYPE = np.dtype("<i4")
 
-_CACHED = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
 _BYTES_PER_CALL = 1 << 16
 _MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 _BLANKS = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()] + [_MARKER.encode()]
@@ -73,11 +72,48 @@ class Tokens:
     offsets: np.ndarray
 
 
+class _KnownWords:
+    """The ids of words, under the words' sorted 64-bit hashes."""
+
+    def __init__(self):
+        self._hashes, self._ids = np.zeros(0, np.uint64), np.zeros(0, ID_TYPE)
+        self._starts, self._lengths = np.zeros((2, 0), np.int32)
+
+    def make_room(self) -> None:
+        """Forget the later half if all are too many. Frequent words have come early."""
+        if 2 * self._hashes.nbytes + self._ids.nbytes > MAX_CACHE_BYTES:
+            self._ids = self._ids[: len(self._ids) // 2]
+            is_kept = self._starts + self._lengths < len(self._ids)
+            self._hashes, self._starts, self._lengths = (c[is_kept] for c in self._columns())
+
+    def _columns(self) -> tuple[np.ndarray, ...]:
+        return self._hashes, self._starts, self._lengths
+
+    def lacks(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of some hashes are unknown."""
+        if not len(self._hashes):
+            return np.ones(len(hashes), bool)
+        return self._hashes.take(np.searchsorted(self._hashes, hashes), mode="clip") != hashes
+
+    def add(self, hashes: np.ndarray, lists: pa.ListArray) -> None:
+        """Remember the ids of new, sorted hashes."""
+        places, offsets = np.searchsorted(self._hashes, hashes), lists.offsets.to_numpy()
+        added = zip(self._columns(), (hashes, len(self._ids) + offsets[:-1], np.diff(offsets)))
+        self._hashes, self._starts, self._lengths = (np.insert(c, places, new) for c, new in added)
+        self._ids = np.concatenate([self._ids, lists.values.to_numpy()])
+
+    def ids_of(self, hashes: np.ndarray) -> pa.ListArray:
+        """The ids of known hashes."""
+        places = np.searchsorted(self._hashes, hashes)
+        starts, lengths = self._starts[places], self._lengths[places]
+        return list_array(offsets_of(lengths), self._ids[ranges(starts, lengths)])
+
+
 class Encoder:
     """Encodes texts word by word, or whole if the tokenizer would notice the difference."""
 
     def __init__(self, keeps_words_apart: bool):
-        self._known = _CACHED.empty_table()
+        self._known = _KnownWords()
         self.by_word = keeps_words_apart
         probed = self.encode(Texts.of(pa.array([_PROBE]))).ids.tolist()
         self.by_word &= [probed] == self._encode_strings([_PROBE])
@@ -94,19 +130,18 @@ class Encoder:
         return pa.array(self._token_bytes(), pa.large_binary())
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words. Frequent words come early, so those are the ones to keep."""
-        if self._known.nbytes > MAX_CACHE_BYTES:
-            self._known = self._known[: len(self._known) // 2]
-        places = pc.index_in(self._known["word"], words)
-        found, lists = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
-        missing = np.delete(np.arange(len(words)), found)
-        new_words, lists = words.take(missing), lists.chunks
-        for some in (new_words[bounds] for bounds in chunk_bounds(new_words, _BYTES_PER_CALL)):
-            strings = [word.decode(errors="replace") for word in some.to_numpy(False)]
-            lists.append(pa.array(self._encode_strings(strings), pa.list_(pa.int32())))
-            learned = pa.table([some, lists[-1]], schema=_CACHED)
-            self._known = pa.concat_tables([self._known, learned])
-        return pa.concat_arrays(lists).take(np.argsort(np.concatenate([found, missing])))
+        hashes = hash_strings(words.to_numpy(False))
+        order = hash_order(hashes)
+        self._known.make_room()
+        if len(missing := order[self._known.lacks(hashes[order])]):
+            new, lists = words.take(missing), []
+            for bounds in chunk_bounds(new, _BYTES_PER_CALL):
+                strings = [word.decode(errors="replace") for word in new[bounds].to_numpy(False)]
+                lists.append(pa.array(self._encode_strings(strings), pa.list_(pa.int32())))
+            self._known.add(hashes[missing], pa.concat_arrays(lists))
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return self._known.ids_of(hashes[order]).take(places)
 
     def encode(self, texts: Texts) -> Tokens:
         """The ids of all texts, with none added. Bytes that aren't UTF-8 count as U+FFFD."""
