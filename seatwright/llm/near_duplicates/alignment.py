@@ -1,12 +1,12 @@
-"""Deciding whether two sequences are within an edit distance (Ukkonen, 1985)."""
+"""The edit distance of two sequences, up to a limit (Ukkonen, 1985)."""
 
 import numpy as np
 
 from seatwright.llm.support.arrays import common_prefix
 
 
-def within_edit_distance(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
-    """Whether ``limit`` insertions, deletions and substitutions turn one sequence into the other.
+def bounded_distance(first: np.ndarray, second: np.ndarray, limit: int) -> int:
+    """The insertions, deletions and substitutions between two sequences, or ``limit + 1`` if more.
 
     For each number of edits, this keeps the furthest row reached on each diagonal of the alignment
     table. The band holds only the diagonals from which the end can still be reached in time.
@@ -14,7 +14,7 @@ def within_edit_distance(first: np.ndarray, second: np.ndarray, limit: int) -> b
     rows, columns = len(first), len(second)
     goal = columns - rows
     if abs(goal) > limit or not rows or not columns:
-        return abs(goal) <= limit
+        return min(abs(goal), limit + 1)
     centre = limit + 1
     furthest = np.full(2 * centre + 1, -1)
     for edits in range(limit + 1):
@@ -28,5 +28,5 @@ def within_edit_distance(first: np.ndarray, second: np.ndarray, limit: int) -> b
             reached[at] += common_prefix(first[reached[at] :], second[reached[at] + band[at] :])
         furthest[cells] = reached
         if furthest[centre + goal] == rows:
-            return True
-    return False
+            return edits
+    return limit + 1

@@ -3,29 +3,39 @@
 First, each bucket's members are aligned with its most typical one, which settles a family of near
 copies with one alignment per member. What is left are buckets that still hold several classes.
 Small ones are searched across those classes. Crowded ones, which shared boilerplate makes, are
-split by their members' rarest k-mers: two texts within the edit limit must share one of these, so
-splitting loses no link. Texts are numbered ``node`` here, and have ``length`` k-mers.
+split by their members' rarest k-mers: two near duplicates must share one of these, so splitting
+loses no link. A class with many members in a bucket is met through its root, and the triangle
+inequality tells which of its other members could still be close enough.
+
+Texts are numbered ``node`` here, and have ``length`` words.
 """
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatwright.llm.near_duplicates.alignment import within_edit_distance
+from seatwright.llm.near_duplicates.alignment import bounded_distance
 from seatwright.llm.near_duplicates.sketches import OrderMinHash, labelled
-from seatwright.llm.support.batches import text_chunks
+from seatwright.llm.support.arrays import offsets_of, places_in, run_offsets, sliding
+from seatwright.llm.support.batches import annotate_column, text_chunks
 from seatwright.llm.support.components import connected_components, with_more_links
 from seatwright.llm.support.documents import KEY, keyed_texts
-from seatwright.llm.support.texts import Texts
+from seatwright.llm.support.texts import CHUNK_BYTES, Texts
 from seatwright.operators.joins import never_broadcast
 from seatwright.sources.scratch import materialize
 
 # A bucket with more members is split before pairs are formed in it.
 MAX_BUCKET_MEMBERS = 16
 
+# Distances to the root of a large class are measured up to this many times the edit limit.
+HORIZON = 3
+
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """``node``, ``length``, ``bucket`` and its number of ``members``, where those are several."""
@@ -45,27 +55,52 @@ def _pairs_with_centres(buckets: DataFrame) -> DataFrame:
     )
 
 
+def _rarest(length: int, shared: pa.StructArray, method: OrderMinHash) -> np.ndarray:
+    """A text's shared k-mers, given commonest first, from the one on which they cover enough."""
+    turns = np.full(length - method.kmer_words + 1, len(shared))
+    turns[shared.field("place").to_numpy()] = np.arange(len(shared))
+    padded = np.pad(turns, method.kmer_words - 1, constant_values=len(shared))
+    covered_in_turn = np.sort(sliding(padded, method.kmer_words, np.minimum))
+    return shared.field("bucket").to_numpy()[covered_in_turn[-1 - method.limit(length)] :]
+
+
+def _is_covered(kmers: np.ndarray, others: np.ndarray, method: OrderMinHash) -> bool:
+    """Whether enough of a text's words lie in k-mers that another text has."""
+    is_shared = np.pad(np.isin(kmers, others, assume_unique=True), method.kmer_words - 1)
+    is_covered = sliding(is_shared, method.kmer_words, np.logical_or)
+    return (~is_covered).sum() <= method.limit(len(is_covered))
+
+
 def _rare_kmer_buckets(texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Put each text into the buckets of its rarest k-mers, one more than edits can remove."""
+    """Put each text into the buckets of its rarest k-mers.
+
+    The rarest k-mer that two near duplicates share, together with all commoner ones, covers the
+    threshold's share of either text. So a text needs only the k-mers of which that is true.
+    """
 
     def list_kmers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, chunk in text_chunks(batches):
             kmers = chunk.plain_words().windows(method.kmer_words)
             owners = rows.select(["node", "length"]).take(kmers.owners())
-            yield owners.append_column("bucket", pa.array(labelled(kmers).view(np.int64)))
-
-    kmers = texts.mapInArrow(list_kmers, "node long, length long, bucket long")
-    shared = kmers.groupBy("bucket").agg(F.count("*").alias("uses")).where("uses > 1")
-    # K-mers of one text alone are rarest but are left out, so ranks count from the other end.
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("uses"), "bucket")
-    rarity = F.col("length") - F.row_number().over(commonest_first)
-    return (
+            placed = owners.append_column("place", pa.array(places_in(kmers.offsets)))
+            yield placed.append_column("bucket", pa.array(labelled(kmers).view(np.int64)))
+
+    def pick(batches: Iterator[pa.Array]) -> Iterator[dict]:
+        for rows in batches:
+            lengths, lists = rows.field("length").to_pylist(), rows.field("shared")
+            yield {"rarest": [_rarest(n, own.values, method) for n, own in zip(lengths, lists)]}
+
+    kmers = texts.mapInArrow(list_kmers, "node long, length long, place long, bucket long")
+    uses = kmers.groupBy("bucket").agg(F.count("*").alias("uses")).where("uses > 1")
+    commonest_first = F.sort_array(F.collect_list(F.struct("uses", "bucket", "place")), asc=False)
+    listed = (
         never_broadcast(kmers)
-        .join(materialize(shared, "shared-kmers"), "bucket")
-        .withColumn("rarity", rarity)
-        .where(F.col("rarity") <= F.col("length") * method.edit_rate)
-        .select("node", "length", "bucket")
+        .join(materialize(uses, "shared-kmers"), "bucket")
+        .groupBy("node", "length")
+        .agg(commonest_first.alias("shared"))
     )
+    picked = annotate_column(listed, F.struct("length", "shared"), "rarest array<long>", pick)
+    return picked.select("node", "length", F.explode("rarest").alias("bucket"))
 
 
 def _unsettled(buckets: DataFrame, roots: DataFrame) -> DataFrame:
@@ -76,16 +111,17 @@ def _unsettled(buckets: DataFrame, roots: DataFrame) -> DataFrame:
     return materialize(classed.join(mixed, "bucket"), "unsettled")
 
 
-def _pairs_across_classes(members: DataFrame) -> DataFrame:
-    """Pair members of a bucket by way of their classes, so that no class meets itself."""
+def _side(members: DataFrame, name: str) -> DataFrame:
+    columns = f"root AS {name}_root", f"node AS {name}", f"length AS {name}_length"
+    return members.selectExpr("bucket", *columns)
 
-    def side(name: str) -> DataFrame:
-        columns = f"root AS {name}_root", f"node AS {name}", f"length AS {name}_length"
-        return members.selectExpr("bucket", *columns)
 
-    classes = members.selectExpr("bucket", "root AS b_root").distinct()
-    facing = side("a").join(classes, "bucket").where("a_root < b_root")
-    return facing.join(side("b"), ["bucket", "b_root"])
+def _facing(members: DataFrame) -> DataFrame:
+    """Each member ``a`` beside the later classes in its bucket, so that no class meets itself."""
+    is_large = (F.count("*") > MAX_BUCKET_MEMBERS).alias("is_large")
+    classes = _side(members, "b").groupBy("bucket", "b_root").agg(is_large)
+    facing = _side(members, "a").join(classes, "bucket").where("a_root < b_root")
+    return materialize(facing, "facing")
 
 
 def _plausible(pairs: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -95,27 +131,67 @@ def _plausible(pairs: DataFrame, method: OrderMinHash) -> DataFrame:
     return close.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The pairs whose k-mers align within the edit limit."""
+def _measured(
+    pairs: DataFrame, texts: DataFrame, method: OrderMinHash, horizon: int = 1
+) -> DataFrame:
+    """For each pair, whether it ``is_link`` and its ``distance``, which ``is_exact`` or too low."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, _ in text_chunks(batches):
-            both = Texts.of(pa.concat_arrays([rows["text"], rows["other"]]))
-            kmers = both.plain_words().windows(method.kmer_words)
-            sequences = np.split(kmers.hashes, kmers.offsets[1:-1])
-            sets = np.split(labelled(kmers), kmers.offsets[1:-1])
-            is_link = np.zeros(len(rows), bool)
-            for a, b in enumerate(range(len(rows), len(both))):
-                longer = max(len(sequences[a]), len(sequences[b]))
-                limit = int(longer * method.edit_rate)
-                if longer - len(np.intersect1d(sets[a], sets[b], assume_unique=True)) <= limit:
-                    is_link[a] = within_edit_distance(sequences[a], sequences[b], limit)
-            yield rows.select(["a", "b"]).filter(is_link)
+        for batch in batches:
+            sizes = pc.add(*map(pc.binary_length, (batch["text"], batch["other"]))).to_numpy()
+            for start, end in pairwise(run_offsets(offsets_of(sizes)[:-1] // CHUNK_BYTES)):
+                yield align_some(batch[start:end])
+
+    def align_some(rows: pa.RecordBatch) -> pa.RecordBatch:
+        words = Texts.of(pa.concat_arrays([rows["text"], rows["other"]])).plain_words()
+        windows, found = words.windows(method.kmer_words), []
+        sequences = np.split(words.hashes(), words.offsets[1:-1])
+        kmers = np.split(labelled(windows), windows.offsets[1:-1])
+        for a, b in enumerate(range(len(rows), len(sequences))):
+            limit = method.limit(max(len(sequences[a]), len(sequences[b])))
+            may_link = all(_is_covered(kmers[x], kmers[y], method) for x, y in ((a, b), (b, a)))
+            reach = horizon * limit if may_link or horizon > 1 else 0
+            distance = bounded_distance(sequences[a], sequences[b], reach)
+            found.append((distance, may_link and distance <= limit, distance <= reach))
+        measures = dict(zip(["distance", "is_link", "is_exact"], zip(*found)))
+        return pa.record_batch({"a": rows["a"], "b": rows["b"], **measures})
 
     first = never_broadcast(texts.selectExpr("node AS a", "text"))
     second = never_broadcast(texts.selectExpr("node AS b", "text AS other"))
     with_texts = pairs.join(first, "a").join(second, "b").repartition("a", "b")
-    return materialize(with_texts.mapInArrow(align, "a long, b long"), "links")
+    schema = "a long, b long, distance long, is_link boolean, is_exact boolean"
+    return materialize(with_texts.mapInArrow(align, schema), "distances")
+
+
+def _links(measured: DataFrame) -> DataFrame:
+    return measured.where("is_link").select("a", "b")
+
+
+def _through_roots(
+    facing: DataFrame, members: DataFrame, texts: DataFrame, method: OrderMinHash
+) -> list[DataFrame]:
+    """The links to the roots of large classes, and the pairs with other members that are left.
+
+    Two texts are at least as far apart as their distances to a root differ. Members are reached by
+    way of those distances, so the ones that are ruled out are never paired. Classes that have
+    linked need no pairs at all.
+    """
+    faced = _side(members, "b").join(facing, ["bucket", "b_root"], "left_semi")
+    to_roots = facing.selectExpr("a", "b_root AS b").union(faced.select("b", "b_root")).distinct()
+    measured = _measured(to_roots, texts, method, HORIZON)
+    radii = measured.selectExpr("a AS b", "b AS b_root", "if(is_exact, distance, 1L << 40) radius")
+    faced = materialize(faced.join(radii, ["b", "b_root"]), "radii")
+
+    facing = facing.join(measured.withColumnRenamed("b", "b_root"), ["a", "b_root"])
+    linked = facing.where("is_link").select("a_root", "b_root").distinct()
+    most_edits = F.col("a_length") * (method.edit_rate / method.threshold)
+    shell = ["bucket", "b_root", "radius"]
+    within_reach = (
+        facing.join(linked, linked.columns, "left_anti")
+        .join(faced.select(shell).distinct(), shell[:2])
+        .where(F.col("distance") - F.col("radius") <= most_edits)
+    )
+    return [_links(measured), within_reach.join(faced, shell)]
 
 
 def link_nodes(docs: DataFrame, nodes: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -129,12 +205,19 @@ def link_nodes(docs: DataFrame, nodes: DataFrame, method: OrderMinHash) -> DataF
     texts = materialize(texts.select("node", "length", "text"), "suspects")
 
     tried = materialize(_plausible(_pairs_with_centres(buckets), method), "pairs")
-    roots = connected_components(_verified(tried, texts, method))
+    roots = connected_components(_links(_measured(tried, texts, method)))
 
     unsettled = _unsettled(buckets, roots)
     is_crowded = F.col("members") > MAX_BUCKET_MEMBERS
     crowd = texts.join(unsettled.where(is_crowded), "node", "left_semi")
     split = _unsettled(materialize(_rare_kmer_buckets(crowd, method), "buckets"), roots)
     members = unsettled.where(~is_crowded).drop("members").unionByName(split)
-    rest = _plausible(_pairs_across_classes(members), method).join(tried, ["a", "b"], "left_anti")
-    return with_more_links(roots, _verified(materialize(rest, "pairs"), texts, method))
+    facing, links = _facing(members), []
+    few, many = facing.where("NOT is_large"), facing.where("is_large")
+    rest = _plausible(few.join(_side(members, "b"), ["bucket", "b_root"]), method)
+    if not many.isEmpty():
+        *links, pairs = _through_roots(many, members, texts, method)
+        rest = rest.union(_plausible(pairs, method))
+    rest = materialize(rest.subtract(tried), "pairs")
+    links.append(_links(_measured(rest, texts, method)))
+    return with_more_links(roots, reduce(DataFrame.union, links))

@@ -26,17 +26,19 @@ class OrderMinHash:
 
     Attributes:
         kmer_words: The number of words in a k-mer.
-        threshold: The least edit similarity of two sequences of k-mers: one minus their edit
-            distance over the longer one's length.
+        threshold: The least edit similarity of two texts, which is one minus the edit distance of
+            their words over the longer one's length. At least that share of each text's words must
+            also lie in k-mers that the other has, so that single common words don't count. The
+            default allows for a tenth of the words to be changed here and there.
         kmers_per_band: How many k-mers a band samples. It matches only if their order does too.
-        bands: The number of independent bands. A pair at the default threshold matches in a band
-            with a probability of about 0.3 or more, and so is missed about once in 100,000.
+        bands: The number of independent bands. A long text and such a copy match in a band with
+            a probability of about 0.17, and so are missed less than once in 1,000.
     """
 
     kmer_words: int = 5
     threshold: float = 0.8
-    kmers_per_band: int = 3
-    bands: int = 32
+    kmers_per_band: int = 2
+    bands: int = 40
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or min(self.kmer_words, self.kmers_per_band, self.bands) < 1:
@@ -44,11 +46,15 @@ class OrderMinHash:
 
     @property
     def edit_rate(self) -> float:
-        """Edits allowed per k-mer, nudged so that rounding keeps pairs right at the threshold."""
+        """Edits allowed per word, nudged so that rounding keeps pairs right at the threshold."""
         return 1 - self.threshold + 1e-12
 
+    def limit(self, words: int) -> int:
+        """The most edits in a text of so many words."""
+        return int(words * self.edit_rate)
+
     def sketch(self, texts: Texts) -> dict:
-        """The ``SKETCH_COLUMNS``: a digest of the words, the number of k-mers, and the bands."""
+        """The ``SKETCH_COLUMNS``: a digest of the words, their number, and the bands."""
         words = texts.plain_words()
         hashes = words.hashes()
         kmers = words.windows(self.kmer_words, hashes)
@@ -59,7 +65,7 @@ class OrderMinHash:
         ]
         bands = self._bands(labelled(kmers), kmers.offsets[:-1][lengths > 0])
         lists = list_array(offsets_of((lengths > 0) * self.bands), bands.ravel().view(np.int64))
-        return {"digest": digests, "length": lengths, "bands": lists}
+        return {"digest": digests, "length": words.counts(), "bands": lists}
 
     def _bands(self, kmers: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """A row of band keys for the k-mers from each of ``starts`` to the next."""

@@ -1,5 +1,6 @@
 """Classes of near duplicates, against aligning every pair in full."""
 
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from seatwright.llm import queries
 from seatwright.llm.near_duplicates import linking
-from seatwright.llm.near_duplicates.alignment import within_edit_distance
+from seatwright.llm.near_duplicates.alignment import bounded_distance
 from seatwright.llm.near_duplicates.classes import drop_near_duplicates, near_duplicate_classes
 from seatwright.llm.near_duplicates.sketches import OrderMinHash
 from tests.comparing import rows
@@ -37,17 +38,23 @@ def edit_distance(first, second):
 
 def plain_classes(records):
     """The lowest id that each document is linked to. Pairs with no k-mer in common are skipped."""
-    kmers, holders = {}, defaultdict(set)
+    words, places, holders = {}, defaultdict(dict), defaultdict(set)
     for doc_id, text in records:
-        words = plain_words(text)
-        kmers[doc_id] = [hash(tuple(words[at : at + 5])) for at in range(max(len(words) - 4, 1))]
-        for kmer in kmers[doc_id]:
+        words[doc_id], seen = list(map(hash, plain_words(text))), Counter()
+        for at in range(max(len(words[doc_id]) - 4, 1)):
+            seen[kmer := tuple(words[doc_id][at : at + 5])] += 1
+            places[doc_id][kmer, seen[kmer]] = range(at, at + 5)
             holders[kmer].add(doc_id)
-    classes, bags = {n: {n} for n in kmers}, {n: Counter(of_text) for n, of_text in kmers.items()}
+
+    def is_covered(a, b):
+        covered = {word for kmer in places[a].keys() & places[b] for word in places[a][kmer]}
+        return 5 * len(covered) >= 4 * len(words[a])
+
+    classes = {n: {n} for n in words}
     for a, b in {pair for ids in holders.values() for pair in combinations(sorted(ids), 2)}:
-        longer = max(len(kmers[a]), len(kmers[b]))
-        may_be_close = b not in classes[a] and 5 * (bags[a] & bags[b]).total() >= 4 * longer
-        if may_be_close and 5 * edit_distance(kmers[a], kmers[b]) <= longer:
+        longer = max(len(words[a]), len(words[b]))
+        may_be_close = b not in classes[a] and is_covered(a, b) and is_covered(b, a)
+        if may_be_close and 5 * edit_distance(words[a], words[b]) <= longer:
             classes |= dict.fromkeys(merged := classes[a] | classes[b], merged)
     return sorted((doc_id, min(members), len(members)) for doc_id, members in classes.items())
 
@@ -55,15 +62,15 @@ def plain_classes(records):
 @settings(deadline=None, max_examples=500)
 @given(*[st.lists(st.integers(0, 2), max_size=12)] * 2, st.integers(0, 12))
 def test_banded_alignment_agrees_with_the_full_table(first, second, limit):
-    expected = edit_distance(first, second) <= limit
-    assert within_edit_distance(np.array(first), np.array(second), limit) == expected
+    expected = min(edit_distance(first, second), limit + 1)
+    assert bounded_distance(np.array(first), np.array(second), limit) == expected
 
 
 def test_sketches_notice_order_and_repetition():
     parts = [prose(200, seed) for seed in range(10)]
-    text = " ".join(parts)
+    text, method = " ".join(parts), OrderMinHash(kmers_per_band=3, bands=200)
     variants = text, edited(text, 10, 1), " ".join(reversed(parts)), f"{text} " * 4
-    original, *others = OrderMinHash(bands=200).sketch(flat(*variants))["bands"].to_pylist()
+    original, *others = method.sketch(flat(*variants))["bands"].to_pylist()
     near, reordered, repeated = (len(set(original) & set(bands)) for bands in others)
     assert near > 150 and reordered < 15 and repeated < 15
 
@@ -81,11 +88,41 @@ def test_families_chains_and_boilerplate_give_the_plain_classes(spark, monkeypat
     assert rows(classes, "doc_id", "class_id", "class_size") == plain_classes(records)
 
 
+def test_copies_with_up_to_a_tenth_of_their_words_changed_are_found(spark):
+    originals = [prose(200, seed) for seed in range(300)]
+    copies = [edited(text, 1 + seed % 30, seed) for seed, text in enumerate(originals)]
+    records = list(enumerate(originals + copies))
+    classes = near_duplicate_classes(documents(spark, records))
+    found = rows(classes, "doc_id", "class_id", "class_size")
+    assert found == plain_classes(records)
+    assert sum(size == 2 for doc_id, _, size in found[:300] if doc_id % 30 < 20) >= 196
+
+
+def test_two_large_families_cost_few_alignments_and_lose_no_link(spark, monkeypatch):
+    def family(parts, first_seed):
+        return [edited(" ".join(parts), 1, first_seed + seed) for seed in range(300)]
+
+    def swapped(parts, places):
+        return [parts[at ^ (at // 2 in places)] for at in range(len(parts))]
+
+    halves, parts = [prose(150, 1), prose(150, 2)], [prose(80, 10 + n) for n in range(24)]
+    texts = family(halves, 0) + family(halves[::-1], 1000)
+    # These two are a quarter apart, and meet only through one member that lies between them.
+    texts += [edited(" ".join(swapped(parts, s)), 1, n) for s in ((), (0, 4, 8)) for n in range(20)]
+    texts.append(" ".join(swapped(parts, (0,))))
+    aligned, align = [], linking._measured
+    monkeypatch.setattr(linking, "_measured", lambda *a: aligned.append(a[0].count()) or align(*a))
+    ids = random.Random(1).sample(range(len(texts)), len(texts))
+    classes = near_duplicate_classes(documents(spark, zip(ids, texts))).where("is_first")
+    assert rows(classes, "class_size") == [(41,), (300,), (300,)]
+    assert len(aligned) == 3 and sum(aligned) < 6 * len(texts)
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     long, twenty = prose(150_000, 1), prose(24, 2).split()
     stays = [(0, None), (2, "?!"), (3, "Two words"), (5, long), (7, "a"), (7, "b"), (None, "c")]
     stays += [(10, " ".join(twenty)), (12, " ".join(twenty[5:]))]
-    goes = [(1, ""), (4, "two WORDS."), (6, edited(long, 20, 1)), (None, "a"), (None, "c")]
+    goes = [(1, ""), (4, "two WORDS."), (6, edited(long, 2000, 1)), (None, "a"), (None, "c")]
     goes += [(2, "?!"), (11, " ".join(twenty[:-4]))]
     kept = drop_near_duplicates(with_clashes(documents(spark, stays + goes))).toArrow()
     assert Counter(rows(kept, "doc_id", "text")) == Counter(stays)
