@@ -16,11 +16,12 @@ from seatwright.llm.support.documents import (
     total_bytes,
     with_findings,
 )
-from seatwright.llm.support.texts import Texts, chunk_bounds
+from seatwright.llm.support.texts import chunk_bounds
 from seatwright.sources.scratch import materialize, scratch_scope
 
 # Items are broadcast in blocks of this size and one more item, each searched for in one pass.
-BLOCK_BYTES = 1 << 20
+# The index of a full block takes about 250 MB in a worker.
+BLOCK_BYTES = 32 << 20
 
 _LEAKS = "doc_id long, checksum long, item_id long, first_word long, similarity double"
 
@@ -36,16 +37,18 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
 
 
 def _search(docs: DataFrame, items: pa.Table, rule: MatchRule) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(items)
+    shared = docs.sparkSession.sparkContext.broadcast({"items": items})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = None
+        held = shared.value
         for rows, texts in text_chunks(batches):
-            matcher = matcher or ItemMatcher(Texts.of(shared.value["text"]), rule)
-            if found := list(matcher.matches(texts)):
+            # The index lives as long as the broadcast, and so serves all tasks of a worker.
+            if "matcher" not in held:
+                held["matcher"] = ItemMatcher(held["items"]["text"], rule)
+            if found := list(held["matcher"].matches(texts)):
                 owners, numbers, first_words, similarities = map(pa.array, zip(*found))
                 columns = {name: rows[name].take(owners) for name in KEY}
-                columns["item_id"] = shared.value["item_id"].take(numbers).combine_chunks()
+                columns["item_id"] = held["items"]["item_id"].take(numbers).combine_chunks()
                 columns |= {"first_word": first_words, "similarity": similarities}
                 yield pa.record_batch(columns)
 
@@ -62,9 +65,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRul
     Returns one row per document and item: ``doc_id``, ``checksum``, ``item_id``, and the best
     passage's ``similarity`` and ``first_word``, the earliest on a tie.
 
-    Null, empty and too short texts or items match nothing. Repeated rows of either table count
-    once, and a missing ``doc_id`` is replaced by a number above 2^62. If either table is empty,
-    so is the result.
+    Even an item of one word is searched for, so leave out those that are no evidence of a leak.
+    Texts and items without words match nothing. Repeated rows of either table count once, and a
+    missing ``doc_id`` is replaced by a number above 2^62. If either table is empty, so is the
+    result.
     """
     spark = docs.sparkSession
     with scratch_scope(spark) as scope:

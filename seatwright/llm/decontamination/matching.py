@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
-from seatwright.llm.decontamination.simhash import MAX_WINDOW_WEIGHT, HammingIndex, SlidingSimHash
+from seatwright.llm.decontamination.simhash import HammingIndex, SlidingSimHash, counter_bits
 from seatwright.llm.support.arrays import offsets_of, places_in, ranges, window_hashes
-from seatwright.llm.support.texts import Texts, Words
+from seatwright.llm.support.texts import Texts, Words, chunk_bounds
 
 MAX_WORD_WEIGHT = 3
 
@@ -26,25 +28,28 @@ class MatchRule:
         threshold: The least share of the weight of an item's shingles that a passage of the item's
             length must have.
         radius: The most bits in which the fingerprints of candidates may differ.
-        min_item_words: Shorter items are no evidence of a leak, and are never matched.
+        exact_below_words: Shorter items leave no room for edits, and must stand word for word.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     radius: int = 7
-    min_item_words: int = 8
+    exact_below_words: int = 8
 
     def __post_init__(self):
-        if not 1 <= self.shingle_words <= self.min_item_words or not 0 < self.threshold <= 1:
-            raise ValueError("An item must hold a shingle, and the threshold be in (0, 1].")
-
-    def window_sizes(self) -> list[int]:
-        """Sizes a quarter apart, so that a few passes over a text serve items of any length."""
-        largest = MAX_WINDOW_WEIGHT // MAX_WORD_WEIGHT
-        sizes = [min(self.min_item_words, largest)]
-        while (larger := sizes[-1] + max(sizes[-1] // 4, 1)) <= largest:
+        if min(self.shingle_words, self.exact_below_words) < 1 or not 0 < self.threshold <= 1:
+            raise ValueError("Numbers of words must be positive, and the threshold be in (0, 1].")
+
+    def window_sizes(self, item_words: int) -> list[int]:
+        """The sizes of an item's windows: its own if it is short, else two that nearly fill it.
+
+        Those come from a series of sizes a quarter apart, so that items of similar length share
+        the fingerprints of a text.
+        """
+        sizes = [min(self.exact_below_words, item_words)]
+        while (larger := sizes[-1] + max(sizes[-1] // 4, 1)) <= item_words:
             sizes.append(larger)
-        return sizes
+        return [size for size in sizes[-2:] if size]
 
 
 @dataclass(frozen=True)
@@ -61,6 +66,12 @@ class _Weighted:
     def __getitem__(self, part: slice) -> _Weighted:
         return _Weighted(self.hashes[part], self.weights[part])
 
+    def fingerprints(self, sizes: Collection[int]) -> Iterator[tuple[int, np.ndarray]]:
+        """Each size with the fingerprints of all windows of that size."""
+        bits = {size: counter_bits(size * MAX_WORD_WEIGHT) for size in sizes}
+        votes = {n: SlidingSimHash(self.hashes, self.weights, n) for n in set(bits.values())}
+        return ((size, votes[bits[size]].fingerprints(size)) for size in sizes)
+
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct shingles, each with the weight of its words in all its occurrences."""
         distinct, which = np.unique(window_hashes(self.hashes, width), return_inverse=True)
@@ -69,40 +80,52 @@ class _Weighted:
 
 
 class ItemMatcher:
-    """Indexes all windows of each item, in the two largest sizes that fit into it."""
-
-    def __init__(self, items: Texts, rule: MatchRule):
-        words = items.plain_words()
-        self._rule, self._items, self._offsets = rule, _Weighted.of(words), words.offsets
-        simhash = SlidingSimHash(self._items.hashes, self._items.weights)
-        sizes, self._indexes = rule.window_sizes(), []
-        largest_fit = np.searchsorted(sizes, words.counts(), side="right") - 1
-        for rung, size in enumerate(sizes):
-            uses_size = np.isin(largest_fit, (rung, rung + 1))
-            owners = np.flatnonzero(uses_size & (words.counts() >= rule.min_item_words))
-            if len(owners):
-                counts = words.counts()[owners] - size + 1
-                fingerprints = simhash.fingerprints(size)[ranges(words.offsets[owners], counts)]
-                origins = np.repeat(owners, counts), places_in(offsets_of(counts))
-                self._indexes.append((size, HammingIndex(fingerprints, rule.radius), *origins))
+    """Indexes all windows of each item, by their size."""
+
+    def __init__(self, items: pa.ChunkedArray, rule: MatchRule):
+        parts, lengths, windows = [], [], defaultdict(list)
+        for bounds in chunk_bounds(items):
+            words = Texts.of(items[bounds]).plain_words()
+            parts.append(_Weighted.of(words))
+            lengths.append(words.counts())
+            users = defaultdict(list)
+            for number, length in enumerate(words.counts().tolist()):
+                for size in rule.window_sizes(length):
+                    users[size].append(number)
+            for size, fingerprints in parts[-1].fingerprints(users):
+                counts = words.counts()[users[size]] - size + 1
+                own = fingerprints[ranges(words.offsets[users[size]], counts)]
+                numbers = bounds.start + np.repeat(users[size], counts)
+                windows[size].append((own, numbers, places_in(offsets_of(counts))))
+
+        self._items = _Weighted(*map(np.concatenate, zip(*((p.hashes, p.weights) for p in parts))))
+        self._rule, self._offsets, self._indexes = rule, offsets_of(np.concatenate(lengths)), {}
+        for size, found in windows.items():
+            fingerprints, *origins = map(np.concatenate, zip(*found))
+            radius = rule.radius if size >= rule.exact_below_words else 0
+            self._indexes[size] = HammingIndex(fingerprints, radius), *origins
 
     def _candidates(self, text: _Weighted, offsets: np.ndarray) -> set[tuple[int, int, int]]:
         """The text, the item and the word where it would start, for all windows near an item's."""
-        load = max((index.candidates_per_query for _, index, *_ in self._indexes), default=1)
+        load = max((index.candidates_per_query for index, *_ in self._indexes.values()), default=1)
         step, candidates = min(_WINDOWS_AT_ONCE, int(_CANDIDATES_AT_ONCE / load) + 1), set()
-        for first in range(0, len(text.hashes), step):
-            part = text[first : first + step + MAX_WINDOW_WEIGHT]
-            simhash = SlidingSimHash(part.hashes, part.weights)
-            for size, index, items, places in self._indexes:
-                windows, entries = index.search(simhash.fingerprints(size)[:step])
-                owners = np.searchsorted(offsets, first + windows, side="right") - 1
-                starts = first + windows - places[entries]
-                candidates.update(zip(owners.tolist(), items[entries].tolist(), starts.tolist()))
+        for first in range(0, len(text.hashes), _WINDOWS_AT_ONCE):
+            part = text[first : first + _WINDOWS_AT_ONCE + max(self._indexes, default=0)]
+            for size, fingerprints in part.fingerprints(self._indexes):
+                (index, items, places), asked = self._indexes[size], fingerprints[:_WINDOWS_AT_ONCE]
+                for skipped in range(0, len(asked), step):
+                    windows, entries = index.search(asked[skipped : skipped + step])
+                    windows += first + skipped
+                    owners = np.searchsorted(offsets, windows, side="right") - 1
+                    found = owners, items[entries], windows - places[entries]
+                    candidates.update(zip(*(column.tolist() for column in found)))
         return candidates
 
     def _similarity(self, passage: _Weighted, item: _Weighted) -> float:
-        theirs, their_weights = passage.shingles(self._rule.shingle_words)
-        ours, our_weights = item.shingles(self._rule.shingle_words)
+        width = len(item.hashes)
+        if width >= self._rule.exact_below_words:
+            width = min(width, self._rule.shingle_words)
+        (theirs, their_weights), (ours, our_weights) = passage.shingles(width), item.shingles(width)
         _, here, there = np.intersect1d(ours, theirs, assume_unique=True, return_indices=True)
         return np.minimum(our_weights[here], their_weights[there]).sum() / our_weights.sum()
 

@@ -6,36 +6,54 @@ import numpy as np
 
 from seatwright.llm.support.arrays import offsets_of, ranges
 
-# A window's weights must add up to no more than this, since each bit's votes are kept in a byte.
-MAX_WINDOW_WEIGHT = 255
-
-_EVERY_BYTE = np.uint64(0x0101010101010101)
 _BLOCKS, _BLOCK_BITS = 4, 16
 
 
+def counter_bits(window_weight: int) -> int:
+    """How wide a counter must be for the votes of a window. Narrow ones are faster."""
+    return 8 * np.min_scalar_type(window_weight).itemsize
+
+
 class SlidingSimHash:
     """Running sums of weighted votes per bit, from which any window's fingerprint is read off."""
 
-    def __init__(self, hashes: np.ndarray, weights: np.ndarray):
+    def __init__(self, hashes: np.ndarray, weights: np.ndarray, bits: int):
         weights = weights.astype(np.uint64)
         self._weights = np.cumsum(np.pad(weights, (1, 0)))
-        # Each sum counts for eight bits at once. Carries between them cancel in a difference.
-        votes = ((hashes >> bit & _EVERY_BYTE) * weights for bit in range(8))
+        self._ones = np.uint64(sum(1 << bit for bit in range(0, 64, bits)))
+        self._top = np.uint64(1 << bits - 1)
+        # Each sum holds several counters. Carries between them cancel in a difference.
+        votes = ((hashes >> bit & self._ones) * weights for bit in range(bits))
         self._votes = [np.cumsum(np.pad(lane, (1, 0))) for lane in votes]
 
     def fingerprints(self, width: int) -> np.ndarray:
         """For every ``width`` consecutive features, the bits that over half of their weight has."""
-        bias = (127 - (self._weights[width:] - self._weights[:-width] >> 1)) * _EVERY_BYTE
+        halves = self._weights[width:] - self._weights[:-width] >> 1
+        bias = (self._top - np.uint64(1) - halves) * self._ones
         fingerprints = np.zeros(len(bias), np.uint64)
         for votes in self._votes:
             top_bits = votes[width:] - votes[:-width]
             top_bits += bias
-            top_bits &= _EVERY_BYTE << 7
+            top_bits &= self._ones * self._top
             fingerprints >>= 1
             fingerprints |= top_bits
         return fingerprints
 
 
+class _Table:
+    """Lists of numbers, filed under the values of a block."""
+
+    def __init__(self, values: np.ndarray, numbers: np.ndarray):
+        self._counts = np.bincount(values, minlength=1 << _BLOCK_BITS)
+        self._offsets, self.is_filled = offsets_of(self._counts), self._counts > 0
+        self._numbers = numbers.astype(np.int32)[np.argsort(values, kind="stable")]
+
+    def expand(self, owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each owner once for every number that is filed under its value, and those numbers."""
+        counts = self._counts[values]
+        return np.repeat(owners, counts), self._numbers[ranges(self._offsets[values], counts)]
+
+
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
 
@@ -44,7 +62,8 @@ class HammingIndex:
     """Multi-index hashing (Norouzi et al., 2012).
 
     Fingerprints that differ in at most ``radius`` bits differ in at most a quarter as many in one
-    of their four blocks. Each block is filed under all values that near, so a search misses none.
+    of their four blocks. Each value of a block is filed under all values that near, so a search
+    misses none.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
@@ -56,20 +75,18 @@ class HammingIndex:
         ]
         self._tables = []
         for block in _blocks(fingerprints):
-            near = (block[:, None] ^ np.array(flips, np.uint16)).ravel()
-            counts = np.bincount(near, minlength=1 << _BLOCK_BITS)
-            entries = (np.argsort(near, kind="stable") // len(flips)).astype(np.int32)
-            self._tables.append((counts > 0, offsets_of(counts), entries))
+            values = np.unique(block)
+            near = (values[:, None] ^ np.array(flips, np.uint16)).ravel()
+            holders = _Table(block, np.arange(len(block)))
+            self._tables.append((_Table(near, np.repeat(values, len(flips))), holders))
         self.candidates_per_query = _BLOCKS * len(fingerprints) * len(flips) / (1 << _BLOCK_BITS)
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a query's and an indexed fingerprint's number. A pair may be repeated."""
         found = []
-        for block, (is_filled, offsets, entries) in zip(_blocks(queries), self._tables):
-            asking = np.flatnonzero(is_filled.take(block))
-            values = block[asking].astype(np.int64)
-            counts = offsets[values + 1] - offsets[values]
-            asking, filed = np.repeat(asking, counts), entries[ranges(offsets[values], counts)]
+        for block, (near_values, holders) in zip(_blocks(queries), self._tables):
+            asking = np.flatnonzero(near_values.is_filled.take(block))
+            asking, filed = holders.expand(*near_values.expand(asking, block[asking]))
             is_near = np.bitwise_count(queries[asking] ^ self._fingerprints[filed]) <= self._radius
             found.append((asking[is_near], filed[is_near]))
         return tuple(np.concatenate(side) for side in zip(*found))

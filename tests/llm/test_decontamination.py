@@ -1,5 +1,7 @@
 """Finding benchmark items. The items are made up for the tests."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,12 +9,13 @@ import pytest
 from seatwright.llm import queries
 from seatwright.llm.decontamination import leaks
 from seatwright.llm.decontamination.leaks import drop_leaks, find_leaks, mark_leaks
-from seatwright.llm.decontamination.simhash import HammingIndex, SlidingSimHash
+from seatwright.llm.decontamination.simhash import HammingIndex, SlidingSimHash, counter_bits
 from tests.comparing import rows
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashes_kept,
     documents,
+    edited,
     plain_words,
     prose,
     read_pairs,
@@ -25,7 +28,7 @@ def benchmark(spark, items):
     return table(spark, items, item_id=pa.int64(), text=pa.string())
 
 
-@pytest.mark.parametrize("width", [1, 8, 85])
+@pytest.mark.parametrize("width", [1, 8, 85, 86, 400])
 def test_sliding_fingerprints_are_weighted_majority_votes(width):
     draw = np.random.default_rng(width)
     hashes = np.append(draw.integers(0, 2**64, 500, np.uint64), np.full(100, 2**64 - 2, np.uint64))
@@ -33,7 +36,9 @@ def test_sliding_fingerprints_are_weighted_majority_votes(width):
     signs = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).astype(int) * 2 - 1
     votes = [weights[at : at + width] @ signs[at : at + width] for at in range(601 - width)]
     expected = np.packbits(np.array(votes) > 0).view(np.uint64)
-    np.testing.assert_array_equal(SlidingSimHash(hashes, weights).fingerprints(width), expected)
+    for bits in (counter_bits(3 * width), 32):
+        found = SlidingSimHash(hashes, weights, bits).fingerprints(width)
+        np.testing.assert_array_equal(found, expected)
 
 
 @pytest.mark.parametrize("radius", [0, 3, 7, 9])
@@ -47,7 +52,7 @@ def test_the_index_finds_every_fingerprint_within_the_radius(radius):
 @pytest.mark.parametrize("block_bytes", [4000, 1 << 20])
 def test_items_of_every_length_are_found_where_they_stand(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(leaks, "BLOCK_BYTES", block_bytes)
-    items = [(n, prose(n, n)) for n in [*range(8, 40), 77, 300]]
+    items = [(n, prose(n, n)) for n in [*range(2, 40), 77, 300, 5000]]
     docs = [(n, f"{prose(n % 3, 0)}\n{text.upper().replace(' ', ', ')}") for n, text in items]
     found = find_leaks(documents(spark, docs), benchmark(spark, items))
     expected = [(n, n, n % 3, 1.0) for n, _ in items]
@@ -62,6 +67,45 @@ def test_similarity_separates_light_edits_from_fragments_and_shuffles(spark):
     assert rows(found, "doc_id", "similarity") == [(0, 0.9), (1, 0.8)]
 
 
+def plain_similarity(text: str, item: str) -> float:
+    """The best share of an item's shingle weight in any passage of its length."""
+
+    def weighed(words):
+        weights = Counter()
+        for shingle in zip(*(words[at:] for at in range(5))):
+            weights[shingle] += sum(min(max(len(word.encode()) // 2, 1), 3) for word in shingle)
+        return weights
+
+    words, length, wanted = plain_words(text), len(plain_words(item)), weighed(plain_words(item))
+    passages = (weighed(words[at : at + length]) for at in range(len(words)))
+    return max((passage & wanted).total() for passage in passages) / wanted.total()
+
+
+def test_edited_items_are_found_as_an_exact_search_finds_them(spark):
+    items = [(n, prose(30 + n % 120, n)) for n in range(400)]
+    docs = [(n, f"{prose(5, -n)} {edited(text, 1 + n % 4, n)} {prose(5, 0)}") for n, text in items]
+    expected = {(n, n) for n, text in docs if plain_similarity(text, items[n][1]) >= 0.8}
+    found = find_leaks(documents(spark, docs), benchmark(spark, items))
+    found = set(rows(found, "doc_id", "item_id"))
+    assert found <= expected and len(found) >= 0.9 * len(expected) > 250
+
+
+def test_a_benchmark_of_twenty_megabytes_takes_one_pass(spark, monkeypatch):
+    words = "transform(sequence(1, 60), n -> conv(abs(hash(id, n)), 10, 36))"
+    items = spark.range(50_000).selectExpr("id AS item_id", f"array_join({words}, ' ') AS text")
+    docs = items.where("item_id % 10000 = 9").selectExpr("item_id AS doc_id", "text")
+    passes, search = [], leaks._search
+    monkeypatch.setattr(leaks, "_search", lambda *given: passes.append(1) or search(*given))
+    assert rows(find_leaks(docs, items), "item_id") == rows(docs, "doc_id") and len(passes) == 1
+
+
+def test_the_earliest_of_equally_good_passages_is_named(spark):
+    item = prose(30, 1)
+    docs = documents(spark, [(1, f"{edited(item, 1, 1)} and so {item} and {item}")])
+    [(first_word,)] = rows(find_leaks(docs, benchmark(spark, [(1, item)])), "first_word")
+    assert first_word == len(edited(item, 1, 1).split()) + 2
+
+
 def test_odd_rows_on_both_sides(spark):
     item, other = prose(30, 1), prose(30, 2)
     items = benchmark(spark, [*enumerate(ODD_TEXTS), (20, item), (20, item), (None, other)])
@@ -71,8 +115,8 @@ def test_odd_rows_on_both_sides(spark):
     marked = mark_leaks(docs, items).toArrow()
     assert_clashes_kept(marked)
     counts = [row for row in rows(marked, "doc_id", "n_leaks") if row[1]]
-    assert counts == [(None, 1), (20, 1), (20, 1), (21, 2)]
-    assert rows(drop_leaks(docs, items), "doc_id", "text") == clean
+    assert counts == [(None, 1), (3, 1), (5, 1), (6, 2), (7, 2), (20, 1), (20, 1), (21, 2)]
+    assert rows(drop_leaks(docs, items), "doc_id", "text") == [clean[n] for n in (0, 1, 2, 4, 8)]
 
 
 def test_nothing_is_found_if_either_table_is_empty(spark):
