@@ -72,13 +72,13 @@ def _split_nodes(points: DataFrame, extents: Sequence[float]) -> DataFrame:
     widest = F.array_position(F.array(*relative), F.array_max(F.array(*relative))).cast("int")
     axes = materialize(points.groupBy("shard").agg(widest.alias("axis")), "axes")
     placed = points.join(axes, "shard").withColumn("at", F.element_at("coordinates", F.col("axis")))
-    ordered = _running_totals(placed, "shard", ["at", "coordinates", "point"], "weight")
+    ordered = _running_totals(placed, "shard", ["at", "coordinates", "digest"], "weight")
 
     left_leaves = F.expr("cast(leaves div 2 AS int)")
     middle = F.col("before") + F.col("weight") / 2
     goes_left = middle * F.col("leaves") < F.col("total").cast("double") * left_leaves
     return ordered.select(
-        "point",
+        "digest",
         "coordinates",
         "weight",
         (F.col("shard") + F.when(goes_left, 0).otherwise(left_leaves)).alias("shard"),
@@ -86,15 +86,6 @@ def _split_nodes(points: DataFrame, extents: Sequence[float]) -> DataFrame:
     )
 
 
-def _members(described: DataFrame, shard_bytes: float) -> DataFrame:
-    """Give each document a ``point``, which copies of a text share unless they are too many."""
-    groups = described.groupBy("digest").agg(F.sum("weight").alias("group_weight"))
-    heavy = materialize(groups.where(F.col("group_weight") > shard_bytes / 2), "heavy-groups")
-    own_part = F.when(F.col("group_weight").isNotNull(), F.col("doc_id").cast("string"))
-    members = described.join(heavy, "digest", "left")
-    return materialize(members.withColumn("point", F.concat_ws("/", "digest", own_part)), "members")
-
-
 def assign_shards(
     docs: DataFrame,
     dimensions: Sequence[Column | str],
@@ -107,11 +98,11 @@ def assign_shards(
     and ``slot``, which numbers a shard's rows from 0 in the order of their ids.
 
     Widths are measured relative to the whole table's. Equal texts stay in one shard, at the lowest
-    of their coordinates, unless together they fill over half of one. Each cut misses its median by
-    at most half the document or group it meets, so a very long text can leave a neighbouring shard
-    empty. Ties in a dimension are cut by the other dimensions and then by a hash of the text. A
-    null label is a label of its own, and a null or infinite number counts as 0. Repeated rows share
-    a shard and get a slot each. Rows without an id come last. An empty table gives no rows.
+    of their coordinates. Each cut misses its median by at most half the group of copies it meets,
+    so a group that outweighs a shard makes one large shard and can leave its neighbours empty.
+    Ties in a dimension are cut by the other dimensions and then by a hash of the text. A null label
+    is a label of its own, and a null or infinite number counts as 0. Repeated rows share a shard
+    and get a slot each. Rows without an id come last. An empty table gives no rows.
     """
     if (target_bytes is None) == (shards is None) or (target_bytes or shards or 0) < 1:
         raise ValueError("Give either a positive target_bytes or a positive number of shards.")
@@ -134,8 +125,7 @@ def assign_shards(
         total, *extents = described.agg(F.sum("weight"), *_widths(len(dimensions))).first()
         total = total or 1
         shards = shards or -(-total // target_bytes)
-        members = _members(described, total / shards)
-        points = members.groupBy("point").agg(
+        points = described.groupBy("digest").agg(
             F.min("coordinates").alias("coordinates"), F.sum("weight").alias("weight")
         )
         points = points.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)})
@@ -144,7 +134,7 @@ def assign_shards(
             with scratch_scope(docs.sparkSession) as level:
                 points = level.keep(_split_nodes(points, extents), "points")
 
-        placed = members.join(points.select("point", "shard"), "point")
+        placed = described.join(points.select("digest", "shard"), "digest")
         placed = placed.select(*KEY, "given_id", "digest", "size", "copies", "shard")
         numbered = _running_totals(placed, "shard", [*KEY, "digest"], "copies")
         slot = "explode(sequence(before, before + copies - 1)) AS slot"
@@ -153,11 +143,17 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
-    """Write documents as Parquet, one subfolder ``shard=<n>`` per shard, in the order of slots."""
+    """Write documents as Parquet, one subfolder ``shard=<n>`` per shard, in the order of slots.
+
+    A large shard is written by several tasks, as several files. Every row is written once, also if
+    it is repeated or has no id. Columns named ``shard`` or ``slot`` are dropped, and an empty shard
+    has no subfolder.
+    """
     key = unused_name(docs, "document_key")
     places = assignment.groupBy(F.array(*KEY).alias(key)).agg(
         F.min("shard").alias("shard"), F.min("slot").alias("slot")
     )
     keyed = docs.withColumn(key, F.array("doc_id", F.crc32(text_bytes()))).drop("shard", "slot")
-    ordered = keyed.join(places, key).repartition("shard").sortWithinPartitions("shard", "slot")
+    ranged = keyed.join(places, key).repartitionByRange("shard", "slot")
+    ordered = ranged.sortWithinPartitions("shard", "slot")
     ordered.drop(key, "slot").write.partitionBy("shard").parquet(folder)

@@ -1,7 +1,9 @@
 """Shards from a k-d tree."""
 
+import random
 import zlib
 from collections import Counter, defaultdict
+from hashlib import md5
 
 import pyarrow as pa
 import pytest
@@ -35,9 +37,39 @@ def test_medians_are_weighted_by_bytes(spark):
     assert rows(placed, "doc_id", "shard") == [(0, 0), *((n, 1) for n in range(1, 9))]
 
 
-def test_copies_that_fill_several_shards_are_split_evenly(spark):
-    placed = assign_shards(located(spark, [(n, "copy", 1, 1) for n in range(90)]), ["x"], shards=3)
-    assert Counter(rows(placed, "shard")) == {(0,): 30, (1,): 30, (2,): 30}
+def test_copies_stay_together_even_if_they_fill_several_shards(spark):
+    records = [(n, "copy" if n < 60 else str(n), n, 1) for n in range(90)]
+    placed = assign_shards(located(spark, records), ["x"], shards=3).toArrow()
+    assert len({shard for doc_id, shard in rows(placed, "doc_id", "shard") if doc_id < 60}) == 1
+    assert_slots_are_gapless(placed)
+
+
+def plain_tree(points, first, leaves, extents):
+    """The shard of each point, which has coordinates, a digest and a weight."""
+    if leaves == 1 or not points:
+        return {digest: first for _, digest, _ in points}
+    widths = [(max(axis) - min(axis)) / e for axis, e in zip(zip(*(p[0] for p in points)), extents)]
+    axis, total = widths.index(max(widths)), sum(weight for *_, weight in points)
+    left, right, before = [], [], 0
+    for point in sorted(points, key=lambda point: (point[0][axis], point)):
+        (left if (before + point[2] / 2) * leaves < total * (leaves // 2) else right).append(point)
+        before += point[2]
+    lower = plain_tree(left, first, leaves // 2, extents)
+    return lower | plain_tree(right, first + leaves // 2, leaves - leaves // 2, extents)
+
+
+def test_shards_are_the_leaves_of_a_plain_tree(spark):
+    draw, groups = random.Random(1), defaultdict(list)
+    texts = ["x" * draw.randrange(400) for _ in range(500)]
+    records = [(n, text, draw.gauss(0, 1), draw.randrange(6)) for n, text in enumerate(texts)]
+    for _, text, *coordinates in records:
+        groups[text].append(coordinates)
+    digests = {text: md5(text.encode()).hexdigest() for text in groups}
+    points = [(min(at), digests[text], len(at) * (len(text) + 16)) for text, at in groups.items()]
+    extents = [max(axis) - min(axis) for axis in list(zip(*records))[2:]]
+    shards = plain_tree(points, 0, 11, extents)
+    placed = assign_shards(located(spark, records), ["x", "y"], shards=11)
+    assert rows(placed, "doc_id", "shard") == [(n, shards[digests[t]]) for n, t in enumerate(texts)]
 
 
 def test_odd_rows_get_a_slot_each_and_are_written_whole(spark, tmp_path):
@@ -70,6 +102,6 @@ def test_sample_documents_fill_forty_even_shards_that_keep_copies_together(spark
         loads[shard] += size
         group_sizes[texts[doc_id]] += size
         homes[texts[doc_id]].add(shard)
-    mean, largest = loads.total() / 40, max(size for _, size, _ in expected)
+    mean, largest = loads.total() / 40, max(group_sizes.values())
     assert all(abs(loads[shard] - mean) <= largest for shard in range(40))
-    assert all(len(homes[text]) == 1 for text, size in group_sizes.items() if size <= mean / 2)
+    assert all(len(shards) == 1 for shards in homes.values())
