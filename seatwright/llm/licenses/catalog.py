@@ -20,6 +20,21 @@ class License:
     phrases: tuple[str, ...]
 
 
+def _attribution(*elements: str) -> tuple[str, ...]:
+    """The notices of a Creative Commons licence in which one of these follows the attribution."""
+    starts = "cc by", "cc attribution", "creative commons by", "creative commons attribution"
+    return tuple(f"{start} {element}" for start in starts for element in elements)
+
+
+# By itself, "cc by" is everyday English. It needs a version or a word about licensing beside it.
+_PLAIN_ATTRIBUTION = (
+    "creative commons attribution",
+    "under cc by",
+    "license cc by",
+    *(f"cc by {word}" for word in ("1.0", "2.0", "2.5", "3.0", "4.0", "license", "licence")),
+)
+_NO_DERIVATIVES = "noderivs", "no derivs", "noderivatives", "no derivatives", "no derivative works"
+
 # Common licences, with their SPDX identifiers and the usual wording of their notices.
 LICENSES = (
     License("public-domain", 1.0, ("cc0", "unlicense"), ("cc0", "into the public domain")),
@@ -27,22 +42,16 @@ LICENSES = (
     License("bsd", 1.0, ("bsd", "0bsd"), ("bsd license", "use in source and binary forms")),
     License("isc", 1.0, ("isc",), ("isc license",)),
     License("apache", 1.0, ("apache",), ("apache license",)),
-    License("cc-by", 0.9, ("cc-by",), ("cc by", "creative commons attribution")),
-    License(
-        "cc-by-sa", 0.7, ("cc-by-sa",), ("cc by sa", "creative commons attribution sharealike")
-    ),
+    License("cc-by", 0.9, ("cc-by",), _PLAIN_ATTRIBUTION),
+    License("cc-by-sa", 0.7, ("cc-by-sa",), _attribution("sa", "sharealike", "share alike")),
     License("mpl", 0.7, ("mpl",), ("mozilla public license",)),
     License("epl", 0.7, ("epl",), ("eclipse public license",)),
     License("lgpl", 0.6, ("lgpl",), ("lesser general public license",)),
     License("gpl", 0.4, ("gpl",), ("general public license",)),
     License("gfdl", 0.4, ("gfdl",), ("free documentation license",)),
     License("agpl", 0.3, ("agpl",), ("affero general public license",)),
-    License(
-        "cc-by-nd", 0.1, ("cc-by-nd",), ("cc by nd", "creative commons attribution noderivatives")
-    ),
-    License(
-        "cc-by-nc", 0.1, ("cc-by-nc",), ("cc by nc", "creative commons attribution noncommercial")
-    ),
+    License("cc-by-nd", 0.1, ("cc-by-nd",), _attribution("nd", *_NO_DERIVATIVES)),
+    License("cc-by-nc", 0.1, ("cc-by-nc",), _attribution("nc", "noncommercial", "non commercial")),
     License("all-rights-reserved", 0.0, (), ("all rights reserved",)),
 )
 

@@ -1,8 +1,12 @@
 """Licence notices, tags and expressions. The notices are made up for the tests."""
 
+import random
+import re
+
 import pytest
 
 from seatwright.llm import queries, queries_sql
+from seatwright.llm.licenses.catalog import LICENSES
 from seatwright.llm.licenses.expressions import to_postfix
 from seatwright.llm.licenses.scan import scan_licenses
 from tests.comparing import assert_matches_sql, rows
@@ -18,6 +22,10 @@ RATED_TEXTS = {
     "Apache License, or see the General Public License": (["apache", "gpl"], 0.4),
     "GNU Lesser General Public License": (["gpl", "lgpl"], 0.6),
     "Licensed under CC BY-NC 4.0.": (["cc-by", "cc-by-nc"], 0.1),
+    "Creative Commons Attribution-NoDerivs 3.0": (["cc-by", "cc-by-nd"], 0.1),
+    "Creative Commons Attribution-Non-Commercial 4.0": (["cc-by", "cc-by-nc"], 0.1),
+    "Photo: CC BY 2.5": (["cc-by"], 0.9),
+    "Please cc by Friday. All rights reserved.": (["all-rights-reserved"], 0.0),
     f"/* {TAG} GPL-2.0-or-later OR MIT */": (["gpl", "mit"], 1.0),
     f"é {TAG} MIT OR ISC AND GPL-3.0+\nAND x": (["gpl", "isc", "mit"], 1.0),
     f"{TAG} (MIT OR ISC) AND GPL-3.0-only": (["gpl", "isc", "mit"], 0.4),
@@ -51,6 +59,39 @@ def test_texts_are_labelled_and_rated(spark):
     assert {text: tuple(verdict) for text, *verdict in found} == RATED_TEXTS
 
 
+def test_notices_are_those_that_trying_every_phrase_at_every_word_finds(spark):
+    draw, labels = random.Random(1), {p: entry.label for entry in LICENSES for p in entry.phrases}
+    parts = [*labels, *" ".join(labels).upper().split(), "é", "x"]
+    texts = ["".join(p + draw.choice(" \n-_x") for p in draw.choices(parts, k=30)) for _ in parts]
+
+    def words(text):
+        return re.findall(r"[0-9a-z\x80-\xff]+", text.lower())
+
+    def notices(own):
+        tried = ((at, phrase) for at in range(len(own)) for phrase in labels)
+        return sorted((n, p, labels[p]) for n, p in tried if own[n : n + len(words(p))] == words(p))
+
+    scanned = scan_licenses(documents(spark, enumerate(texts)))
+    assert rows(scanned, "doc_id", "notices") == list(enumerate(map(notices, map(words, texts))))
+
+
+def test_expressions_are_rated_like_the_trees_they_were_written_from(spark):
+    draw = random.Random(2)
+    ratings = {name: entry.openness for entry in LICENSES for name in entry.identifiers}
+
+    def written(depth, binds=False):
+        if depth == 0 or draw.random() < 0.2:
+            name, rating = draw.choice(list(ratings.items()))
+            return draw.choice([(name, rating), (f"{name} WITH gcc-exception", max(rating, 0.6))])
+        word, fold = draw.choice([(" AND ", min), (" OR ", max)])
+        texts, values = zip(*(written(depth - 1, fold is min) for _ in range(2)))
+        return ("({})" if binds and fold is max else "{}").format(word.join(texts)), fold(values)
+
+    texts, expected = zip(*(written(4) for _ in range(300)))
+    scanned = scan_licenses(documents(spark, enumerate(f"{TAG} {text}" for text in texts)))
+    assert rows(scanned, "doc_id", "openness") == list(enumerate(expected))
+
+
 def test_odd_rows_and_a_notice_at_the_end_of_a_very_long_text(spark):
     long = "word " * 500_000 + "mit license mit license"
     docs = documents(spark, [*enumerate(ODD_TEXTS), (None, long), (None, long)])
