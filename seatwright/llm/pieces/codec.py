@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from seatwright.llm.pieces.backend import MARKER, build_decoder, build_normalizer, build_segmenter
-from seatwright.llm.pieces.model_file import CONTROL, NO_NORMALIZING, NORMAL, PieceModel
+from seatwright.llm.pieces.model_file import BPE, CONTROL, NO_NORMALIZING, NORMAL, PieceModel
 from seatwright.llm.support.arrays import list_array, offsets_of, run_offsets
 from seatwright.llm.support.batches import annotate_column
 from seatwright.llm.support.documents import text_or_empty
@@ -56,6 +56,13 @@ def _keep_to_own_threads() -> None:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
 
 
+def _has_tied_merges(model: PieceModel) -> bool:
+    """Whether the place in a text decides between two merges, which no ranking of them can say."""
+    merged = (at for piece, at in model.of_type(NORMAL).items() if piece[1:].strip(MARKER))
+    scores = [model.scores[at] for at in merged]
+    return model.model_type == BPE and len(set(scores)) < len(scores)
+
+
 class _Encoder:
     """Encodes each distinct word once, where a word includes the spaces before it.
 
@@ -75,7 +82,8 @@ class _Encoder:
         self._opens_word = np.array([piece.startswith(MARKER) for piece in model.pieces])
         self._is_blank = np.array([piece.endswith(MARKER) for piece in model.pieces])
         self._original = self._original_segmenter = None
-        if verify:
+        self._has_ties = _has_tied_merges(model)
+        if verify or self._has_ties:
             self._original = SentencePieceProcessor(model_proto=message)
             self._original_segmenter = SentencePieceProcessor(model_proto=message + NO_NORMALIZING)
         self._forget()
@@ -108,8 +116,10 @@ class _Encoder:
         lists = [encoding.ids for encoding in encodings]
         if self._original_segmenter is not None:
             expected = self._original_segmenter.encode(strings, num_threads=1)
-            if wrong := [s for s, ours, theirs in zip(strings, lists, expected) if ours != theirs]:
+            wrong = [s for s, ours, theirs in zip(strings, lists, expected) if ours != theirs]
+            if wrong and not self._has_ties:
                 raise ParityError(f"Encoded differently: {wrong[0][:400]!r}")
+            lists = expected
 
         lists = pa.array(lists, self._word_ids.type)
         ids = lists.values.to_numpy()
@@ -187,6 +197,7 @@ def encode_pieces(
     ``ParityError`` rather than putting wrong ids into training data. ``round_trip`` adds a column
     of that name: whether decoding the ids gives the text back.
 
+    Where merges have equal scores the leftmost is taken, as the SentencePiece library decides.
     Null and empty texts get no pieces. Names of control pieces in a text are ordinary text, and
     bytes that aren't UTF-8 are read as U+FFFD. Rows are independent, so repeated rows repeat and an
     empty table stays empty.

@@ -1,6 +1,8 @@
 """SentencePiece encoding and decoding, against the SentencePiece library."""
 
 import struct
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -8,7 +10,7 @@ from pyspark.errors import PythonException
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from seatwright.llm import queries
-from seatwright.llm.pieces import model_file
+from seatwright.llm.pieces import codec, model_file
 from seatwright.llm.pieces.codec import decode_pieces, encode_pieces
 from tests.comparing import rows
 from tests.llm.corpus import (
@@ -79,9 +81,19 @@ def test_a_unigram_model_with_a_character_map(spark, tmp_path, byte_fallback):
     assert_same_as_library(spark, path, [*ODD_TEXTS, *TRICKY_TEXTS, prose(500, 2)])
 
 
-def test_a_difference_from_the_library_fails_the_job(spark, tmp_path):
+def test_several_threads_give_the_ids_of_one():
+    message = Path(queries.default_piece_model().removeprefix("file://")).read_bytes()
+    texts = [prose(30_000, seed) for seed in range(3)]
+    with ThreadPoolExecutor(4) as pool:
+        encoded = codec._Encoder(message, pool, verify=False).encode(pa.array(texts))
+    assert encoded.to_pylist() == SentencePieceProcessor(model_proto=message).encode(texts)
+
+
+def test_ties_go_by_position_and_other_differences_fail_the_job(spark, tmp_path, monkeypatch):
     tied = {"▁": -1.0, "a": -1.0, "b": -1.0, "c": -1.0, "bc": -2.0, "ab": -2.0}
     path = hand_made_model(tmp_path / "m.model", model_file.BPE, tied)
+    assert_same_as_library(spark, path, ["abc", "bcab", "cab abc", "a"])
+    monkeypatch.setattr(codec, "_has_tied_merges", lambda _: False)
     with pytest.raises(PythonException, match="ParityError"):
         encode_pieces(documents(spark, [(1, "abc")]), path).collect()
 
