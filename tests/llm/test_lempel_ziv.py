@@ -1,13 +1,22 @@
 """The removal of earlier passages, against looking at every window."""
 
 import random
+from hashlib import sha256
 
 import pytest
 
 from seatwright.llm import lempel_ziv, queries, queries_sql
 from seatwright.llm.lempel_ziv import remove_earlier_passages
 from tests.comparing import assert_matches_sql, rows
-from tests.llm.corpus import ODD_TEXTS, assert_clashes_kept, documents, edited, prose, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_clashes_kept,
+    documents,
+    edited,
+    prose,
+    read_pairs,
+    with_clashes,
+)
 
 
 def plain_removal(records, length):
@@ -62,6 +71,9 @@ def test_tables_without_words_stay_as_they_are(spark, records):
     assert rows(remove_earlier_passages(documents(spark, records)), "doc_id", "text") == records
 
 
-def test_sample_documents_agree_with_sql(spark, sample_dir):
-    cleaned = queries.lempel_ziv_dedup(spark, sample_dir)
+def test_sample_documents_agree_with_sql_and_with_looking_at_every_window(spark, sample_dir):
+    cleaned = queries.lempel_ziv_dedup(spark, sample_dir).toArrow()
     assert_matches_sql(cleaned, sample_dir, queries_sql.WITHOUT_EARLIER_PASSAGES_SQL)
+    kept = plain_removal(read_pairs(sample_dir, "documents", "doc_id", "text"), 20)
+    digests = [sha256(" ".join(words).encode()).hexdigest() for words in kept]
+    assert [digest for _, digest in rows(cleaned, "doc_id", "kept_sha256")] == digests

@@ -69,6 +69,11 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus_dir):
     assert rows(decoded.where("round_trip"), "doc_id", "text") == rows(docs, "doc_id", "text")
 
 
+def test_a_whole_run_tokenizes_the_documents_that_are_worth_keeping(spark, corpus_dir):
+    round_trips = rows(corpus_pipeline.run(spark, corpus_dir), "doc_id", "round_trip")
+    assert dict(round_trips) == dict.fromkeys(CLEAN | SHARING | BLANK, True)
+
+
 def test_an_empty_corpus_passes_through_and_leaves_only_its_result(spark, tmp_path):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())

@@ -1,6 +1,8 @@
 """Text statistics, and the decision lists that are learned from them."""
 
 import random
+from itertools import pairwise
+from math import log2
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -40,6 +42,56 @@ def test_statistics_of_odd_and_very_long_texts(spark):
     assert {text: tuple(counts) for text, *counts in rows(counted, "text", *names)} == COUNTED_TEXTS
 
 
+def percentages(spark, records):
+    """Statistics from an id and the percentages of symbols, capitals and digits."""
+    varying = dict.fromkeys(["doc_id", "n_symbols", "n_capitals", "n_digits"], pa.int64())
+    fixed = dict.fromkeys(["n_words", "word_chars", "n_distinct_words", "n_lines"], F.lit(100))
+    fixed |= dict.fromkeys(["n_repeat_words", "n_dup_lines"], F.lit(0))
+    return table(spark, records, **varying).withColumns(fixed)
+
+
+def plain_rules(examples):
+    """Sequential covering on a list of rows, trying every condition on every row."""
+
+    def options(covered):
+        for name in ("capital_percent", "digit_percent", "symbol_percent"):
+            for lower, upper in pairwise(sorted({row[name] for row in covered})):
+                for is_above in (True, False):
+                    inside = [row for row in covered if (row[name] > lower) == is_above]
+                    yield Condition(name, is_above, (lower + upper) // 2), inside
+
+    def gain(inside, covered):
+        marks, wider = ([r["bad"] for r in rows if not r["held"]] for rows in (inside, covered))
+        bad = sum(marks)
+        return bad * log2(bad / len(marks) / (sum(wider) / len(wider))) if bad >= 3 else 0
+
+    while True:
+        covered, rule, steps = examples, (), [(0, (), [])]
+        while useful := [option for option in options(covered) if gain(option[1], covered) > 0]:
+            condition, covered = max(useful, key=lambda option: gain(option[1], covered))
+            rule += (condition,)
+            steps.append((sum(2 * r["bad"] - 1 for r in covered if r["held"]), rule, covered))
+        _, rule, covered = max(steps, key=lambda step: step[0])
+        if not rule:
+            return
+        yield rule
+        examples = [row for row in examples if row not in covered]
+
+
+def test_rules_and_their_ties_are_those_of_a_plain_learner(spark):
+    draw, examples = random.Random(3), []
+    for doc_id, held in rows(spark.range(600).selectExpr("id", "pmod(xxhash64(id), 3) = 0")):
+        symbols, digits = draw.randrange(30), draw.randrange(30)
+        shares = {"symbol_percent": symbols, "capital_percent": symbols, "digit_percent": digits}
+        is_bad = abs(symbols - digits) + draw.gauss(0, 3) > 15
+        examples.append({"doc_id": doc_id, **shares, "bad": is_bad, "held": held})
+    statistics = percentages(spark, [tuple(row.values()) for row in examples])
+    marks = labels(spark, [(row["doc_id"], 1 - row["bad"]) for row in examples])
+    learned = learn_decision_list(statistics, marks).rules
+    assert learned == tuple(plain_rules(examples)) and len(learned) > 1
+    assert "symbol" not in str(learned)
+
+
 def test_planted_rules_are_recovered_in_order_despite_wrong_labels(spark):
     draw = random.Random(1)
     records = [(n, *(10 * draw.randrange(10) for _ in range(3))) for n in range(6000)]
@@ -47,11 +99,7 @@ def test_planted_rules_are_recovered_in_order_despite_wrong_labels(spark):
         (n, int((digits >= 70 or (symbols >= 60 and capitals <= 30)) == (draw.random() < 0.02)))
         for n, symbols, capitals, digits in records
     ]
-    varying = dict.fromkeys(["doc_id", "n_symbols", "n_capitals", "n_digits"], pa.int64())
-    fixed = dict.fromkeys(["n_words", "word_chars", "n_distinct_words", "n_lines"], F.lit(100))
-    fixed |= dict.fromkeys(["n_repeat_words", "n_dup_lines"], F.lit(0))
-    statistics = table(spark, records, **varying).withColumns(fixed)
-    learned = learn_decision_list(statistics, labels(spark, marks))
+    learned = learn_decision_list(percentages(spark, records), labels(spark, marks))
     assert [sorted(map(str, rule)) for rule in learned.rules] == [
         ["digit_percent > 65"],
         ["capital_percent <= 35", "symbol_percent > 55"],
@@ -93,6 +141,14 @@ def test_sample_documents_agree_with_sql_and_with_their_labels(spark, sample_dir
     assert sum(agreements) >= 0.97 * len(agreements)
 
 
+def test_rules_hold_for_sample_labels_that_they_have_not_seen(spark, sample_dir):
+    docs, marks = (queries.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    statistics = with_statistics(docs)
+    judged = learn_decision_list(statistics, marks.where(queries.fold() > 0)).apply(statistics)
+    verdicts = rows(judged.join(marks.where(queries.fold() == 0), "doc_id"), "kept", "quality")
+    assert sum(kept == quality for kept, quality in verdicts) >= 0.9 * len(verdicts) > 0
+
+
 def test_rules_run_in_one_pass_without_python(spark, sample_dir):
     docs = queries.read_table(spark, sample_dir, "documents")
     kept = DecisionList().apply(with_statistics(docs)).where("kept")
