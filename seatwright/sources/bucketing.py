@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
-    name = f"seatwright_{uuid.uuid4().hex}"
+    name = f"spark_catalog.default.seatwright_{uuid.uuid4().hex}"
     try:
         yield name
     finally:

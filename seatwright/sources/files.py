@@ -32,6 +32,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def make_folder(self, path: str) -> None:
         """Create a folder, unless it is there."""
         system, location = self._locate(path)
