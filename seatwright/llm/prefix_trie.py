@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwright.llm.support.documents import text_or_empty
-from seatwright.llm.support.scans import with_totals_before
 from seatwright.operators.hot_keys import salt_hot_keys
 from seatwright.operators.joins import never_broadcast
+from seatwright.operators.scans import with_totals_before
 from seatwright.sources.scratch import materialize, scratch_scope
 
+# Turns of one conversation share a window only if their numbers are equal but for this many bits.
+SPAN_BITS = 12
+
 _HALVES = "high", "low"
 
 # Turns with equal numbers and roles are ordered by this many characters, and then by a hash.
@@ -59,9 +62,14 @@ def _described(turns: DataFrame, size: str | None = None) -> DataFrame:
     )
 
 
+def _scanned(rows: DataFrame, order: list[str], fold: str, **totals: str) -> DataFrame:
+    span = f"coalesce({order[0]} >> {SPAN_BITS}, -(1L << 62))"
+    return with_totals_before(rows, "conv_id", span, order, fold, **totals)
+
+
 def _with_depth(described: DataFrame) -> DataFrame:
     order = ["turn", "role", "opening", *_HALVES, "size"]
-    counted = with_totals_before(described, "conv_id", order, "sum", depth="1")
+    counted = _scanned(described, order, "sum", depth="1")
     return counted.withColumn("depth", F.col("depth") + 1)
 
 
@@ -92,7 +100,7 @@ def _blocks(described: DataFrame, columns: list[str]) -> DataFrame:
         *(F.expr(f"bit_xor(step.id.{half}) AS {half}") for half in _HALVES),
     )
     entries = {f"entry_{half}": half for half in _HALVES}
-    return with_totals_before(blocks, "conv_id", ["block"], "bit_xor", **entries).selectExpr(
+    return _scanned(blocks, ["block"], "bit_xor", **entries).selectExpr(
         "conv_id",
         "block",
         *entries,
@@ -156,7 +164,7 @@ def _with_subtrees(nodes: DataFrame, blocks: DataFrame, columns: list[str]) -> D
     credited = _salted_join(blocks, credits, "conv_id", "block").fillna(0, ["credit", "leaves"])
     sums = _roll_up(credited, columns, credit="sum(credit)", n_leaves="sum(leaves)")
     return (
-        with_totals_before(nodes, "conv_id", ["depth"], "sum", above=own)
+        _scanned(nodes, ["depth"], "sum", above=own)
         .join(never_broadcast(sums.select("node", "credit", "n_leaves")), "node")
         .selectExpr(*nodes.columns, "n_leaves", "credit - above AS saved")
     )

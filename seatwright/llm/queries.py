@@ -19,7 +19,7 @@ from seatwright.llm.quality.decision_lists import learn_decision_list
 from seatwright.llm.quality.statistics import WORD, with_statistics
 from seatwright.llm.sharding import assign_shards, document_size
 from seatwright.llm.suffix_array.repeats import remove_repeats
-from seatwright.llm.support.scans import digest_members
+from seatwright.llm.support.digests import digest_members
 from seatwright.llm.support.tokenizing import SharedTokenizer
 from seatwright.llm.token_alignment.overlaps import align_tokens
 from seatwright.llm.token_alignment.pair_counts import score_links

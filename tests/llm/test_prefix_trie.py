@@ -7,9 +7,10 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 
+from seatwright.llm import prefix_trie
 from seatwright.llm.prefix_trie import build_prefix_trie
 from seatwright.llm.queries import prefix_trie_report
-from seatwright.llm.support import scans
+from seatwright.llm.support import digests
 from seatwright.operators import hot_keys
 from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashes
@@ -52,7 +53,8 @@ def plain_report(conversations: dict[int, tuple]) -> list[tuple]:
 
 @pytest.mark.parametrize("block_turns", [3, 8])
 def test_branching_conversations_with_hot_nodes_and_many_blocks(spark, monkeypatch, block_turns):
-    monkeypatch.setattr(scans, "SPAN_BITS", 2)
+    for module in (prefix_trie, digests):
+        monkeypatch.setattr(module, "SPAN_BITS", 2)
     monkeypatch.setattr(hot_keys, "MIN_PIECE_ROWS", 1)
     draw, talks = random.Random(block_turns), [[str(number) for number in range(70)]]
     for _ in range(120):
