@@ -13,13 +13,15 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from seatwright.llm.support.arrays import grouped_by_size, run_offsets
+from seatwright.llm.support.arrays import grouped_by_size, mix, run_offsets, scale
 
 Records = dict[str, np.ndarray]
 """Columns of equal length. Each holds integers, or is a matrix with a row of bytes per record."""
 
+Combine = Callable[[Records], Records]
+"""Fewer records that mean the same, such as sums by key."""
+
 BLOCKS = "route int, block binary"
 
 # Beyond this many buckets, records travel in several hops, so that blocks don't become tiny.
@@ -164,27 +166,61 @@ def relay(
     return arrived.sortWithinPartitions("route").mapInArrow(each_route, BLOCKS)
 
 
-def _forward(dealt: DataFrame, routes: int, span: int) -> DataFrame:
+def _forward(dealt: DataFrame, routes: int, span: int, combine: Combine) -> DataFrame:
     def resend(_route: int, records: Records, _guides: list[Records]) -> pa.RecordBatch:
+        records = combine(records)
         targets = records.pop("_target")
         return _send(records, targets, span)
 
     return relay(dealt, routes, resend)
 
 
+def _collected(parts: Iterable[Records], combine: Combine) -> Records:
+    held = []
+    for group in grouped_by_size(parts, count_records, 2 * _RECORDS_PER_HOP):
+        held = [combine(concatenate(held)), *group] if held else group
+    return concatenate(held)
+
+
 def gather(
     dealt: DataFrame,
     buckets: int,
     work: Callable[[int, Records], Iterable[pa.RecordBatch]],
     schema: str,
+    combine: Combine = dict,
 ) -> DataFrame:
-    """Call ``work`` with each bucket that has records, and those records in no fixed order."""
+    """Call ``work`` with each bucket that has records, and those records in no fixed order.
+
+    ``combine`` is applied on every hop, and whenever many records have arrived for one bucket. A
+    key that all senders have then takes no more room than any other.
+    """
 
     def each_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, parts in _by_route(batches):
-            yield from work(bucket, concatenate(list(parts)))
+            yield from work(bucket, _collected(parts, combine))
 
     for wider, span in pairwise(_spans(buckets)):
-        dealt = _forward(dealt, -(-buckets // wider), span)
+        dealt = _forward(dealt, -(-buckets // wider), span, combine)
     arrived = dealt.repartitionById(_partitions(dealt.sparkSession), "route")
     return arrived.sortWithinPartitions("route").mapInArrow(each_bucket, schema)
+
+
+def reply(questions: Records, answers: Records, buckets: int) -> pa.RecordBatch:
+    """Address each answer to the row, numbered ``strip``, and the ``index`` of its question."""
+    origins = {name: questions[name] for name in ("strip", "index")}
+    return deal(origins | answers, scale(mix(questions["strip"]), buckets), buckets)
+
+
+def gather_replies(replied: DataFrame, buckets: int) -> DataFrame:
+    """Each ``strip`` with its packed ``answers``, in the order of its questions."""
+
+    def put_back(_: int, replies: Records) -> Iterator[pa.RecordBatch]:
+        replies = take(replies, np.argsort(replies["strip"], kind="stable"))
+        numbers, indices = replies.pop("strip"), replies.pop("index")
+        for start, end in pairwise(run_offsets(numbers)):
+            order = np.empty(end - start, np.int64)
+            order[indices[start:end]] = np.arange(start, end)
+            packed = pack(take(replies, order))
+            yield pa.record_batch({"strip": [int(numbers[start])], "answers": [packed]})
+
+    return gather(replied, buckets, put_back, "strip long, answers binary")
