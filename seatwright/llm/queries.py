@@ -18,7 +18,7 @@ from seatwright.llm.quality.classifier import score_quality, train_classifier
 from seatwright.llm.quality.decision_lists import learn_decision_list
 from seatwright.llm.quality.statistics import WORD, with_statistics
 from seatwright.llm.sharding import assign_shards, document_size
-from seatwright.llm.suffix_array.repeats import remove_repeats
+from seatwright.llm.suffix_array.repeats import with_cuts
 from seatwright.llm.support.digests import digest_members
 from seatwright.llm.support.tokenizing import SharedTokenizer
 from seatwright.llm.token_alignment.overlaps import align_tokens
@@ -30,6 +30,9 @@ SHARDS = 40
 MIN_QUALITY_SCORE = 0.3
 SEQUENCE_TOKENS, END_OF_DOCUMENT_ID = 2048, 1
 
+# The usual least length of a repeat, and about the size of fifty short words.
+REPEAT_BYTES, PASSAGE_BYTES = 400, 240
+
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
@@ -132,14 +135,29 @@ def order_minhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each text without the strings of 400 bytes that occur more than once."""
-    removed = "aggregate(spans, 0L, (bytes, span) -> bytes + span.end - span.start)"
-    return remove_repeats(_texts(spark, data_dir), min_bytes=400).selectExpr(
+    """What is left of each text without the strings of 400 bytes that occur more than once.
+
+    A repeated passage of just over fifty words is often shorter than that. So the last three
+    columns give the stricter cut of the same suffix array at ``PASSAGE_BYTES``, which is the one
+    that the pipeline makes: the bytes removed, their ranges, and the remaining ``text``.
+    """
+    columns = {
+        "kept_bytes": ("kept_bytes", REPEAT_BYTES),
+        "spans": ("spans", REPEAT_BYTES),
+        "passage_spans": ("spans", PASSAGE_BYTES),
+        "text": ("text", PASSAGE_BYTES),
+    }
+    bytes_in = "aggregate({}, 0L, (bytes, span) -> bytes + span.end - span.start)".format
+    return with_cuts(_texts(spark, data_dir), columns).selectExpr(
         "doc_id",
-        f"octet_length(kept_bytes) + {removed} AS n_bytes",
-        f"{removed} AS n_removed",
+        f"octet_length(kept_bytes) + {bytes_in('spans')} AS n_bytes",
+        f"{bytes_in('spans')} AS n_removed",
         "cast(size(spans) AS long) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
+        "spans",
+        f"{bytes_in('passage_spans')} AS n_passage_bytes",
+        "passage_spans",
+        "text",
     )
 
 

@@ -3,16 +3,26 @@
 Positions that aren't multiples of three are sampled. Their triples are sorted and named, and the
 algorithm recurses on the string of names to rank the sampled suffixes. Any two suffixes then reach
 sampled positions after the same shift of at most two, so all can be merged on a few numbers each.
+
+A name that no other triple has, or that covers all bytes that matter, settles its suffix. Such
+names are discarded before the recursion (Dementiev et al., 2008), which ends when none is left.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from seatwright.llm.suffix_array.sample_sort import Conclude, sort_strips, values_of, with_answers
+from seatwright.llm.suffix_array import sample_sort
+from seatwright.llm.suffix_array.sample_sort import Conclude, sort_strips, values_of
 from seatwright.llm.support import exchange
 from seatwright.llm.support.arrays import offsets_of, run_starts
-from seatwright.llm.support.exchange import Records
-from seatwright.sources.scratch import materialize
+from seatwright.llm.support.exchange import Records, count_records, pack, unpack
+from seatwright.operators.joins import never_broadcast
+from seatwright.session import shuffle_partitions, using_shuffle_partitions
+from seatwright.sources.scratch import materialize, scratch_scope
 
 # The least shift that takes two positions, by their remainders, to sampled positions.
 _SHIFTS = np.array([[1, 1, 2], [1, 0, 0], [2, 0, 0]])
@@ -30,9 +40,15 @@ def _sampled_positions(length: int) -> np.ndarray:
 
 
 def _dense_ranks(columns: list[np.ndarray]) -> np.ndarray:
-    order = np.lexsort(columns[::-1])
+    """Number the distinct rows in order. Only ties in the first column are sorted any further."""
+    order = np.argsort(columns[0])
+    is_new = np.append(run_starts(columns[0][order]), True)
+    is_tied = ~(is_new[:-1] & is_new[1:])
+    tied = order[is_tied]
+    order[is_tied] = tied = tied[np.lexsort([column[tied] for column in reversed(columns)])]
+    is_new[:-1][is_tied] = run_starts(*(column[tied] for column in columns))
     ranks = np.empty(len(order), np.int64)
-    ranks[order] = np.cumsum(run_starts(*(column[order] for column in columns))) - 1
+    ranks[order] = np.cumsum(is_new[:-1]) - 1
     return ranks
 
 
@@ -41,24 +57,44 @@ def _count_among(ranks: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np
     return offsets_of(per_rank)[ranks], per_rank[ranks]
 
 
-def _sampled_triples(strip: dict) -> Records:
-    symbols = values_of(strip["symbols"])
-    triples = _ahead(np.pad(symbols, (0, 1)), "symbol", 3)
-    return exchange.take(triples, _sampled_positions(len(symbols)))
+def _sampled_triples(string: Records) -> Records:
+    triples = _ahead(np.pad(string["values"], (0, 1)), "symbol", 3)
+    return exchange.take(triples, _sampled_positions(count_records(string)))
 
 
 def _compare_triples(triples: Records, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return _count_among(_dense_ranks([triples[f"symbol{at}"] for at in range(3)]), counted)
 
 
-def _suffixes(strip: dict) -> Records:
-    """Two symbols and three sample ranks per suffix, and whatever else came with the symbols."""
-    carried = exchange.unpack(strip["symbols"])
-    symbols = carried.pop("values")
-    ranks = np.zeros(len(symbols) + 1, np.int64)
-    ranks[_sampled_positions(len(symbols))] = values_of(strip["answers"])
-    carried["remainder"] = (np.arange(len(symbols)) % 3).astype(np.uint8)
-    return carried | _ahead(symbols, "symbol", 2) | _ahead(ranks[:-1], "rank", 3)
+def _name_triples(_bucket: int, triples: Records, ranks: np.ndarray) -> Records:
+    _, which, uses = np.unique(ranks, return_inverse=True, return_counts=True)
+    return {"values": ranks, "is_shared": triples["is_tied"] | (uses[which] > 1)}
+
+
+class _Reduction:
+    """A string's sampled triples, and the ``rest`` of their names that has to be sorted further.
+
+    That is the open names, and the settled one after each run of them, where comparisons end.
+    """
+
+    def __init__(self, string: Records, names: Records, depth: int):
+        self._symbols, self._names = string["values"], names["values"]
+        self._positions = _sampled_positions(len(self._symbols))
+        padded = np.pad(string["sizes"].astype(np.int64), (0, 3), constant_values=depth)
+        sizes = sum(padded[self._positions + shift] for shift in range(3))
+        self._is_open = names["is_shared"] & (sizes < depth)
+        self._is_kept = self._is_open | np.append(False, self._is_open[:-1])
+        self.rest = exchange.take({"values": self._names, "sizes": sizes}, self._is_kept)
+
+    def suffixes(self, rest_ranks: np.ndarray | None) -> Records:
+        """For each suffix, its first two symbols and what ranks the samples among three."""
+        names, ranks = np.zeros((2, len(self._symbols) + 1), np.int64)
+        names[self._positions] = self._names
+        if rest_ranks is not None:
+            ranks[self._positions[self._is_open]] = rest_ranks[self._is_open[self._is_kept]]
+        remainders = (np.arange(len(self._symbols)) % 3).astype(np.uint8)
+        sampled = _ahead(names[:-1], "name", 3) | _ahead(ranks[:-1], "rank", 3)
+        return {"remainder": remainders} | _ahead(self._symbols, "symbol", 2) | sampled
 
 
 def _compare_suffixes(suffixes: Records, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,7 +103,7 @@ def _compare_suffixes(suffixes: Records, counted: np.ndarray) -> tuple[np.ndarra
         uses_shift = _SHIFTS == shift
         members = np.flatnonzero(uses_shift.any(axis=1)[suffixes["remainder"]])
         remainders = suffixes["remainder"][members]
-        names = [*(f"symbol{at}" for at in range(shift)), f"rank{shift}"]
+        names = [*(f"symbol{at}" for at in range(shift)), f"name{shift}", f"rank{shift}"]
         ranks = _dense_ranks([suffixes[name][members] for name in names])
         for other in np.flatnonzero(uses_shift.any(axis=0)):
             counts = _count_among(ranks, counted[members] & (remainders == other))
@@ -76,19 +112,78 @@ def _compare_suffixes(suffixes: Records, counted: np.ndarray) -> tuple[np.ndarra
     return smaller, equal
 
 
+def _rank_in_memory(string: Records, depth: int) -> np.ndarray:
+    triples = _sampled_triples(string)
+    smaller, equal = _compare_triples(triples, np.ones(count_records(triples), bool))
+    reduction = _Reduction(string, {"values": smaller + 1, "is_shared": equal > 1}, depth)
+    rest_ranks = _rank_in_memory(reduction.rest, depth) if count_records(reduction.rest) else None
+    suffixes = reduction.suffixes(rest_ranks)
+    return _compare_suffixes(suffixes, np.ones(count_records(suffixes), bool))[0] + 1
+
+
+def _sort_rest(rests: DataFrame, length: int, depth: int) -> DataFrame:
+    """Recurse. What fits into one bucket goes through all its remaining levels in that bucket."""
+    if length > sample_sort.RECORDS_PER_BUCKET:
+        return sort_suffixes(rests, length, depth)
+
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        strings = {row["strip"]: unpack(row["symbols"]) for b in batches for row in b.to_pylist()}
+        end = {"values": np.array([0]), "sizes": np.array([depth])}
+        joined = exchange.concatenate([end, *(p for one in strings.values() for p in (one, end))])
+        ranks, start = _rank_in_memory(joined, depth), 1
+        for strip, string in strings.items():
+            answers = pack({"values": ranks[start : start + count_records(string)]})
+            yield pa.record_batch({"strip": [strip], "answers": [answers]})
+            start += count_records(string) + 1
+
+    return rests.coalesce(1).mapInArrow(sort, "strip long, answers binary")
+
+
+def _with_names(strips: DataFrame, length: int, depth: int) -> DataFrame:
+    """Add the ``names`` of each strip's sampled triples, and their ``rest`` with its ``length``."""
+
+    def triples(strip: dict) -> Records:
+        return _sampled_triples(unpack(strip["symbols"]))
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for [strip] in (b.slice(row, 1).to_pylist() for b in batches for row in range(len(b))):
+            rest = _Reduction(unpack(strip["symbols"]), unpack(strip["names"]), depth).rest
+            added = {"rest": pack(rest), "length": count_records(rest)}
+            yield pa.RecordBatch.from_pylist([strip | added])
+
+    names = sort_strips(strips, triples, _compare_triples, 2 * length // 3, _name_triples)
+    names = materialize(names.withColumnRenamed("answers", "names"), "triples")
+    named = never_broadcast(strips).join(names, "strip")
+    schema = "strip long, symbols binary, names binary, rest binary, length long"
+    return materialize(named.mapInArrow(reduce, schema), "names")
+
+
 def sort_suffixes(
-    strips: DataFrame, length: int, depth: int, conclude: Conclude | None = None
+    strips: DataFrame,
+    length: int,
+    depth: int,
+    carry: Callable[[Records], Records] = lambda _: {},
+    conclude: Conclude | None = None,
 ) -> DataFrame:
-    """Sort the suffixes of all strips together, by at least their first ``depth`` symbols.
+    """Sort the suffixes of all strips together, until they differ or agree in ``depth`` bytes.
 
-    Each row of ``strips`` has a number ``strip`` and packed ``symbols`` with positive ``values``,
-    about ``length`` in all. Returns ``strip`` and ``answers``: each suffix's rank, or what
-    ``conclude`` makes of it. Each level of recursion triples the depth.
+    Each row of ``strips`` has a number ``strip`` and packed ``symbols``, about ``length`` in all,
+    with positive ``values`` and the ``sizes`` that they stand for. Returns ``strip`` and
+    ``answers``: each suffix's rank, or what ``conclude`` makes of it and of the columns that
+    ``carry`` derives from its strip.
     """
-    sampled = 2 * length // 3
-    sample_ranks = sort_strips(strips, _sampled_triples, _compare_triples, sampled)
-    if depth > 3:
-        names = materialize(sample_ranks.withColumnRenamed("answers", "symbols"), "names")
-        sample_ranks = sort_suffixes(names, sampled, -(-depth // 3))
-    ranked = with_answers(strips, sample_ranks)
-    return sort_strips(ranked, _suffixes, _compare_suffixes, length, conclude)
+
+    def suffixes(strip: dict) -> Records:
+        string = unpack(strip["symbols"])
+        ranks = strip["answers"] and values_of(strip["answers"])
+        return _Reduction(string, unpack(strip["names"]), depth).suffixes(ranks) | carry(string)
+
+    named = _with_names(strips, length, depth)
+    spark, rest_length = strips.sparkSession, named.agg(F.sum("length")).first()[0] or 0
+    # A shorter string gets fewer tasks, so that each has as much to do as before.
+    tasks = shuffle_partitions(spark) * rest_length // (length + 1) + 1
+    with scratch_scope(spark) as deeper, using_shuffle_partitions(spark, tasks):
+        rests = named.where("length > 0").selectExpr("strip", "rest AS symbols").coalesce(tasks)
+        ranks = deeper.keep(_sort_rest(rests, rest_length, depth), "ranks")
+    ranked = named.select("strip", "symbols", "names").join(never_broadcast(ranks), "strip", "left")
+    return sort_strips(ranked, suffixes, _compare_suffixes, length, conclude)

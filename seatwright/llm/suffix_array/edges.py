@@ -1,11 +1,12 @@
-"""Telling to the byte which windows repeat, among anchors whose suffixes start alike.
+"""Telling to the byte where repeats begin and end, within the intervals of the suffix array.
 
-A window is an anchor's core with some bytes before and after it. Only a hash of the core and those
-flanks are shuffled, and windows are compared where all anchors with that core meet. A very common
-core is split into parts, whose distinct windows then meet in a second shuffle.
+The suffixes of an interval have a common head, so their windows can differ only in the bytes before
+and after it. Only those flanks are shuffled, to where all anchors of the interval meet. A very
+large interval is split into parts, whose distinct windows then meet in a second shuffle.
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,116 +17,142 @@ from seatwright.llm.support import exchange
 from seatwright.llm.support.arrays import (
     extend,
     grouped_by_size,
+    hash_order,
     mix,
+    row_hashes,
     run_offsets,
     run_starts,
     scale,
 )
 from seatwright.llm.support.documents import KEY
 from seatwright.llm.support.exchange import BLOCKS, Records, count_records
-from seatwright.llm.support.texts import hash_strings
 
-ANCHORS_PER_BUCKET = 12_000
+ANCHORS_PER_BUCKET = 60_000
 
-# The ``part`` of an anchor that starts like no other, and of one whose group isn't split.
-ALONE, WHOLE_GROUP = 0, 1
+# So many anchors have their windows hashed together, which keeps those in the processor's cache.
+ANCHORS_AT_ONCE = 1_500
+
+# What is listed of each anchor, as a row of 64-bit numbers.
+ANCHOR_COLUMNS = "anchor", "lead", "windows", "extent", "interval", "part"
+
+# The ``part`` of an anchor whose interval isn't split.
+WHOLE_INTERVAL = 0
+
+SPAN_COLUMNS = "doc_id long, checksum long, min_bytes long, start long, end long"
 
 
 def _flanked_anchors(batches: Iterable[pa.RecordBatch], phrasing: Phrasing) -> Iterator[Records]:
-    """Anchors with the bytes that their windows have around the core, padded to a fixed width."""
-    core, side = phrasing.core_bytes, phrasing.reach - 1
-    columns = [*KEY, "text", "anchors"]
+    """Anchors with the bytes that their windows have around the head, padded to a fixed width."""
+    head, left = phrasing.head_bytes, phrasing.reach - 1
+    right, columns = max(phrasing.lengths) - head, [*KEY, "text", "anchors"]
     for row in (row for batch in batches for row in zip(*batch.select(columns).columns)):
         doc_id, checksum, text, packed = (value.as_py() for value in row)
-        all_anchors = exchange.unpack(packed)
+        matrix = np.frombuffer(packed, np.int64).reshape(-1, len(ANCHOR_COLUMNS))
+        all_anchors = dict(zip(ANCHOR_COLUMNS, matrix.T))
         for first in range(0, count_records(all_anchors), ANCHORS_PER_BUCKET):
             anchors = exchange.take(all_anchors, slice(first, first + ANCHORS_PER_BUCKET))
-            starts = anchors["anchor"] - anchors["lead"]
-            ends = starts + anchors["windows"] - 1 + phrasing.window_bytes
-            places = anchors["anchor"].tolist()
+            starts, places = anchors["anchor"] - anchors["lead"], anchors["anchor"].tolist()
+            ends = starts + anchors["extent"]
             flanks = b"".join(
-                text[start:at].rjust(side) + text[at + core : end].ljust(side)
+                text[start:at].rjust(left) + text[at + head : end].ljust(right)
                 for start, at, end in zip(starts.tolist(), places, ends.tolist())
             )
             yield anchors | {
                 "doc_id": np.full(len(places), doc_id),
                 "checksum": np.full(len(places), checksum),
-                "core": hash_strings(text[at : at + core] for at in places),
                 "flanks": np.frombuffer(flanks, np.uint8).reshape(len(places), -1),
             }
 
 
-def _windows(anchors: Records, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For all windows of some anchors: which anchor it has, its start, and a hash of its bytes."""
-    side, shifts = reach - 1, np.arange(reach)
-    sums = np.zeros((count_records(anchors), 2 * side + 1), np.uint64)
-    np.multiply(anchors["flanks"], mix(np.arange(2 * side)), out=sums[:, 1:])
+def _windows(anchors: Records, phrasing: Phrasing) -> Iterator[Records]:
+    """For each length, all windows of some anchors: their ``owner``, ``start`` and ``hash``."""
+    width, left, shifts = anchors["flanks"].shape[1], phrasing.reach - 1, np.arange(phrasing.reach)
+    sums = np.zeros((count_records(anchors), width + 1), np.uint64)
+    np.multiply(anchors["flanks"], mix(np.arange(width)), out=sums[:, 1:])
     np.cumsum(sums, axis=1, out=sums)
-    first_shifts = (side - anchors["lead"])[:, None]
-    is_window = (shifts >= first_shifts) & (shifts < first_shifts + anchors["windows"][:, None])
-    owners, shifts = np.nonzero(is_window)
-    flank_hashes = sums[:, side:][is_window] - sums[:, :reach][is_window]
-    hashes = extend(anchors["core"][owners] + flank_hashes, shifts)
-    return owners, anchors["anchor"][owners] - side + shifts, hashes
+    first_shifts, intervals = (left - anchors["lead"])[:, None], mix(anchors["interval"])
+    for length in phrasing.lengths:
+        counts = np.minimum(anchors["windows"], anchors["extent"] - length + 1)
+        is_window = (shifts >= first_shifts) & (shifts < first_shifts + counts[:, None])
+        owners, own_shifts = np.nonzero(is_window)
+        ends = sums[:, length - phrasing.head_bytes :][:, : phrasing.reach]
+        flank_hashes = ends[is_window] - sums[:, : phrasing.reach][is_window]
+        yield {
+            "owner": owners,
+            "min_bytes": np.broadcast_to(length, len(owners)),
+            "start": anchors["anchor"][owners] - left + own_shifts,
+            "hash": extend(intervals[owners] + flank_hashes, own_shifts + (length << 8)),
+        }
 
 
 def _repeats_and_firsts(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which hashes come more than once, and one place of each distinct hash."""
-    order = np.argsort(hashes)
+    order = hash_order(hashes)
     is_new = run_starts(hashes[order])
     is_repeated = np.empty(len(hashes), bool)
     is_repeated[order] = ~(is_new & np.append(is_new[1:], True))
     return is_repeated, order[is_new]
 
 
+def _whole_intervals(anchors: Records) -> Iterator[Records]:
+    """A bucket's anchors in small groups, without those that are left alone in their interval."""
+    has_company = _repeats_and_firsts(mix(anchors["interval"]))[0]
+    order = np.flatnonzero(has_company | (anchors["part"] != WHOLE_INTERVAL))
+    parts = row_hashes(anchors["interval"][order], anchors["part"][order])
+    order, offsets = order[np.argsort(parts)], run_offsets(np.sort(parts))
+    for start, end in pairwise(offsets[run_offsets(offsets[:-1] // ANCHORS_AT_ONCE)]):
+        yield exchange.take(anchors, order[start:end])
+
+
+def _stretches(anchors: Records, windows: Records) -> Records:
+    """The runs of windows that repeat among these, and each distinct window of a split interval."""
+    owners = windows.pop("owner")
+    is_repeated, distinct = _repeats_and_firsts(windows["hash"])
+    distinct = np.sort(distinct[anchors["part"][owners[distinct]] != WHOLE_INTERVAL])
+    runs = run_offsets(owners, is_repeated)
+    is_settled = is_repeated[runs[:-1]]
+    firsts = np.concatenate([distinct, runs[:-1][is_settled]])
+    return exchange.take(windows, firsts) | {
+        **{name: anchors[name][owners[firsts]] for name in KEY},
+        "windows": np.concatenate([np.ones_like(distinct), np.diff(runs)[is_settled]]),
+        "is_repeated": np.arange(len(firsts)) >= len(distinct),
+    }
+
+
 def repeated_spans(candidates: DataFrame, anchor_count: int, phrasing: Phrasing) -> DataFrame:
-    """Byte ranges from ``start`` to ``end``, by document key, that cover the repeated windows.
+    """Byte ranges that cover the repeated windows of each length, as ``SPAN_COLUMNS``.
 
-    ``candidates`` has the key, ``text`` and packed ``anchors`` of documents, about ``anchor_count``
+    ``candidates`` has the key, ``text`` and listed ``anchors`` of documents, about ``anchor_count``
     in all. The ranges may overlap.
     """
     buckets = exchange.bucket_count(candidates.sparkSession, anchor_count, ANCHORS_PER_BUCKET)
 
     def send_flanks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flanked = _flanked_anchors(batches, phrasing)
-        for group in grouped_by_size(flanked, count_records, 8 * ANCHORS_PER_BUCKET):
+        for group in grouped_by_size(flanked, count_records, ANCHORS_PER_BUCKET):
             anchors = exchange.concatenate(group)
-            targets = scale(extend(anchors["core"], anchors["part"]), buckets)
+            targets = scale(row_hashes(anchors["interval"], anchors["part"]), buckets)
             yield exchange.deal(anchors, targets, buckets)
 
-    def compare_in_part(_: int, anchors: Records) -> Iterator[pa.RecordBatch]:
-        owners, starts, hashes = _windows(anchors, phrasing.reach)
-        is_repeated, distinct = _repeats_and_firsts(hashes)
-
-        def stretches(firsts: np.ndarray, windows: np.ndarray, are_repeated: bool) -> Records:
-            return {name: anchors[name][owners[firsts]] for name in KEY} | {
-                "start": starts[firsts],
-                "windows": windows,
-                "hash": hashes[firsts],
-                "is_repeated": np.full(len(firsts), are_repeated),
-            }
-
-        runs = run_offsets(owners, is_repeated)
-        is_settled = is_repeated[runs[:-1]]
-        settled = stretches(runs[:-1][is_settled], np.diff(runs)[is_settled], True)
-        yield exchange.deal(settled, scale(mix(settled["doc_id"]), buckets), buckets)
-
-        distinct = np.sort(distinct[anchors["part"][owners[distinct]] != WHOLE_GROUP])
-        undecided = stretches(distinct, np.ones(len(distinct), np.int64), False)
-        yield exchange.deal(undecided, scale(undecided["hash"], buckets), buckets)
+    def compare_in_parts(bucket: int, anchors: Records) -> Iterator[pa.RecordBatch]:
+        groups = ((some, _windows(some, phrasing)) for some in _whole_intervals(anchors))
+        stretches = (_stretches(some, one) for some, windows in groups for one in windows)
+        for group in grouped_by_size(stretches, count_records, 10 * ANCHORS_PER_BUCKET):
+            found = exchange.concatenate(group)
+            targets = np.where(found["is_repeated"], bucket, scale(found["hash"], buckets))
+            yield exchange.deal(found, targets, buckets)
 
     def compare_across_parts(_: int, stretches: Records) -> Iterator[pa.RecordBatch]:
         is_repeated = stretches["is_repeated"] | _repeats_and_firsts(stretches["hash"])[0]
-        found = exchange.take(stretches, is_repeated)
-        found = exchange.take(found, np.lexsort([found[n] for n in ("start", *reversed(KEY))]))
+        found, order = exchange.take(stretches, is_repeated), [*KEY, "min_bytes", "start"]
+        found = exchange.take(found, np.lexsort([found[name] for name in reversed(order)]))
         # Stretches that follow each other without a gap have the same offset from this sum.
         offsets = found["start"] - (np.cumsum(found["windows"]) - found["windows"])
-        runs = run_offsets(found["doc_id"], found["checksum"], offsets)
-        ends = found["start"] + found["windows"] - 1 + phrasing.window_bytes
-        spans = {name: found[name][runs[:-1]] for name in (*KEY, "start")}
+        runs = run_offsets(*(found[name] for name in order[:-1]), offsets)
+        ends = found["start"] + found["windows"] - 1 + found["min_bytes"]
+        spans = {name: found[name][runs[:-1]] for name in order}
         yield pa.record_batch({**spans, "end": ends[runs[1:] - 1]})
 
     dealt = candidates.mapInArrow(send_flanks, BLOCKS)
-    dealt = exchange.gather(dealt, buckets, compare_in_part, BLOCKS)
-    schema = "doc_id long, checksum long, start long, end long"
-    return exchange.gather(dealt, buckets, compare_across_parts, schema)
+    dealt = exchange.gather(dealt, buckets, compare_in_parts, BLOCKS)
+    return exchange.gather(dealt, buckets, compare_across_parts, SPAN_COLUMNS)

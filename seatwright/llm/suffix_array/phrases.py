@@ -11,18 +11,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from seatwright.llm.support.arrays import GOLDEN, LOW_HALF, extend, run_starts, sliding
+from seatwright.llm.support.arrays import GOLDEN, LOW_HALF, extend, offsets_of, run_starts, sliding
 from seatwright.llm.support.exchange import Records
-from seatwright.llm.support.texts import Texts
-
-# Suffixes are compared on at most this many phrases, which only periodic text reaches.
-MAX_PREFIX_PHRASES = 9
+from seatwright.llm.support.texts import Texts, hash_strings
 
 MIN_WINDOW_BYTES = 16
 
 _GRAM_BYTES = 8
 _MAX_PHRASE_BYTES = 0xFF
 _SLICE_BYTES = 1 << 16
+_DROPPED_HASH_BITS = 16
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -36,24 +34,37 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Phrasing:
-    """The way of cutting that suits windows of ``window_bytes``."""
+    """The way of cutting that suits windows of these ``lengths``.
+
+    A longer window has the anchor of the shortest one that starts with it.
+    """
 
-    window_bytes: int
+    lengths: tuple[int, ...]
 
     def __post_init__(self):
         if self.window_bytes < MIN_WINDOW_BYTES:
             raise ValueError(f"Repeats must have at least {MIN_WINDOW_BYTES} bytes.")
 
+    @property
+    def window_bytes(self) -> int:
+        """The length of the shortest windows."""
+        return min(self.lengths)
+
     @property
     def reach(self) -> int:
         """The number of positions in a window that can be its anchor."""
-        return min((self.window_bytes - _GRAM_BYTES) // 3, _MAX_PHRASE_BYTES)
+        return min((self.window_bytes - _GRAM_BYTES) * 5 // 12, _MAX_PHRASE_BYTES)
 
     @property
     def core_bytes(self) -> int:
         """How many bytes from an anchor on are part of all its windows."""
         return self.window_bytes - self.reach + 1
 
+    @property
+    def head_bytes(self) -> int:
+        """A suffix's *head* is its phrases that start in so many bytes: the core decides those."""
+        return self.core_bytes - self.reach - _GRAM_BYTES + 1
+
     def _anchors(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All anchors, and the start of the first window that has each."""
         anchors, firsts = [], []
@@ -71,34 +82,38 @@ class Phrasing:
     def parse(self, texts: Texts) -> Records:
         """One record per phrase of texts that together have at least one window's bytes.
 
-        ``symbol`` is a hash of the phrase with its length in the lowest byte. The phrase starts at
-        byte ``anchor`` of text number ``owner``. That is the anchor of a run of ``windows`` within
-        the text, the first of which starts ``lead`` bytes before it.
+        ``values`` are hashes of the phrases and ``sizes`` their lengths. A phrase starts at byte
+        ``anchor`` of text number ``owner``. That is the anchor of a run of ``windows`` within the
+        text, which start ``lead`` bytes before it. Its windows of all lengths lie in the ``extent``
+        bytes from there.
         """
-        hashes = _gram_hashes(texts.data)
-        anchors, firsts = self._anchors(hashes)
-        sums = np.add.reduceat(hashes, anchors, dtype=np.uint32)[:-1]
-        symbols = sums & ~np.uint32(_MAX_PHRASE_BYTES) | np.diff(anchors).astype(np.uint32)
-
-        anchors = anchors[:-1]
+        anchors, firsts = self._anchors(_gram_hashes(texts.data))
+        hashes = hash_strings(Texts(texts.data, anchors).to_arrow().to_numpy(False))
+        sizes, anchors = np.diff(anchors), anchors[:-1]
         owners = np.searchsorted(texts.offsets, anchors, side="right") - 1
         starts = np.maximum(firsts[:-1], texts.offsets[owners])
-        ends = np.minimum(firsts[1:], texts.offsets[owners + 1] - self.window_bytes + 1)
+        room = texts.offsets[owners + 1] - starts
+        windows = np.minimum(firsts[1:] - starts, room - self.window_bytes + 1).clip(0)
         return {
-            "symbol": symbols,
+            "values": hashes >> _DROPPED_HASH_BITS | 1,
+            "sizes": sizes,
             "owner": owners,
             "anchor": anchors - texts.offsets[owners],
             "lead": anchors - starts,
-            "windows": np.maximum(ends - starts, 0),
+            "windows": windows,
+            "extent": np.minimum(windows - 1 + max(self.lengths), room),
         }
 
-    def prefix_hashes(self, symbols: np.ndarray) -> np.ndarray:
-        """For each suffix, a hash of those first phrases that the core's bytes alone determine."""
-        latest_start = self.core_bytes - self.reach - _GRAM_BYTES
-        padded = np.pad(symbols, (0, MAX_PREFIX_PHRASES))
-        hashes, starts = np.zeros(len(symbols), np.uint64), np.zeros(len(symbols), np.int64)
-        for ahead in range(MAX_PREFIX_PHRASES):
-            following = padded[ahead : ahead + len(symbols)]
-            hashes = np.where(starts <= latest_start, extend(hashes, following), hashes)
-            starts += following & _MAX_PHRASE_BYTES
-        return (hashes >> 32).astype(np.uint32)
+    def head_phrases(self, sizes: np.ndarray) -> np.ndarray:
+        """The number of phrases in the head of each suffix."""
+        starts = offsets_of(sizes)[:-1]
+        return np.searchsorted(starts, starts + self.head_bytes) - np.arange(len(sizes))
+
+    def heads(self, symbols: Records) -> Records:
+        """A fingerprint of each suffix's ``head``, or 0 unless its anchor ``has_windows``."""
+        counts = self.head_phrases(symbols["sizes"])
+        hashes, growing = np.zeros(len(counts), np.uint64), np.flatnonzero(symbols["has_windows"])
+        for ahead in range(counts.max(initial=0)):
+            growing = growing[counts[growing] > ahead]
+            hashes[growing] = extend(hashes[growing], symbols["values"][growing + ahead])
+        return {"head": hashes >> _DROPPED_HASH_BITS | symbols["has_windows"]}

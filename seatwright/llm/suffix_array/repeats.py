@@ -1,11 +1,11 @@
 """Finding and removing every long byte string that occurs more than once in a corpus.
 
 Texts are cut into ``phrases``, whose suffixes are sorted by the ``difference_cover`` algorithm.
-Neighbours in that order that start with the same phrases hold all repeats, and their ``edges`` are
-then found to the byte.
+The common prefixes of ``neighbours`` in that order are the repeats, whose ``edges`` are then found
+to the byte.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -14,24 +14,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwright.llm.suffix_array.difference_cover import sort_suffixes
-from seatwright.llm.suffix_array.edges import ALONE, WHOLE_GROUP, repeated_spans
-from seatwright.llm.suffix_array.phrases import MAX_PREFIX_PHRASES, Phrasing
-from seatwright.llm.suffix_array.sample_sort import values_of
-from seatwright.llm.support import exchange
-from seatwright.llm.support.arrays import grouped_by_size, owners_of, places_in, run_offsets
+from seatwright.llm.suffix_array.edges import ANCHOR_COLUMNS, repeated_spans
+from seatwright.llm.suffix_array.neighbours import common_prefixes, compare_neighbours
+from seatwright.llm.suffix_array.phrases import Phrasing
+from seatwright.llm.support.arrays import grouped_by_size, run_offsets
 from seatwright.llm.support.batches import annotate_column, text_chunks
-from seatwright.llm.support.documents import KEY, keyed_texts, text_bytes, with_findings
-from seatwright.llm.support.exchange import Records, count_records
+from seatwright.llm.support.documents import (
+    KEY,
+    keyed_texts,
+    text_bytes,
+    unused_name,
+    with_findings,
+)
+from seatwright.llm.support.exchange import Records, concatenate, count_records, pack, take, unpack
 from seatwright.llm.support.texts import chunk_bounds
+from seatwright.operators.bloom import BloomFilter
 from seatwright.operators.joins import never_broadcast
 from seatwright.sources.scratch import materialize, scratch_scope
 
 PHRASES_PER_STRIP = 30_000
 
-# A group of more suffixes that start alike is split into parts of this size.
-MAX_PART_ANCHORS = 256
-
 _SPANS = "array<struct<start: long, end: long>>"
+_RESULTS = {"text": "string", "kept_bytes": "binary", "spans": _SPANS}
+_MATCHES = "doc_id long, checksum long, start long, end long, length long, anchors binary"
 
 
 def _strips(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
@@ -45,80 +50,82 @@ def _strips(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in grouped_by_size(parse(batches), count_records, PHRASES_PER_STRIP):
-            places = exchange.concatenate(group)
-            values = places.pop("symbol")
-            symbols = exchange.pack({"values": values, "prefix": phrasing.prefix_hashes(values)})
-            yield pa.record_batch(
-                {"length": [len(values)], "symbols": [symbols], "places": [exchange.pack(places)]}
-            )
+            places = concatenate(group)
+            symbols = {"values": places.pop("values"), "sizes": places["sizes"]}
+            symbols["has_windows"] = places["windows"] > 0
+            packed = {"symbols": [pack(symbols)], "places": [pack(places)]}
+            yield pa.record_batch({"length": [count_records(places)], **packed})
 
     strips = texts.mapInArrow(cut, "length long, symbols binary, places binary")
     return materialize(strips.withColumn("strip", F.monotonically_increasing_id()), "phrases")
 
 
-def _compare_neighbours(bucket: int, suffixes: Records, ranks: np.ndarray) -> np.ndarray:
-    """The ``part`` of each suffix in a range of the suffix array.
+def _matches_of_strip(anchors: Records, phrasing: Phrasing) -> Iterator[pa.RecordBatch]:
+    runs, needs_look = common_prefixes(anchors, phrasing)
+    firsts, count = take(anchors, runs["first"]), count_records(runs)
+    columns = {name: firsts[name] for name in KEY} | {"start": firsts["anchor"], "end": runs["end"]}
+    nothing = {"length": np.zeros(count, np.int64), "anchors": pa.nulls(count, pa.binary())}
+    yield pa.record_batch(columns | nothing)
 
-    The first and the last group may go on in another range, so they count as split.
-    """
-    order = np.argsort(ranks)
-    groups = run_offsets(suffixes["prefix"][order])
-    sizes, group = np.diff(groups), owners_of(groups)
-    is_split = sizes > MAX_PART_ANCHORS
-    is_split[[0, -1]] = True
-    split_parts = WHOLE_GROUP + 1 + (bucket << 24) + places_in(groups) // MAX_PART_ANCHORS
-    other_parts = np.where(sizes > 1, WHOLE_GROUP, ALONE)[group]
-    parts = np.empty(len(order), np.int64)
-    parts[order] = np.where(is_split[group], split_parts, other_parts)
-    return parts
-
-
-def _candidates_by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for places, answers in (row for b in batches for row in zip(b["places"], b["answers"])):
-        anchors = exchange.unpack(places.as_py()) | {"part": values_of(answers.as_py())}
-        anchors = exchange.take(anchors, (anchors["part"] != ALONE) & (anchors["windows"] > 0))
-        keys = {name: anchors.pop(name) for name in KEY}
-        # Repeated rows have one key, but each starts again from its first anchor.
-        restarts = np.cumsum(np.diff(anchors["anchor"], prepend=0) <= 0)
-        cuts = run_offsets(*keys.values(), restarts)
-        packed = [exchange.pack(exchange.take(anchors, slice(*cut))) for cut in pairwise(cuts)]
-        columns = {name: column[cuts[:-1]] for name, column in keys.items()}
-        yield pa.record_batch(
-            {**columns, "length": np.diff(cuts), "anchors": pa.array(packed, pa.binary())}
-        )
+    keys = {name: anchors[name][needs_look] for name in KEY}
+    edges = np.column_stack([anchors[name][needs_look].astype(np.int64) for name in ANCHOR_COLUMNS])
+    cuts = run_offsets(*keys.values())
+    packed = pa.array([edges[start:end].tobytes() for start, end in pairwise(cuts)], pa.binary())
+    nowhere = dict.fromkeys(["start", "end"], pa.nulls(len(packed), pa.int64()))
+    listed = {"length": np.diff(cuts), "anchors": packed}
+    yield pa.record_batch(take(keys, cuts[:-1]) | nowhere | listed)
 
 
 def _total_length(rows: DataFrame) -> int:
     return rows.agg(F.sum("length")).first()[0] or 0
 
 
-def find_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
-    """The bytes covered by a string of ``min_bytes`` that also starts anywhere else in any text.
+def _matches(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
+    """What the suffix array says of each text, in two kinds of rows.
+
+    One has a common prefix from ``start`` to ``end``, and the other ``length`` packed ``anchors``
+    whose windows reach beyond those.
+    """
+
+    def read_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for places, answers in (row for b in batches for row in zip(b["places"], b["answers"])):
+            yield from _matches_of_strip(unpack(places.as_py()) | unpack(answers.as_py()), phrasing)
+
+    with scratch_scope(texts.sparkSession) as scope:
+        strips = _strips(texts, phrasing)
+        symbols, depth = strips.select("strip", "symbols"), phrasing.window_bytes
+        compared = sort_suffixes(
+            symbols, _total_length(strips), depth, phrasing.heads, compare_neighbours
+        )
+        compared = materialize(compared, "neighbours")
+        placed = never_broadcast(strips.select("strip", "places")).join(compared, "strip")
+        return scope.keep(placed.mapInArrow(read_off, _MATCHES), "matches")
+
+
+def find_repeats(docs: DataFrame, lengths: Sequence[int] = (400,)) -> DataFrame:
+    """The bytes covered by a string of some length that also starts anywhere else in any text.
 
-    Returns ``doc_id``, ``checksum`` and ``spans``, a sorted list of possibly overlapping byte
-    ranges, for the documents that have any. Strings are told apart by 64-bit hashes.
+    One suffix array serves all ``lengths``. Returns ``doc_id``, ``checksum`` and ``repeats`` for
+    the documents that have any: a sorted list of possibly overlapping byte ranges from ``start`` to
+    ``end``, each with the length that it is for as ``min_bytes``. Strings are told apart by hashes.
     """
-    spark, phrasing = docs.sparkSession, Phrasing(min_bytes)
-    texts = keyed_texts(docs).where(F.octet_length("text") >= min_bytes)
-    with scratch_scope(spark) as scope:
-        with scratch_scope(spark) as sorting:
-            strips = _strips(texts, phrasing)
-            symbols, length = strips.select("strip", "symbols"), _total_length(strips)
-            parts = sort_suffixes(symbols, length, MAX_PREFIX_PHRASES, _compare_neighbours)
-            placed = never_broadcast(strips.select("strip", "places")).join(parts, "strip")
-            schema = "doc_id long, checksum long, length long, anchors binary"
-            candidates = sorting.keep(placed.mapInArrow(_candidates_by_document, schema), "anchors")
-
-        per_key = candidates.groupBy(*KEY).agg(F.min("anchors").alias("anchors"))
-        with_texts = never_broadcast(texts).join(per_key, KEY)
-        spans = repeated_spans(with_texts, _total_length(candidates), phrasing)
-        lists = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-        return scope.keep(spans.groupBy(*KEY).agg(lists), "repeats")
-
-
-def _cut_out(text: bytes, spans: list[dict] | None) -> tuple:
+    phrasing = Phrasing(tuple(sorted(set(lengths))))
+    texts = keyed_texts(docs).where(F.octet_length("text") >= phrasing.window_bytes)
+    with scratch_scope(docs.sparkSession) as scope:
+        matches = _matches(texts, phrasing)
+        min_bytes = F.explode(F.lit(list(phrasing.lengths))).alias("min_bytes")
+        whole = matches.select(*KEY, min_bytes, "start", "end").where("end - start >= min_bytes")
+        unsure = matches.where("length > 0")
+        wanted = BloomFilter.of(unsure, "doc_id", unsure.count()).thin_out(texts, "doc_id")
+        candidates = never_broadcast(wanted.dropDuplicates(KEY)).join(unsure, KEY)
+        spans = whole.union(repeated_spans(candidates, _total_length(matches), phrasing))
+        lists = F.sort_array(F.collect_set(F.struct("min_bytes", "start", "end")))
+        return scope.keep(spans.groupBy(*KEY).agg(lists.alias("repeats")), "repeats")
+
+
+def _cut_out(text: bytes, repeats: list[dict] | None, min_bytes: int) -> tuple:
     edges = [0]
-    for span in spans or ():
+    for span in (span for span in repeats or () if span["min_bytes"] == min_bytes):
         if len(edges) > 1 and span["start"] <= edges[-1]:
             edges[-1] = max(edges[-1], span["end"])
         else:
@@ -128,6 +135,26 @@ def _cut_out(text: bytes, spans: list[dict] | None) -> tuple:
     return whole_characters, b"".join(pieces), list(zip(edges[1::2], edges[2::2]))
 
 
+def with_cuts(docs: DataFrame, columns: Mapping[str, tuple[str, int]]) -> DataFrame:
+    """Add results of ``remove_repeats`` for several lengths, from one suffix array.
+
+    Each of the ``columns`` is given as the name of such a result, and its ``min_bytes``.
+    """
+    lengths, found = [length for _, length in columns.values()], unused_name(docs, "repeats")
+
+    def cut(batches: Iterator[pa.StructArray]) -> Iterator[dict]:
+        chunks = (batch[part] for batch in batches for part in chunk_bounds(batch.field("text")))
+        for rows in (chunk.to_pylist() for chunk in chunks):
+            cuts = {n: zip(*(_cut_out(**row, min_bytes=n) for row in rows)) for n in set(lengths)}
+            results = {(name, n): one for n in cuts for name, one in zip(_RESULTS, cuts[n])}
+            yield {column: results[wanted] for column, wanted in columns.items()}
+
+    marked = with_findings(docs, find_repeats(docs, lengths).withColumnRenamed("repeats", found))
+    source = F.struct(text_bytes().alias("text"), F.col(found).alias("repeats"))
+    schema = ", ".join(f"{column} {_RESULTS[name]}" for column, (name, _) in columns.items())
+    return annotate_column(marked, source, schema, cut)
+
+
 def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     """Cut every occurrence of every repeated string of ``min_bytes`` or more out of the texts.
 
@@ -139,13 +166,4 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     repeats of each other. Ids may be null or shared, as they have no bearing on the result. An
     empty table stays empty.
     """
-
-    def cut(batches: Iterator[pa.StructArray]) -> Iterator[dict]:
-        for rows in batches:
-            for bounds in chunk_bounds(rows.field("text")):
-                columns = zip(*(_cut_out(**row) for row in rows[bounds].to_pylist()))
-                yield dict(zip(["text", "kept_bytes", "spans"], columns))
-
-    marked = with_findings(docs, find_repeats(docs, min_bytes))
-    source = F.struct(text_bytes().alias("text"), "spans")
-    return annotate_column(marked, source, f"text string, kept_bytes binary, spans {_SPANS}", cut)
+    return with_cuts(docs, {name: (name, min_bytes) for name in _RESULTS})

@@ -11,16 +11,14 @@ tasks and travel with their range, so no process needs more memory for a larger
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from seatwright.llm.support import exchange
-from seatwright.llm.support.arrays import grouped_by_size, mix, row_hashes, run_offsets, scale
+from seatwright.llm.support.arrays import grouped_by_size, row_hashes
 from seatwright.llm.support.exchange import BLOCKS, Records, count_records
-from seatwright.operators.joins import never_broadcast
 from seatwright.sources.scratch import materialize
 
 RECORDS_PER_BUCKET = 300_000
@@ -32,8 +30,8 @@ Describe = Callable[[dict], Records]
 Compare = Callable[[Records, np.ndarray], tuple[np.ndarray, np.ndarray]]
 """For each record, how many of those picked by a mask are smaller, and how many are equal."""
 
-Conclude = Callable[[int, Records, np.ndarray], np.ndarray]
-"""The answer for each record, given the number of a bucket, its records and their ranks."""
+Conclude = Callable[[int, Records, np.ndarray], Records]
+"""The answers for each record, given the number of a bucket, its records and their ranks."""
 
 
 def _described(
@@ -142,9 +140,9 @@ def sort_strips(
 ) -> DataFrame:
     """Sort about ``total`` records, and return ``strip`` with its packed ``answers``.
 
-    The default answer is a positive rank that grows with the order, but has gaps, so buckets need
-    not know each other's sizes. A record so frequent that it equals several splitters is spread
-    over all buckets between them.
+    The default answer, in ``values``, is a positive rank that grows with the order, but has gaps,
+    so buckets need not know each other's sizes. A record so frequent that it equals several
+    splitters is spread over all buckets between them.
     """
     buckets, levels = exchange.bucket_count(strips.sparkSession, total, RECORDS_PER_BUCKET), 1
     while exchange.MAX_FAN_OUT**levels < buckets:
@@ -154,28 +152,14 @@ def sort_strips(
     def sort(bucket: int, records: Records) -> Iterator[pa.RecordBatch]:
         within = np.where(records["is_tied"], 0, _places(records, compare))
         ranks = (records["interval"] << 32) + within + 1
-        answers = conclude(bucket, records, ranks) if conclude else ranks
-        replies = {"strip": records["strip"], "index": records["index"], "answer": answers}
-        yield exchange.deal(replies, scale(mix(records["strip"]), buckets), buckets)
-
-    def put_back(_: int, replies: Records) -> Iterator[pa.RecordBatch]:
-        replies = exchange.take(replies, np.argsort(replies["strip"], kind="stable"))
-        for start, end in pairwise(run_offsets(replies["strip"])):
-            answers = np.empty(end - start, np.int64)
-            answers[replies["index"][start:end]] = replies["answer"][start:end]
-            packed = exchange.pack({"values": answers})
-            yield pa.record_batch({"strip": [int(replies["strip"][start])], "answers": [packed]})
+        answers = conclude(bucket, records, ranks) if conclude else {"values": ranks}
+        yield exchange.reply(records, answers, buckets)
 
     dealt = _deal_in_order(strips, describe, cutting, levels, total)
     answered = exchange.gather(dealt, cutting.fan_out, sort, BLOCKS)
-    return exchange.gather(answered, buckets, put_back, "strip long, answers binary")
+    return exchange.gather_replies(answered, buckets)
 
 
 def values_of(packed: bytes) -> np.ndarray:
     """The array in a packed column, such as ``answers``."""
     return exchange.unpack(packed)["values"]
-
-
-def with_answers(strips: DataFrame, answers: DataFrame) -> DataFrame:
-    """Both in one table, written so that the sort's shuffles can be freed."""
-    return materialize(never_broadcast(strips).join(answers, "strip"), "strips")

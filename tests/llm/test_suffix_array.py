@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from seatwright.llm import queries
-from seatwright.llm.suffix_array import edges, repeats, sample_sort
+from seatwright.llm.suffix_array import difference_cover, edges, neighbours, repeats, sample_sort
 from seatwright.llm.suffix_array.difference_cover import sort_suffixes
 from seatwright.llm.suffix_array.repeats import remove_repeats
 from seatwright.llm.support import exchange
@@ -78,19 +78,21 @@ def test_buckets_stay_small_on_any_number_of_levels(spark, settings, monkeypatch
 
     steps = np.diff(np.sort(numbers, axis=None))
     np.testing.assert_array_equal(np.sign(np.diff(answers_in_order(None))), np.sign(steps))
-    buckets = answers_in_order(lambda bucket, _, ranks: np.full(len(ranks), bucket))
+    buckets = answers_in_order(lambda bucket, _, ranks: {"values": np.full(len(ranks), bucket)})
     assert (np.diff(buckets) >= 0).all() and np.bincount(buckets).max() < 1000
 
 
-def test_suffixes_come_out_in_order(spark, monkeypatch):
-    monkeypatch.setattr(sample_sort, "RECORDS_PER_BUCKET", 100)
+@pytest.mark.parametrize(("depth", "bucket"), [(27, 100), (400, 500)])
+def test_suffixes_come_out_in_order(spark, monkeypatch, depth, bucket):
+    monkeypatch.setattr(sample_sort, "RECORDS_PER_BUCKET", bucket)
     draw = random.Random(1)
-    strings = [draw.choices([1, 2], [9, 1], k=length) for length in (1, 2, 3, 300, 301, 302)]
-    packed = [exchange.pack({"values": np.array(symbols)}) for symbols in strings]
+    strings = [draw.choices([1, 2], [9, 1], k=length) for length in (1, 2, 3, 300, 301)]
+    strings.append([1] * 301 + [2])
+    packed = [exchange.pack({"values": np.array(s), "sizes": np.ones_like(s)}) for s in strings]
     strips = table(spark, enumerate(packed), strip=pa.int64(), symbols=pa.binary())
     ranked = sorted(
-        (rank, strings[strip][at : at + 27])
-        for strip, answers in rows(sort_suffixes(strips, 909, depth=27))
+        (rank, strings[strip][at : at + depth])
+        for strip, answers in rows(sort_suffixes(strips, 909, depth))
         for at, rank in enumerate(sample_sort.values_of(answers))
     )
     prefixes = [prefix for _, prefix in ranked]
@@ -103,7 +105,7 @@ def test_repeats_are_exact_when_groups_straddle_many_buckets(spark, monkeypatch,
     monkeypatch.setattr(exchange, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(sample_sort, "RECORDS_PER_BUCKET", 400)
     monkeypatch.setattr(edges, "ANCHORS_PER_BUCKET", 300)
-    monkeypatch.setattr(repeats, "MAX_PART_ANCHORS", 3)
+    monkeypatch.setattr(neighbours, "MAX_PART_ANCHORS", 3)
     draw, passage = random.Random(length), prose(40, 1).encode("ascii", "ignore").decode()
 
     def noise():
@@ -131,8 +133,30 @@ def test_tables_without_a_whole_window_stay_as_they_are(spark, records):
 
 def test_sample_documents_lose_exactly_their_repeats(spark, sample_dir):
     records = sorted(read_pairs(sample_dir, "documents", "doc_id", "text"))
-    plain, expected = plain_removal([text for _, text in records], 400), []
+    plain, strict = (plain_removal([text for _, text in records], size) for size in (400, 240))
+    expected, found = [], queries.suffix_array_dedup(spark, sample_dir).toArrow()
     for doc_id, text in records:
-        size, (kept, spans) = len(text.encode()), plain[text]
-        expected.append((doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest()))
-    assert rows(queries.suffix_array_dedup(spark, sample_dir)) == expected
+        size, (kept, spans), (rest, passages) = len(text.encode()), plain[text], strict[text]
+        figures = size, size - len(kept), len(spans), sha256(kept).hexdigest()
+        expected.append((doc_id, *figures, spans, size - len(rest), passages))
+    assert rows(found.drop("text")) == expected
+    for (_, cleaned), (_, text) in zip(rows(found, "doc_id", "text"), records):
+        assert cleaned.encode("ascii", "ignore") == bytes(b for b in strict[text][0] if b < 128)
+
+
+def test_common_prefixes_alone_give_nearly_all_of_a_long_repeat(spark, monkeypatch):
+    none = spark.createDataFrame([], edges.SPAN_COLUMNS)
+    monkeypatch.setattr(repeats, "repeated_spans", lambda *_: none)
+    docs = documents(spark, [(n, f"{prose(9, n)} {prose(6000, 7)}") for n in range(3)])
+    left = sum(len(text) for (text,) in rows(remove_repeats(docs), "text"))
+    assert left < 0.1 * sum(len(text) for (text,) in rows(docs, "text"))
+
+
+def test_repeats_are_lost_if_suffixes_are_out_of_order(spark, monkeypatch):
+    def at_random(_suffixes, counted):
+        ranks = np.random.default_rng(0).permutation(len(counted))
+        return np.searchsorted(np.sort(ranks[counted]), ranks), np.zeros_like(ranks)
+
+    monkeypatch.setattr(difference_cover, "_compare_suffixes", at_random)
+    docs = documents(spark, [(n, prose(2000, 7)) for n in range(2)])
+    assert all(len(text) > 5000 for (text,) in rows(remove_repeats(docs), "text"))
