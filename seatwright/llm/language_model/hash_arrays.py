@@ -8,7 +8,7 @@ large the table is. An ``exact`` table stores whole hashes. Equal rows of counts
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
@@ -34,6 +34,9 @@ ENTRIES_PER_SLOT = 8
 # Well below the number of mappings that Linux allows a process.
 MAX_MAPPED_SHARDS = 8192
 
+# The most of a model that is copied to every executor.
+MAX_COPIED_BYTES = 1 << 30
+
 
 def _mounted_path(folder: str) -> str | None:
     """The path of a folder on a file system that all machines have mounted, else None."""
@@ -87,6 +90,15 @@ class HashArrays:
         keys = hashes if self.exact else (hashes & LOW_HALF).astype(np.uint32)
         return scale(within_shard, slots), keys
 
+    def rows_in(self, shard: Shard, hashes: np.ndarray) -> np.ndarray:
+        """The row of counts of each hash that belongs in a shard, or zeros if it isn't there."""
+        if not len(shard.keys):
+            return np.zeros((len(hashes), self.width), shard.rows.dtype)
+        places = shard.find(*self.slots_and_keys(hashes, len(shard.directory) - 1))
+        rows = shard.rows.take(shard.codes[places], axis=0)
+        rows[places < 0] = 0
+        return rows
+
     def _locate(self, folder: str) -> tuple[fs.FileSystem, str]:
         if path := _mounted_path(folder):
             return fs.LocalFileSystem(), f"{path}/{self.name}"
@@ -121,9 +133,10 @@ class HashArrays:
         return Shard(directory, keys, codes, rows.reshape(-1, self.width))
 
     def read(self, folder: str, shard: int) -> Shard:
-        """Load one shard into memory."""
+        """Map one shard, or load it if its folder isn't mounted."""
         system, path = self._locate(folder)
-        with system.open_input_file(_shard_file(path, shard)) as file:
+        open_file = pa.memory_map if _mounted_path(folder) else system.open_input_file
+        with open_file(_shard_file(path, shard)) as file:
             return self.parse(file)
 
     def complete(self, folder: str, shard: int) -> None:
@@ -151,18 +164,21 @@ class MappedArrays:
         distinct = hashes[firsts]
         rows, shards = np.zeros((len(distinct), table.width), np.int64), table.shard_of(distinct)
         for start, end in pairwise(run_offsets(shards)):
-            shard, asked = self._shard(int(shards[start])), distinct[start:end]
-            if len(shard.keys):
-                places = shard.find(*table.slots_and_keys(asked, len(shard.directory) - 1))
-                rows[start:end] = shard.rows.take(shard.codes[places], axis=0)
-                rows[start + np.flatnonzero(places < 0)] = 0
+            rows[start:end] = table.rows_in(self._shard(int(shards[start])), distinct[start:end])
         return rows.take(which, axis=0)
 
 
+def fits_every_worker(folder: str, tables: Sequence[HashArrays], size: Callable) -> bool:
+    """Whether each worker may map the whole of some tables. ``size`` measures their folder."""
+    if sum(table.shards for table in tables) > MAX_MAPPED_SHARDS:
+        return False
+    return bool(_mounted_path(folder)) or size(folder) <= MAX_COPIED_BYTES
+
+
 def share_with_workers(
     spark: SparkSession, folder: str, table: HashArrays
 ) -> Callable[[], MappedArrays]:
-    """A function with which a task maps a table that lies in ``folder``.
+    """A function with which a task maps a table that lies in ``folder`` and fits every worker.
 
     Only mounted files can be mapped, so Spark copies any others to each executor, once.
     """

@@ -1,16 +1,24 @@
-"""Scoring texts against a memory-mapped model. Nothing is shuffled."""
+"""Scoring texts against a memory-mapped model."""
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from seatwright.llm.language_model.hash_arrays import MappedArrays, share_with_workers
+from seatwright.llm.language_model.hash_arrays import (
+    MappedArrays,
+    fits_every_worker,
+    share_with_workers,
+)
 from seatwright.llm.language_model.model import NgramModel, Tokens
+from seatwright.llm.language_model.routing import Answers, Strip, answered_strips
 from seatwright.llm.support.arrays import extend, mix
 from seatwright.llm.support.batches import annotate
+from seatwright.llm.support.documents import KEY, keyed_texts, with_findings
 from seatwright.llm.support.texts import Texts
+from seatwright.sources.files import Files
+from seatwright.sources.scratch import scratch_scope
 
 SCORE_COLUMNS = (
     "n_tokens long, n_known long, unigram_log10 double, log10_probability double, perplexity double"
@@ -29,8 +37,8 @@ def _interpolate(
     return np.where(total > 0, (discounted + taken_off * lower) / np.maximum(total, 1), lower)
 
 
-def _score(model: NgramModel, tables: Sequence[MappedArrays], texts: Texts) -> dict:
-    (vocabulary, *grams), tokens = tables, Tokens.of(texts)
+def _score(model: NgramModel, tables: Sequence[MappedArrays | Answers], tokens: Tokens) -> dict:
+    vocabulary, *grams = tables
     numbers, places, occurrences = tokens.numbered(vocabulary, len(grams))
 
     # At each order, element ``i`` is about the n-gram that starts at place ``i``.
@@ -56,6 +64,18 @@ def _score(model: NgramModel, tables: Sequence[MappedArrays], texts: Texts) -> d
     }
 
 
+def _routed_scores(docs: DataFrame, model: NgramModel) -> DataFrame:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for strip in Strip.each_in(batches):
+            yield pa.record_batch(strip.keys | _score(model, strip.tables, strip.tokens))
+
+    with scratch_scope(docs.sparkSession) as scope:
+        tables = [model.vocabulary, *model.grams]
+        strips = answered_strips(keyed_texts(docs), model.folder, tables, len(model.grams))
+        scores = strips.mapInArrow(score, f"doc_id long, checksum long, {SCORE_COLUMNS}")
+        return scope.keep(scores.dropDuplicates(KEY), "scores")
+
+
 def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     """Add how likely the model finds each whole text.
 
@@ -65,11 +85,17 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
 
     A null or empty text is scored on its end alone. Rows are independent, so repeated rows repeat
     and an empty table stays empty.
+
+    Nothing is shuffled if every worker can map the whole model. Otherwise lookups are sent to the
+    tasks that map its shards, and the scores are joined back by ``doc_id`` and text.
     """
     tables = [model.vocabulary, *model.grams]
+    if not fits_every_worker(model.folder, tables, Files(docs.sparkSession).size):
+        return with_findings(docs, _routed_scores(docs, model))
     mappers = [share_with_workers(docs.sparkSession, model.folder, table) for table in tables]
 
-    def start() -> partial:
-        return partial(_score, model, [map_table() for map_table in mappers])
+    def start() -> Callable[[Texts], dict]:
+        mapped = [map_table() for map_table in mappers]
+        return lambda texts: _score(model, mapped, Tokens.of(texts))
 
     return annotate(docs, SCORE_COLUMNS, start, _CHUNK_BYTES)

@@ -13,8 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwright.llm.language_model.hash_arrays import HashArrays, share_with_workers
+from seatwright.llm.language_model.hash_arrays import (
+    HashArrays,
+    MappedArrays,
+    fits_every_worker,
+    share_with_workers,
+)
 from seatwright.llm.language_model.model import BEGIN, COUNTS, FIRST_WORD, NgramModel, Tokens
+from seatwright.llm.language_model.routing import Answers, Strip, answered_strips
 from seatwright.llm.support import exchange
 from seatwright.llm.support.arrays import (
     grouped_by_size,
@@ -110,7 +116,10 @@ def _write_vocabulary(texts: DataFrame, folder: str, table: HashArrays) -> None:
         table.write(folder, shard, hashes, [records["count"], numbers])
         return ()
 
-    _run(exchange.gather(texts.mapInArrow(count, BLOCKS), table.shards, store, BLOCKS))
+    def add_up(records: Records) -> Records:
+        return _summed(records, records["hash"])[0]
+
+    _run(exchange.gather(texts.mapInArrow(count, BLOCKS), table.shards, store, BLOCKS, add_up))
 
 
 def _store_order(dealt: DataFrame, folder: str, tables: list[HashArrays], order: int) -> DataFrame:
@@ -122,22 +131,34 @@ def _store_order(dealt: DataFrame, folder: str, tables: list[HashArrays], order:
         if order > 1:
             yield _deal_grams(_shorter_grams(records, order), order - 1, tables[order - 2])
 
-    return exchange.gather(dealt, table.shards, store, BLOCKS)
+    def add_up(records: Records) -> Records:
+        return _summed(records, _gram_hashes(records, order))[0]
+
+    return exchange.gather(dealt, table.shards, store, BLOCKS, add_up)
 
 
 def _write_grams(
     texts: DataFrame, folder: str, vocabulary: HashArrays, tables: list[HashArrays]
 ) -> None:
-    order, map_vocabulary = len(tables), share_with_workers(texts.sparkSession, folder, vocabulary)
+    spark, order = texts.sparkSession, len(tables)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(tokens: Tokens, words: MappedArrays | Answers) -> pa.RecordBatch:
+        numbers, places, _ = tokens.numbered(words, order)
+        grams = {word: numbers[places - order + 1 + at] for at, word in enumerate(_words(order))}
+        return _deal_grams({**grams, "count": np.ones(len(places), bool)}, order, tables[-1])
+
+    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mapped = map_vocabulary()
-        for _, chunk in text_chunks(batches, _CHUNK_BYTES):
-            numbers, places, _ = Tokens.of(chunk).numbered(mapped, order)
-            grams = {w: numbers[places - order + 1 + at] for at, w in enumerate(_words(order))}
-            yield _deal_grams({**grams, "count": np.ones(len(places), bool)}, order, tables[-1])
+        return (count(Tokens.of(chunk), mapped) for _, chunk in text_chunks(batches, _CHUNK_BYTES))
+
+    def count_strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (count(strip.tokens, *strip.tables) for strip in Strip.each_in(batches))
 
-    dealt = texts.mapInArrow(count, BLOCKS)
+    if fits_every_worker(folder, [vocabulary], Files(spark).size):
+        map_vocabulary = share_with_workers(spark, folder, vocabulary)
+        dealt = texts.mapInArrow(count_texts, BLOCKS)
+    else:
+        dealt = answered_strips(texts, folder, [vocabulary], order).mapInArrow(count_strips, BLOCKS)
     for length in range(order, 0, -1):
         dealt = _store_order(dealt, folder, tables, length)
     _run(dealt)

@@ -8,9 +8,10 @@ from statistics import mean
 import pytest
 
 from seatwright.llm import queries
-from seatwright.llm.language_model import hash_arrays
+from seatwright.llm.language_model import hash_arrays, routing
 from seatwright.llm.language_model.scoring import score_texts
 from seatwright.llm.language_model.training import load_ngram_model, train_ngram_model
+from seatwright.llm.support import exchange
 from tests.comparing import rows
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -102,6 +103,20 @@ def test_a_stored_model_serves_workers_that_cannot_mount_its_folder(spark, tmp_p
     assert rows(score_texts(docs, trained)) == mounted
 
 
+def test_a_model_too_large_to_copy_gives_the_same_scores(spark, monkeypatch):
+    texts = [*ODD_TEXTS, *(f"{prose(200, seed)} {'and so on ' * 30}" for seed in range(20))]
+    docs = with_clashes(documents(spark, [*enumerate(texts), (None, "no id"), (3, texts[3])]))
+    expected = rows(score_texts(docs, train_ngram_model(docs.where("doc_id < 20"), 2)))
+
+    monkeypatch.setattr(hash_arrays, "_mounted_path", lambda folder: None)
+    monkeypatch.setattr(hash_arrays, "MAX_COPIED_BYTES", 0)
+    monkeypatch.setattr(spark.sparkContext, "addFile", None)
+    monkeypatch.setattr(routing, "STRIP_BYTES", 3000)
+    monkeypatch.setattr(routing, "STRIPS_PER_BUCKET", 5)
+    monkeypatch.setattr(exchange, "_RECORDS_PER_HOP", 100)
+    assert rows(score_texts(docs, train_ngram_model(docs.where("doc_id < 20"), 2))) == expected
+
+
 def test_a_model_of_nothing_finds_everything_certain(spark):
     model = train_ngram_model(documents(spark, []))
     assert rows(score_texts(documents(spark, [(1, "a b")]), model)) == [(1, "a b", 3, 0, 0, 0, 1)]
