@@ -12,6 +12,9 @@ Step 1 makes a *worksheet* with a row per election, scenario and party. The few
 then go into one row per election, where the other steps are expressions on arrays. Their size
 depends on states and seats, never on the number of votes or of stray party ids. Standings that are
 partitioned by election pass through all steps in one stage.
+
+Computed arrays are unpacked by outer generators, before which Spark puts no filter that would
+compute them a second time.
 """
 
 from collections.abc import Mapping
@@ -141,7 +144,7 @@ def _find_divisor(sheet: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "* EXCEPT (parties)",
-            "inline(parties)",
+            "inline_outer(parties)",
             f"if(rules.exact_divisor, lowest.votes, {hundredths}) AS divisor_votes",
             "if(rules.exact_divisor, lowest.seats, 100) AS divisor_seats",
         )
@@ -189,7 +192,8 @@ def _spread_over_states(sheet: DataFrame) -> DataFrame:
             f"national_seats - {_total('margins', 'cell.certain')} AS undecided",
             f"{turns}.state_id AS turns",
         )
-        .selectExpr("*", "inline(margins)")
+        .selectExpr("*", "inline_outer(margins)")
+        .where("state_id IS NOT NULL")
         .selectExpr(
             "*",
             f"certain + size(filter({granted}, turn -> turn = state_id)) AS seats",
@@ -238,7 +242,7 @@ def proportional_seats(sheet: DataFrame) -> DataFrame:
     guaranteed = f"{_guaranteed('seats', 'mandates')} AS guaranteed_seats"
     return (
         _share_base_seats(sheet)
-        .selectExpr(*_RUN, "inline(parties)")
+        .selectExpr(*_RUN, "inline_outer(parties)")
         .selectExpr("*", "inline(cells)")
         .selectExpr(*_STATE_PARTY, "seats", "mandates", guaranteed)
         .where("guaranteed_seats > 0")
