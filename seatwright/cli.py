@@ -123,6 +123,6 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse a command line and run it with the default settings, leaving no scratch tables."""
     arguments = build_parser().parse_args(argv)
-    spark = build_session()
-    with scratch_scope(spark):
+    # Stopping the session closes a stream's state stores before the JVM exits.
+    with build_session() as spark, scratch_scope(spark):
         run(spark, arguments)

@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
         }
     )
     session.sparkContext.setLogLevel("OFF")
-    return session
+    yield session
+    session.stop()
 
 
 @pytest.fixture
