@@ -20,6 +20,7 @@ from seatwright.llm.support.batches import annotate, text_chunks
 from seatwright.llm.support.documents import single_labels, text_bytes
 from seatwright.llm.support.exchange import BLOCKS, Records
 from seatwright.llm.support.texts import Texts
+from seatwright.operators.bloom import BloomFilter
 from seatwright.operators.joins import never_broadcast
 from seatwright.session import shuffle_partitions
 from seatwright.sources.scratch import materialize, scratch_scope
@@ -35,9 +36,9 @@ class Training:
         smoothing: What is added to each count of an n-gram.
         cost: The weight of the hinge loss against the size of the weights.
         max_examples: The counts cover all labelled texts, but the hinge loss is minimized in one
-            process, for at most this many that are drawn by a hash of their ids.
+            task, for at most this many that are drawn by a hash of their ids.
         max_indicators: The most indicators that the drawn texts may have together, which bounds
-            that process's memory however long they are.
+            that task's memory however long they are.
     """
 
     smoothing: float = 1.0
@@ -65,8 +66,8 @@ def _count_by_class(indicators: Indicators, labels: np.ndarray) -> np.ndarray:
     return np.array([np.bincount(features, minlength=FEATURES) for features in by_class])
 
 
-def _class_counts(labelled: DataFrame) -> np.ndarray:
-    """The same over all labelled texts. Each task sums its own before anything is shuffled."""
+def _class_counts(labelled: DataFrame) -> DataFrame:
+    """The same over all labelled texts, as packed blocks. Each task sums its own texts first."""
     buckets = shuffle_partitions(labelled.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,38 +80,53 @@ def _class_counts(labelled: DataFrame) -> np.ndarray:
 
     def add_up(_: int, records: Records) -> Iterator[pa.RecordBatch]:
         sums = pa.table(records).group_by("cell").aggregate([("texts", "sum")])
-        yield from sums.select(["cell", "texts_sum"]).to_batches()
+        records = {"cell": sums["cell"].to_numpy(), "texts": sums["texts_sum"].to_numpy()}
+        yield pa.record_batch({"counts": [exchange.pack(records)]})
 
     dealt = labelled.select("label", text_bytes().alias("text")).mapInArrow(count, BLOCKS)
-    sums = exchange.gather(dealt, buckets, add_up, "cell long, texts_sum long").toArrow()
-    counts = np.zeros((2, FEATURES), np.int64)
-    counts.put(sums["cell"].to_numpy(), sums["texts_sum"].to_numpy())
-    return counts
+    return exchange.gather(dealt, buckets, add_up, "counts binary")
 
 
-def _draw_examples(
-    docs: DataFrame, labels: DataFrame, training: Training
-) -> tuple[Indicators, np.ndarray]:
-    """The indicators and labels of a sample within the bounds of ``training``."""
-    present = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = F.broadcast(present.orderBy(F.xxhash64("doc_id")).limit(training.max_examples))
+def _draw_examples(labelled: DataFrame, training: Training) -> DataFrame:
+    """The ``features`` and ``label`` of a sample within the bounds of ``training``, by ``lot``."""
+    ids = labelled.select("doc_id").distinct()
+    drawn = F.broadcast(ids.orderBy(F.xxhash64("doc_id")).limit(training.max_examples))
 
     def describe(texts: Texts) -> dict:
         indicators = Indicators.of(texts)
         return {"features": list_array(indicators.offsets, indicators.features)}
 
-    examples = annotate(docs.join(drawn, "doc_id"), "features array<int>", lambda: describe)
+    examples = annotate(labelled.join(drawn, "doc_id"), "features array<int>", lambda: describe)
     lot = F.xxhash64("doc_id", "features").alias("lot")
     examples = materialize(examples.select(lot, "label", "features"), "examples")
     sizes = examples.select("lot", F.size("features").alias("size")).distinct()
     sizes = np.array(sizes.orderBy("lot").take(training.max_examples), np.int64).reshape(-1, 2)
     fitting = sizes[np.cumsum(sizes[:, 1]) <= training.max_indicators, 0]
     is_taken = F.col("lot") <= int(fitting[-1]) if len(fitting) else F.lit(False)
+    return examples.where(is_taken).dropDuplicates(["lot"])
+
+
+def _evidence(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
+    """The rows of counts and of examples, which together have a bounded size.
+
+    A Bloom filter of the labelled ids keeps nearly all other texts out of the shuffle.
+    """
+    labels, key = materialize(labels, "labels"), "bigint(doc_id)"
+    texts = BloomFilter.of(labels, key, labels.count()).thin_out(docs, key)
+    labelled = materialize(texts.join(never_broadcast(labels), "doc_id"), "labelled")
+    examples = _draw_examples(labelled, training)
+    return _class_counts(labelled).unionByName(examples, allowMissingColumns=True)
 
-    taken = examples.where(is_taken).dropDuplicates(["lot"]).toArrow().sort_by("lot")
+
+def _read_evidence(evidence: pa.Table) -> tuple[np.ndarray, Indicators, np.ndarray]:
+    """Those rows as the counts by class, and the indicators and labels of the examples."""
+    counts = np.zeros((2, FEATURES), np.int64)
+    for sums in map(exchange.unpack, evidence["counts"].drop_null().to_pylist()):
+        counts.put(sums["cell"], sums["texts"])
+    taken = evidence.drop("counts").drop_null().sort_by("lot")
     lists = taken["features"].combine_chunks()
     offsets = offsets_of(lists.value_lengths().to_numpy())
-    return Indicators(lists.flatten().to_numpy(), offsets), taken["label"].to_numpy()
+    return counts, Indicators(lists.flatten().to_numpy(), offsets), taken["label"].to_numpy()
 
 
 def _fit(
@@ -152,12 +168,19 @@ def train_classifier(
     Ids that are null, or whose label is null or contradictory, are ignored. Repeated labels count
     once. Repeated documents are counted each time, but are one example for the hinge loss. Without
     examples of both labels, every text gets the smoothed share of label 1: 0.5 if there are none.
+    The model is fitted on an executor, and only its weights are fetched.
     """
-    texts, labels = docs.select("doc_id", "text"), single_labels(labels, label)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            model = _fit_calibrated(*_read_evidence(pa.Table.from_batches(received)), training)
+            yield pa.record_batch({"weights": [model.weights.tobytes()], "bias": [model.bias]})
+
     with scratch_scope(docs.sparkSession):
-        labels = materialize(labels, "labels")
-        counts = _class_counts(texts.join(never_broadcast(labels), "doc_id"))
-        return _fit_calibrated(counts, *_draw_examples(texts, labels, training), training)
+        evidence = _evidence(docs.select("doc_id", "text"), single_labels(labels, label), training)
+        fitted = evidence.repartition(1).mapInArrow(fit, "weights binary, bias double").collect()
+    weights, bias = fitted[0] if fitted else (bytes(4 * FEATURES), 0.0)
+    return QualityClassifier(np.frombuffer(weights, np.float32), bias)
 
 
 def score_quality(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:

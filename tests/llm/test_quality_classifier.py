@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from seatwright.llm import queries
 from seatwright.llm.quality import classifier
 from seatwright.llm.quality.classifier import Training, score_quality, train_classifier
-from seatwright.llm.quality.indicators import Indicators
+from seatwright.llm.quality.indicators import FEATURES, Indicators
 from seatwright.llm.quality.linear_models import fit_calibration, fit_hinge, sigmoid
+from seatwright.llm.support.arrays import owners_of
 from tests.comparing import rows
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -59,10 +60,10 @@ def test_unseen_and_very_long_texts_are_told_apart_despite_odd_rows(spark):
 
 
 @pytest.mark.parametrize("bound", [{"max_examples": 30}, {"max_indicators": 3500}])
-def test_the_sample_is_bounded_but_the_counts_are_not(spark, monkeypatch, bound):
-    monkeypatch.setattr(classifier, "_fit_calibrated", lambda *given: given)
-    docs, marks = documents(spark, enumerate(TEXTS)), labels(spark, MARKS)
-    counts, examples, drawn, limits = train_classifier(docs, marks, training=Training(**bound))
+def test_the_sample_is_bounded_but_the_counts_are_not(spark, bound):
+    docs, limits = documents(spark, enumerate(TEXTS)), Training(**bound)
+    evidence = classifier._evidence(docs, labels(spark, MARKS).toDF("doc_id", "label"), limits)
+    counts, examples, drawn = classifier._read_evidence(evidence.toArrow())
     assert 25 <= len(drawn) <= limits.max_examples
     assert len(examples.features) <= limits.max_indicators
     for label in (0, 1):
@@ -78,6 +79,27 @@ def test_without_both_labels_every_text_gets_the_same_score(spark, marks, score)
     assert score_quality(documents(spark, []), model).collect() == []
 
 
+def test_log_odds_follow_the_margins_of_a_plain_dense_model(spark):
+    # A few wrong labels make the classes overlap.
+    marks = [(n, quality ^ (n % 13 == 0)) for n, quality in MARKS]
+    docs = documents(spark, enumerate(TEXTS))
+    indicators, model = Indicators.of(flat(*TEXTS)), train_classifier(docs, labels(spark, marks))
+
+    used, columns = np.unique(indicators.features, return_inverse=True)
+    dense = np.zeros((len(TEXTS), len(used)))
+    dense[owners_of(indicators.offsets), columns] = indicators.values()
+    signs = np.array([2 * quality - 1 for _, quality in marks])
+    good, bad = ((dense[: len(marks)][signs == sign] > 0).sum(axis=0) for sign in (1, -1))
+    ratios = np.log((good + 1) / (good.sum() + FEATURES) / (bad + 1) * (bad.sum() + FEATURES))
+    scaled = np.column_stack([dense * ratios, np.ones(len(TEXTS))])
+    signed, duals = scaled[: len(marks)] * signs[:, None], np.zeros(len(marks))
+    products = signed @ signed.T
+    step = 1 / np.linalg.norm(products, 2)
+    for _ in range(5000):
+        duals = np.clip(duals + step * (1 - products @ duals), 0, 1)
+    assert np.corrcoef(scaled @ (duals @ signed), model.log_odds(indicators))[0, 1] > 0.999
+
+
 def test_held_out_labels_have_no_effect(spark):
     docs, marks = documents(spark, enumerate(TEXTS)), labels(spark, MARKS)
     flipped = F.when(queries.fold() == 0, 1 - F.col("quality")).otherwise(F.col("quality"))
