@@ -2,7 +2,8 @@
 
 Each stage takes a session, all that the stage before it kept, and the data folder, in which it
 finds the tables ``labels`` and ``benchmark``. All but the last return the columns they were given.
-Null texts count as empty, and an empty table passes through every stage.
+Null texts count as empty, texts of any length are taken whole, and an empty table passes through
+every stage.
 """
 
 import argparse
@@ -14,6 +15,7 @@ from seatwright.llm.decontamination.leaks import drop_leaks
 from seatwright.llm.near_duplicates.classes import drop_near_duplicates
 from seatwright.llm.queries import (
     MIN_QUALITY_SCORE,
+    PASSAGE_BYTES,
     default_piece_model,
     encoded_documents,
     read_table,
@@ -23,9 +25,6 @@ from seatwright.llm.suffix_array.repeats import remove_repeats
 from seatwright.session import build_session
 from seatwright.sources.scratch import scratch_scope
 
-# About the size of fifty short words.
-MIN_REPEAT_BYTES = 240
-
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Id and text beside the whole ``row``, whose columns an operator's then can't clash with."""
@@ -33,7 +32,10 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the labels rejects. Without any labels, all rows stay."""
+    """Drop what a classifier trained on the labels rejects. Without any labels, all rows stay.
+
+    A score right at the limit stays, and repeated rows stay or go together.
+    """
     scored = with_quality_scores(_wrapped(docs), read_table(spark, data_dir, "labels"))
     return scored.where(F.col("quality_score") >= MIN_QUALITY_SCORE).select("row.*")
 
@@ -49,7 +51,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     A null text becomes empty, and ``n_chars`` follows a text that was cut.
     """
     without_copy = _wrapped(docs).withColumn("row", F.col("row").withField("text", F.lit("")))
-    cleaned = remove_repeats(without_copy, MIN_REPEAT_BYTES)
+    cleaned = remove_repeats(without_copy, PASSAGE_BYTES)
     was_cut, row = F.size("spans") > 0, F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -59,12 +61,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
+    """Drop the documents that hold an item of the benchmark.
+
+    A similarity right at the threshold counts, and repeated rows stay or go together.
+    """
     return drop_leaks(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``doc_id``, ``n_pieces``, ``piece_ids``, and whether those decode to the text again."""
+    """``doc_id``, ``n_pieces``, ``piece_ids``, and whether those decode to the text again.
+
+    Every row gives one, also if it is repeated. An empty text has no pieces.
+    """
     return encoded_documents(docs, default_piece_model())
 
 
