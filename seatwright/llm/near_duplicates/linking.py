@@ -3,9 +3,9 @@
 First, each bucket's members are aligned with its most typical one, which settles a family of near
 copies with one alignment per member. What is left are buckets that still hold several classes.
 Small ones are searched across those classes. Crowded ones, which shared boilerplate makes, are
-split by their members' rarest k-mers: two near duplicates must share one of these, so splitting
-loses no link. A class with many members in a bucket is met through its root, and the triangle
-inequality tells which of its other members could still be close enough.
+split by their members' ``rare_kmers``, which tell exactly the classes that may link. A class with
+many members there is met through its root, and the triangle inequality tells which of its other
+members could still be close enough.
 
 Texts are numbered ``node`` here, and have ``length`` words.
 """
@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwright.llm.near_duplicates.alignment import bounded_distance
+from seatwright.llm.near_duplicates.rare_kmers import rare_kmer_buckets
 from seatwright.llm.near_duplicates.sketches import OrderMinHash, labelled
-from seatwright.llm.support.arrays import offsets_of, places_in, run_offsets, sliding
-from seatwright.llm.support.batches import annotate_column, text_chunks
+from seatwright.llm.support.arrays import offsets_of, run_offsets, sliding
 from seatwright.llm.support.components import connected_components, with_more_links
 from seatwright.llm.support.documents import KEY, keyed_texts
 from seatwright.llm.support.texts import CHUNK_BYTES, Texts
-from seatwright.operators.joins import never_broadcast
+from seatwright.operators.joins import never_broadcast, not_in
+from seatwright.session import shuffle_partitions
 from seatwright.sources.scratch import materialize
 
 # A bucket with more members is split before pairs are formed in it.
@@ -55,15 +56,6 @@ def _pairs_with_centres(buckets: DataFrame) -> DataFrame:
     )
 
 
-def _rarest(length: int, shared: pa.StructArray, method: OrderMinHash) -> np.ndarray:
-    """A text's shared k-mers, given commonest first, from the one on which they cover enough."""
-    turns = np.full(length - method.kmer_words + 1, len(shared))
-    turns[shared.field("place").to_numpy()] = np.arange(len(shared))
-    padded = np.pad(turns, method.kmer_words - 1, constant_values=len(shared))
-    covered_in_turn = np.sort(sliding(padded, method.kmer_words, np.minimum))
-    return shared.field("bucket").to_numpy()[covered_in_turn[-1 - method.limit(length)] :]
-
-
 def _is_covered(kmers: np.ndarray, others: np.ndarray, method: OrderMinHash) -> bool:
     """Whether enough of a text's words lie in k-mers that another text has."""
     is_shared = np.pad(np.isin(kmers, others, assume_unique=True), method.kmer_words - 1)
@@ -71,38 +63,6 @@ def _is_covered(kmers: np.ndarray, others: np.ndarray, method: OrderMinHash) ->
     return (~is_covered).sum() <= method.limit(len(is_covered))
 
 
-def _rare_kmer_buckets(texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Put each text into the buckets of its rarest k-mers.
-
-    The rarest k-mer that two near duplicates share, together with all commoner ones, covers the
-    threshold's share of either text. So a text needs only the k-mers of which that is true.
-    """
-
-    def list_kmers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, chunk in text_chunks(batches):
-            kmers = chunk.plain_words().windows(method.kmer_words)
-            owners = rows.select(["node", "length"]).take(kmers.owners())
-            placed = owners.append_column("place", pa.array(places_in(kmers.offsets)))
-            yield placed.append_column("bucket", pa.array(labelled(kmers).view(np.int64)))
-
-    def pick(batches: Iterator[pa.Array]) -> Iterator[dict]:
-        for rows in batches:
-            lengths, lists = rows.field("length").to_pylist(), rows.field("shared")
-            yield {"rarest": [_rarest(n, own.values, method) for n, own in zip(lengths, lists)]}
-
-    kmers = texts.mapInArrow(list_kmers, "node long, length long, place long, bucket long")
-    uses = kmers.groupBy("bucket").agg(F.count("*").alias("uses")).where("uses > 1")
-    commonest_first = F.sort_array(F.collect_list(F.struct("uses", "bucket", "place")), asc=False)
-    listed = (
-        never_broadcast(kmers)
-        .join(materialize(uses, "shared-kmers"), "bucket")
-        .groupBy("node", "length")
-        .agg(commonest_first.alias("shared"))
-    )
-    picked = annotate_column(listed, F.struct("length", "shared"), "rarest array<long>", pick)
-    return picked.select("node", "length", F.explode("rarest").alias("bucket"))
-
-
 def _unsettled(buckets: DataFrame, roots: DataFrame) -> DataFrame:
     """The members, with their class's ``root``, of the buckets that hold several classes."""
     classed = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -111,21 +71,29 @@ def _unsettled(buckets: DataFrame, roots: DataFrame) -> DataFrame:
     return materialize(classed.join(mixed, "bucket"), "unsettled")
 
 
-def _side(members: DataFrame, name: str) -> DataFrame:
+def _side(members: DataFrame, name: str, *others: str) -> DataFrame:
     columns = f"root AS {name}_root", f"node AS {name}", f"length AS {name}_length"
-    return members.selectExpr("bucket", *columns)
+    return members.selectExpr(*others, *columns)
+
+
+def _pairs_in_small_buckets(members: DataFrame) -> DataFrame:
+    a, b = (_side(members, name, "bucket") for name in "ab")
+    return a.join(b, "bucket").where("a_root < b_root")
 
 
-def _facing(members: DataFrame) -> DataFrame:
-    """Each member ``a`` beside the later classes in its bucket, so that no class meets itself."""
-    is_large = (F.count("*") > MAX_BUCKET_MEMBERS).alias("is_large")
-    classes = _side(members, "b").groupBy("bucket", "b_root").agg(is_large)
-    facing = _side(members, "a").join(classes, "bucket").where("a_root < b_root")
+def _facing(crowd: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Each member ``a`` of a crowd beside the larger classes that its own shares a bucket with."""
+    sizes = materialize(crowd.groupBy("root").count(), "class-sizes")
+    a, b = (buckets.join(sizes, "root").selectExpr("bucket", f"(count, root) {n}") for n in "ab")
+    meetings = a.join(b, "bucket").where("a < b")
+    meetings = meetings.selectExpr("a.root AS a_root", "b.root AS b_root", "b.count AS b_size")
+    facing = _side(crowd, "a").join(materialize(meetings.distinct(), "meetings"), "a_root")
     return materialize(facing, "facing")
 
 
-def _plausible(pairs: DataFrame, method: OrderMinHash) -> DataFrame:
+def _plausible(tables: list[DataFrame], method: OrderMinHash) -> DataFrame:
     """The distinct pairs whose lengths alone don't rule them out."""
+    pairs = reduce(DataFrame.union, (t.select("a", "a_length", "b", "b_length") for t in tables))
     limit = F.greatest("a_length", "b_length") * method.edit_rate
     close = pairs.where(F.abs(F.col("a_length") - F.col("b_length")) <= limit).where("a != b")
     return close.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -156,9 +124,14 @@ def _measured(
         measures = dict(zip(["distance", "is_link", "is_exact"], zip(*found)))
         return pa.record_batch({"a": rows["a"], "b": rows["b"], **measures})
 
-    first = never_broadcast(texts.selectExpr("node AS a", "text"))
-    second = never_broadcast(texts.selectExpr("node AS b", "text AS other"))
-    with_texts = pairs.join(first, "a").join(second, "b").repartition("a", "b")
+    # A text with many partners is copied to as many tasks as it needs.
+    with_texts, salts = pairs, shuffle_partitions(pairs.sparkSession)
+    for end, partner, name in (("a", "b", "text"), ("b", "a", "other")):
+        salt = F.pmod(F.hash(partner), F.lit(salts))
+        wanted = pairs.select(end, salt.alias("salt")).distinct()
+        copies = wanted.join(never_broadcast(texts.selectExpr(f"node {end}", f"text {name}")), end)
+        salted = with_texts.withColumn("salt", salt)
+        with_texts = salted.join(never_broadcast(copies), [end, "salt"])
     schema = "a long, b long, distance long, is_link boolean, is_exact boolean"
     return materialize(with_texts.mapInArrow(align, schema), "distances")
 
@@ -176,22 +149,22 @@ def _through_roots(
     way of those distances, so the ones that are ruled out are never paired. Classes that have
     linked need no pairs at all.
     """
-    faced = _side(members, "b").join(facing, ["bucket", "b_root"], "left_semi")
+    faced = _side(members, "b").join(facing, "b_root", "left_semi")
     to_roots = facing.selectExpr("a", "b_root AS b").union(faced.select("b", "b_root")).distinct()
-    measured = _measured(to_roots, texts, method, HORIZON)
+    measured = _measured(materialize(to_roots, "pairs"), texts, method, HORIZON)
     radii = measured.selectExpr("a AS b", "b AS b_root", "if(is_exact, distance, 1L << 40) radius")
     faced = materialize(faced.join(radii, ["b", "b_root"]), "radii")
 
     facing = facing.join(measured.withColumnRenamed("b", "b_root"), ["a", "b_root"])
-    linked = facing.where("is_link").select("a_root", "b_root").distinct()
+    linked = materialize(facing.where("is_link").select("a_root", "b_root").distinct(), "linked")
     most_edits = F.col("a_length") * (method.edit_rate / method.threshold)
-    shell = ["bucket", "b_root", "radius"]
+    shell = ["b_root", "radius"]
     within_reach = (
         facing.join(linked, linked.columns, "left_anti")
-        .join(faced.select(shell).distinct(), shell[:2])
+        .join(materialize(faced.select(shell).distinct(), "shells"), "b_root")
         .where(F.col("distance") - F.col("radius") <= most_edits)
     )
-    return [_links(measured), within_reach.join(faced, shell)]
+    return [_links(measured), materialize(within_reach, "reach").join(faced, shell)]
 
 
 def link_nodes(docs: DataFrame, nodes: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -204,20 +177,25 @@ def link_nodes(docs: DataFrame, nodes: DataFrame, method: OrderMinHash) -> DataF
     texts = keyed_texts(docs).join(suspects, KEY).dropDuplicates([*KEY, "node"])
     texts = materialize(texts.select("node", "length", "text"), "suspects")
 
-    tried = materialize(_plausible(_pairs_with_centres(buckets), method), "pairs")
+    tried = materialize(_plausible([_pairs_with_centres(buckets)], method), "pairs")
     roots = connected_components(_links(_measured(tried, texts, method)))
 
     unsettled = _unsettled(buckets, roots)
     is_crowded = F.col("members") > MAX_BUCKET_MEMBERS
-    crowd = texts.join(unsettled.where(is_crowded), "node", "left_semi")
-    split = _unsettled(materialize(_rare_kmer_buckets(crowd, method), "buckets"), roots)
-    members = unsettled.where(~is_crowded).drop("members").unionByName(split)
-    facing, links = _facing(members), []
-    few, many = facing.where("NOT is_large"), facing.where("is_large")
-    rest = _plausible(few.join(_side(members, "b"), ["bucket", "b_root"]), method)
-    if not many.isEmpty():
-        *links, pairs = _through_roots(many, members, texts, method)
-        rest = rest.union(_plausible(pairs, method))
-    rest = materialize(rest.subtract(tried), "pairs")
+    crowd = unsettled.where(is_crowded).select("node", "length", "root").distinct()
+    crowd, links = materialize(crowd, "crowd"), []
+    crowd_texts = texts.join(crowd.drop("length"), "node")
+    split = rare_kmer_buckets(crowd_texts, method, MAX_BUCKET_MEMBERS)
+    small = unsettled.where(~is_crowded).drop("members")
+    small = small.unionByName(split.drop("root").join(crowd, "node"))
+    facing = _facing(crowd, split.where("node IS NULL"))
+    is_large = F.col("b_size") > MAX_BUCKET_MEMBERS
+
+    pairs = [_pairs_in_small_buckets(small)]
+    pairs.append(facing.where(~is_large).join(_side(crowd, "b"), "b_root"))
+    if not facing.where(is_large).isEmpty():
+        *links, reachable = _through_roots(facing.where(is_large), crowd, texts, method)
+        pairs.append(reachable)
+    rest = materialize(not_in(_plausible(pairs, method), tried, "a", "b"), "pairs")
     links.append(_links(_measured(rest, texts, method)))
     return with_more_links(roots, reduce(DataFrame.union, links))
