@@ -11,7 +11,7 @@ from seatwright.operators import filings
 from seatwright.schemas import TABLES
 from seatwright.sources import dumps, normalized, sections, seeds, votes
 from seatwright.sources.background import Background
-from seatwright.sources.lines import read_lines, with_line_numbers
+from seatwright.sources.lines import fixed_splits, read_lines, with_line_numbers
 from seatwright.sources.normalized import BARE_TABLES, NORMALIZED_TABLES
 from seatwright.sources.scratch import materialize, new_folder, scratch_scope
 from seatwright.sources.store import Snapshot, Source, Store, open_tables
@@ -76,8 +76,8 @@ def split_database_dump(
     dump_dir, lines = output_dir or new_folder(spark, "dumps"), read_lines(spark, [dump_file])
     if len(lines.inputFiles()) != 1:
         raise ValueError(f"{dump_file} must be one file.")
-    with scratch_scope(spark):
-        lines = with_line_numbers(materialize(lines, "dump-lines"))
+    with scratch_scope(spark), fixed_splits(spark):
+        lines = with_line_numbers(lines)
         found = sections.find_sections(lines)
         names = [section.table_name for section in found]
         dumps.publish_dumps(sections.data_lines(lines, found), names, dump_dir)

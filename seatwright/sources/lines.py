@@ -1,17 +1,28 @@
 """Text files as numbered lines, however many tasks share a file."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seatwright.session import using_setting
 from seatwright.sources.scratch import materialize
 
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+
+
+def fixed_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Split the same files alike in all scans within a block, even if executors come or go."""
+    splits = spark.conf.get(_MIN_SPLITS, None) or spark.sparkContext.defaultParallelism
+    return using_setting(spark, _MIN_SPLITS, splits)
+
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Each ``line`` up to a line feed, with its ``file_name``, ``block`` and ``serial`` number.
 
-    The last two depend on how the files were split, so materialize the result before numbering it.
+    The last two depend on how the files were split, so materialize the result before numbering it,
+    or use it only under ``fixed_splits``.
     """
     return spark.read.text(list(paths), lineSep="\n").selectExpr(
         "value AS line",
