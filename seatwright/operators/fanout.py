@@ -11,12 +11,14 @@ from seatwright.session import shuffle_partitions
 SPAN_LENGTHS = (100_000_000, 10_000)
 
 
-def repeat_rows(rows: DataFrame, count: str, number: str, order: Sequence[str] = ()) -> DataFrame:
+def repeat_rows(
+    rows: DataFrame, count: str, number: str, order: Sequence[str] = (), tasks: int | None = None
+) -> DataFrame:
     """Replace each row by ``count`` copies, numbered from 1 in the column ``number``.
 
     Null, zero and negative counts give no rows. A few input rows can stand for billions, and one
-    of them for most, so counts are cut into spans that are spread over the session's partitions:
-    in ranges of ``order`` if that is given. Only the spans are shuffled.
+    of them for most, so counts are cut into spans that are spread over the session's partitions,
+    or so many ``tasks``: in ranges of ``order`` if that is given. Only the spans are shuffled.
     """
     others = [name for name in rows.columns if name != count]
     spans = rows.where(f"{count} > 0").selectExpr(
@@ -27,7 +29,7 @@ def repeat_rows(rows: DataFrame, count: str, number: str, order: Sequence[str] =
         spans = spans.withColumn("span_start", starts)
         spans = spans.withColumn("span_end", F.expr(f"least(span_end, span_start + {length - 1})"))
     spread = spans.repartitionByRange if order else spans.repartition
-    spans = spread(shuffle_partitions(rows.sparkSession), *(order or others), "span_start")
+    spans = spread(tasks or shuffle_partitions(rows.sparkSession), *(order or others), "span_start")
     return spans.selectExpr(*others, f"explode(sequence(span_start, span_end)) AS {number}")
 
 

@@ -120,10 +120,12 @@ def import_normalized_dumps(
         tables["states"] = normalized.states(dumped, given("states"))
         tables["parties"] = normalized.parties(dumped, given("parties"))
     single = [tables.pop(n).withColumn("kind", F.lit(k)) for k, n in votes.VOTE_TABLES.items()]
+    total = spark.read.text([paths[name] for name in votes.VOTE_TABLES.values()]).count()
+    in_ranges = votes.clustered(reduce(DataFrame.unionByName, single), total)
 
     store = Store(spark, store_dir or new_folder(spark, "store"))
     with store.update(reset=True) as update:
-        votes.replace_bulk_votes(update, votes.clustered(reduce(DataFrame.unionByName, single)))
+        votes.replace_bulk_votes(update, in_ranges)
         for name, rows in tables.items():
             update.replace(name, rows)
         filed = materialize(normalized.nominations(dumped), "nominations")

@@ -10,11 +10,12 @@ A store's votes are the sum of three parts, and each vote is in exactly one:
 Tallies and the running count are derived from these, and are used only while they are up to date.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,7 @@ from seatwright.operators import tally
 from seatwright.operators.fanout import repeat_rows
 from seatwright.operators.lookups import in_elections, only
 from seatwright.schemas import FIRST, KINDS, PLACE, SECOND, VOTE_TABLE
+from seatwright.session import shuffle_partitions
 from seatwright.sources.store import Entry, Snapshot, Update
 
 VOTE_TABLES = {FIRST: "first_votes", SECOND: "second_votes"}
@@ -32,6 +34,10 @@ RUNNING_COUNT = "running_count"
 # The order in which single votes are stored.
 VOTE_ORDER = ["kind", *PLACE, "choice_id"]
 
+# A task sorts about so many votes before it writes them. A vote takes 4 to 12 bytes in a file or a
+# shuffle but about 90 in a sort, so tasks that Spark sizes by bytes would get far too many.
+VOTES_PER_TASK = 2_000_000
+
 # Each tally of votes, with the kind it counts and whether those votes are invalid.
 VOTE_TALLIES = {
     "first_valid": (FIRST, False),
@@ -45,14 +51,31 @@ _VALID_TALLY = "election_id bigint, district_id bigint, choice_id bigint, votes
 _INVALID_TALLY = "election_id bigint, district_id bigint, votes bigint"
 
 
-def clustered(votes: DataFrame) -> DataFrame:
+def _tasks_for(spark: SparkSession, total: int) -> int:
+    return max(shuffle_partitions(spark), math.ceil(total / VOTES_PER_TASK))
+
+
+def clustered(votes: DataFrame, total: int | None = None) -> DataFrame:
     """Single votes in ranges of the ``VOTE_ORDER``, for file statistics to skip by.
 
     The serial number lets a range end within a large district or choice, and the partition that a
     row was read in lets it end even within copies of one row. ``votes`` must come straight from
-    files, so that a task that runs again reads each row in the same partition.
+    files, so that a task that runs again reads each row in the same partition. More votes make
+    more ranges, not longer ones. A known ``total`` of votes saves counting them.
     """
-    return votes.repartitionByRange(*VOTE_ORDER, "vote_id", F.spark_partition_id())
+    total = votes.count() if total is None else total
+    order = [*VOTE_ORDER, "vote_id", F.spark_partition_id()]
+    if total <= VOTES_PER_TASK:
+        # Unless it is given their number, Spark merges small ranges.
+        return votes.repartitionByRange(*order)
+    return votes.repartitionByRange(_tasks_for(votes.sparkSession, total), *order)
+
+
+def expanded(counts: DataFrame) -> DataFrame:
+    """The single votes that stored ``counts`` stand for, in ranges like those of ``clustered``."""
+    total = counts.agg(F.sum("votes")).first()[0] or 0
+    tasks = _tasks_for(counts.sparkSession, total)
+    return repeat_rows(counts, "votes", "vote_id", VOTE_ORDER, tasks)
 
 
 def replace_bulk_votes(
@@ -73,14 +96,14 @@ def replace_bulk_votes(
 def replace_places(update: Update, places: DataFrame, counts: DataFrame) -> DataFrame:
     """Give some known places the votes in ``counts`` in place of their bulk and archived ones.
 
-    Once votes are laid out by election, only the elections of these places are rewritten, and
-    their other votes aren't shuffled. Returns the places' votes as counted from what was written.
+    Once votes are laid out by election, only the elections of these places are rewritten. Returns
+    the places' votes as counted from what was written.
     """
     election_ids = [row[0] for row in places.select("election_id").distinct().collect()]
-    new = repeat_rows(counts, "votes", "vote_id", VOTE_ORDER)
+    new = expanded(counts)
     others = bulk_votes(update).join(places, PLACE, "left_anti")
     if update.has(VOTE_TABLES[FIRST]):
-        rewritten = in_elections(others, *election_ids).unionByName(new)
+        rewritten = clustered(in_elections(others, *election_ids)).unionByName(new)
         replace_bulk_votes(update, rewritten, election_ids)
     else:
         replace_bulk_votes(update, clustered(others).unionByName(new))

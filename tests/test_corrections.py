@@ -9,6 +9,7 @@ from seatwright.plans import counting, sheets
 from seatwright.sources.result_files import read_result_files
 from tests.comparing import rows
 from tests.country import votes_for
+from tests.measuring import recorded_tasks
 from tests.stopping import stopped
 from tests.test_loading import SHEET_HEADER, deliver
 
@@ -47,6 +48,33 @@ def test_a_correction_replaces_only_its_places(spark, country, tmp_path, store_d
     assert stored == [(1, 1, "8"), (1, 2, "5"), (2, 1, "0")]
 
 
+@pytest.mark.parametrize("prepare", [counting.write_vote_store, counting.archive_past_elections])
+def test_more_votes_are_sorted_by_more_tasks(
+    spark, country, settings, monkeypatch, tmp_path, store_dir, prepare
+):
+    monkeypatch.setattr("seatwright.sources.votes.VOTES_PER_TASK", 1000, raising=False)
+    settings("spark.sql.shuffle.partitions", 2)
+    settings("spark.sql.files.openCostInBytes", 0)
+    logged = votes_for("second", 1, 2, {2: 5}) + votes_for("second", 2, 2, {2: 20_000})
+    data = country(votes=[(number, *vote[1:]) for number, vote in enumerate(logged)])
+    deliver(tmp_path / "a" / "election_id=2" / "a.csv", f"{SHEET_HEADER},amber_s2", "1,,,,,,,9")
+    with recorded_tasks(spark) as tasks:
+        prepare(spark, data, store_dir)
+        changes = sheets.replace_district_results(spark, data, str(tmp_path / "a"), store_dir)
+    assert rows(changes, "votes_before", "votes_after") == [(0, 9), (5, 5), (20_000, 20_000)]
+    assert max(task.rows_written for task in tasks) < 2000
+
+
+def test_larger_counts_are_expanded_by_more_tasks(spark, country, settings, monkeypatch, tmp_path):
+    monkeypatch.setattr("seatwright.sources.votes.VOTES_PER_TASK", 20_000, raising=False)
+    settings("spark.sql.shuffle.partitions", 2)
+    deliver(tmp_path / "election_id=2" / "a.csv", f"{SHEET_HEADER},amber_s2", "1,,,,,,,200000")
+    with recorded_tasks(spark) as tasks:
+        changes = sheets.replace_district_results(spark, country(), str(tmp_path))
+    assert rows(changes, "votes_before", "votes_after") == [(0, 200_000)]
+    assert max(task.rows_written for task in tasks) <= 30_000
+
+
 def test_exported_files_load_again_with_awkward_party_names(spark, country, tmp_path):
     names = ['Grüne, "ÖKO"; Süd', "dr. `no`", "Valid"]
     parties = [(number, name) for number, name in enumerate(names, start=1)]
