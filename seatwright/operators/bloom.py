@@ -56,7 +56,14 @@ class BloomFilter:
 
     def thin_out(self, table: DataFrame, key: str) -> DataFrame:
         """All rows whose ``key`` is in the filter, and a few of the others."""
+        return self._probe(table, key, "left_semi")
+
+    def strangers(self, table: DataFrame, key: str) -> DataFrame:
+        """Exactly the rows that ``thin_out`` drops. None of their keys is in the filter."""
+        return self._probe(table, key, "left_anti")
+
+    def _probe(self, table: DataFrame, key: str, how: str) -> DataFrame:
         block, word, mask = self._place(key)
         has_bits = F.expr(f"{block} = filter_block AND (~filter_words[{word}] & {mask}) = 0")
         shared = F.broadcast(self.rows.toDF("filter_block", "filter_words"))
-        return table.join(shared, has_bits, "left_semi")
+        return table.join(shared, has_bits, how)

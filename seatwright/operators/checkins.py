@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seatwright.functions.arithmetic import percent
 from seatwright.functions.records import first_that_applies
 from seatwright.operators.hot_keys import grant_claims, salt_hot_keys
-from seatwright.operators.joins import fits_broadcast, flag_matches, never_broadcast, not_in
+from seatwright.operators.joins import flag_matches, never_broadcast, not_in, with_summary
 from seatwright.operators.roll import VOTER
 from seatwright.rules import STANDARD, Rules
 from seatwright.schemas import PLACE
@@ -82,19 +82,12 @@ def admissible_voters(
     )
 
 
-def _with_summary(voters: DataFrame, admissions: DataFrame, *aggregates: str) -> DataFrame:
-    """The whole roll with figures on each voter's admissions. Few of those don't move the roll."""
-    summary = admissions.groupBy("voter_id").agg(*map(F.expr, aggregates))
-    summary = F.broadcast(summary) if fits_broadcast(admissions) else never_broadcast(summary)
-    return voters.join(summary, "voter_id", "left")
-
-
 def mark_voted(voters: DataFrame, admissions: DataFrame) -> DataFrame:
     """The whole roll, with ``last_voted`` raised to each voter's latest admission."""
     merged = "greatest(last_voted, admitted_to)"
     change = f"if({merged} <=> last_voted, 'kept', 'voted')"
     return (
-        _with_summary(voters, admissions, "max(election_id) AS admitted_to")
+        with_summary(voters, admissions, "voter_id", "max(election_id) AS admitted_to")
         .withColumns({"last_voted": F.expr(merged), "change_type": F.expr(change)})
         .select(*VOTER, "change_type")
     )
@@ -109,7 +102,7 @@ def attendance(voters: DataFrame, admissions: DataFrame) -> DataFrame:
     sets = "collect_set(election_id) AS admitted", "collect_set(previous_voted) AS overwritten"
     voted = "array_union(coalesce(admitted || overwritten, array()), array(last_voted))"
     return (
-        _with_summary(voters, admissions, *sets)
+        with_summary(voters, admissions, "voter_id", *sets)
         .selectExpr("*", f"explode({voted}) AS election_id")
         .where("election_id IS NOT NULL")
         .selectExpr(

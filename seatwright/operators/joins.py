@@ -57,3 +57,18 @@ def narrowed(table: DataFrame, requests: DataFrame, key: str, total: int) -> Dat
         return BloomFilter.of(requests, key, total).thin_out(table, key)
     hashes = F.broadcast(requests.selectExpr(f"xxhash64({key}) AS requested"))
     return table.join(hashes, F.expr(f"xxhash64({key}) = requested"), "left_semi")
+
+
+def with_summary(table: DataFrame, ledger: DataFrame, key: str, *aggregates: str) -> DataFrame:
+    """A whole large table, with SQL ``aggregates`` over the ledger's rows of each ``key``, or null.
+
+    The summary of a short ledger is broadcast. For a long one the table is scanned twice: rows that
+    pass a Bloom filter of the ledger's keys are joined, and all others stay where they lie. The key
+    must have the same type on both sides.
+    """
+    total, summary = ledger.count(), ledger.groupBy(key).agg(*map(F.expr, aggregates))
+    if total <= MAX_BROADCAST_ROWS:
+        return table.join(F.broadcast(summary), key, "left")
+    keys = BloomFilter.of(ledger, key, total)
+    joined = keys.thin_out(table, key).join(never_broadcast(summary), key, "left")
+    return joined.unionByName(keys.strangers(table, key), allowMissingColumns=True)

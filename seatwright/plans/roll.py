@@ -194,9 +194,15 @@ def verify_voters(spark: SparkSession, data_dir: Source, rules: Rules = STANDARD
 
 
 def record_attendance(update: Update, desk_requests: DataFrame, rules: Rules) -> None:
-    """Decide the waiting check-ins, and merge all admissions, whoever made them, into the roll."""
+    """Decide the waiting check-ins, and merge all admissions, whoever made them, into the roll.
+
+    No other job writes the roll and the admissions in one step. So if neither has changed since
+    such a step, the roll lacks only the admissions that are made now.
+    """
+    was_merged = update.published_together("voters", "admissions")
     admit_voters(update, scanning(update, checkins.checkin_requests(desk_requests)), rules)
-    update.replace("voters", checkins.mark_voted(*update.tables("voters", "admissions")))
+    admissions = update.appended("admissions") if was_merged else update.table("admissions")
+    update.replace("voters", checkins.mark_voted(update.table("voters"), admissions))
 
 
 def attendance_register(spark: SparkSession, data_dir: Source) -> DataFrame:

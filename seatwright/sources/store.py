@@ -195,6 +195,11 @@ class Update(Snapshot):
         self._writes: dict[str, list[Future]] = defaultdict(list)
         self.new_folders: dict[str, list[str]] = defaultdict(list)
 
+    def published_together(self, *names: str) -> bool:
+        """Whether one earlier update made the last change to each of these tables."""
+        versions = set(map(self.version, names))
+        return len(versions) == 1 and 0 < versions.pop() < self.manifest.version
+
     def hold(self, rows: DataFrame) -> None:
         """Keep ``rows`` from when they are first computed until the update ends.
 

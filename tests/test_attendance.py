@@ -6,11 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from seatwright import Store
+from seatwright.operators import checkins, joins
 from seatwright.plans import counting, intake, roll, workflows
+from seatwright.rules import STANDARD
+from seatwright.sources.lookup import scanning
 from seatwright.streaming import polling
 from seatwright.streaming.runner import read_inbox
 from tests.comparing import assert_same, rows
 from tests.country import arrow_table, voter, votes_for
+from tests.measuring import recorded_tasks
 from tests.stopping import stopped
 from tests.test_roll import checkin
 
@@ -51,6 +55,35 @@ def test_marking_voters_first_changes_no_closing_figure(spark, awkward_dir, stor
     assert_same(*(intake.reconcile_intake(spark, folder) for folder in (store_dir, awkward_dir)))
 
 
+def test_many_admissions_do_not_shuffle_the_whole_roll(spark, country, monkeypatch, store_dir):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    voters = [voter(n, last_voted=1 if n % 3 else None) for n in range(20_000)]
+    data = country(voters=voters, desk_requests=[checkin(n, 0, 2, n) for n in range(200)])
+    with recorded_tasks(spark) as tasks:
+        register = rows(workflows.keep_attendance_register(spark, data, store_dir))
+    expected = [(1, n, 1, "roll", 2 if n < 200 else 1) for n in range(20_000) if n % 3]
+    assert register == expected + [(2, n, 1, "checkin", 2) for n in range(200)]
+    marked = [(*row[:-1], 2) for row in voters[:200]] + voters[200:]
+    assert rows(Store(spark, store_dir).table("voters").drop("change_type")) == marked
+    assert sum(task.rows_shuffled for task in tasks) < len(voters) / 2
+
+
+@pytest.mark.parametrize("rewrite_roll", [False, True])
+def test_admissions_between_two_merges_reach_the_roll(spark, country, store_dir, rewrite_roll):
+    data = country(voters=list(map(voter, (7, 8, 9))), desk_requests=[checkin(1, 0, 2, 7)])
+    roll.mark_voted(spark, data, store_dir)
+    store, late = Store(spark, store_dir), country(desk_requests=[checkin(2, 1, 2, 8)])
+    with store.update() as update:
+        requests = checkins.checkin_requests(Store(spark, late).table("desk_requests"))
+        roll.admit_voters(update, scanning(update, requests), STANDARD)
+    if rewrite_roll:
+        with store.update() as update:
+            update.replace("voters", update.table("voters"))
+    assert rows(roll.mark_voted(spark, data, store_dir), "last_voted") == [(None,), (2,), (2,)]
+    marked = roll.mark_voted(spark, country(desk_requests=[checkin(3, 2, 3, 9)]), store_dir)
+    assert rows(marked, "last_voted", "was_updated") == [(2, False), (2, False), (3, True)]
+
+
 def test_placeholders_are_marked_and_retired_in_order(spark, country, store_dir):
     figures = [(1, 1, "4", "3"), (2, 1, "5", "2"), (3, 1, "4", "4"), (3, 1, "x", "9")]
     figures += [(2, 2, " 2 ", None)]
