Search the file in one pass in split_database_dump

Symptom: split_database_dump read the whole dump file four times.
Evidence: Counting lines, finding closings, finding openings and writing each scanned all 13,132,463 lines (541 MB) of the file made from 0.09 GB of tables.
Fix: One pass counts each block's lines and keeps those that look like markers. Line numbers and sections come from that small outline, and only the write reads the file again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 992 -> 919 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 28.90 -> 18.08 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4449 -> 4073 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 176.04 -> 110.06 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 935 -> 991 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 28.97 -> 18.12 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -11,7 +11,13 @@ from seatwright.operators import filings
 from seatwright.schemas import TABLES
 from seatwright.sources import dumps, normalized, sections, seeds, votes
 from seatwright.sources.background import Background
-from seatwright.sources.lines import fixed_splits, read_lines, with_line_numbers
+from seatwright.sources.lines import (
+    block_shifts,
+    fixed_splits,
+    outline_of,
+    read_lines,
+    with_line_numbers,
+)
 from seatwright.sources.normalized import BARE_TABLES, NORMALIZED_TABLES
 from seatwright.sources.scratch import materialize, new_folder, scratch_scope
 from seatwright.sources.store import Snapshot, Source, Store, open_tables
@@ -77,8 +83,10 @@ def split_database_dump(
     if len(lines.inputFiles()) != 1:
         raise ValueError(f"{dump_file} must be one file.")
     with scratch_scope(spark), fixed_splits(spark):
-        lines = with_line_numbers(lines)
-        found = sections.find_sections(lines)
+        outline = outline_of(lines, sections.is_marker())
+        shifts = block_shifts(outline)
+        lines = with_line_numbers(lines, shifts)
+        found = sections.find_sections(with_line_numbers(outline, shifts))
         names = [section.table_name for section in found]
         dumps.publish_dumps(sections.data_lines(lines, found), names, dump_dir)
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatwright.session import using_setting
@@ -32,13 +32,35 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
-def with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Add ``line_no``, from 1 in each file. Only the sizes of a file's blocks meet in one task."""
+def outline_of(lines: DataFrame, is_kept: Column) -> DataFrame:
+    """The kept lines, and per block one row with a null ``line`` in place of all its others.
+
+    A row stands for ``size`` lines and has the last ``serial`` among them. So one pass over the
+    files is enough both to search them and to work out their ``block_shifts``.
+    """
+    kept = {"kept_serial": F.when(is_kept, F.col("serial")), "line": F.when(is_kept, F.col("line"))}
+    outline = (
+        lines.withColumns(kept)
+        .groupBy("file_name", "block", *kept)
+        .agg(F.count("*").alias("size"), F.max("serial").alias("serial"))
+    )
+    return materialize(outline.drop("kept_serial"), "outline")
+
+
+def block_shifts(outline: DataFrame) -> DataFrame:
+    """Each block's ``shift`` from serial to line numbers. Only the blocks' sizes meet in a task."""
     so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = (
-        lines.groupBy("file_name", "block")
-        .agg(F.count("*").alias("size"), F.max("serial").alias("last"))
+        outline.groupBy("file_name", "block")
+        .agg(F.sum("size").alias("size"), F.max("serial").alias("last"))
         .select("file_name", "block", (so_far - F.col("last")).alias("shift"))
     )
-    numbered = lines.join(materialize(shifts, "blocks"), ["file_name", "block"])
+    return materialize(shifts, "blocks")
+
+
+def with_line_numbers(lines: DataFrame, shifts: DataFrame | None = None) -> DataFrame:
+    """Add ``line_no``, from 1 in each file. Known ``shifts`` save counting the lines."""
+    if shifts is None:
+        shifts = block_shifts(lines.withColumn("size", F.lit(1)))
+    numbered = lines.join(shifts, ["file_name", "block"])
     return numbered.withColumn("line_no", F.expr("serial + shift")).drop("shift")

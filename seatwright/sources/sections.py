@@ -32,6 +32,15 @@ def _count_below(line_numbers: list[int]) -> Column:
     return F.size(F.filter(numbers, lambda number: number < F.col("line_no")))
 
 
+def _is_opening() -> Column:
+    return F.col("line").startswith("COPY ") & F.col("line").rlike(OPENING)
+
+
+def is_marker() -> Column:
+    """Whether a ``line`` could open or close a section. ``find_sections`` needs no other lines."""
+    return (F.col("line") == CLOSING) | _is_opening()
+
+
 def find_sections(lines: DataFrame) -> list[Section]:
     """The sections in numbered ``lines``. Each starts at the first opening after a closing line."""
     closings = lines.where(F.col("line") == CLOSING).orderBy("line_no").take(MAX_SECTIONS + 1)
@@ -39,7 +48,7 @@ def find_sections(lines: DataFrame) -> list[Section]:
         raise ValueError(f"The dump has more than {MAX_SECTIONS} sections.")
     ends = [row.line_no for row in closings]
     openings = (
-        lines.where(F.col("line").startswith("COPY ") & F.col("line").rlike(OPENING))
+        lines.where(_is_opening())
         .groupBy(_count_below(ends).alias("closed_before"))
         .agg(F.min("line_no"), F.min_by("line", "line_no"))
     )

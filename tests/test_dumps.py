@@ -1,12 +1,16 @@
 """Moving a store through tab-separated dumps."""
 
+from pathlib import Path
+
 import pytest
 
 from seatwright import Store
 from seatwright.plans import intake, migration, parliament
 from seatwright.plans.migration import DUMPED_TABLES
+from seatwright.sources.dumps import dump_path
 from tests.comparing import assert_same, rows
 from tests.country import at
+from tests.measuring import recorded_tasks
 
 
 def deliver_dumps(folder, **texts):
@@ -115,3 +119,30 @@ def test_a_database_dump_is_split_for_the_import(spark, settings, tmp_path, stor
         migration.split_database_dump(spark, str(file), dump_dir)
     migration.import_dumps(spark, dump_dir, store_dir)
     assert Store(spark, store_dir).table("districts").count() == 300
+
+
+def test_a_database_dump_is_read_once_to_search_it_and_once_to_cut_it(spark, tmp_path):
+    file, total = tmp_path / "all.sql", 5000
+    file.write_text("COPY numbers (a) FROM stdin;\n" + "1\n" * total + "\\.\n")
+    with recorded_tasks(spark) as tasks:
+        found = migration.split_database_dump(spark, str(file))
+    assert sum(task.rows_read for task in tasks) < 2.1 * total
+    assert rows(found) == [("numbers", ["a"], 1, total + 2, total, total)]
+
+
+@pytest.mark.parametrize("block_bytes", [16, 10_000])
+def test_odd_lines_keep_their_place_however_a_dump_is_split(spark, settings, tmp_path, block_bytes):
+    # Stray, repeated and imitated markers, made up for the test.
+    opening = "COPY odd (a) FROM stdin;"
+    data = [opening, opening, "", "", r"\N", "\\.\r", " \\.", "ü\rü", "1", "1"]
+    lines = ["\\.", opening, *data, "\\.", "\\.", "outside", "COPY none (b) FROM stdin;", "\\."]
+    file, dump_dir = tmp_path / "all.sql", str(tmp_path / "dumps")
+    file.write_bytes("\n".join(lines).encode())
+    settings("spark.sql.files.maxPartitionBytes", block_bytes)
+    assert rows(migration.split_database_dump(spark, str(file), dump_dir)) == [
+        ("none", ["b"], 16, 17, 0, 0),
+        ("odd", ["a"], 2, 13, len(data), len("".join(data).encode())),
+    ]
+    parts = Path(dump_path(spark, dump_dir, "odd")).glob("part-*")
+    written = b"".join(part.read_bytes() for part in parts).decode()
+    assert sorted(written.split("\n")[:-1]) == sorted(data)
