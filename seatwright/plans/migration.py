@@ -128,14 +128,15 @@ def import_normalized_dumps(
         tables["states"] = normalized.states(dumped, given("states"))
         tables["parties"] = normalized.parties(dumped, given("parties"))
     single = [tables.pop(n).withColumn("kind", F.lit(k)) for k, n in votes.VOTE_TABLES.items()]
-    total = spark.read.text([paths[name] for name in votes.VOTE_TABLES.values()]).count()
-    in_ranges = votes.clustered(reduce(DataFrame.unionByName, single), total)
+    all_votes = reduce(DataFrame.unionByName, single)
 
     store = Store(spark, store_dir or new_folder(spark, "store"))
     with store.update(reset=True) as update:
-        votes.replace_bulk_votes(update, in_ranges)
         for name, rows in tables.items():
             update.replace(name, rows)
+        # The votes are counted, sampled for their ranges and shuffled, but parsed only once.
+        total = update.cache_on_disk(all_votes)
+        votes.replace_bulk_votes(update, votes.clustered(all_votes, total))
         filed = materialize(normalized.nominations(dumped), "nominations")
         update.replace("unresolved_nominations", filed.where("reason IS NOT NULL"))
         nothing, resolved = update.table("nominations"), filed.where("reason IS NULL")

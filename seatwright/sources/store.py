@@ -24,11 +24,13 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seatwright.schemas import LEDGERS, TABLES
+from seatwright.session import using_setting
 from seatwright.sources.background import Background
 from seatwright.sources.bucketing import Bucketing
 from seatwright.sources.files import Files, literal_path
@@ -39,6 +41,8 @@ MIN_ROWS_PER_FILE = 100_000
 # So many small appends in a row are rewritten as one folder, to keep listing a ledger quick.
 APPENDS_PER_FOLDER = 32
 
+_ENCODE_CACHED_COLUMNS = "spark.sql.inMemoryColumnarStorage.compressed"
+
 # Streams in one application may update the same store from different threads.
 _manifest_lock = threading.Lock()
 
@@ -215,6 +219,15 @@ class Update(Snapshot):
         self.hold(rows)
         return rows.coalesce(1 + rows.count() // MIN_ROWS_PER_FILE)
 
+    def cache_on_disk(self, rows: DataFrame) -> int:
+        """Compute and count ``rows`` that may not fit in memory, and hold them on executors' disks.
+
+        Their columns aren't encoded, which would cost about as much as parsing them from text.
+        """
+        with using_setting(self.spark, _ENCODE_CACHED_COLUMNS, "false"):
+            self._caches.callback(rows.persist(StorageLevel.DISK_ONLY).unpersist)
+            return rows.count()
+
     def replace(self, name: str, rows: DataFrame, by_election: bool = False) -> None:
         """Make ``rows`` the whole table, optionally with one subfolder per election."""
         self._amend(name, Entry(rows.schema.jsonValue(), {self._write(name, rows, by_election): 0}))

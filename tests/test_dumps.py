@@ -8,6 +8,7 @@ from seatwright import Store
 from seatwright.plans import intake, migration, parliament
 from seatwright.plans.migration import DUMPED_TABLES
 from seatwright.sources.dumps import dump_path
+from seatwright.sources.normalized import NORMALIZED_TABLES
 from tests.comparing import assert_same, rows
 from tests.country import at
 from tests.measuring import recorded_tasks
@@ -96,6 +97,43 @@ def test_a_normalized_database_becomes_a_store_that_reports_can_read(spark, tmp_
     assert rows(parliament.national_vote_shares(spark, store_dir)) == [(1, 7, "SPD", 3, 1, 50.0)]
 
 
+def deliver_normalized(folder, **texts):
+    return deliver_dumps(folder, **dict.fromkeys(NORMALIZED_TABLES, "") | texts)
+
+
+def test_the_dumps_of_votes_are_read_once(spark, tmp_path, store_dir):
+    # The votes are made up for the test.
+    each = 5000
+    text = "\n".join(f"{number}\tf\t{number % 7}\t{number % 11}\t1" for number in range(each))
+    dumps = deliver_normalized(tmp_path / "dumps", first_votes=text, second_votes=text)
+    with recorded_tasks(spark) as tasks:
+        totals = migration.import_normalized_dumps(spark, dumps, store_dir)
+    assert sum(task.rows_read - task.rows_shuffled for task in tasks) < 1.1 * 2 * each
+    imported = rows(totals.where("row_count > 0"), "table_name", "row_count")
+    assert imported == [("first_votes", each), ("second_votes", each)]
+
+
+def test_odd_votes_are_imported_unchanged_and_outlast_a_refused_import(spark, tmp_path, store_dir):
+    # Votes with nulls, a repeated id and a deliberately corrupted line, made up for the test.
+    lines = ["1\tf\t2\t3\t4", "1\tf\t2\t3\t4", "1\tt\t9\t9\t9", "\\N\tt\t\\N\t\\N\t\\N"]
+    dumps = deliver_normalized(tmp_path / "dumps", first_votes="\n".join(lines))
+    held = set(spark.sparkContext._jsc.getPersistentRDDs())
+    migration.import_normalized_dumps(spark, dumps, store_dir)
+    Path(dumps, "second_votes.tsv").write_text("1\tmaybe\t2\t3\t4")
+    with pytest.raises(Exception, match="does not fit"):
+        migration.import_normalized_dumps(spark, dumps, store_dir)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
+
+    first, second = Store(spark, store_dir).tables("first_votes", "second_votes")
+    assert rows(first, "vote_id", "is_invalid", "choice_id", "district_id", "election_id") == [
+        (None, True, None, None, None),
+        (1, False, 2, 3, 4),
+        (1, False, 2, 3, 4),
+        (1, True, 9, 9, 9),
+    ]
+    assert rows(second) == []
+
+
 def test_a_database_dump_is_split_for_the_import(spark, settings, tmp_path, store_dir):
     lines = {name: [] for name in DUMPED_TABLES}
     lines["districts"] = [f"{number}\tNö {number}\t1" for number in range(100, 400)]
