Skip state lookups that cannot answer in stream_checkins

Symptom: On a new store, a stream_checkins run without an interval asked the state about ledgers that it could not hold, and scanned each later batch for those answers.
Evidence: Every check-in sent four keys through the shuffle and RocksDB where only the roll could answer: 946,658 rows for the second batch of 279,232 desk requests.
Fix: Such a run asks only about tables that were there when it began, and a table that is read whole is no longer merged with the state's rows. Resumed and continuous runs ask as before. The other polling streams share this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1428 -> 1496 s, shuffle 1.42 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 4.56 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6990 -> 4740 s, shuffle 8.37 -> 7.85 GB, spill 3.13 -> 3.04 GB, read 34.21 -> 25.84 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 1778 -> 906 MB; with hot keys, at 1 GB of input CPU 1442 -> 1320 s, shuffle 1.41 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 6.00 -> 4.57 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -30,6 +30,9 @@ from seatwright.streaming import runner
 # The feed is topped up when a table has had this many appends since the last time.
 MAX_UNFED_APPENDS = 8
 
+# The position of a table that no job has written yet.
+_UNWRITTEN = Position(-1, 0)
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 STATE_SETTINGS = {
     f"{_STATE_STORE}.providerClass": (
@@ -107,14 +110,19 @@ class _Feed:
         in_one_file.write.parquet(self._positions_folder, "append")
         self._fed = now
 
-    def answers(self, requests: DataFrame) -> DataFrame:
-        """A stream of the positions, and of the entries with the keys of each batch's requests.
+    def fed_lookups(self) -> list[Lookup]:
+        """The lookups whose tables were there when the feed was last topped up."""
+        return [lookup for lookup in self._lookups if self._fed[lookup] != _UNWRITTEN]
+
+    def answers(self, requests: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+        """A stream of the positions of ``lookups``, and of their entries with each batch's keys.
 
         Copies of a key are merged before the shuffle, so one that is tried over and over costs
         one row per task.
         """
-        asked = [self._entry(at, lookup.key_sql, None) for at, lookup in enumerate(self._lookups)]
-        asked += [self._entry(~at, {}, None) for at in range(len(self._lookups))]
+        numbers = [self._lookups.index(lookup) for lookup in lookups]
+        asked = [self._entry(at, self._lookups[at].key_sql, None) for at in numbers]
+        asked += [self._entry(~at, {}, None) for at in numbers]
         events = requests.selectExpr(f"inline(array({', '.join(asked)}))")
         # In a stream, this is the time at which the batch began.
         events = events.withColumn("asked_at", F.current_timestamp())
@@ -141,10 +149,12 @@ class _Feed:
             now, number = update.position(lookup.table), self._lookups.index(lookup)
             columns = [f"key.{n}" for n in lookup.key] + [f"known.{n}" for n in lookup.values]
             held = output.where(f"number = {number} AND known.age = {-now.edition}").select(columns)
-            if absorbed.get(lookup) == now:
+            if (fed := absorbed.get(lookup, _UNWRITTEN)) == now:
                 return held
-            later = lookup.columns_of(update.changes_since(lookup.table, absorbed.get(lookup)))
-            return held.union(lookup.narrow(later, requests, total)).distinct()
+            later = lookup.columns_of(update.changes_since(lookup.table, fed))
+            later = lookup.narrow(later, requests, total)
+            # The changes since another edition are the whole table, so the state adds nothing.
+            return (held.union(later) if fed.edition == now.edition else later).distinct()
 
         return Batch(requests, total, find)
 
@@ -160,7 +170,8 @@ def start(
     """Apply each batch of requests in one update, with the rows of ``lookups`` from keyed state.
 
     The first batch on a store also loads the state, and so does the second one after a job has
-    replaced a table. A run without an ``interval`` reads only what was fed when it began.
+    replaced a table. A run without an ``interval`` reads only what was fed when it began, so it
+    doesn't ask the state about tables that weren't there by then.
     """
     feed = _Feed(store.refresh(), f"{store.root}/_feeds/{name}", lookups)
     feed.top_up(store.snapshot(), min_appends=1)
@@ -173,7 +184,8 @@ def start(
             feed.top_up(store.snapshot(), MAX_UNFED_APPENDS)
 
     passed_on = requests.select(F.struct("*").alias("request"))
-    both = feed.answers(requests).unionByName(passed_on, allowMissingColumns=True)
+    asked = lookups if interval else feed.fed_lookups() or lookups
+    both = feed.answers(requests, asked).unionByName(passed_on, allowMissingColumns=True)
     with ExitStack() as settings:
         for key, value in STATE_SETTINGS.items():
             settings.enter_context(using_setting(store.spark, key, value))

@@ -3,6 +3,7 @@
 The tokens and voters here are made up for the tests.
 """
 
+import os
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -50,6 +51,26 @@ def running(spark, settings, monkeypatch, tmp_path, store_dir):
     return run
 
 
+@pytest.fixture
+def catch_up(spark, settings, tmp_path, store_dir):
+    """Delivers batches of check-ins, and returns the stream once it has handled them and ended."""
+    settings("spark.sql.shuffle.partitions", "2")
+    inbox, numbers = tmp_path / "inbox", count(1)
+    inbox.mkdir()
+
+    def run(data, *batches):
+        for batch, number in zip(batches, numbers):
+            file = inbox / f"{number}.parquet"
+            pq.write_table(arrow_table("desk_requests", batch), file)
+            os.utime(file, (number, number))
+        arriving = read_inbox(spark, inbox, "desk_requests", files_per_batch=1)
+        query = polling.stream_checkins(arriving, Store(spark, data).branch(store_dir))
+        query.awaitTermination()
+        return query
+
+    return run
+
+
 @pytest.fixture
 def scanned(monkeypatch):
     """The names of the tables that updates have opened as a whole."""
@@ -119,3 +140,27 @@ def test_check_ins_start_from_the_roll_and_a_replay_changes_nothing(
     assert rows(admissions, "request_id", "voter_id", "previous_voted", "election_id") == changes
     reasons = [(1, "already_voted"), (3, "unknown_voter"), (6, "already_voted")]
     assert rows(refused, "request_id", "reason") == reasons
+
+
+def test_the_state_is_not_asked_about_ledgers_that_it_cannot_hold(catch_up, country):
+    data = country(voters=list(map(voter, range(40))))
+    requests = [checkin(number, 0, 2, number) for number in range(40)]
+    query = catch_up(data, requests[:20], requests[20:])
+    voters, positions = 20, 1
+    assert query.recentProgress[1].stateOperators[0].numRowsUpdated == voters + positions
+
+
+def test_odd_check_ins_are_decided_once_within_a_run_and_after_it(
+    spark, catch_up, country, store_dir
+):
+    data = country(voters=[voter(7, last_voted=1), voter(8), voter(8), voter(9)])
+    first = [checkin(1, 0, 2, 7), checkin(1, 0, 2, 7), checkin(2, 0, 2, None)]
+    second = [*first, checkin(1, 0, 2, 9), checkin(3, 0, None, 8), checkin(4, 0, 2, 7)]
+    catch_up(data, first, [], second)
+    catch_up(data, [*second, checkin(5, 0, 3, 7), checkin(6, 0, 2, 8)])
+
+    admissions, refused = Store(spark, store_dir).tables("admissions", "refused_checkins")
+    changes = [(1, 7, 1, 2), (5, 7, 2, 3), (6, 8, None, 2)]
+    assert rows(admissions, "request_id", "voter_id", "previous_voted", "election_id") == changes
+    reasons = [(2, "unknown_voter"), (3, "unknown_election"), (4, "already_voted")]
+    assert rows(refused, "request_id", "reason") == reasons
